@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# 2 ** 14 registers give a standard error below one percent in at most 16 KiB.
+SKETCH_BITS = 14
+
 
 def fingerprint(names: Sequence[str]) -> Column:
     """A SHA-256 digest that stands in for the columns' values in shuffles and stream state.
@@ -21,6 +24,11 @@ def fingerprint(names: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
 
 
+def distinct_sketch(value: Column | str) -> Column:
+    """An aggregate: a mergeable HyperLogLog sketch of the non-null values."""
+    return F.hll_sketch_agg(value, SKETCH_BITS)
+
+
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator of one row per entry: the entry's key as column ``label``, then its columns."""
     structs = [

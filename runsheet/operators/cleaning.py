@@ -76,19 +76,19 @@ def split(raw: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> Split:
     rules = row_rules(fields)
     no_rule = F.lit(len(rules))
     first_broken = F.least(no_rule, *(F.when(rule.broken, at) for at, rule in enumerate(rules)))
+    reason = F.get(F.lit([rule.reason for rule in rules]), first_broken)
     parsed = {f"_{field.name}": field for field in fields if not field.is_text}
 
-    # Values and rules share one projection, so Spark parses each value once. The one-element
-    # generator stops the filters below from being pushed into it, which would parse again.
+    # Values and verdict share one projection, so Spark parses each value once, in generated methods
+    # small enough for the JIT compiler. The one-element generator keeps the filters below from
+    # being pushed into that projection, which would parse everything again.
     values = {name: _parsed(field) for name, field in parsed.items()}
-    judged = raw.withColumns({**values, "_rule": first_broken})
-    judged = standardize(judged.withColumn("_rule", F.explode(F.array("_rule"))), fields)
+    judged = raw.withColumns({**values, REASON: reason, "_valid": first_broken == no_rule})
+    judged = standardize(judged.withColumn("_valid", F.explode(F.array("_valid"))), fields)
 
     typed = {field.name: F.col(name).try_cast(field.data_type) for name, field in parsed.items()}
     delivered = {field.name: F.nullif(field.name, F.lit("")) for field in parsed.values()}
-    reason = F.get(F.lit([rule.reason for rule in rules]), F.col("_rule")).alias(REASON)
-    is_valid = F.col("_rule") == no_rule
     return Split(
-        valid=judged.where(is_valid).withColumns(typed).select(*raw.columns),
-        rejects=judged.where(~is_valid).withColumns(delivered).select(*raw.columns, reason),
+        valid=judged.where("_valid").withColumns(typed).select(*raw.columns),
+        rejects=judged.where("NOT _valid").withColumns(delivered).select(*raw.columns, REASON),
     )

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.records import fingerprint
+from runsheet.runtime import materialize
 from runsheet.schema import BATCH, RUN_COLUMNS
 
 
 def superseded_facts(facts: DataFrame, fields: Sequence[str] = RUN_COLUMNS) -> DataFrame:
-    """The facts whose run also occurs in a later batch, with ``kept_batch_id`` and ``kept_copies``.
+    """The facts whose run also occurs in a later batch.
 
-    Equal facts within one batch are separate runs and never supersede each other.
+    The ``fields`` that define a run are replaced by ``kept_batch_id`` and ``kept_copies``. Equal
+    facts within one batch are separate runs and never supersede each other.
     """
-    prints = facts.withColumn("_run", fingerprint(fields))
+    prints = materialize(facts.withColumn("_run", fingerprint(fields)).drop(*fields))
     copies = prints.groupBy("_run", BATCH).count()
     reloaded = (
         copies.groupBy("_run")
@@ -27,7 +29,7 @@ def superseded_facts(facts: DataFrame, fields: Sequence[str] = RUN_COLUMNS) -> D
         )
         .where(F.col("_batches") > 1)
     )
-    older = prints.join(reloaded, "_run").where(F.col(BATCH) < F.col("kept_batch_id"))
+    older = prints.join(materialize(reloaded), "_run").where(F.col(BATCH) < F.col("kept_batch_id"))
     return older.drop("_run", "_batches")
 
 

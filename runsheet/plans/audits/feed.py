@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.records import labelled_rows
+from runsheet.functions.records import distinct_sketch, labelled_rows
 from runsheet.functions.text import standardized, stripped
 from runsheet.operators.cleaning import REASON, row_rules
 from runsheet.operators.frames import aggregate_rows, local_frame, value_counts
@@ -29,9 +29,6 @@ from runsheet.schema import (
     columns,
 )
 
-# 2 ** 14 registers give a standard error below one percent.
-SKETCH_BITS = 14
-
 
 def rule_counts(feed: DataFrame) -> DataFrame:
     """Per batch and row rule: the rows that break it, and those for which it is the first."""
@@ -94,11 +91,16 @@ def sketched_profile(feed: DataFrame, names: Sequence[str] = RUN_COLUMNS) -> Dat
 
     Only fixed-size sketches are shuffled, however many distinct values there are.
     """
-    values = feed.select(BATCH, *(F.lower(stripped(name)).alias(name) for name in names))
+    texts = {name: stripped(name) for name in names}
+    values = feed.select(
+        BATCH,
+        *(F.lower(text).alias(name) for name, text in texts.items()),
+        *(text.isNotNull().alias(f"has_{name}") for name, text in texts.items()),
+    )
     figures = {
         name: {
-            "filled_count": F.count(name),
-            "approx_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)),
+            "filled_count": F.count_if(f"has_{name}"),
+            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(name)),
         }
         for name in names
     }

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,19 +47,17 @@ def fit(
     An input may be listed again to refine it. ``ridge`` shrinks the effects of rare levels. With
     ``logistic``, the label is 0 or 1 and predictions are probabilities.
     """
-    cells = rows.groupBy(*dict.fromkeys(inputs))
-    cells = materialize(cells.agg(F.count("*").alias("rows"), F.sum(label).alias("total")))
-    count, total = cells.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(F.sum("total"))).first()
-    intercept = math.log((total + 1) / (count - total + 1)) if logistic else total / max(count, 1)
-
-    expected = F.col("rows") * F.col("prediction")
-    curvature = expected * (1 - F.col("prediction")) if logistic else F.col("rows")
-    step = F.sum(F.col("total") - expected) / (F.sum(curvature) + ridge)
+    count, total = rows.agg(F.count("*"), F.zeroifnull(F.sum(label))).first()
+    prediction, residual = F.col("prediction"), F.sum(F.col(label) - F.col("prediction"))
     if logistic:
+        intercept = math.log((total + 1) / (count - total + 1))
+        step = residual / (F.sum(prediction * (1 - prediction)) + ridge)
         step = F.greatest(F.least(step, F.lit(MAX_STEP)), F.lit(-MAX_STEP))
+    else:
+        intercept, step = total / max(count, 1), residual / (F.count("*") + ridge)
 
     model = AdditiveModel(intercept, logistic)
     for name in inputs:
-        effects = model.predict(cells).groupBy(name).agg(step.alias("effect"))
-        model = AdditiveModel(intercept, logistic, (*model.stages, materialize(effects)))
+        effects = model.predict(rows).groupBy(name).agg(step.alias("effect"))
+        model = replace(model, stages=(*model.stages, materialize(effects)))
     return model

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from runsheet.functions.records import fingerprint
 from runsheet.operators.frames import union_all
 from runsheet.operators.graphs import connected_components
-from runsheet.runtime import materialize
+from runsheet.runtime import concurrently, materialize
 from runsheet.schema import (
     AGENCY,
     COMPLAINT,
@@ -51,8 +52,8 @@ def _repeated(facts: DataFrame, values: Sequence[str]) -> DataFrame:
 
 
 def _links(facts: DataFrame, groups: DataFrame, values: Sequence[str]) -> DataFrame:
-    linked = facts.join(groups, list(values)).select(F.col(INCIDENT_KEY).alias("node"), "other")
-    return linked.where(F.col("node") != F.col("other"))
+    linked = facts.join(materialize(groups), list(values)).withColumnRenamed(INCIDENT_KEY, "node")
+    return linked.select("node", "other").where(F.col("node") != F.col("other"))
 
 
 def _copy_links(facts: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def linked_runs(
     Exact copies are always linked. ``linked_runs`` counts an emergency's facts, and counting the
     rows with ``is_first_run`` counts every emergency once.
     """
-    links = [_copy_links(facts), *(_rule_links(facts, rule, max_chance) for rule in rules)]
+    searches = [partial(_rule_links, facts, rule, max_chance) for rule in rules]
+    links = concurrently(facts.sparkSession, [partial(_copy_links, facts), *searches])
     components = connected_components(materialize(union_all(links)))
     sizes = components.groupBy("component").agg(F.count("*").alias("linked_runs"))
     linked = components.join(sizes, "component").withColumnRenamed("node", INCIDENT_KEY)

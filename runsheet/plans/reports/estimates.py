@@ -7,12 +7,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runsheet.functions.records import distinct_sketch
 from runsheet.operators.frames import aggregate_rows
 from runsheet.plans.reports import measures
 from runsheet.schema import AGENCY, COUNTY, IMPRESSION, INCIDENT_DATE, MINUTES_COLUMNS, SYMPTOM
 
-# 2 ** 14 registers give a standard error below one percent in at most 16 KiB.
-SKETCH_BITS = 14
 SKETCHES_PER_MERGE = 256
 
 
@@ -44,11 +43,12 @@ def frequent_findings(facts: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", pair, F.lit(tracked)).alias("sketch"),
             measures.incidents(),
         )
+        # Without input a constant key gives no row, where a global merge of no sketches fails.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"),
             F.sum("incidents").alias("total_facts"),
         )
-        .dropna(subset=["total_facts"])
     )
     estimates = F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(reported)))
     parts = F.split("item", ":", 2)
@@ -70,7 +70,7 @@ def agency_sketches(facts: DataFrame) -> DataFrame:
     return (
         facts.dropna(subset=[COUNTY, INCIDENT_DATE, AGENCY])
         .groupBy(COUNTY, F.trunc(INCIDENT_DATE, "month").alias("month_start"))
-        .agg(measures.incidents(), F.hll_sketch_agg(AGENCY, SKETCH_BITS).alias("agencies"))
+        .agg(measures.incidents(), distinct_sketch(AGENCY).alias("agencies"))
     )
 
 

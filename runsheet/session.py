@@ -1,8 +1,9 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Session settings. The library works with any session; these only make it faster."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every Column doubles the time to build a 22-field plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles about 300 classes, which the default of 100 would evict before their reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -21,3 +24,16 @@ def open_session(master: str | None = None, conf: Mapping[str, str] | None = Non
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the ``settings`` that the session leaves unset."""
+    applied = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in applied.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

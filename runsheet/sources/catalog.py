@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,9 @@ class Namespace:
     def __init__(self, name: str, folder: Folder):
         self.spark, self.name, self.folder = folder.spark, plain_name(name), folder
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION {sql_string(folder.path)}")
-        described = dict(self.spark.sql(f"DESCRIBE SCHEMA `{name}`").collect())
-        if described["Location"] != folder.path:
-            raise ValueError(f"namespace {name} already belongs to {described['Location']}")
+        location = dict(self.spark.sql(f"DESCRIBE SCHEMA `{name}`").collect())["Location"]
+        if folder.path not in (location, unquote(location)):
+            raise ValueError(f"namespace {name} already belongs to {location}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Namespace:

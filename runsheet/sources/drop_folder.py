@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from runsheet.functions.provenance import decoded_path
+from runsheet.runtime import Scratch
 from runsheet.schema import BIGINT
 from runsheet.sources.csv_texts import TEXT
 
 # Spark lists more than 32 subfolders in parallel, with one task each.
 MIN_SHARDS = 40
+WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(
@@ -25,9 +27,9 @@ def read_files(
     ones. A file is identified by its path and modification time, unless a ``manifest`` gives the
     name and arrival time for the files lying in ``file_id=<n>`` subfolders.
     """
-    files = reader.option("recursiveFileLookup", True).text(folder, wholetext=True)
-    uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    content = F.col("value").alias(TEXT)
+    files = reader.load(folder, "binaryFile", WHOLE_FILE, recursiveFileLookup=True)
+    uri, modified = F.col("path"), F.col("modificationTime")
+    content = F.col("content").cast("string").alias(TEXT)
     if manifest is None:
         return files.select(
             F.shiftrightunsigned(F.xxhash64(uri, modified), 1).alias("file_id"),
@@ -51,3 +53,10 @@ def write_files(files: DataFrame, folder: str, folder_per: Sequence[str] = ()) -
         # Spark ends every file with a line break. A bare LF would swallow a CR that ends the text.
         .text(folder, lineSep="\r\n")
     )
+
+
+def unpacked(archive: DataFrame) -> DataFrame:
+    """The files of an archive table, restored to a scratch drop folder and read from there."""
+    folder = Scratch(archive.sparkSession) / "drop"
+    write_files(archive, folder.path)
+    return read_files(archive.sparkSession.read, folder.path, manifest=archive)

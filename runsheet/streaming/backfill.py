@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runsheet.runtime import Scratch
+from runsheet.session import session_defaults
 from runsheet.sources.drop_folder import read_files, write_files
 from runsheet.streaming.sinks import start
 
 WAVE = "wave"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Backfill:
@@ -43,11 +47,17 @@ class Backfill:
     def run(self, writer: DataStreamWriter) -> None:
         """Release all waves, and return when ``writer`` has stored the last."""
         waves = [name for name in self._waiting.names() if name.startswith(f"{WAVE}=")]
-        for stretch in (waves[:-1], waves[-1:]):
-            query = start(self.spark, writer, self._checkpoint.path)
-            try:
-                for wave in stretch:
-                    (self._waiting / wave).move_to(self._inbox / wave)
-                    query.processAllAvailable()
-            finally:
-                query.stop()
+        # Left alone, Spark spends a task on looking up each single file of a micro-batch.
+        listing = {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with session_defaults(self.spark, listing):
+            self._release(waves[:-1], writer)
+            self._release(waves[-1:], writer)
+
+    def _release(self, waves: Sequence[str], writer: DataStreamWriter) -> None:
+        query = start(self.spark, writer, self._checkpoint.path)
+        try:
+            for wave in waves:
+                (self._waiting / wave).move_to(self._inbox / wave)
+                query.processAllAvailable()
+        finally:
+            query.stop()

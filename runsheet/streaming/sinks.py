@@ -19,6 +19,7 @@ from runsheet.operators.dimensions import earliest_load_dates
 from runsheet.operators.frames import join_groups
 from runsheet.runtime import Scratch, concurrently
 from runsheet.schema import LOADED_AT
+from runsheet.session import session_defaults
 from runsheet.sources.catalog import LoadTable, Table
 from runsheet.warehouse.deliveries import land_small_files
 from runsheet.warehouse.layout import in_shared_load
@@ -35,14 +36,8 @@ STATE_STORE = {
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a writer, or resume it from its checkpoint. The session's own state settings win."""
-    unset = {key: value for key, value in STATE_STORE.items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
+    with session_defaults(spark, STATE_STORE):
         return writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def appending(rows: DataFrame, table: LoadTable, name: str) -> DataStreamWriter:

@@ -20,7 +20,16 @@ from runsheet.operators.corrections import (
 from runsheet.operators.dimensions import overwrite_members, with_member_keys
 from runsheet.operators.repeats import superseded_facts
 from runsheet.runtime import materialize
-from runsheet.schema import BATCH, COMPLAINTS, COUNTY, DIMENSION_KEYS, GEOGRAPHY, INCIDENT_KEY, LOAD
+from runsheet.schema import (
+    BATCH,
+    COMPLAINTS,
+    COUNTY,
+    DIMENSION_KEYS,
+    GEOGRAPHY,
+    INCIDENT_KEY,
+    LOAD,
+    RUN_COLUMNS,
+)
 from runsheet.sources.catalog import Table
 from runsheet.warehouse.layout import loads_in
 from runsheet.warehouse.store import Warehouse
@@ -54,8 +63,8 @@ def backfill_keys(warehouse: Warehouse) -> DataFrame:
 
 def drop_superseded(warehouse: Warehouse) -> DataFrame:
     """Delete facts whose run a later batch loaded again, noting them in ``dropped_facts`` first."""
-    reported = [INCIDENT_KEY, BATCH, "kept_batch_id", "kept_copies"]
-    found = materialize(superseded_facts(warehouse.facts.read()).select(*reported, LOAD))
+    facts = warehouse.facts.read().select(INCIDENT_KEY, BATCH, LOAD, *RUN_COLUMNS)
+    found = materialize(superseded_facts(facts))
     dropped, loads = found.drop(LOAD), loads_in(found)
 
     record = Table(warehouse.operations, "dropped_facts", dropped.schema)
