@@ -18,11 +18,6 @@ def source_year(path: Column | str) -> Column:
     return F.regexp_substr(name, F.lit(YEAR_IN_NAME)).cast(SMALLINT)
 
 
-def decoded_path(uri: Column | str) -> Column:
-    """A file URI as a plain path; left encoded, 'runs%202024' would seem to be from 2020."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
 def compact_time(moment: Column) -> Column:
     """A zoneless timestamp as YYYYMMDD_HHMMSS, whatever the session's time zone."""
     return F.translate(F.substring(moment.cast("string"), 1, 19), " -:", "_")

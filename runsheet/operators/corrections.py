@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.text import standardized
 from runsheet.operators.cleaning import standardize
+from runsheet.operators.frames import join_summary
 from runsheet.operators.graphs import chain_ends
 from runsheet.schema import COMPLAINT, COUNTY, FIELDS, GEOGRAPHY, LOCATION
 
@@ -62,4 +63,4 @@ def with_survivor_key(corrected_members: DataFrame) -> DataFrame:
     renamed = F.col(COUNTY) != F.col("old_county")
     survivor = F.min(F.struct(renamed, GEOGRAPHY.key))[GEOGRAPHY.key]
     survivors = corrected_members.groupBy(COUNTY).agg(survivor.alias("survivor_key"))
-    return corrected_members.join(survivors, COUNTY)
+    return join_summary(corrected_members, survivors, COUNTY)

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runsheet.operators.frames import join_summary
 from runsheet.operators.keys import last_key, with_new_keys
 from runsheet.schema import BATCH, DATE, FIELDS, LOADED_AT, Dimension
 
@@ -112,7 +113,7 @@ def with_member_key(rows: DataFrame, members: DataFrame, dimension: Dimension) -
         .agg(F.min(dimension.key).alias(dimension.key))
     )
     matches = [part == F.col(name) for name, part in parts.items()]
-    return rows.join(keys, matches, "left").drop(*parts)
+    return join_summary(rows, keys, matches, "left").drop(*parts)
 
 
 def with_member_keys(rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -23,8 +23,20 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str] | list[Column], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to an aggregate with one row per key, such that a hot key can be split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate is
+    already partitioned by its key and would skip that shuffle, so it is rebalanced first. It is
+    still broadcast whenever its size allows.
+    """
+    return rows.join(summary.hint("rebalance"), on, how)
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on grouping columns, where null is a group like any other."""
+    """An inner, left or anti join on grouping columns, where null is a group like any other."""
     aliases = {key: f"_right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runsheet.operators.frames import join_summary
 from runsheet.runtime import materialize
 
 
@@ -44,29 +45,29 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "other"), reverse)))
 
 
+def _with_least_neighbour(arcs: DataFrame, of: DataFrame) -> DataFrame:
+    return join_summary(arcs, of.groupBy("node").agg(F.min("other").alias("least")), "node")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     arcs = _both_ways(edges)
-    least = arcs.groupBy("node").agg(F.min("other").alias("least"))
-    return (
-        arcs.where(F.col("other") > F.col("node"))
-        .join(least, "node")
-        .select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
-    )
+    upwards = _with_least_neighbour(arcs.where(F.col("other") > F.col("node")), of=arcs)
+    return upwards.select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them. Edges must point downwards."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    """Link each node and its lesser neighbours to the least of them. Edges must point down."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    linked = edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("other"))
-    return linked.distinct()
+    linked = _with_least_neighbour(edges, of=edges)
+    return linked.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    ends = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
-    return ends.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    unsettled = (F.min("other") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_ways(edges).groupBy("node").agg(unsettled.alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,6 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond" (2014): it never adds edges, and it meets a
     hub only in an aggregation or a join, which Spark can split.
     """
+    edges = materialize(edges)
     while True:
         edges = materialize(_small_star(_large_star(edges)))
         if _are_stars(edges):

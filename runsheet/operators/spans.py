@@ -34,7 +34,8 @@ def disjoint_spans(spans: DataFrame, key: str) -> DataFrame:
     span is covered by aligned blocks of 1, 2, 4, ... pieces, at most two of each size, and each
     piece asks the one block of each size that holds it: n log n rows however the spans nest.
     """
-    spans = spans.where(F.col("start") < F.col("end"))
+    greatest = F.max("value").alias("value")
+    spans = spans.where(F.col("start") < F.col("end")).groupBy(key, "start", "end").agg(greatest)
     in_time = Window.partitionBy(key).orderBy("start")
     pieces = (
         spans.select(key, F.explode(F.array("start", "end")).alias("start"))
@@ -56,14 +57,14 @@ def disjoint_spans(spans: DataFrame, key: str) -> DataFrame:
         .where(first_block <= last_block)
         .select(key, size, F.explode(F.array(first_block, last_block)).alias("block"), "value")
         .groupBy(key, "size", "block")
-        .agg(F.max("value").alias("value"))
+        .agg(greatest)
     )
     return (
         pieces.withColumn("size", _powers_of_two(F.col("pieces")))
         .withColumn("block", F.floor(F.col("piece") / size))
         .join(blocks, [key, "size", "block"])
         .groupBy(key, "start", "end")
-        .agg(F.max("value").alias("value"))
+        .agg(greatest)
     )
 
 

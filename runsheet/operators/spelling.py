@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runsheet.operators.frames import join_summary
+
 BLOCK_LENGTH = 64
 
 
@@ -101,6 +103,6 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("other"), F.count("*").alias("texts"))
         .where(F.col("texts") > 1)
     )
-    substitutions = deletions.join(alike, ["content", "offset"]).select("node", "other")
+    substitutions = join_summary(deletions, alike, ["content", "offset"]).select("node", "other")
     insertions = deletions.join(wholes, "content").select("node", "other")
     return substitutions.union(insertions).where(F.col("node") != F.col("other"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runsheet.functions.text import standardized
+from runsheet.operators.frames import join_summary
 from runsheet.operators.keys import last_key, with_new_keys
 from runsheet.schema import AGENCY, FIELDS, LEVEL, LEVEL_VERSION, STRING
 from runsheet.sources.catalog import Table
@@ -90,7 +91,7 @@ def apply_notices(history: DataFrame, notices: DataFrame) -> Applied:
 
     refused_days = days.select(AGENCY, CHANGE_DATE, "reason").dropna()
     incomplete = F.when(F.isnull(AGENCY) | F.isnull(CHANGE_DATE), "incomplete")
-    judged = notices.join(refused_days, [AGENCY, CHANGE_DATE], "left").select(
+    judged = join_summary(notices, refused_days, [AGENCY, CHANGE_DATE], "left").select(
         *notices.columns, F.coalesce(incomplete, "reason").alias("reason")
     )
     return Applied(

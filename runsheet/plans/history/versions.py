@@ -15,6 +15,7 @@ from runsheet.operators.spans import (
     with_value_on,
 )
 from runsheet.plans.history.notices import CHANGE_DATE, VERSION_KEY
+from runsheet.runtime import materialize
 from runsheet.schema import AGENCY, INCIDENT_DATE, INCIDENT_KEY, INT, LEVEL, SCENE_MINS
 
 # An agency's versions of one day are sorted in blocks of at most 2 ** 16 keys.
@@ -34,16 +35,15 @@ def certified_levels(facts: DataFrame, versions: DataFrame) -> DataFrame:
     was first recorded. Where versions overlap, the one that started last wins.
     """
     order = F.struct("effective_from", VERSION_KEY, LEVEL)
-    firsts = versions.groupBy(AGENCY).agg(F.min(order)[VERSION_KEY].alias("first_key"))
-    is_first = F.col(VERSION_KEY) == F.col("first_key")
-    spans = versions.join(firsts, AGENCY).select(
-        AGENCY,
-        F.when(is_first, SINCE_EVER).otherwise(day_number("effective_from")).alias("start"),
-        F.coalesce(day_number("effective_to"), F.lit(FOR_EVER)).alias("end"),
-        order.alias("value"),
+    end = F.coalesce(day_number("effective_to"), F.lit(FOR_EVER))
+    spans = versions.select(
+        AGENCY, day_number("effective_from").alias("start"), end.alias("end"), order.alias("value")
     )
+    firsts = spans.groupBy(AGENCY).agg(F.min(F.struct("value", "end")).alias("first"))
+    spans = spans.union(firsts.select(AGENCY, F.lit(SINCE_EVER), "first.end", "first.value"))
+    in_force = materialize(disjoint_spans(spans, AGENCY))
     certified = F.col(f"value.{LEVEL}")
-    return with_value_on(facts, INCIDENT_DATE, disjoint_spans(spans, AGENCY), AGENCY).select(
+    return with_value_on(facts, INCIDENT_DATE, in_force, AGENCY).select(
         INCIDENT_KEY,
         f"value.{VERSION_KEY}",
         certified.alias("certified_level"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.records import fingerprint
-from runsheet.operators.frames import union_all
+from runsheet.operators.frames import join_summary, union_all
 from runsheet.operators.graphs import connected_components
 from runsheet.runtime import concurrently, materialize
 from runsheet.schema import (
@@ -45,34 +45,26 @@ SAME_PATIENT = MatchRule((INCIDENT_DATE, COUNTY), (COMPLAINT, SYMPTOM, IMPRESSIO
 SAME_DISPATCH = MatchRule((INCIDENT_DATE, COUNTY, AGENCY), (COMPLAINT, SCENE_MINS))
 
 
-def _repeated(facts: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The ``values`` that several runs share, with the least of their keys as ``other``."""
-    groups = facts.groupBy(*values).agg(F.min(INCIDENT_KEY).alias("other"), F.count("*").alias("runs"))
-    return groups.where(F.col("runs") > 1)
-
-
-def _links(facts: DataFrame, groups: DataFrame, values: Sequence[str]) -> DataFrame:
-    linked = facts.join(materialize(groups), list(values)).withColumnRenamed(INCIDENT_KEY, "node")
-    return linked.select("node", "other").where(F.col("node") != F.col("other"))
-
-
-def _copy_links(facts: DataFrame) -> DataFrame:
-    prints = facts.select(INCIDENT_KEY, fingerprint((*RUN_COLUMNS, AGENCY)).alias("record"))
-    return _links(prints, _repeated(prints, ["record"]), ["record"])
-
-
-def _rule_links(facts: DataFrame, rule: MatchRule, max_chance: float) -> DataFrame:
-    values = rule.scope + rule.evidence
-    complete = facts.dropna(subset=values)
+def _links(records: DataFrame, rule: MatchRule, max_chance: float) -> DataFrame:
+    """Edges from each record that a rule matches to the least record of its group."""
+    values = [*rule.scope, *rule.evidence]
+    complete = records.dropna(subset=values)
+    groups = (
+        complete.groupBy(*values)
+        .agg(F.min("node").alias("other"), F.count("*").alias("matched"))
+        .where(F.col("matched") > 1)
+    )
     scopes = complete.groupBy(*rule.scope).agg((F.count("*") - 1).alias("rivals"))
-    groups = _repeated(complete, values).join(scopes, list(rule.scope))
+    groups = join_summary(groups, scopes, list(rule.scope))
 
-    # How many of the scope's other runs would agree with a run if values were drawn at random.
+    # How many of the scope's other records would agree with one if values were drawn at random.
     chance, total = F.col("rivals"), complete.agg(F.count("*")).scalar()
     for name in rule.evidence:
-        groups = groups.join(complete.groupBy(name).agg(F.count("*").alias(f"with_{name}")), name)
-        chance = chance * (F.col(f"with_{name}") - F.col("runs") + 1) / total
-    return _links(complete, groups.where(chance <= max_chance), values)
+        frequencies = complete.groupBy(name).agg(F.count("*").alias(f"with_{name}"))
+        groups = join_summary(groups, frequencies, name)
+        chance = chance * (F.col(f"with_{name}") - F.col("matched") + 1) / total
+    convincing = materialize(groups.where(chance <= max_chance).select(*values, "other"))
+    return complete.join(convincing, values).select("node", "other")
 
 
 def linked_runs(
@@ -82,16 +74,28 @@ def linked_runs(
 ) -> DataFrame:
     """Each fact with its ``emergency_key``, the least key among the runs linked to it.
 
-    Exact copies are always linked. ``linked_runs`` counts an emergency's facts, and counting the
-    rows with ``is_first_run`` counts every emergency once.
+    Exact copies are always linked, and face the rules as one record. ``linked_runs`` counts an
+    emergency's facts, and counting the rows with ``is_first_run`` counts every emergency once.
     """
-    searches = [partial(_rule_links, facts, rule, max_chance) for rule in rules]
-    links = concurrently(facts.sparkSession, [partial(_copy_links, facts), *searches])
-    components = connected_components(materialize(union_all(links)))
-    sizes = components.groupBy("component").agg(F.count("*").alias("linked_runs"))
-    linked = components.join(sizes, "component").withColumnRenamed("node", INCIDENT_KEY)
-    emergency = F.coalesce("component", INCIDENT_KEY)
-    return facts.join(linked, INCIDENT_KEY, "left").select(
+    facts = facts.withColumn("record", fingerprint((*RUN_COLUMNS, AGENCY)))
+    compared = {name: None for rule in rules for name in rule.scope + rule.evidence}
+    records = materialize(
+        facts.groupBy("record", *compared).agg(
+            F.min(INCIDENT_KEY).alias("node"), F.count("*").alias("copies")
+        )
+    )
+    searches = (partial(_links, records, rule, max_chance) for rule in rules)
+    components = connected_components(union_all(concurrently(facts.sparkSession, searches)))
+
+    shared = (
+        records.join(components, "node", "left")
+        .where(F.isnotnull("component") | (F.col("copies") > 1))
+        .select("record", "copies", F.coalesce("component", "node").alias("emergency_key"))
+    )
+    sizes = shared.groupBy("emergency_key").agg(F.sum("copies").alias("linked_runs"))
+    shared = materialize(join_summary(shared, sizes, "emergency_key"))
+    emergency = F.coalesce("emergency_key", INCIDENT_KEY)
+    return facts.join(shared, "record", "left").select(
         INCIDENT_KEY,
         INCIDENT_DATE,
         COUNTY,

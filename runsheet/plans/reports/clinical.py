@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.dates import week_start
 from runsheet.functions.text import is_no, is_yes
-from runsheet.operators.frames import aggregate_rows
+from runsheet.operators.frames import aggregate_rows, join_summary
 from runsheet.operators.graphs import connected_components
 from runsheet.operators.keys import with_new_keys
 from runsheet.operators.ranks import top_ranked
@@ -71,11 +71,10 @@ def impressions(facts: DataFrame, min_incidents: int = 5) -> DataFrame:
     per_impression = pairs.groupBy(IMPRESSION).agg(F.sum("incidents").alias("with_impression"))
     share = F.col("incidents") / F.col("with_complaint")
     overall_share = F.col("with_impression") / pairs.agg(F.sum("incidents")).scalar()
-    return (
-        pairs.where(F.col("incidents") >= min_incidents)
-        .join(per_complaint, COMPLAINT)
-        .join(per_impression, IMPRESSION)
-        .select(*pairs.columns, share.alias("complaint_share"), (share / overall_share).alias("lift"))
+    common = pairs.where(F.col("incidents") >= min_incidents)
+    common = join_summary(common, per_complaint, COMPLAINT)
+    return join_summary(common, per_impression, IMPRESSION).select(
+        *pairs.columns, share.alias("complaint_share"), (share / overall_share).alias("lift")
     )
 
 
@@ -97,7 +96,7 @@ def spelling_groups(facts: DataFrame, column: str = SYMPTOM) -> DataFrame:
     """Each lower-cased spelling with the usual one among those it reaches by one-letter slips."""
     counted = facts.groupBy(F.lower(column).alias("text")).agg(measures.incidents()).dropna()
     spellings = materialize(with_new_keys(counted, "node", above=0))
-    components = connected_components(materialize(one_edit_links(spellings)))
+    components = connected_components(one_edit_links(spellings))
     grouped = spellings.join(components, "node", "left").select(
         F.coalesce("component", "node").alias("group"), F.col("text").alias("spelling"), "incidents"
     )
@@ -106,4 +105,4 @@ def spelling_groups(facts: DataFrame, column: str = SYMPTOM) -> DataFrame:
         F.count("*").alias("group_spellings"),
         F.sum("incidents").alias("group_incidents"),
     )
-    return grouped.join(groups, "group").drop("group")
+    return join_summary(grouped, groups, "group").drop("group")

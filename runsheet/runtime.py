@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from runsheet.sources.filesystem import Folder
+from runsheet.sources.filesystem import Folder, NewFolder
 
 Result = TypeVar("Result")
 
@@ -34,18 +34,16 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-class Scratch(Folder):
+class Scratch(NewFolder):
     """A new, uniquely named folder inside the cluster's checkpoint folder.
 
-    Only this folder is ever removed: at the end of a ``with`` block, or else when the application
-    exits.
+    It is removed at the end of a ``with`` block, or else when the application exits.
     """
 
     def __init__(self, spark: SparkSession):
         token = uuid.uuid4().hex[:16]
-        super().__init__(spark, f"{_shared_root(spark)}/runsheet-{token}")
+        super().__init__(Folder(spark, _shared_root(spark)), f"runsheet-{token}")
         self.catalog_prefix = f"scratch_{token}_"
-        self.create()
         self._files.deleteOnExit(self._path)
 
     def __enter__(self) -> Scratch:
@@ -53,7 +51,7 @@ class Scratch(Folder):
 
     def __exit__(self, *_error: object) -> None:
         self._files.cancelDeleteOnExit(self._path)
-        self._files.delete(self._path, True)
+        self.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` here and read them back.

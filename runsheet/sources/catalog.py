@@ -1,24 +1,30 @@
-"""Catalog tables over plain files, changed only through Spark's own table commands.
+"""External catalog tables that are changed by writing new files and pointing the catalog at them.
 
-Tables are registered by location, so a session whose catalog has forgotten them finds their data
-again. One application writes a table at a time.
+No write overwrites a file, so a failed one leaves the table whole. Superseded files are deleted
+only by the table object that wrote them; those of earlier runs stay on disk, outside the table.
+A catalog that has forgotten a table finds its data again. One application writes at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections import deque
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runsheet.runtime import Scratch
-from runsheet.schema import LOAD
-from runsheet.sources.filesystem import Folder
+from runsheet.schema import LOAD, STRING, columns
+from runsheet.sources.filesystem import Folder, NewFolder
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+DONE = "_done"
+# Queries that began before a replacement go on reading the version they started with.
+VERSIONS_KEPT = 5
 
 
 def sql_string(text: str) -> str:
@@ -37,6 +43,19 @@ def _column_list(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
+def _spec(partition: str) -> str:
+    pairs = (part.split("=") for part in partition.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {sql_string(value)}' for column, value in pairs)})"
+
+
+def _load_folders(version: Folder) -> dict[str, Folder]:
+    return {name.removeprefix(f"{LOAD}="): version / name for name in version.names(f"{LOAD}=")}
+
+
+def is_in_loads(loads: Collection[str]) -> Column:
+    return F.col(LOAD).isin(sorted(loads))
+
+
 class Namespace:
     """A catalog schema whose tables lie in one folder. It is created if absent."""
 
@@ -53,33 +72,48 @@ class Namespace:
         scratch = Scratch(spark)
         return cls(f"{scratch.catalog_prefix}tables", scratch / "tables")
 
+    def qualified(self, table: str) -> str:
+        return f"`{self.name}`.`{plain_name(table)}`"
 
-class Table:
-    """An unpartitioned table that is appended to, or replaced as a whole.
 
-    Each replacement is written to a new version folder, and the catalog is pointed at it only when
-    the write has succeeded. Earlier versions stay where they are.
-    """
+class _Versions:
+    """A table's folders ``v0``, ``v1``, ...: one for each write, valid once it is marked done."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name[1:]) for name in self.folder.names("v") if name[1:].isdigit())
+
+    def finished(self) -> list[Folder]:
+        """The versions whose write succeeded, oldest first."""
+        versions = (self.folder / f"v{number}" for number in self._numbers())
+        return [version for version in versions if (version / DONE).exists()]
+
+    @contextmanager
+    def new(self) -> Iterator[NewFolder]:
+        version = NewFolder(self.folder, f"v{max(self._numbers(), default=-1) + 1}")
+        yield version
+        (version / DONE).create()
+
+
+class Table:
+    """An unpartitioned table that is appended to, or replaced as a whole."""
 
     def __init__(self, namespace: Namespace, name: str, schema: StructType):
-        self.spark, self.schema = namespace.spark, schema
-        self.name, self.folder = f"`{namespace.name}`.`{plain_name(name)}`", namespace.folder / name
-        complete = (n for n in self._versions() if (self._version(n) / "_SUCCESS").exists())
-        location = self._version(next(complete, 0))
+        self.spark, self.schema = namespace.spark, schema.toNullable()
+        self.name = namespace.qualified(name)
+        self._versions = _Versions(namespace.folder / name)
+        self._written: deque[NewFolder] = deque()
+        if self.spark.catalog.tableExists(self.name):
+            return
+        *_, location = self._versions.folder / "v0", *self._versions.finished()
         location.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(schema)}) "
             f"USING parquet LOCATION {sql_string(location.path)}"
         )
 
-    def _version(self, number: int) -> Folder:
-        return self.folder / f"v{number}"
-
-    def _versions(self) -> list[int]:
-        """The numbers of all version folders, finished or not, newest first."""
-        found = (name[1:] for name in self.folder.names() if re.fullmatch(r"v\d+", name))
-        return sorted(map(int, found), reverse=True)
-
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -89,9 +123,12 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the table's content for ``rows``, which may be computed from it."""
-        target = self._version(max(self._versions()) + 1)
-        rows.select(*self.schema.names).to(self.schema.toNullable()).write.parquet(target.path)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(target.path)}")
+        with self._versions.new() as version:
+            rows.select(*self.schema.names).to(self.schema).write.parquet(version.path, "append")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(version.path)}")
+        self._written.append(version)
+        if len(self._written) > VERSIONS_KEPT:
+            self._written.popleft().remove()
 
 
 class LoadTable:
@@ -107,65 +144,91 @@ class LoadTable:
         schema: StructType,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
-        subpartitions: Sequence[str] = (),
+        subpartition: str | None = None,
     ):
         self.spark, self.schema = namespace.spark, schema
-        self.name, self.folder = f"`{namespace.name}`.`{plain_name(name)}`", namespace.folder / name
-        self._partition_columns = (LOAD, *subpartitions)
-        if self.spark.catalog.tableExists(self.name):
-            return
-        settings = {"partitionOverwriteMode": "dynamic", **(options or {})}
-        option_list = ", ".join(f"{key} {sql_string(value)}" for key, value in settings.items())
-        partition_list = ", ".join(f"{column} string" for column in self._partition_columns)
-        self.folder.create()
+        self.name = namespace.qualified(name)
+        self._format, self._options = file_format, dict(options or {})
+        self._subpartition = subpartition
+        self._partitioning = [LOAD, subpartition] if subpartition else [LOAD]
+        self._stored_schema = columns(schema, **dict.fromkeys(self._partitioning, STRING))
+        self._versions = _Versions(namespace.folder / name)
+        self._written: dict[str, NewFolder] = {}
+        if not self.spark.catalog.tableExists(self.name):
+            self._create()
+
+    def _create(self) -> None:
+        options = ", ".join(f"{key} {sql_string(value)}" for key, value in self._options.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(schema)}) "
-            f"USING {file_format} OPTIONS ({option_list}) PARTITIONED BY ({partition_list}) "
-            f"LOCATION {sql_string(self.folder.path)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(self._stored_schema)}) "
+            f"USING {self._format} {options and f'OPTIONS ({options})'} "
+            f"PARTITIONED BY ({', '.join(self._partitioning)}) "
+            f"LOCATION {sql_string(self._versions.folder.path)}"
         )
-        if self.folder.names():
-            self.spark.catalog.recoverPartitions(self.name)
+        newest: dict[str, Folder] = {}
+        for version in self._versions.finished():
+            newest |= _load_folders(version)
+        self._point_to(newest)
 
-    def _partitions(self) -> list[dict[str, str]]:
+    def _partitions(self) -> dict[str, str]:
+        """Each partition in the catalog, as ``column=value/...``, with the load it belongs to."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
+        return {name: name.split("/")[0].removeprefix(f"{LOAD}=") for (name,) in listed}
+
+    def _point_to(self, loads: Mapping[str, Folder]) -> None:
+        """Have the catalog read each load from its folder, and drop those whose folder is empty."""
+        if not loads:
+            return
+        wanted = {}
+        for load, folder in loads.items():
+            if self._subpartition:
+                parts = folder.names(f"{self._subpartition}=")
+                wanted |= {f"{LOAD}={load}/{part}": f"{folder.path}/{part}" for part in parts}
+            elif not folder.is_empty():
+                wanted[f"{LOAD}={load}"] = folder.path
+        locations = {name: f"LOCATION {sql_string(path)}" for name, path in wanted.items()}
+        present = {name for name, load in self._partitions().items() if load in loads}
+
+        changes = [f"{_spec(name)} SET {locations[name]}" for name in present & wanted.keys()]
+        if added := wanted.keys() - present:
+            changes.append("ADD " + " ".join(f"{_spec(name)} {locations[name]}" for name in added))
+        if dropped := present - wanted.keys():
+            changes.append("DROP " + ", ".join(map(_spec, dropped)))
+        for change in changes:
+            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _commit(self, rows: DataFrame | None, emptied: Collection[str]) -> None:
+        """Store ``rows`` as a new version, in which an empty folder stands for a removed load."""
+        with self._versions.new() as version:
+            if rows is not None:
+                writer = rows.write.options(**self._options).partitionBy(self._partitioning)
+                writer.save(version.path, self._format, "append")
+            for load in emptied:
+                (version / f"{LOAD}={load}").create()
+        changed = _load_folders(version)
+        self._point_to(changed)
+        for load in changed:
+            if load in self._written:
+                self._written[load].remove(f"{LOAD}={load}")
+            self._written[load] = version
 
     def loads(self) -> set[str]:
         """The loads that have rows here, taken from the catalog without reading data."""
-        return {partition[LOAD] for partition in self._partitions()}
+        return set(self._partitions().values())
 
     def read(self, loads: Collection[str] | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
-        return rows if loads is None else rows.where(F.col(LOAD).isin(sorted(loads)))
+        return rows if loads is None else rows.where(is_in_loads(loads))
 
-    def write(self, rows: DataFrame) -> None:
-        """Store the loads that occur in ``rows``, which may be computed from this table."""
-        ordered = rows.select(*self.schema.names, *self._partition_columns)
-        ordered.write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Store the loads that occur in ``rows``, which may be computed from this table.
 
-    def replace(self, rows: DataFrame, loads: Collection[str]) -> None:
-        """Like ``write``, and also remove those of the ``loads`` for which ``rows`` has nothing."""
-        stored = self.loads().intersection(loads)
-        old_files = set(self.read(stored).inputFiles()) if stored else set()
-        self.write(rows)
-        if old_files:
-            left_over = old_files.intersection(self.read(stored).inputFiles())
-            depth = len(self._partition_columns)
-            for folders in {tuple(path.split("/")[-depth - 1 : -1]) for path in left_over}:
-                self._drop(dict(folder.split("=") for folder in folders))
+        Of the loads in ``replacing``, those for which there are no rows are removed.
+        """
+        stored = rows.select(*self._stored_schema.names).to(self._stored_schema)
+        self._commit(stored, replacing and self.loads().intersection(replacing))
 
     def remove(self, loads: Collection[str]) -> None:
-        """Delete the rows of ``loads``; loads that have none are skipped."""
-        for partition in self._partitions():
-            if partition[LOAD] in loads:
-                self._drop(partition)
-
-    def _drop(self, partition: Mapping[str, str]) -> None:
-        # Dropping an external table's partition leaves its files, so it is emptied first.
-        spec = ", ".join(f"{column} = {sql_string(value)}" for column, value in partition.items())
-        nothing = ", ".join("NULL" for _ in self.schema)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE FALSE"
-        )
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+        """Take the rows of ``loads`` out of the table; loads that have none are skipped."""
+        if present := self.loads().intersection(loads):
+            self._commit(None, present)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from runsheet.functions.provenance import decoded_path
 from runsheet.runtime import Scratch
 from runsheet.schema import BIGINT
 from runsheet.sources.csv_texts import TEXT
@@ -28,16 +27,16 @@ def read_files(
     name and arrival time for the files lying in ``file_id=<n>`` subfolders.
     """
     files = reader.load(folder, "binaryFile", WHOLE_FILE, recursiveFileLookup=True)
-    uri, modified = F.col("path"), F.col("modificationTime")
+    path, modified = F.col("path"), F.col("modificationTime")
     content = F.col("content").cast("string").alias(TEXT)
     if manifest is None:
         return files.select(
-            F.shiftrightunsigned(F.xxhash64(uri, modified), 1).alias("file_id"),
-            decoded_path(uri).alias("source_file"),
+            F.shiftrightunsigned(F.xxhash64(path, modified), 1).alias("file_id"),
+            path.alias("source_file"),
             F.convert_timezone(None, F.lit("UTC"), modified).alias("received_at"),
             content,
         )
-    file_id = F.regexp_extract(uri, r"/file_id=(-?\d+)/[^/]+$", 1).cast(BIGINT)
+    file_id = F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]+$", 1).cast(BIGINT)
     listed = manifest.select("file_id", "source_file", "received_at")
     return files.select(file_id.alias("file_id"), content).join(listed, "file_id")
 

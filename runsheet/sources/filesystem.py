@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         context = spark.sparkContext
-        given = context._jvm.org.apache.hadoop.fs.Path(path)
+        given = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.path: str = self._path.toString()
@@ -22,15 +22,33 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_empty(self) -> bool:
+        return not self._files.listStatusIterator(self._path).hasNext()
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that begin with ``prefix``; none if there is no folder."""
+        entries = self._files.listStatus(self._path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if name.startswith(prefix))
+
+
+class NewFolder(Folder):
+    """A folder that did not exist until this object made it. No other kind can be removed."""
+
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent.spark, f"{parent.path}/{name}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+
+    def remove(self, entry: str | None = None) -> None:
+        """Delete the folder with all that was written into it, or just one of its entries."""
+        self._files.delete((self / entry if entry else self)._path, True)
 
-    def move_to(self, target: Folder) -> None:
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+    def move(self, entry: str, to: str) -> None:
+        """Rename an entry within this folder, so that its content appears all at once."""
+        if not self._files.rename((self / entry)._path, (self / to)._path):
+            raise OSError(f"could not move {entry} to {to} in {self.path}")

@@ -28,9 +28,9 @@ class Backfill:
         self.spark = rows.sparkSession
         self._rows = rows
         self._in_waves = rows.withColumn(WAVE, F.pmod(F.xxhash64(*rows.columns), waves))
-        scratch = Scratch(self.spark)
-        self._waiting, self._inbox = scratch / "waiting", scratch / "inbox"
-        self._checkpoint = scratch / "checkpoint"
+        self._scratch = Scratch(self.spark)
+        self._waiting, self._inbox = self._scratch / "waiting", self._scratch / "inbox"
+        self._checkpoint = self._scratch / "checkpoint"
         self._inbox.create()
 
     def as_rows(self) -> DataFrame:
@@ -46,7 +46,7 @@ class Backfill:
 
     def run(self, writer: DataStreamWriter) -> None:
         """Release all waves, and return when ``writer`` has stored the last."""
-        waves = [name for name in self._waiting.names() if name.startswith(f"{WAVE}=")]
+        waves = self._waiting.names(f"{WAVE}=")
         # Left alone, Spark spends a task on looking up each single file of a micro-batch.
         listing = {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
         with session_defaults(self.spark, listing):
@@ -57,7 +57,7 @@ class Backfill:
         query = start(self.spark, writer, self._checkpoint.path)
         try:
             for wave in waves:
-                (self._waiting / wave).move_to(self._inbox / wave)
+                self._scratch.move(f"waiting/{wave}", to=f"inbox/{wave}")
                 query.processAllAvailable()
         finally:
             query.stop()

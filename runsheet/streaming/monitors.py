@@ -12,6 +12,18 @@ from runsheet.plans.history.notices import CHANGE_DATE, usable_notices
 from runsheet.plans.reports import measures
 from runsheet.schema import AGENCY, BATCH, COUNTY, INCIDENT_DATE, LEVEL, RUN_COLUMNS
 
+COPY_SPREAD = 64
+
+
+def _once_each(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key``.
+
+    A stream drops duplicates only after its shuffle, which would send all copies of a much
+    repeated row to one task. A salted first pass lets at most ``COPY_SPREAD`` of them through.
+    """
+    salted = rows.withColumn("salt", F.spark_partition_id() % COPY_SPREAD)
+    return salted.dropDuplicates([key, "salt"]).drop("salt").dropDuplicates([key])
+
 
 def gate_status(staged: DataFrame, batches: DataFrame) -> DataFrame:
     """The gate's counts and verdict so far. State: one row per batch."""
@@ -36,9 +48,9 @@ def county_windows(facts: DataFrame, weeks: int = 4) -> DataFrame:
 
 
 def first_copies(feed: DataFrame) -> DataFrame:
-    """Each distinct record, the first time it arrives. State: a 32-byte digest per record."""
+    """Each distinct record, the first time it arrives. State: 32-byte digests, no text."""
     records = feed.select(*RUN_COLUMNS, fingerprint(RUN_COLUMNS).alias("record"))
-    return records.dropDuplicates(["record"]).drop("record")
+    return _once_each(records, "record").drop("record")
 
 
 def current_levels(notices: DataFrame) -> DataFrame:
@@ -51,8 +63,7 @@ def current_levels(notices: DataFrame) -> DataFrame:
     greatest = F.max(F.struct(CHANGE_DATE, level))
     in_conflict = least["level"] != greatest["level"]
     return (
-        usable_notices(notices)
-        .dropDuplicates(["change_id"])
+        _once_each(usable_notices(notices), "change_id")
         .groupBy(AGENCY)
         .agg(
             greatest[CHANGE_DATE].alias(CHANGE_DATE),

@@ -64,13 +64,13 @@ def backfill_keys(warehouse: Warehouse) -> DataFrame:
 def drop_superseded(warehouse: Warehouse) -> DataFrame:
     """Delete facts whose run a later batch loaded again, noting them in ``dropped_facts`` first."""
     facts = warehouse.facts.read().select(INCIDENT_KEY, BATCH, LOAD, *RUN_COLUMNS)
-    found = materialize(superseded_facts(facts))
+    found = superseded_facts(facts)
     dropped, loads = found.drop(LOAD), loads_in(found)
 
     record = Table(warehouse.operations, "dropped_facts", dropped.schema)
     record.append(dropped.join(record.read(), INCIDENT_KEY, "left_anti"))
     kept = warehouse.facts.read(loads).join(dropped, INCIDENT_KEY, "left_anti")
-    warehouse.facts.replace(kept, loads)
+    warehouse.facts.write(kept, loads)
     return dropped
 
 

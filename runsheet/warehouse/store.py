@@ -117,7 +117,7 @@ class Warehouse:
     @cached_property
     def rejects(self) -> LoadTable:
         """Rows that broke a row rule, as headed CSV files for whoever sent them."""
-        return LoadTable(self.operations, "rejects", REJECTS, "csv", VERBATIM, [REJECT_FILE])
+        return LoadTable(self.operations, "rejects", REJECTS, "csv", VERBATIM, REJECT_FILE)
 
     @cached_property
     def check_results(self) -> LoadTable:
@@ -161,13 +161,13 @@ class Warehouse:
 
     def write_rejects(self, rejects: DataFrame, loads: Collection[str] = ()) -> None:
         # Rejects are sparse; without rebalancing, every task would write a file of a few rows.
-        self.rejects.replace(rejects.hint("rebalance", LOAD).select("*", reject_file_name()), loads)
+        self.rejects.write(rejects.hint("rebalance", LOAD).select("*", reject_file_name()), loads)
 
     def write_silver(self, bronze_rows: DataFrame, loads: Collection[str] = ()) -> None:
         """Clean Bronze rows into Silver and the rejects, replacing what ``loads`` had there."""
         valid, rejects = split(bronze_rows)
         writes = [
-            partial(self.silver.replace, valid, loads),
+            partial(self.silver.write, valid, loads),
             partial(self.write_rejects, rejects, loads),
         ]
         concurrently(self.spark, writes)
@@ -214,7 +214,7 @@ class Warehouse:
         )
         # Date order within files lets Parquet statistics skip most of a load for a date range.
         facts = with_new_keys(facts.sortWithinPartitions(LOAD, INCIDENT_DATE), INCIDENT_KEY, above)
-        self.facts.replace(enforced(facts, FACT_CONSTRAINTS, through=INCIDENT_KEY), loads)
+        self.facts.write(enforced(facts, FACT_CONSTRAINTS, through=INCIDENT_KEY), loads)
 
         written = last_key(self.facts.read(loads), INCIDENT_KEY)
         self._key_mark.replace(written.withColumn(INCIDENT_KEY, F.greatest(INCIDENT_KEY, F.lit(above))))

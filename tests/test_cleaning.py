@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runsheet.functions.dates import parsed_date
-from runsheet.functions.provenance import decoded_path, source_year
+from runsheet.functions.provenance import source_year
 from runsheet.functions.text import ANY_WHITE_SPACE, WHITE_SPACE, standardized
 from runsheet.operators import cleaning
 from runsheet.schema import FIELDS, Field, Role
@@ -124,6 +124,6 @@ def test_other_records_can_be_cleaned_by_their_own_fields(spark):
     assert_same_rows(rejects, [(2, None, "3", "Null in required column: unit")])
 
 
-def test_source_year_comes_from_the_decoded_file_name(spark):
-    expected = {"2019/runs%202024.csv": 2024, "a+b_1207_1999.csv": 1999, "12034": 2034, "2020/x": None}
-    assert evaluated(spark, lambda text: source_year(decoded_path(text)), expected) == expected
+def test_source_year_comes_from_the_file_name(spark):
+    expected = {"2019/runs 2024.csv": 2024, "a_1207_1999.csv": 1999, "12034": 2034, "2020/x": None}
+    assert evaluated(spark, source_year, expected) == expected

@@ -161,7 +161,7 @@ def test_own_checks_join_the_gate(warehouse, tmp_path):
 
 
 def test_one_batch_can_be_rolled_back_out_of_a_shared_load(spark, warehouse, tmp_path):
-    for name in ("a 2023.csv", "b.csv"):
+    for name in ("100% a+b 2023.csv", "b.csv"):
         write_runs(tmp_path / name, [raw_run(), REJECTED])
     summaries = load_small_files(warehouse, read_files(spark.read, str(tmp_path)), "folder")
     by_year = {row.source_year: row.etl_batch_id for row in summaries.where("loaded = 1").collect()}

@@ -14,6 +14,7 @@ from runsheet.runtime import Scratch, concurrently
 from runsheet.schema import BIGINT, columns
 from runsheet.sources.catalog import LoadTable, Namespace, Table
 from runsheet.sources.database import Database
+from runsheet.sources.filesystem import Folder, NewFolder
 from runsheet.warehouse.layout import in_own_loads, in_shared_load
 from runsheet.warehouse.recovery import append_facts
 from tests.builders import frame, staged_run, table, values
@@ -44,14 +45,36 @@ def test_a_failed_replacement_leaves_the_table_whole(spark):
 def test_loads_are_replaced_and_removed_one_by_one(spark):
     stored = LoadTable(Namespace.temporary(spark), "numbers", IDS)
     stored.write(frame(spark, "id bigint, etl_load string", [(1, "a"), (2, "b"), (3, "c")]))
-    stored.replace(in_shared_load(spark.range(9, 10), "a"), loads=["a", "b"])
+    stored.write(in_shared_load(spark.range(9, 10), "a"), replacing=["a", "b"])
     with pytest.raises(Exception, match="lost"):
-        stored.replace(in_shared_load(failing_rows(spark), "c"), loads=["c"])
+        stored.write(in_shared_load(failing_rows(spark), "c"), replacing=["c"])
     assert_same_rows(stored.read(), [(9, "a"), (3, "c")])
     stored.remove(["c", "never"])
     assert stored.loads() == {"a"}
 
 
+def test_removal_deletes_own_files_and_only_retires_those_of_earlier_runs(spark, tmp_path):
+    def opened(run):
+        return LoadTable(Namespace(f"removal_{run}", Folder(spark, str(tmp_path))), "numbers", IDS)
+
+    rows = frame(spark, "id bigint, etl_load string", [(1, "old"), (2, "kept")])
+    opened(1).write(rows)
+    stored = opened(2)
+    stored.write(in_shared_load(spark.range(1), "new"))
+    stored.remove(["old", "new"])
+
+    on_disk = {path.parent.name for path in tmp_path.rglob("*.parquet")}
+    assert on_disk == {"etl_load=old", "etl_load=kept"}
+    assert_same_rows(stored.read(), [(2, "kept")])
+    assert_same_rows(opened(3).read(), [(2, "kept")])
+
+
+def test_an_existing_folder_is_never_taken_for_a_new_one(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError):
+        NewFolder(Folder(spark, str(tmp_path)), "theirs")
+
+
 @pytest.mark.parametrize("name", ["batch-1", "a/b", "it's", ""])
 def test_unsafe_load_names_are_refused(spark, name):
     with pytest.raises(ValueError):
