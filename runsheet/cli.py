@@ -1,37 +1,50 @@
-"""The command line. It exits with 0 when every batch succeeded and with 1 otherwise."""
+"""The command line. It exits with 0 when everything succeeded and with 1 otherwise."""
 
 from __future__ import annotations
 
-import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from itertools import chain
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from runsheet.functions.provenance import utc_now
 from runsheet.operators.frames import local_frame
+from runsheet.registry import all_jobs, purpose
+from runsheet.runtime import materialize
 from runsheet.schema import BATCH, BATCH_ID
 from runsheet.session import open_session
 from runsheet.sources.drop_folder import read_files
 from runsheet.streaming import sinks
+from runsheet.streaming.compaction import compact
+from runsheet.warehouse import recovery
 from runsheet.warehouse.deliveries import load_small_files
-from runsheet.warehouse.load import SUCCESS
-from runsheet.warehouse.recovery import replay, roll_back
-from runsheet.warehouse.runs import FULL, INCREMENTAL, LoadFailed, Settings, load_file
-from runsheet.warehouse.store import ENVIRONMENTS, RUN_COUNTS
+from runsheet.warehouse.load import RUN, SUCCESS
+from runsheet.warehouse.reconciliation import reconcile
+from runsheet.warehouse.runs import FULL, INCREMENTAL, LoadFailed, Settings, load_file, preview_file
+from runsheet.warehouse.store import ENVIRONMENTS, RUN_COUNTS, Warehouse
 
 log = logging.getLogger("runsheet")
 
+# A command takes the settings and its own arguments, and tells whether it succeeded.
+Command = Callable[[Settings, Namespace], bool]
 
-def _log_summary(summary: Row) -> bool:
+
+def _warehouse(settings: Settings) -> Warehouse:
+    return settings.open_warehouse(open_session())
+
+
+def _log_summary(summary: Row, heading: str = "finished") -> bool:
     figures = (f"{name}={value}" for name, value in summary.asDict().items() if value is not None)
     succeeded = summary.status == SUCCESS
-    log.log(logging.INFO if succeeded else logging.ERROR, "finished: %s", " ".join(figures))
+    log.log(logging.INFO if succeeded else logging.ERROR, "%s: %s", heading, " ".join(figures))
     return succeeded
 
 
@@ -42,78 +55,148 @@ def _log_totals(summaries: DataFrame) -> bool:
     return all(outcomes)
 
 
-def _load(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> bool:
+def _load(settings: Settings, arguments: Namespace) -> bool:
     """load one CSV file as a new batch"""
+    log.info("starting: %s", settings)
+    if arguments.dry_run:
+        return _log_summary(preview_file(open_session(), settings), "dry run")
     try:
-        return _log_summary(load_file(spark, settings, arguments.replace_earlier))
+        return _log_summary(load_file(open_session(), settings, arguments.replace_earlier))
     except LoadFailed as failure:
         return _log_summary(failure.summary)
 
 
-def _load_folder(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> bool:
+def _load_folder(settings: Settings, arguments: Namespace) -> bool:
     """load a folder of small CSV files, each as a batch"""
-    files = read_files(spark.read, arguments.folder)
-    warehouse = settings.open_warehouse(spark)
+    warehouse = _warehouse(settings)
+    files = read_files(warehouse.spark.read, arguments.folder)
     return _log_totals(load_small_files(warehouse, files, arguments.name, settings.bound))
 
 
-def _watch(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> bool:
+def _watch(settings: Settings, arguments: Namespace) -> bool:
     """stage each file that arrives in a folder, exactly once"""
-    warehouse = settings.open_warehouse(spark)
-    files = read_files(spark.readStream, arguments.folder)
-    writer = sinks.staging_files(files, warehouse, arguments.name)
+    warehouse = _warehouse(settings)
+    files = read_files(warehouse.spark.readStream, arguments.folder)
+    if arguments.to_gold:
+        writer = sinks.loading_files(files, warehouse, arguments.name, settings.bound)
+    else:
+        writer = sinks.staging_files(files, warehouse, arguments.name)
     if arguments.once:
         writer = writer.trigger(availableNow=True)
     checkpoint = warehouse.operations.folder / "checkpoints" / arguments.name
-    sinks.start(spark, writer, checkpoint.path).awaitTermination()
+    sinks.start(warehouse.spark, writer, checkpoint.path).awaitTermination()
     return True
 
 
-def _replay(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> bool:
-    """rebuild Silver and the facts of past loads from Bronze"""
-    return _log_totals(replay(settings.open_warehouse(spark), arguments.loads, settings.bound))
+def _compact(settings: Settings, arguments: Namespace) -> bool:
+    """merge the small loads that a stream has written"""
+    warehouse = _warehouse(settings)
+    tables = [*chain.from_iterable(warehouse.layers()), warehouse.run_log]
+    log.info("finished: %s", compact(tables, arguments.name, arguments.through))
+    return True
+
+
+def _replay(settings: Settings, arguments: Namespace) -> bool:
+    """rebuild Silver and the facts from Bronze; also completes a stopped load"""
+    return _log_totals(recovery.replay(_warehouse(settings), arguments.loads, settings.bound))
+
+
+def _rescue(settings: Settings, arguments: Namespace) -> bool:
+    """quarantine the rows that stopped loads at the gate, and load the rest"""
+    warehouse = _warehouse(settings)
+    if unknown := set(arguments.loads) - warehouse.run_log.loads():
+        raise ValueError(f"the run log knows nothing of: {', '.join(sorted(unknown))}")
+    runs = materialize(warehouse.run_log.read(arguments.loads).select(*RUN.names))
+    return _log_totals(recovery.rescue(warehouse, runs))
 
 
-def _roll_back(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> bool:
+def _roll_back(settings: Settings, arguments: Namespace) -> bool:
     """delete batches from Bronze, Silver, the rejects and the facts"""
-    batches = local_frame(spark, ({BATCH: batch} for batch in arguments.batches), BATCH_ID)
-    roll_back(settings.open_warehouse(spark), batches)
+    warehouse = _warehouse(settings)
+    batches = ({BATCH: batch} for batch in arguments.batches)
+    recovery.roll_back(warehouse, local_frame(warehouse.spark, batches, BATCH_ID))
     return True
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--config", help="TOML file with defaults, which the options override")
-    shared.add_argument("--warehouse", dest="warehouse_dir", help="folder that holds the tables")
-    shared.add_argument("--env", dest="environment", choices=ENVIRONMENTS)
-    shared.add_argument("--load-mode", choices=(FULL, INCREMENTAL))
-    shared.add_argument("--from-date", type=date.fromisoformat, help="bound in incremental mode")
-    shared.add_argument("--log-dir", help="local folder for one log file per call")
+def _verify(settings: Settings, arguments: Namespace) -> bool:
+    """check that the layers of stored loads agree with each other"""
+    report = reconcile(_warehouse(settings), arguments.loads or None)
+    unsound = materialize(report.where("NOT (staging_balances AND facts_match)"))
+    count = unsound.count()
+    log.log(logging.ERROR if count else logging.INFO, "finished: %d batches disagree", count)
+    if count:
+        unsound.show(truncate=False)
+    return not count
+
+
+def _describe_jobs(_settings: Settings, arguments: Namespace) -> bool:
+    """list the ready-made jobs, or describe one"""
+    if arguments.job:
+        print(inspect.getdoc(all_jobs()[arguments.job]))
+    else:
+        for name, job in all_jobs().items():
+            print(f"{name:30}{purpose(job)}")
+    return True
+
+
+def _run_job(_settings: Settings, arguments: Namespace) -> bool:
+    """run a ready-made job on a folder of Parquet tables"""
+    result = all_jobs()[arguments.job](open_session(), arguments.tables)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+    return True
+
 
-    parser = argparse.ArgumentParser(prog="runsheet", description=__doc__)
+def _warehouse_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--config", help="TOML file with defaults, which the options override")
+    options.add_argument("--warehouse", dest="warehouse_dir", help="folder that holds the tables")
+    options.add_argument("--env", dest="environment", choices=ENVIRONMENTS)
+    options.add_argument("--load-mode", choices=(FULL, INCREMENTAL))
+    options.add_argument("--from-date", type=date.fromisoformat, help="bound in incremental mode")
+    options.add_argument("--log-dir", help="local folder for one log file per call")
+    return options
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="runsheet", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
-    actions = {
-        "load": _load,
-        "load-folder": _load_folder,
-        "watch": _watch,
-        "replay": _replay,
-        "rollback": _roll_back,
-    }
-    commands = {}
-    for name, action in actions.items():
-        commands[name] = subparsers.add_parser(name, parents=[shared], help=action.__doc__)
-        commands[name].set_defaults(action=action)
-
-    commands["load"].add_argument("--file", help="a CSV file, or a folder of its parts")
-    commands["load"].add_argument(
-        "--replace-earlier", action="store_true", help="first roll back this file's earlier batches"
-    )
-    for name in ("load-folder", "watch"):
-        commands[name].add_argument("folder")
-        commands[name].add_argument("--name", required=True, help="use it again to resume")
-    commands["watch"].add_argument("--once", action="store_true", help="stop when caught up")
-    commands["replay"].add_argument("loads", nargs="+", help="such as batch-1775021412")
-    commands["rollback"].add_argument("batches", nargs="+", type=int, help="batch ids")
+
+    def add(name: str, command: Command, on_warehouse: bool = True) -> ArgumentParser:
+        parents = [_warehouse_options()] if on_warehouse else []
+        subparser = subparsers.add_parser(name, parents=parents, help=command.__doc__)
+        subparser.set_defaults(command=command, config=None)
+        return subparser
+
+    load = add("load", _load)
+    load.add_argument("--file", help="a CSV file, or a folder of its parts")
+    load.add_argument("--replace-earlier", action="store_true", help="roll back its earlier loads")
+    load.add_argument("--dry-run", action="store_true", help="only tell what would happen")
+
+    load_folder, watch = add("load-folder", _load_folder), add("watch", _watch)
+    for subparser in (load_folder, watch):
+        subparser.add_argument("folder")
+        subparser.add_argument("--name", required=True, help="use it again to resume")
+    watch.add_argument("--once", action="store_true", help="stop when caught up")
+    watch.add_argument("--to-gold", action="store_true", help="also gate the files and load facts")
+
+    compaction = add("compact", _compact)
+    compaction.add_argument("name", help="the stream's name")
+    compaction.add_argument("--through", type=int, required=True, help="last micro-batch to merge")
+
+    add("replay", _replay).add_argument("loads", nargs="+", help="such as batch-1775021412")
+    add("rescue", _rescue).add_argument("loads", nargs="+", help="such as batch-1775021412")
+    add("rollback", _roll_back).add_argument("batches", nargs="+", type=int, help="batch ids")
+    add("verify", _verify).add_argument("loads", nargs="*", help="all loads if none is named")
+
+    job_name = {"choices": all_jobs(), "metavar": "JOB"}
+    add("jobs", _describe_jobs, on_warehouse=False).add_argument("job", nargs="?", **job_name)
+    run = add("run", _run_job, on_warehouse=False)
+    run.add_argument("job", **job_name)
+    run.add_argument("--tables", required=True, help="folder with the <name>.parquet tables")
+    run.add_argument("--output", help="new folder for the result; without it, some rows are shown")
     return parser
 
 
@@ -135,9 +218,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     overrides = {field.name: getattr(arguments, field.name, None) for field in fields(Settings)}
     settings = defaults.overridden(**overrides)
     _start_logging(settings.log_dir)
-    log.info("starting: %s", settings)
     try:
-        return 0 if arguments.action(open_session(), settings, arguments) else 1
+        return 0 if arguments.command(settings, arguments) else 1
     except Exception:
         log.exception("stopped by an error")
         return 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runsheet.functions.text import ANY_WHITE_SPACE
+from runsheet.functions.text import ANY_WHITE_SPACE, is_filled
 
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d"
 _PARTS = {
@@ -50,6 +50,12 @@ def parsed_date(text: Column, other_formats: tuple[str, ...] = OTHER_FORMATS) ->
     return F.try_to_date(F.when((text == "") | already_iso, text).otherwise(rewritten))
 
 
+def date_outcome(text: Column) -> Column:
+    """How a delivered date is read: 'ok', 'missing' if it is blank, or 'unparseable'."""
+    readable = parsed_date(text).isNotNull()
+    return F.when(readable, "ok").when(is_filled(text), "unparseable").otherwise("missing")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before ``day``."""
     return F.date_sub(day, F.weekday(day))

@@ -25,3 +25,10 @@ def minutes_faults(number: Column) -> dict[str, Column]:
         "overflow": number > MAX_MINUTES,
         "fraction": (number != F.rint(number)) & number.between(0, MAX_MINUTES),
     }
+
+
+def minutes_outcome(text: Column) -> Column:
+    """How a delivered duration is read: 'ok', 'missing' if it is no number, or its fault."""
+    number = parsed_number(text)
+    faults = (F.when(holds, fault) for fault, holds in minutes_faults(number).items())
+    return F.coalesce(*faults, F.when(number.isNull(), "missing").otherwise("ok"))

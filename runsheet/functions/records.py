@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 # 2 ** 14 registers give a standard error below one percent in at most 16 KiB.
 SKETCH_BITS = 14
+_HALVES = ("high", "low")
 
 
 def fingerprint(names: Sequence[str]) -> Column:
-    """A SHA-256 digest that stands in for the columns' values in shuffles and stream state.
+    """A 128-bit hash that stands in for the columns' values in shuffles and stream state.
 
-    Each value is preceded by its length, so null differs from empty text and no text can move
-    from one column into the next unnoticed.
+    Among ten trillion records, the chance that any two different ones share it is below one in a
+    trillion. Spark's hash skips nulls, so their positions are hashed along with the values.
     """
-    parts = []
-    for name in names:
-        text = F.col(name).cast("string")
-        parts += [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text]
-    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
+    parts = [*(F.isnull(name) for name in names), *names]
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in _HALVES))
+
+
+def checksum(fingerprints: str) -> Column:
+    """An aggregate that is equal for groups that hold the same records equally often."""
+    halves = (F.col(fingerprints)[half].cast("decimal(28, 0)") for half in _HALVES)
+    return F.array(*map(F.sum, halves))
 
 
 def distinct_sketch(value: Column | str) -> Column:

@@ -49,6 +49,11 @@ def standardized(field: Field, value: Column | str | None = None) -> Column:
     return text if field.default is None else F.coalesce(text, F.lit(field.default))
 
 
+def shape(text: Column) -> Column:
+    """The text with every digit as '9' and every letter as 'a': '15 Jan 24' gives '99 aaa 99'."""
+    return F.regexp_replace(F.regexp_replace(text, r"\p{L}", "a"), "[0-9]", "9")
+
+
 def is_yes(flag: Column | str) -> Column:
     return F.upper(flag).isin(*YES)
 

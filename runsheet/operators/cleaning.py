@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from runsheet.functions.text import is_filled, standardized
 from runsheet.schema import RUN_FIELDS, Field, Role
 
 REASON = "reject_reason"
+AS_DELIVERED = "as_delivered"
 
 # The reasons written to the reject files; {} is the column's name.
 UNPARSEABLE_DATE = "Unparseable date in column: {}"
@@ -38,57 +40,97 @@ class Split(NamedTuple):
     rejects: DataFrame
 
 
-def _parsed(field: Field) -> Column:
-    parse = parsed_date if field.role is Role.DATE else parsed_number
-    return parse(F.col(field.name))
+@cache
+def _parsed_values(fields: tuple[Field, ...]) -> dict[Field, Column]:
+    """Each date and duration as read from its text.
 
+    A run's milestones nearly always repeat its first date, and then share that one's parsing.
+    """
+    values, first_date = {}, None
+    for field in fields:
+        text = F.col(field.name)
+        if field.role is Role.MINUTES:
+            values[field] = parsed_number(text)
+        elif field.role is Role.DATE and first_date is None:
+            values[field], first_date = parsed_date(text), field
+        elif field.role is Role.DATE:
+            repeats = text == F.col(first_date.name)
+            values[field] = F.when(repeats, values[first_date]).otherwise(parsed_date(text))
+    return values
 
-def row_rules(fields: Sequence[Field] = RUN_FIELDS) -> list[Rule]:
+
+@cache
+def row_rules(fields: tuple[Field, ...] = RUN_FIELDS) -> tuple[Rule, ...]:
     """The rules for all-text rows, by precedence: dates, ranges, required fields, fractions."""
+    values = _parsed_values(fields)
     dates, ranges, required, fractions = [], [], [], []
     for field in fields:
         name = field.name
         if field.role is Role.DATE:
-            unreadable = _parsed(field).isNull() & is_filled(F.col(name))
+            unreadable = values[field].isNull() & is_filled(F.col(name))
             dates.append(Rule(UNPARSEABLE_DATE.format(name), unreadable))
         if field.role is Role.MINUTES:
-            faults = minutes_faults(_parsed(field))
+            faults = minutes_faults(values[field])
             ranges.append(Rule(NEGATIVE_MINUTES.format(name), faults["negative"]))
             ranges.append(Rule(OVERSIZED_MINUTES.format(name), faults["overflow"]))
             fractions.append(Rule(FRACTIONAL_MINUTES.format(name), faults["fraction"]))
         if field.required:
             blank = F.isnull(name) | ~is_filled(F.col(name))
             required.append(Rule(MISSING_REQUIRED.format(name), blank))
-    return dates + ranges + required + fractions
+    return (*dates, *ranges, *required, *fractions)
+
+
+def first_broken(rules: Sequence[Rule]) -> Column:
+    """The position of the first rule that a row breaks, or the number of rules if none."""
+    return F.least(F.lit(len(rules)), *(F.when(rule.broken, at) for at, rule in enumerate(rules)))
+
+
+@cache
+def _standardized_texts(fields: tuple[Field, ...]) -> dict[str, Column]:
+    return {field.name: standardized(field) for field in fields if field.is_text}
 
 
 def standardize(rows: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
     """Strip and case the text fields by their role; other columns pass through."""
-    return rows.withColumns({field.name: standardized(field) for field in fields if field.is_text})
+    return rows.withColumns(_standardized_texts(tuple(fields)))
 
 
-def split(raw: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> Split:
-    """Separate all-text rows into typed valid rows and rejects; other columns pass through.
+def validate(raw: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
+    """Standardize and type all-text rows, and mark those that break a rule.
 
-    A reject carries the first rule it breaks as ``reject_reason``. Its text is standardized, but
-    its dates and minutes stay as delivered, so that the offending value can be seen.
+    Such a row has the first rule it breaks in ``reject_reason``, and the text of its dates and
+    minutes in ``as_delivered``. Both are null for a valid row. Other columns pass through.
     """
-    rules = row_rules(fields)
-    no_rule = F.lit(len(rules))
-    first_broken = F.least(no_rule, *(F.when(rule.broken, at) for at, rule in enumerate(rules)))
-    reason = F.get(F.lit([rule.reason for rule in rules]), first_broken)
-    parsed = {f"_{field.name}": field for field in fields if not field.is_text}
-
-    # Values and verdict share one projection, so Spark parses each value once, in generated methods
-    # small enough for the JIT compiler. The one-element generator keeps the filters below from
-    # being pushed into that projection, which would parse everything again.
-    values = {name: _parsed(field) for name, field in parsed.items()}
-    judged = raw.withColumns({**values, REASON: reason, "_valid": first_broken == no_rule})
-    judged = standardize(judged.withColumn("_valid", F.explode(F.array("_valid"))), fields)
-
-    typed = {field.name: F.col(name).try_cast(field.data_type) for name, field in parsed.items()}
-    delivered = {field.name: F.nullif(field.name, F.lit("")) for field in parsed.values()}
-    return Split(
-        valid=judged.where("_valid").withColumns(typed).select(*raw.columns),
-        rejects=judged.where("NOT _valid").withColumns(delivered).select(*raw.columns, REASON),
-    )
+    values, rules = _parsed_values(tuple(fields)), row_rules(tuple(fields))
+    parsed = {f"_{field.name}": value for field, value in values.items()}
+
+    # Values and verdict share one projection, so Spark parses each value once. The one-element
+    # generator keeps later filters out of that projection, where they would parse everything
+    # again, and cuts the generated code into methods small enough for the JIT compiler.
+    rows = raw.withColumns({**parsed, "_rule": first_broken(rules)})
+    rows = rows.withColumn("_rule", F.explode(F.array("_rule")))
+
+    typed = {field.name: F.col(f"_{field.name}").try_cast(field.data_type) for field in values}
+    marks = {
+        REASON: F.get(F.lit([rule.reason for rule in rules]), "_rule"),
+        AS_DELIVERED: F.when(F.col("_rule") < len(rules), F.struct(*typed)),
+    }
+    return standardize(rows, fields).withColumns(typed | marks).select(*raw.columns, *marks)
+
+
+def valid_rows(validated: DataFrame) -> DataFrame:
+    """The typed rows that ``validate`` found nothing wrong with."""
+    return validated.where(F.isnull(REASON)).drop(REASON, AS_DELIVERED)
+
+
+def rejected_rows(validated: DataFrame) -> DataFrame:
+    """The others, with dates and minutes as delivered, so that the offending value can be seen."""
+    names = validated.schema[AS_DELIVERED].dataType.names
+    delivered = {name: F.nullif(f"{AS_DELIVERED}.{name}", F.lit("")) for name in names}
+    return validated.where(F.isnotnull(REASON)).withColumns(delivered).drop(AS_DELIVERED)
+
+
+def split(raw: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> Split:
+    """Separate all-text rows into typed valid rows and rejects with their ``reject_reason``."""
+    validated = validate(raw, fields)
+    return Split(valid_rows(validated), rejected_rows(validated))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ class ConstraintViolation(Exception):
     """Rows that were about to be written break a constraint of their table."""
 
 
-def first_overwide_field(fields: Sequence[Field] = RUN_FIELDS) -> Column:
+@cache
+def first_overwide_field(fields: tuple[Field, ...] = RUN_FIELDS) -> Column:
     """The name of a row's first field that is wider than its column; null if all fit."""
     # The byte length is free and never below the number of code points, which takes a scan.
     overwide = (
@@ -33,7 +35,7 @@ def overwide_values(raw: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> Dat
         for field in fields
     }
     return (
-        raw.where(first_overwide_field(fields).isNotNull())
+        raw.where(first_overwide_field(tuple(fields)).isNotNull())
         .select(BATCH, labelled_rows("column_name", lengths))
         .where(F.col("length") > F.col("max_width"))
         .groupBy(BATCH, "column_name", "max_width")

@@ -7,6 +7,7 @@ broadcasts a dimension while its stored size allows and falls back to a skew-spl
 from __future__ import annotations
 
 from collections.abc import Mapping
+from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +48,11 @@ def unseen_members(rows: DataFrame, members: DataFrame, dimension: Dimension) ->
     """
     values = dimension.natural_key + dimension.attributes
     defaults = {name: FIELDS[name].default for name in values if FIELDS[name].default}
-    named = rows.select(BATCH, *values)
+    # A hash aggregation shrinks the rows to their spellings; only those are ranked, which sorts.
+    named = rows.groupBy(*values).agg(F.min(BATCH).alias(BATCH))
     if defaults:
         named = named.fillna(defaults)
-    named = named.dropna(how="all", subset=dimension.natural_key).distinct()
+    named = named.dropna(how="all", subset=dimension.natural_key)
 
     identity = F.array(*match_key(dimension)).alias("_identity")
     known = current_members(members, dimension).select(identity)
@@ -101,10 +103,13 @@ def overwrite_members(members: DataFrame, updates: DataFrame, dimension: Dimensi
     )
 
 
-def with_member_key(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+def with_member_key(
+    rows: DataFrame, members: DataFrame, dimension: Dimension, null_safe: bool = False
+) -> DataFrame:
     """Add the key of the current member that matches each row, or null. No row is lost or doubled.
 
-    Null matches nothing here, and among several matching members the least key wins.
+    Among several matching members the least key wins. Null matches nothing, so a provider without
+    a structure gets no key, unless ``null_safe`` lets it match the member that lacks one too.
     """
     parts = {f"_part{at}": part for at, part in enumerate(match_key(dimension))}
     keys = (
@@ -112,13 +117,16 @@ def with_member_key(rows: DataFrame, members: DataFrame, dimension: Dimension) -
         .groupBy(*(part.alias(name) for name, part in parts.items()))
         .agg(F.min(dimension.key).alias(dimension.key))
     )
-    matches = [part == F.col(name) for name, part in parts.items()]
+    equal = F.equal_null if null_safe else eq
+    matches = [equal(part, F.col(name)) for name, part in parts.items()]
     return join_summary(rows, keys, matches, "left").drop(*parts)
 
 
-def with_member_keys(rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_member_keys(
+    rows: DataFrame, dimensions: Mapping[Dimension, DataFrame], null_safe: bool = False
+) -> DataFrame:
     for dimension, members in dimensions.items():
-        rows = with_member_key(rows, members, dimension)
+        rows = with_member_key(rows, members, dimension, null_safe)
     return rows
 
 

@@ -11,7 +11,8 @@ TOLERANCE = 1e-11
 
 
 def _mean(value: Column | str) -> Column:
-    return F.sum(F.col("weight") * (F.col(value) if isinstance(value, str) else value)) / F.sum("weight")
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sum(F.col("weight") * value) / F.sum("weight")
 
 
 def _seen_through_mix(cells: DataFrame, valued: DataFrame) -> DataFrame:
@@ -31,7 +32,9 @@ def adjusted_means(cells: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     vectors are DataFrames; only four inner products per step leave the cluster.
     """
     cells = materialize(cells)
-    groups = cells.groupBy("group").agg(F.sum("weight").alias("total"), _mean("mean").alias("plain"))
+    groups = cells.groupBy("group").agg(
+        F.sum("weight").alias("total"), _mean("mean").alias("plain")
+    )
     unexplained = cells.join(groups, "group").withColumn("value", F.col("plain") - F.col("mean"))
     state = groups.join(_seen_through_mix(cells, unexplained), "group").select(
         "group",

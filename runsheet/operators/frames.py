@@ -55,8 +55,11 @@ def with_row_counts(groups: DataFrame, key: str, **counted: DataFrame) -> DataFr
 
 def value_counts(rows: DataFrame, names: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of each ``raw_value``, null included, of each named ``column_name``."""
-    values = rows.unpivot(list(per), list(names), "column_name", "raw_value")
-    return values.groupBy(*per, "column_name", "raw_value").agg(F.count("*").alias("row_count"))
+    # Until the values are counted a column goes by its position, which is cheaper to hash.
+    values = rows.select(*per, F.posexplode(F.array(*names)).alias("position", "raw_value"))
+    counted = values.groupBy(*per, "position", "raw_value").agg(F.count("*").alias("row_count"))
+    name = F.get(F.lit(list(names)), "position").alias("column_name")
+    return counted.select(*per, name, "raw_value", "row_count")
 
 
 def aggregate_rows(

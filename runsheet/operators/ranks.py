@@ -8,17 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def histogram(rows: DataFrame, groups: Sequence[str], value: str, *sums: Column) -> DataFrame:
+def histogram(
+    rows: DataFrame, groups: Sequence[str], value: str, *sums: Column, weight: str | None = None
+) -> DataFrame:
     """One row per group and value, with its ``frequency``, for use with ``percentile``.
 
     Rows are counted before they are shuffled, so the window sees a group's distinct values only:
-    at most 65,536 for minutes. ``sums`` are further aggregates to take per value.
+    at most 65,536 for minutes. ``sums`` are further aggregates to take per value, and ``weight``
+    names the column that tells how many rows each one stands for.
     """
     by_value = Window.partitionBy(*groups).orderBy(value)
     whole_group = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = rows.groupBy(*groups, value).agg(F.count("*").alias("frequency"), *sums)
-    return counted.withColumns(
-        {"at_most": F.sum("frequency").over(by_value), "total": F.sum("frequency").over(whole_group)}
+    frequency = F.count("*") if weight is None else F.sum(weight)
+    return (
+        rows.groupBy(*groups, value)
+        .agg(frequency.alias("frequency"), *sums)
+        .withColumn("at_most", F.sum("frequency").over(by_value))
+        .withColumn("total", F.sum("frequency").over(whole_group))
     )
 
 
@@ -34,8 +40,8 @@ def top_ranked(
 
     Spark applies the limit in every task before the shuffle, so a large group is never gathered.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    return numbered.where(F.col(rank) <= top)
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(in_order)).where(F.col(rank) <= top)
 
 
 def with_next(
@@ -53,5 +59,6 @@ def with_next(
     if not tiers:
         return within
     firsts = rows.groupBy(*block).agg(F.min_by(value, finest).alias(value))
-    across = with_next(firsts, groups, tiers, value, name).select(*block, F.col(name).alias("_next"))
+    across = with_next(firsts, groups, tiers, value, name)
+    across = across.select(*block, F.col(name).alias("_next"))
     return within.join(across, block).withColumn(name, F.coalesce(name, "_next")).drop("_next")

@@ -51,6 +51,7 @@ def overlapping_batches(rows: DataFrame, fields: Sequence[str] = RUN_COLUMNS) ->
         .groupBy("holders")
         .agg(F.count("*").alias("records"))
     )
+    in_both = F.least("earlier.copies", "later.copies")
     shared = (
         spreads.select("*", F.posexplode("holders").alias("position", "later"))
         .withColumn("earlier", F.explode(F.slice("holders", 1, F.col("position"))))
@@ -58,7 +59,7 @@ def overlapping_batches(rows: DataFrame, fields: Sequence[str] = RUN_COLUMNS) ->
             F.col(f"earlier.{BATCH}").alias("earlier_batch_id"),
             F.col(f"later.{BATCH}").alias("later_batch_id"),
         )
-        .agg(F.sum(F.least("earlier.copies", "later.copies") * F.col("records")).alias("shared_rows"))
+        .agg(F.sum(in_both * F.col("records")).alias("shared_rows"))
     )
     sizes = rows.groupBy(BATCH).count()
     same_content = F.col("shared_rows") == F.greatest("earlier_rows", "later_rows")

@@ -39,8 +39,11 @@ def close_matches(texts: DataFrame, words: DataFrame, max_distance: int) -> Data
     """
     slack = F.lit(list(range(-max_distance, max_distance + 1)))
     start, stop, shift = F.col("start"), F.col("stop"), F.col("shift")
-    indexed = _segments(words.withColumn("length", F.length("word")), max_distance + 1)
-    indexed = indexed.withColumn("piece", F.xxhash64(_part("word", start, stop))).drop("start", "stop")
+    indexed = (
+        _segments(words.withColumn("length", F.length("word")), max_distance + 1)
+        .withColumn("piece", F.xxhash64(_part("word", start, stop)))
+        .drop("start", "stop")
+    )
 
     sized = texts.withColumn("growth", F.explode(slack))
     sized = sized.withColumn("length", F.length("text") - F.col("growth"))

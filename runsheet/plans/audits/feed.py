@@ -11,23 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.records import distinct_sketch, labelled_rows
-from runsheet.functions.text import standardized, stripped
-from runsheet.operators.cleaning import REASON, row_rules
-from runsheet.operators.frames import aggregate_rows, local_frame, value_counts
+from runsheet.functions.dates import date_outcome
+from runsheet.functions.minutes import minutes_outcome
+from runsheet.functions.records import checksum, distinct_sketch, fingerprint, labelled_rows
+from runsheet.functions.text import shape, standardized, stripped
+from runsheet.operators.cleaning import REASON, first_broken, row_rules
+from runsheet.operators.frames import aggregate_rows, join_summary, local_frame, value_counts
 from runsheet.operators.ranks import top_ranked
 from runsheet.operators.spelling import close_matches
 from runsheet.runtime import materialize
 from runsheet.schema import (
     BATCH,
     COUNTY,
+    DATE_COLUMNS,
     FIELDS,
     GEOGRAPHY,
+    MINUTES_COLUMNS,
     RUN_COLUMNS,
     STRING,
     TEXT_COLUMNS,
     columns,
 )
+from runsheet.sources.csv_texts import file_records, with_verdict
 
 
 def rule_counts(feed: DataFrame) -> DataFrame:
@@ -35,16 +40,14 @@ def rule_counts(feed: DataFrame) -> DataFrame:
     rules = row_rules()
     # Bit n is set when rule n is broken, so a batch shrinks to its few combinations of faults.
     faults = sum(F.when(rule.broken, 1 << at).otherwise(0) for at, rule in enumerate(rules))
-    bits = {rule.reason: {"bit": F.lit(1 << at)} for at, rule in enumerate(rules)}
-    bit, rows = F.col("bit"), F.col("count")
-    broken = F.col("faults").bitwiseAND(bit) != 0
-    first = F.col("faults").bitwiseAND(2 * bit - 1) == bit
-    rejected = F.sum(F.when(first, rows).otherwise(0))
+    positions = {rule.reason: {"rule": F.lit(at)} for at, rule in enumerate(rules)}
+    broken, rows = F.getbit("faults", "rule") == 1, F.col("count")
+    rejected = F.sum(F.when(F.col("first") == F.col("rule"), rows).otherwise(0))
     return (
-        feed.select(BATCH, faults.alias("faults"))
-        .groupBy(BATCH, "faults")
+        feed.select(BATCH, faults.alias("faults"), first_broken(rules).alias("first"))
+        .groupBy(BATCH, "faults", "first")
         .count()
-        .select("*", labelled_rows(REASON, bits))
+        .select("*", labelled_rows(REASON, positions))
         .groupBy(BATCH, REASON)
         .agg(
             F.sum(F.when(broken, rows)).alias("violations"),
@@ -147,3 +150,57 @@ def unknown_counties(feed: DataFrame, geography: DataFrame, max_distance: int =
         "best.suggested_county",
         "best.distance",
     )
+
+
+def unusable_shapes(feed: DataFrame) -> DataFrame:
+    """The dates and durations that are filled but not kept, grouped by ``problem`` and ``shape``.
+
+    ``example`` is a group's most common value.
+    """
+    text = F.col("text")
+    is_date = F.col("column_name").isin(*DATE_COLUMNS)
+    outcome = F.when(is_date, date_outcome(text)).otherwise(minutes_outcome(text))
+    values = materialize(
+        value_counts(feed, DATE_COLUMNS + MINUTES_COLUMNS)
+        .groupBy("column_name", stripped("raw_value").alias("text"))
+        .agg(F.sum("row_count").alias("rows"))
+    )
+    return (
+        values.withColumn("problem", outcome)
+        .where(text.isNotNull() & (F.col("problem") != "ok"))
+        .replace("missing", "not_a_number", subset=["problem"])
+        .groupBy("column_name", "problem", shape(text).alias("shape"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("*").alias("distinct_values"),
+            F.min(F.struct(-F.col("rows"), text))["text"].alias("example"),
+        )
+    )
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """The sound files that hold the same records as an earlier one, with that ``first_file_id``.
+
+    Files are compared by a checksum of their parsed records, so it does not matter how they order
+    their rows and columns, quote their fields or end their lines. Files without records are left
+    out.
+    """
+    contents = materialize(
+        file_records(with_verdict(files))
+        .withColumn("record", fingerprint(RUN_COLUMNS))
+        .groupBy("file_id", "source_file", "received_at")
+        .agg(F.count("*").alias("record_count"), checksum("record").alias("checksum"))
+    )
+    earliest = F.min(F.struct("received_at", "file_id", "source_file"))
+    firsts = contents.groupBy("record_count", "checksum").agg(earliest.alias("first"))
+    return (
+        join_summary(contents, firsts, ["record_count", "checksum"])
+        .where(F.col("file_id") != F.col("first.file_id"))
+        .select(
+            "file_id",
+            "source_file",
+            "record_count",
+            F.col("first.file_id").alias("first_file_id"),
+            (F.col("source_file") == F.col("first.source_file")).alias("same_name"),
+        )
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.operators.checks import check_report, separate_offenders
@@ -20,69 +22,169 @@ from runsheet.sources.extracts import (
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many rows of each batch every row rule rejects, and how many break it in all."""
+    """Count per batch how many rows each row rule rejects.
+
+    A reject names only the first rule it breaks, which hides the later ones. Returns one row per
+    batch and broken rule: all its ``violations``, the rows ``rejected`` under it, and their share
+    of the batch.
+    """
     return feed.rule_counts(read_feed(spark, tables_dir))
 
 
+def unusable_value_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the dates and durations that cannot be used by how they are written.
+
+    A frequent shape such as '99-aaa-9999' is a format worth adding or raising with the sender. This
+    also shows the minutes that are 'not_a_number' and become null without a reject. Returns one row
+    per column, problem and shape, with its rows, its distinct values and an example.
+    """
+    return feed.unusable_shapes(read_feed(spark, tables_dir))
+
+
 def width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered values that are too wide for their column and would get their batch refused."""
+    """Find the delivered values that are too wide for their column.
+
+    One such value gets its whole batch refused, since nothing is cut to fit. Length is counted in
+    code points, padding included. Returns one row per batch and column with the number of such
+    values and the longest.
+    """
     return overwide_values(read_feed(spark, tables_dir))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fill rate, distinct values and greatest length of each field of the feed."""
+    """Profile the raw feed: how full each field is and how many values it takes.
+
+    Returns one row per field with its null, blank and filled values, the exact number of distinct
+    ones apart from case and padding, and its greatest length.
+    """
     return feed.profile(read_feed(spark, tables_dir))
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct values of each field in each delivered batch."""
+    """Estimate the distinct values of every field in every delivered batch.
+
+    The estimates come from sketches and are usually within two percent. Returns one row per batch
+    and field; the count of filled values is exact.
+    """
     return feed.sketched_profile(read_feed(spark, tables_dir))
 
 
 def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty most common standardized values of each text field."""
+    """List the twenty most common standardized values of each text field.
+
+    Returns each with its rank, its rows, their share of the field's filled rows, and the number of
+    delivered ``spellings`` that fold into it.
+    """
     return feed.common_values(read_feed(spark, tables_dir))
 
 
 def batch_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliveries that share records, and would double facts if both were loaded."""
+    """Find the deliveries that share records and would double facts if both were loaded.
+
+    Records are the same if all 22 fields are equal as delivered. Returns one row per two such
+    batches with their sizes and ``shared_rows``; ``same_content`` marks a file that was sent twice.
+    """
     return overlapping_batches(read_feed(spark, tables_dir))
 
 
+def resent_station_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the station files that repeat the records of an earlier one.
+
+    A file counts as resent whatever its name, the order of its rows and columns, its quoting or its
+    line ends. Returns one row per resent file with the ``first_file_id`` that brought its records.
+    """
+    return feed.resent_files(read_table(spark, tables_dir, "feed_files"))
+
+
 def suggest_county_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Likely misspelled counties in the feed, found before they become dimension members."""
+    """Catch misspelled counties in the feed before they become dimension members.
+
+    Returns one row per delivered county that the dimension lacks, with its rows and the nearest
+    member, if one is at most two edits away.
+    """
     geography = read_table(spark, tables_dir, GEOGRAPHY.table)
     return feed.unknown_counties(read_feed(spark, tables_dir), geography)
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eight checks on each staged batch, and whether the batch may reach Gold."""
+    """Decide for each staged batch whether it may reach Gold.
+
+    Seven hard checks demand at least one row, and none without date or county, with negative
+    minutes of either kind, with a date after the batch's start or with an unknown injury flag.
+    Missing complaints only warn. Returns one row per batch and check, with the count, its status
+    and whether the batch passed.
+    """
     return check_report(read_staged(spark, tables_dir), read_batches(spark, tables_dir, "staged"))
 
 
 def gate_offending_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staged rows that make their batch fail the gate, with the checks that they trip."""
+    """List the staged rows that make their batch fail the gate, for triage.
+
+    Returns each such row unchanged, with the names of all hard checks that it trips.
+    """
     batches = read_batches(spark, tables_dir, "staged")
-    _, offenders = separate_offenders(read_staged(spark, tables_dir).drop(LOADED_AT), batches=batches)
-    return offenders
+    _, offenders = separate_offenders(read_staged(spark, tables_dir), batches=batches)
+    return offenders.drop(LOADED_AT)
 
 
 def batch_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each staged batch's mix of values lies from that of the loaded history."""
+    """Measure how far each staged batch's values depart from the loaded history.
+
+    Returns one row per batch and text field. ``distance`` is the total variation distance, from 0
+    for the same mix of values to 1 for none in common; the values that history lacks are counted as
+    well.
+    """
     return stored.drift(read_staged(spark, tables_dir), read_facts(spark, tables_dir))
 
 
 def unique_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether the primary and natural keys of the stored tables are unique."""
-    versions = read_table(spark, tables_dir, "agency_versions")
-    return stored.unique_keys(read_facts(spark, tables_dir), read_dimensions(spark, tables_dir), versions)
+    """Verify the keys that keep lookups from multiplying facts.
+
+    Returns one row for each surrogate key, for each dimension's natural key and for the agencies'
+    current versions: the rows checked, the repeated keys, the surplus rows and a status.
+    """
+    facts, dimensions = read_facts(spark, tables_dir), read_dimensions(spark, tables_dir)
+    return stored.unique_keys(facts, dimensions, read_table(spark, tables_dir, "agency_versions"))
 
 
 def orphan_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts whose dimension keys are missing, dangling or point to the wrong member."""
+    """Check the facts' dimension keys, which no foreign key protects.
+
+    Returns one row per batch and dimension that sorts the facts by their key: null, an orphan that
+    no member has, wrong because the member's values are not the fact's, or good.
+    """
     return stored.key_health(read_facts(spark, tables_dir), read_dimensions(spark, tables_dir))
 
 
+def dimension_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how many facts name each dimension member, and when they last did.
+
+    Members outlive rollbacks and corrections, so those with few facts or none are what a data
+    steward looks at first. Returns one row per member of the three dimensions.
+    """
+    return stored.member_usage(read_facts(spark, tables_dir), read_dimensions(spark, tables_dir))
+
+
+def agency_reporting_gaps(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: date = date(2021, 1, 1),
+    last_day: date = date(2025, 12, 31),
+) -> DataFrame:
+    """Find the stretches in which an agency reported no run although it usually would.
+
+    Such a silence points to a delivery that never arrived. Returns one row per stretch in which
+    seven runs or more were to be expected; ``still_silent`` marks those that last to the period's
+    end.
+    """
+    return stored.reporting_gaps(read_facts(spark, tables_dir), first_day, last_day)
+
+
 def milestone_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How complete each batch's milestone dates are, and how often they are out of order."""
+    """Measure how complete each batch's milestone dates are, and how plausible.
+
+    Each milestone is set against the last one known before it in the same run. Returns one row per
+    batch and milestone: how often it is filled, ``backwards`` in time, or ``delayed`` by more than
+    a day.
+    """
     return stored.milestone_order(read_facts(spark, tables_dir))

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsheet.operators.constraints import key_uniqueness
 from runsheet.operators.dimensions import current_members, match_key, with_member_values
 from runsheet.operators.frames import aggregate_rows, join_groups, union_all, value_counts
-from runsheet.schema import AGENCY, BATCH, DATE_COLUMNS, INCIDENT_KEY, TEXT_COLUMNS, Dimension
+from runsheet.schema import (
+    AGENCY,
+    BATCH,
+    DATE_COLUMNS,
+    INCIDENT_DATE,
+    INCIDENT_KEY,
+    TEXT_COLUMNS,
+    Dimension,
+)
 
 
 def unique_keys(
@@ -47,6 +56,60 @@ def key_health(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> D
     return aggregate_rows(facts, [BATCH], "dimension", classes)
 
 
+def member_usage(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Every member of the dimensions with the number and the dates of the facts that name it."""
+    keys = facts.withColumnsRenamed({dimension.key: dimension.name for dimension in dimensions})
+    names = [dimension.name for dimension in dimensions]
+    usage = (
+        keys.unpivot([INCIDENT_DATE, BATCH], names, "dimension", "member_key")
+        .groupBy("dimension", "member_key")
+        .agg(
+            F.count("*").alias("facts"),
+            F.min(INCIDENT_DATE).alias("first_incident_dt"),
+            F.max(INCIDENT_DATE).alias("last_incident_dt"),
+            F.max(BATCH).alias("last_batch_id"),
+        )
+    )
+    all_members = union_all(
+        members.select(
+            F.lit(dimension.name).alias("dimension"),
+            F.col(dimension.key).alias("member_key"),
+            F.concat_ws(" / ", *dimension.natural_key).alias("member_name"),
+        )
+        for dimension, members in dimensions.items()
+    )
+    return all_members.join(usage, ["dimension", "member_key"], "left").fillna({"facts": 0})
+
+
+def reporting_gaps(
+    facts: DataFrame, first_day: date, last_day: date, min_expected: int = 7
+) -> DataFrame:
+    """The stretches without a run in which an agency would usually have ``min_expected`` or more.
+
+    An agency's usual rate is taken from its first run in the period to the period's end. Seven
+    expected runs all fail to happen about once in a thousand times. The facts are reduced to one
+    row per agency and day first, so the window is small even for the largest agency.
+    """
+    agency, day = Window.partitionBy(AGENCY), F.col(INCIDENT_DATE)
+    silent_until = F.coalesce(F.date_sub(F.lead(day).over(agency.orderBy(day)), 1), F.lit(last_day))
+    days_observed = F.datediff(F.lit(last_day), F.min(day).over(agency)) + 1
+    silent_days = F.datediff(silent_until, day)
+    return (
+        facts.where(F.isnotnull(AGENCY) & day.between(first_day, last_day))
+        .groupBy(AGENCY, day)
+        .count()
+        .select(
+            AGENCY,
+            F.date_add(day, 1).alias("first_silent_day"),
+            silent_until.alias("last_silent_day"),
+            silent_days.alias("silent_days"),
+            (silent_days * F.sum("count").over(agency) / days_observed).alias("expected_runs"),
+            (silent_until == last_day).alias("still_silent"),
+        )
+        .where(F.col("expected_runs") >= min_expected)
+    )
+
+
 def milestone_order(facts: DataFrame) -> DataFrame:
     """Per batch and milestone: how often it is filled, before the last known one, or late."""
     milestones = {}

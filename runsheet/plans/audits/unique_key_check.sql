@@ -9,7 +9,8 @@ WITH keyed (constraint_name, held) AS (
         lower(provider_type_structure), lower(provider_type_service),
         lower(provider_type_service_level)
     ]) FROM dim_provider WHERE is_current
-    UNION ALL SELECT 'agency_current', list([agency_id::VARCHAR]) FROM agency_versions WHERE is_current
+    UNION ALL SELECT 'agency_current', list([agency_id::VARCHAR])
+        FROM agency_versions WHERE is_current
 )
 SELECT constraint_name,
     coalesce(len(held), 0) AS checked_rows,

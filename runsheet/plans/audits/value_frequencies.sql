@@ -1,6 +1,6 @@
 -- uses: feed_values
 SELECT column_name, clean_value,
-    CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, clean_value) AS INTEGER)
+    CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, clean_value) AS INT)
         AS value_rank,
     count(*) AS row_count,
     count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS row_share,

@@ -1,7 +1,8 @@
 -- The history afterwards, without the new versions' keys.
 -- uses: agreed_levels
 WITH heads AS (
-    SELECT agency_id, effective_from AS change_date, provider_type_service_level AS level, version_key
+    SELECT agency_id, effective_from AS change_date, provider_type_service_level AS level,
+        version_key
     FROM agency_versions
     WHERE is_current
     QUALIFY row_number()

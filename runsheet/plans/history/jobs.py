@@ -20,12 +20,19 @@ def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_level_changes(
     spark: SparkSession, tables_dir: str, namespace: Namespace | None = None
 ) -> DataFrame:
-    """Apply the notices to the stored history and return it; new versions lack a ``stored_key``."""
+    """Apply certification notices to the stored level history (type 2).
+
+    A notice of another level closes the agency's current version on its date and opens a new one.
+    Notices that are incomplete, contradict another of the same day or are not later than the
+    current version go to a quarantine. Returns the history; new versions have no ``stored_key``.
+    """
     namespace = namespace or Namespace.temporary(spark)
-    versions, notices = _versions(spark, tables_dir), read_table(spark, tables_dir, "agency_changes")
+    versions = _versions(spark, tables_dir)
+    notices = read_table(spark, tables_dir, "agency_changes")
     history = Table(namespace, "agency_versions", LEVEL_VERSION)
     quarantine = Table(namespace, "quarantined_notices", columns(notices.schema, reason=STRING))
-    history.replace(versions)
+    if history.is_empty():
+        history.replace(versions)
     store_notices(history, quarantine, notices)
     was_stored = F.col(VERSION_KEY) <= last_key(versions, VERSION_KEY).scalar()
     return history.read().withColumn("stored_key", F.when(was_stored, F.col(VERSION_KEY)))
@@ -34,7 +41,12 @@ def apply_level_changes(
 def rebuild_level_history(
     spark: SparkSession, tables_dir: str, namespace: Namespace | None = None
 ) -> DataFrame:
-    """Rebuild and store the history from the notice log alone, with late notices in their place."""
+    """Rebuild every agency's level history from the whole log of notices.
+
+    Unlike ``apply_level_changes``, this puts notices that came late in their place, so the order of
+    arrival never matters. Days with contradicting notices are skipped. Returns the stored versions,
+    numbered per agency.
+    """
     rebuilt = rebuild_history(read_table(spark, tables_dir, "agency_changes"))
     history = Table(namespace or Namespace.temporary(spark), "rebuilt_versions", rebuilt.schema)
     history.replace(rebuilt)
@@ -42,15 +54,29 @@ def rebuild_level_history(
 
 
 def level_at_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each fact with the level its agency was certified for on that day."""
+    """Give each fact the level that its agency was certified for on that day.
+
+    An agency's first version also covers the time before it, and among overlapping versions the one
+    that began last wins. Returns one row per fact, with nulls in a gap or for an unknown agency.
+    ``level_differs`` tells whether the run reported another level.
+    """
     return certified_levels(read_facts(spark, tables_dir), _versions(spark, tables_dir))
 
 
 def version_interval_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gaps, overlaps, empty spans and wrong current flags in the stored history."""
+    """Find the flaws in the level history that make point-in-time lookups doubtful.
+
+    Returns one row per version and ``problem``: a 'gap' or an 'overlap' with the agency's next
+    version, with the ``days_off``; an 'empty' span; or a current 'flag' that contradicts the end
+    date.
+    """
     return interval_problems(_versions(spark, tables_dir))
 
 
 def level_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each agency's response times in the half year before and after a change of level."""
+    """Compare an agency's response times before and after each change of its level.
+
+    Returns one row per change, with the number of timed runs and their mean minutes to the scene in
+    the 180 days before it and in the 180 days from it on.
+    """
     return change_effects(read_facts(spark, tables_dir), _versions(spark, tables_dir))

@@ -32,7 +32,8 @@ def _by_date() -> WindowSpec:
 
 def usable_notices(notices: DataFrame) -> DataFrame:
     """The notices that name an agency and a date, with their level standardized."""
-    return notices.dropna(subset=[AGENCY, CHANGE_DATE]).withColumn(LEVEL, standardized(FIELDS[LEVEL]))
+    complete = notices.dropna(subset=[AGENCY, CHANGE_DATE])
+    return complete.withColumn(LEVEL, standardized(FIELDS[LEVEL]))
 
 
 def _daily_levels(notices: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ WITH ordered AS (
         CAST(abs(effective_to - next_from) AS INTEGER) AS days_off
     FROM agency_versions
 )
-SELECT version_key, 'gap' AS problem, agency_id, days_off FROM ordered WHERE effective_to < next_from
+SELECT version_key, 'gap' AS problem, agency_id, days_off
+FROM ordered WHERE effective_to < next_from
 UNION ALL
 SELECT version_key, 'overlap', agency_id, days_off FROM ordered
 WHERE next_from IS NOT NULL AND (effective_to IS NULL OR effective_to > next_from)
 UNION ALL
 SELECT version_key, 'empty', agency_id, NULL FROM ordered WHERE effective_to <= effective_from
 UNION ALL
-SELECT version_key, 'flag', agency_id, NULL FROM ordered WHERE is_current = (effective_to IS NOT NULL)
+SELECT version_key, 'flag', agency_id, NULL
+FROM ordered WHERE is_current = (effective_to IS NOT NULL)

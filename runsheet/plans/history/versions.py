@@ -24,7 +24,8 @@ KEY_BLOCK_BITS = 16
 
 def _with_successor(versions: DataFrame, value: Column) -> DataFrame:
     """Add as ``successor`` the ``value`` of the agency's next version, by start and then key."""
-    rows = versions.withColumns({"block": F.shiftright(VERSION_KEY, KEY_BLOCK_BITS), "value": value})
+    block = F.shiftright(VERSION_KEY, KEY_BLOCK_BITS)
+    rows = versions.withColumns({"block": block, "value": value})
     return with_next(rows, [AGENCY], ["effective_from", "block", VERSION_KEY], "value", "successor")
 
 

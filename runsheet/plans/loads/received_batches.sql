@@ -1,4 +1,4 @@
--- What becomes of each received batch: whether it is staged, its row counts, and the gate's verdict.
+-- What becomes of each received batch: whether it is staged, its row counts and its verdict.
 -- uses: valid_rows, width_violations
 WITH counted AS (
     SELECT b.*,

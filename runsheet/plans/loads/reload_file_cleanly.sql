@@ -1,6 +1,7 @@
 -- uses: received_batches
 WITH sent AS (
-    SELECT *, lead(etl_batch_id) OVER (PARTITION BY source_file ORDER BY etl_batch_id) AS replaced_by
+    SELECT *,
+        lead(etl_batch_id) OVER (PARTITION BY source_file ORDER BY etl_batch_id) AS replaced_by
     FROM received_batches
 )
 SELECT etl_batch_id, source_file, replaced_by,

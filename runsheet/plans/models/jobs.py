@@ -19,19 +19,32 @@ CUTOFF = date(2025, 1, 1)
 
 
 def predict_scene_minutes(spark: SparkSession, tables_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Estimated minutes to the scene for the runs from the cutoff on."""
+    """Estimate the minutes to the scene from what is known at dispatch.
+
+    The model learns the effects of service, county, complaint, level and agency from the runs
+    before the ``cutoff``. Returns every run from the cutoff on with its actual and its predicted
+    minutes.
+    """
     return predicted_scene_minutes(read_facts(spark, tables_dir), cutoff)
 
 
 def predict_transport(spark: SparkSession, tables_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The probability of a transport for the runs from the cutoff on."""
+    """Estimate how likely a dispatched run is to bring a patient to a destination.
+
+    The model learns the effects of service, complaint and agency from the runs before the
+    ``cutoff``. Returns every run from the cutoff on with its outcome and its probability.
+    """
     return predicted_transport(read_facts(spark, tables_dir), cutoff)
 
 
 def impute_anatomic_location(
     spark: SparkSession, tables_dir: str, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """A suggested body location for every run but those before the cutoff that have one."""
+    """Suggest the body location, which most runs lack, from complaint and clinical text.
+
+    The model learns from the runs before the ``cutoff`` that have a location. Returns every other
+    run with its recorded location, if any, and the suggested one.
+    """
     facts = read_facts(spark, tables_dir)
     teaches = F.isnotnull(LOCATION) & F.isnotnull(INCIDENT_DATE) & (F.col(INCIDENT_DATE) < cutoff)
     return with_suggested_location(facts.where(~teaches), training=facts.where(teaches)).select(
@@ -42,15 +55,28 @@ def impute_anatomic_location(
 def forecast_county_volume(
     spark: SparkSession, tables_dir: str, year: int = CUTOFF.year, first_full_year: int = 2021
 ) -> DataFrame:
-    """Each county's monthly incidents in a year, forecast from the years before."""
+    """Forecast each county's monthly incidents for a year from the years before it.
+
+    Returns twelve rows for every county seen earlier, with the forecast beside the actual count.
+    """
     return forecast_year(read_facts(spark, tables_dir), year, first_full_year)
 
 
 def cluster_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four peer groups of agencies by speed, transport share and medication use."""
+    """Sort the agencies into four peer groups, so that like is compared with like.
+
+    Returns each agency that has at least 20 timed runs, with its median minutes to the scene, its
+    shares of transports and of medication, and the ``peer_group`` that k-means finds from these.
+    """
     return with_peer_group(agency_features(read_facts(spark, tables_dir)))
 
 
 def link_runs_of_one_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each run with the emergency it belongs to, shared with copies, amendments and other units."""
+    """Link the runs that describe one emergency, so that it can be counted once.
+
+    Runs belong together if they are exact copies, if several units report the same findings on one
+    day in one county, or if one unit's dispatch recurs with amended findings. Agreement that chance
+    would explain is ignored. Returns every fact with its ``emergency_key``; counting the rows with
+    ``is_first_run`` counts emergencies.
+    """
     return linked_runs(read_facts(spark, tables_dir))

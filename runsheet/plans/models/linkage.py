@@ -77,8 +77,9 @@ def linked_runs(
     Exact copies are always linked, and face the rules as one record. ``linked_runs`` counts an
     emergency's facts, and counting the rows with ``is_first_run`` counts every emergency once.
     """
+    shown = [INCIDENT_KEY, INCIDENT_DATE, COUNTY, AGENCY]
+    compared = sorted({name for rule in rules for name in rule.scope + rule.evidence})
     facts = facts.withColumn("record", fingerprint((*RUN_COLUMNS, AGENCY)))
-    compared = {name: None for rule in rules for name in rule.scope + rule.evidence}
     records = materialize(
         facts.groupBy("record", *compared).agg(
             F.min(INCIDENT_KEY).alias("node"), F.count("*").alias("copies")
@@ -96,10 +97,7 @@ def linked_runs(
     shared = materialize(join_summary(shared, sizes, "emergency_key"))
     emergency = F.coalesce("emergency_key", INCIDENT_KEY)
     return facts.join(shared, "record", "left").select(
-        INCIDENT_KEY,
-        INCIDENT_DATE,
-        COUNTY,
-        AGENCY,
+        *shown,
         emergency.alias("emergency_key"),
         F.coalesce("linked_runs", F.lit(1)).alias("linked_runs"),
         (emergency == F.col(INCIDENT_KEY)).alias("is_first_run"),

@@ -24,16 +24,9 @@ def _terms() -> Column:
     return F.explode(F.when(is_free_text, words).otherwise(F.array(value))).alias("term")
 
 
-def with_suggested_location(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add the most likely of the locations in ``training`` to each row.
-
-    Evidence is summed once per distinct input value, so a row costs four lookups whatever the
-    length of its text. Null and unknown inputs carry no evidence.
-    """
-    counts = training.groupBy(LOCATION).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    priors = materialize(counts.select(LOCATION, share.alias("prior")))
-    weights = (
+def _term_weights(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """How much each term speaks for each location that it was seen with."""
+    return (
         value_counts(training, INPUTS, per=[LOCATION])
         .select("*", _terms())
         .groupBy("column_name", "term", LOCATION)
@@ -41,25 +34,49 @@ def with_suggested_location(rows: DataFrame, training: DataFrame) -> DataFrame:
         .join(priors, LOCATION)
         .withColumn("weight", F.log1p(F.col("runs") / (SMOOTHING * F.col("prior"))))
     )
-    evidence = materialize(
+
+
+def _evidence(rows: DataFrame, weights: DataFrame, locations: Column) -> DataFrame:
+    """Per distinct input value, its terms' summed weights in the order of the ``locations``."""
+    by_location = F.map_from_entries(F.collect_list(F.struct(LOCATION, "weight")))
+    in_order = F.transform("locations", lambda name: F.zeroifnull(F.col("by_location")[name]))
+    return (
         value_counts(rows, INPUTS)
         .select("column_name", "raw_value", _terms())
         .join(weights, ["column_name", "term"])
         .groupBy("column_name", "raw_value", LOCATION)
         .agg(F.sum("weight").alias("weight"))
         .groupBy("column_name", "raw_value")
-        .agg(F.map_from_entries(F.collect_list(F.struct(LOCATION, "weight"))).alias("evidence"))
+        .agg(by_location.alias("by_location"))
+        .withColumn("locations", locations)
+        .select("column_name", "raw_value", in_order.alias("evidence"))
     )
 
-    scored = rows.withColumn("priors", priors.agg(F.collect_list(F.struct("*"))).scalar())
+
+def with_suggested_location(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the most likely of the locations in ``training`` to each row.
+
+    Evidence is summed once per distinct input value, so a row costs four lookups whatever the
+    length of its text. Null and unknown inputs carry no evidence.
+    """
+    counts = materialize(training.groupBy(LOCATION).count())
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    priors = counts.select(LOCATION, share.alias("prior"))
+    candidate = F.struct(LOCATION, F.log("prior").alias("score"))
+    candidates = priors.agg(F.sort_array(F.collect_list(candidate))).scalar()
+    evidence = materialize(_evidence(rows, _term_weights(training, priors), candidates[LOCATION]))
+
+    scored = rows
     for name in INPUTS:
         of_input = evidence.where(F.col("column_name") == name).drop("column_name")
         scored = scored.join(of_input.toDF(name, f"evidence_{name}"), name, "left")
 
-    def rated(candidate: Column) -> Column:
-        location = candidate[LOCATION]
-        support = (F.zeroifnull(F.col(f"evidence_{name}")[location]) for name in INPUTS)
-        return F.struct(sum(support, F.log(candidate["prior"])), location.alias("location"))
+    def with_evidence(prior: Column, at: Column) -> Column:
+        return sum((F.zeroifnull(F.col(f"evidence_{name}")[at]) for name in INPUTS), prior["score"])
 
-    best = F.array_max(F.transform("priors", rated))["location"]
-    return scored.select(*rows.columns, best.alias("suggested_location"))
+    best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
+    return (
+        scored.withColumn("candidates", candidates)
+        .withColumn("scores", F.transform("candidates", with_evidence))
+        .select(*rows.columns, F.get(candidates, best)[LOCATION].alias("suggested_location"))
+    )

@@ -1,7 +1,8 @@
 -- The calendar dimension.
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date,
     CAST(year(d) AS SMALLINT) AS year, CAST(quarter(d) AS TINYINT) AS quarter,
-    CAST(month(d) AS TINYINT) AS month, monthname(d) AS month_name, strftime(d, '%b') AS month_short,
+    CAST(month(d) AS TINYINT) AS month, monthname(d) AS month_name,
+    strftime(d, '%b') AS month_short,
     CAST(day(d) AS TINYINT) AS day, CAST(dayofweek(d) + 1 AS TINYINT) AS day_of_week,
     dayname(d) AS day_name, strftime(d, '%a') AS day_short,
     CAST(weekofyear(d) AS TINYINT) AS week_of_year,

@@ -28,7 +28,9 @@ def top_complaints(facts: DataFrame, top: int = 5) -> DataFrame:
     totals = counts.groupBy(*group).agg(F.sum("incidents").alias("total"))
     ranked = top_ranked(counts, group, [F.desc("incidents"), COMPLAINT], top, "complaint_rank")
     share = (F.col("incidents") / F.col("total")).alias("county_share")
-    return ranked.join(totals, group).select(*group, "complaint_rank", COMPLAINT, "incidents", share)
+    return ranked.join(totals, group).select(
+        *group, "complaint_rank", COMPLAINT, "incidents", share
+    )
 
 
 def flag_rates(facts: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def outcomes(facts: DataFrame) -> DataFrame:
 def impressions(facts: DataFrame, min_incidents: int = 5) -> DataFrame:
     """The impressions found for each complaint; ``lift`` compares with their overall share."""
     pairs = facts.dropna(subset=[COMPLAINT, IMPRESSION]).groupBy(COMPLAINT, IMPRESSION)
-    pairs = pairs.agg(measures.incidents())
+    pairs = materialize(pairs.agg(measures.incidents()))
     per_complaint = pairs.groupBy(COMPLAINT).agg(F.sum("incidents").alias("with_complaint"))
     per_impression = pairs.groupBy(IMPRESSION).agg(F.sum("incidents").alias("with_impression"))
     share = F.col("incidents") / F.col("with_complaint")

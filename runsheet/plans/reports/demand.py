@@ -18,6 +18,7 @@ from runsheet.operators.calendar import (
 from runsheet.operators.dimensions import with_member_values
 from runsheet.operators.ranks import histogram, percentile
 from runsheet.plans.reports import measures
+from runsheet.runtime import materialize
 from runsheet.schema import (
     AGENCY,
     BATCH,
@@ -80,10 +81,11 @@ def rolling_volume(facts: DataFrame) -> DataFrame:
     # Each day with incidents brings along the quiet days that follow it.
     until = F.coalesce(F.lead("day").over(by_day) - 1, "day")
     totals = ("incidents", "timed", "scene_mins")
+    zero_if_quiet = {name: F.when(F.col("quiet") == 0, F.col(name)).otherwise(0) for name in totals}
     filled = (
         daily.withColumn("until", until)
         .select(COUNTY, *totals, F.posexplode(F.sequence("day", "until")).alias("quiet", "day"))
-        .withColumns({name: F.when(F.col("quiet") == 0, F.col(name)).otherwise(0) for name in totals})
+        .withColumns(zero_if_quiet)
     )
 
     def trailing(name: str, days: int) -> Column:
@@ -101,18 +103,25 @@ def rolling_volume(facts: DataFrame) -> DataFrame:
 
 def weekdays(facts: DataFrame) -> DataFrame:
     """Each county's incidents per day on each weekday, over the period that the facts span."""
-    placed = _placed(facts)
-    observed = placed.groupBy(COUNTY, F.dayofweek(INCIDENT_DATE).alias("day_of_week"))
-    observed = observed.agg(measures.incidents(), measures.mean_scene_mins())
-    span = F.struct(F.min(INCIDENT_DATE).alias("first"), F.max(INCIDENT_DATE).alias("last"))
-    period = placed.agg(span).scalar()
+    observed = materialize(
+        _placed(facts)
+        .groupBy(COUNTY, F.dayofweek(INCIDENT_DATE).alias("day_of_week"))
+        .agg(
+            measures.incidents(),
+            measures.mean_scene_mins(),
+            F.min(INCIDENT_DATE).alias("first"),
+            F.max(INCIDENT_DATE).alias("last"),
+        )
+    )
+    span = F.struct(F.min("first").alias("first"), F.max("last").alias("last"))
+    period = observed.agg(span).scalar()
 
     weekday = F.col("day_of_week")
     wait = F.pmod(weekday - F.dayofweek("period.first"), 7)
     days = F.floor((F.datediff("period.last", "period.first") - wait) / 7) + 1
     every_weekday = F.explode(F.sequence(F.lit(SUNDAY), F.lit(SATURDAY))).alias("day_of_week")
     return (
-        placed.select(COUNTY)
+        observed.select(COUNTY)
         .distinct()
         .select(COUNTY, every_weekday, period.alias("period"))
         .join(observed, [COUNTY, "day_of_week"], "left")
@@ -160,10 +169,12 @@ def load_lags(facts: DataFrame) -> DataFrame:
     would have skipped those facts.
     """
     lag = F.datediff(F.col(LOADED_AT).cast(DATE), INCIDENT_DATE)
-    dated = facts.dropna(subset=[INCIDENT_DATE]).withColumn("lag", lag)
+    dated = facts.dropna(subset=[INCIDENT_DATE])
+    days = materialize(dated.groupBy(BATCH, INCIDENT_DATE, lag.alias("lag")).count())
+    # This window has no partition, but it sees one row per batch.
     earlier_batches = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
     batches = (
-        histogram(dated, [BATCH], "lag", F.max(INCIDENT_DATE).alias("latest"))
+        histogram(days, [BATCH], "lag", F.max(INCIDENT_DATE).alias("latest"), weight="count")
         .groupBy(BATCH)
         .agg(
             F.sum("frequency").alias("facts"),
@@ -175,10 +186,5 @@ def load_lags(facts: DataFrame) -> DataFrame:
         .drop("latest")
     )
     behind = F.when(F.col(INCIDENT_DATE) < F.col("prior_mark"), F.col("count")).otherwise(0)
-    return (
-        dated.groupBy(BATCH, INCIDENT_DATE)
-        .count()
-        .join(batches, BATCH)
-        .groupBy(*batches.columns)
-        .agg(F.sum(behind).alias("behind_mark"))
-    )
+    marked = days.join(batches, BATCH).groupBy(*batches.columns)
+    return marked.agg(F.sum(behind).alias("behind_mark"))

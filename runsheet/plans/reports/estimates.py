@@ -1,4 +1,4 @@
-"""Dashboard figures from mergeable sketches, whose size does not depend on the number of facts."""
+"""Dashboard figures from mergeable summaries, whose size does not grow with the facts."""
 
 from __future__ import annotations
 
@@ -8,22 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.records import distinct_sketch
-from runsheet.operators.frames import aggregate_rows
+from runsheet.operators.frames import value_counts
+from runsheet.operators.ranks import histogram, percentile
 from runsheet.plans.reports import measures
 from runsheet.schema import AGENCY, COUNTY, IMPRESSION, INCIDENT_DATE, MINUTES_COLUMNS, SYMPTOM
 
 SKETCHES_PER_MERGE = 256
 
 
-def travel_time_percentiles(facts: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Estimated median and 90th percentile of both durations, per county and year."""
-    figures = {}
-    for name in MINUTES_COLUMNS:
-        estimates = F.percentile_approx(name, [0.5, 0.9], math.ceil(1 / rank_error))
-        figures[name] = {"timed": F.count(name), "p50_mins": estimates[0], "p90_mins": estimates[1]}
+def travel_time_percentiles(facts: DataFrame) -> DataFrame:
+    """Median and 90th percentile of both durations, per county and year.
+
+    Whole minutes take few values, so a count per value is smaller and faster to merge than a
+    quantile sketch, and it has no error.
+    """
+    group = [COUNTY, "incident_year", "measure"]
     placed = facts.dropna(subset=[COUNTY, INCIDENT_DATE])
     placed = placed.withColumn("incident_year", F.year(INCIDENT_DATE))
-    return aggregate_rows(placed, [COUNTY, "incident_year"], "measure", figures).where("timed > 0")
+    counts = value_counts(placed, MINUTES_COLUMNS, per=group[:2]).toDF(*group, "mins", "runs")
+    return (
+        histogram(counts.dropna(), group, "mins", weight="runs")
+        .groupBy(*group)
+        .agg(
+            F.sum("frequency").alias("timed"),
+            percentile("mins", 50).alias("p50_mins"),
+            percentile("mins", 90).alias("p90_mins"),
+        )
+    )
 
 
 def frequent_findings(facts: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -15,17 +15,28 @@ from runsheet.sources.extracts import read_dimensions, read_facts, read_feed, re
 
 
 def feed_to_county_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incidents and response time per county and year, straight from the raw feed's valid rows."""
+    """Report incidents and response time per county and year straight from the raw feed.
+
+    The feed is cleaned on the way and nothing is stored, which gives a first look before any load.
+    Invalid rows are left out; dates outside the calendar share a null year.
+    """
     return demand.county_year_response(split(read_feed(spark, tables_dir)).valid)
 
 
 def county_year_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The operational report per county and year."""
+    """Report volume, injuries, transports, agencies and response times per county and year.
+
+    Every fact counts once: a missing county, and a date outside the calendar, form groups with a
+    null. ``year_share`` is the county's part of that year's incidents.
+    """
     return demand.county_years(read_facts(spark, tables_dir))
 
 
 def fact_calendar_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every fact with the calendar attributes of its date, null outside the calendar."""
+    """Attach the calendar's attributes to every fact by its incident date.
+
+    The calendar covers 2020 to 2030. A fact outside it, or without a date, is kept with nulls.
+    """
     return with_calendar(read_facts(spark, tables_dir)).select(
         INCIDENT_KEY,
         INCIDENT_DATE,
@@ -41,104 +52,182 @@ def fact_calendar_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every day of the calendar with all its attributes and its incidents."""
+    """List every day of the calendar with all its attributes and its incidents.
+
+    Quiet days are included, so a dashboard can average over any calendar attribute without bias.
+    """
     return demand.calendar_days(read_facts(spark, tables_dir))
 
 
 def rolling_county_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily demand per county with trailing one-week and four-week figures."""
+    """Report each county's daily demand with trailing 7-day and 28-day figures.
+
+    Returns every day from a county's first incident in the calendar to its last, quiet days
+    included. The 28-day mean of the scene minutes weighs each run equally.
+    """
     return demand.rolling_volume(read_facts(spark, tables_dir))
 
 
 def weekday_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average demand per county and day of the week, for staffing."""
+    """Report each county's average demand per day of the week, for staffing.
+
+    Incidents are divided by how often that weekday occurs in the period that all facts span, so
+    quiet days count. Returns seven rows per county, from 1 for Sunday.
+    """
     return demand.weekdays(read_facts(spark, tables_dir))
 
 
 def star_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dashboard totals by any combination of year, county, body location and service level."""
+    """Total the facts by every combination of year, county, body location and service level.
+
+    The attributes come from the dimension members that the facts' keys name. ``total_mask`` tells a
+    total from a true null: it adds 8, 4, 2 and 1 for those of the four that are totalled over.
+    """
     return demand.cube(read_facts(spark, tables_dir), read_dimensions(spark, tables_dir))
 
 
 def load_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How late incidents reach the warehouse, per batch."""
+    """Measure how late incidents reach the warehouse, to choose an incremental bound.
+
+    Returns one row per batch with the median and the longest lag in days. ``behind_mark`` counts
+    the facts that a bound at the latest incident of all earlier batches would have skipped.
+    """
     return demand.load_lags(read_facts(spark, tables_dir))
 
 
 def response_time_series(
     spark: SparkSession, tables_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """Monthly volume and response times, set against the year before."""
+    """Report monthly volume and response times, set against the year before.
+
+    Returns one row per month with facts between the two days, both included. The figures of the
+    year before are null where that month has no row.
+    """
     return response.monthly_series(read_facts(spark, tables_dir), first_day, last_day)
 
 
-def provider_service_report(spark: SparkSession, tables_dir: str, target_mins: int = 8) -> DataFrame:
-    """Volume, response times and punctuality per type of provider."""
+def provider_service_report(
+    spark: SparkSession, tables_dir: str, target_mins: int = 8
+) -> DataFrame:
+    """Report volume, response times and punctuality per type of provider.
+
+    Returns one row per provider member with facts, and one with nulls for the facts that have none.
+    ``on_time_share`` is the part of the timed runs that reached the scene within ``target_mins``.
+    """
     providers = read_table(spark, tables_dir, PROVIDERS.table)
     return response.by_provider(read_facts(spark, tables_dir), providers, target_mins)
 
 
 def response_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact median and tail response times per county and service level."""
+    """Report exact median and tail response times per county and service level.
+
+    The 50th, 90th and 99th percentiles are minutes that occur; nothing is interpolated. Runs
+    without scene minutes are left out.
+    """
     return response.exact_percentiles(read_facts(spark, tables_dir))
 
 
 def slow_response_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs far slower than is usual in their county, such as seconds entered as minutes."""
+    """List the runs that were far slower than is usual in their county.
+
+    Many are seconds entered as minutes, which the range rule lets through. Returns each run above
+    its county's ``fence_mins``, three interquartile ranges beyond the upper quartile.
+    """
     return response.outliers(read_facts(spark, tables_dir))
 
 
 def adjusted_county_response(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counties' response times, made comparable despite their differing complaints."""
+    """Compare the counties' response times as if they faced the same complaints.
+
+    Scene minutes are fitted by least squares as a county's value plus a complaint's effect, with
+    effects that average zero. Returns one row per county with its plain and its adjusted mean.
+    """
     return response.adjusted_for_complaints(read_facts(spark, tables_dir))
 
 
 def top_complaints_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five most common dispatch complaints of each county and year."""
+    """Rank the five most common dispatch complaints of each county and year.
+
+    Ties go by the complaint's name. ``county_share`` refers to all of that county's and year's
+    incidents that have a complaint.
+    """
     return clinical.top_complaints(read_facts(spark, tables_dir))
 
 
 def treatment_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarterly injury, naloxone and medication rates per county."""
+    """Report the quarterly rates of injury, naloxone and other medication per county.
+
+    Returns one row per county, quarter and flag with its yes, no and unknown answers. ``yes_rate``
+    is taken among the known answers only.
+    """
     return clinical.flag_rates(read_facts(spark, tables_dir))
 
 
 def outcome_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How patients flow from their destination to their outcome in hospital."""
+    """Trace patients from their destination through the emergency department to the hospital.
+
+    Returns one row per path, unknown steps included, with its share of the incidents that have the
+    same destination and of those that also have the same outcome in the emergency department.
+    """
     return clinical.outcomes(read_facts(spark, tables_dir))
 
 
 def impressions_by_complaint(
     spark: SparkSession, tables_dir: str, min_incidents: int = 5
 ) -> DataFrame:
-    """What crews find for each dispatch complaint, and how much more often than overall."""
+    """Show what crews find for each dispatch complaint.
+
+    Returns the pairs of complaint and impression with at least ``min_incidents``. ``lift`` tells
+    how many times more common the impression is for this complaint than overall.
+    """
     return clinical.impressions(read_facts(spark, tables_dir), min_incidents)
 
 
 def naloxone_spike_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weeks in which a county's naloxone use jumps above its recent level."""
+    """Flag the weeks in which a county's naloxone use jumps, as a sign of an overdose cluster.
+
+    Returns one row per county and week, from Monday, with such a run. A week is a spike if it has
+    at least three, and more than twice the mean of the eight weeks before.
+    """
     return clinical.naloxone_weeks(read_facts(spark, tables_dir))
 
 
 def symptom_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Misspelled symptoms grouped with their usual spelling."""
+    """Group misspelled symptoms with their usual spelling.
+
+    Spellings one edit apart belong together, and so do those joined by a chain of such slips.
+    Returns one row per lower-cased spelling with the most common one of its group and the group's
+    size.
+    """
     return clinical.spelling_groups(read_facts(spark, tables_dir))
 
 
 def approx_response_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated median and 90th-percentile travel times per county and year."""
+    """Give dashboards the median and 90th-percentile travel times per county and year.
+
+    Returns one row for the minutes to the scene and one for those to the destination, where there
+    are any.
+    """
     return estimates.travel_time_percentiles(read_facts(spark, tables_dir))
 
 
 def approx_frequent_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The common symptom and impression pairs within a long tail of free text."""
+    """Find the common pairs of symptom and impression within a long tail of free text.
+
+    A sketch of fixed size stands in for counting every pair. Returns all pairs with at least a
+    thousandth of the facts and none with less than half that, each with its estimated count.
+    """
     return estimates.frequent_findings(read_facts(spark, tables_dir))
 
 
 def approx_distinct_rollup(
     spark: SparkSession, tables_dir: str, namespace: Namespace | None = None
 ) -> DataFrame:
-    """Store monthly sketches of active agencies, and answer every coarser grain from them."""
+    """Estimate the active agencies per county, per year and overall.
+
+    Distinct counts cannot be added up, but their sketches can be merged. One sketch is stored per
+    county and month, and every ``grain`` is answered from those alone.
+    """
     sketches = estimates.agency_sketches(read_facts(spark, tables_dir))
     stored = Table(namespace or Namespace.temporary(spark), "agency_sketches", sketches.schema)
     stored.replace(sketches)

@@ -75,7 +75,7 @@ def exact_percentiles(facts: DataFrame) -> DataFrame:
         .groupBy(COUNTY, LEVEL)
         .agg(
             F.sum("frequency").alias("timed"),
-            *(percentile(SCENE_MINS, percent).alias(f"p{percent}_mins") for percent in (50, 90, 99)),
+            *(percentile(SCENE_MINS, rank).alias(f"p{rank}_mins") for rank in (50, 90, 99)),
             F.max(SCENE_MINS).alias("max_mins"),
         )
     )

@@ -6,7 +6,8 @@ WITH placed AS (
 ),
 weekdays AS (
     SELECT day_of_week, is_weekend, count(*) FILTER (
-        full_date BETWEEN (SELECT min(incident_dt) FROM placed) AND (SELECT max(incident_dt) FROM placed)
+        full_date BETWEEN (SELECT min(incident_dt) FROM placed)
+            AND (SELECT max(incident_dt) FROM placed)
     ) AS days
     FROM calendar_days
     GROUP BY day_of_week, is_weekend

@@ -12,7 +12,9 @@ SELECT row_id, etl_batch_id,
     1 = row_number() OVER (
         PARTITION BY row_id
         ORDER BY
-            CASE outcome WHEN 'unparseable' THEN 1 WHEN 'missing' THEN 3 WHEN 'fraction' THEN 4 ELSE 2 END,
+            CASE outcome
+                WHEN 'unparseable' THEN 1 WHEN 'missing' THEN 3 WHEN 'fraction' THEN 4 ELSE 2
+            END,
             list_position([
                 'incident_dt', 'incident_county', 'provider_to_scene_mins',
                 'provider_to_destination_mins', 'unit_notified_by_dispatch_dt',

@@ -2,7 +2,8 @@
 -- uses: feed_values, broken_rules
 PIVOT (
     SELECT v.row_id, v.etl_batch_id, reject_reason, column_name,
-        CASE WHEN is_text OR reject_reason IS NULL THEN clean_value ELSE nullif(raw_value, '') END AS kept
+        CASE WHEN is_text OR reject_reason IS NULL THEN clean_value ELSE nullif(raw_value, '') END
+            AS kept
     FROM feed_values v LEFT JOIN broken_rules r ON r.row_id = v.row_id AND r.is_first
 )
 ON column_name IN (

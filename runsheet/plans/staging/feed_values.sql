@@ -9,7 +9,8 @@ parsed AS (
     SELECT *,
         nullif(greatest(CAST(CASE
             WHEN column_name NOT LIKE '%_dt' THEN NULL
-            WHEN text SIMILAR TO '\d{4}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?Z?)?'
+            WHEN text SIMILAR TO
+                    '\d{4}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?Z?)?'
                 AND text NOT LIKE '% %Z'
                 THEN try_strptime(regexp_extract(text, '^[\d-]+'), '%Y-%m-%d')
             WHEN text SIMILAR TO '\d\d?/\d\d?/\d{4}( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?'

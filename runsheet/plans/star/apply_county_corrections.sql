@@ -1,7 +1,9 @@
 -- uses: resolve_county_renames
 WITH corrected AS (
     SELECT n.incident_county, coalesce(final_county, n.incident_county) AS name
-    FROM (SELECT incident_county FROM dim_geography UNION SELECT incident_county FROM incident_facts) n
+    FROM (
+        SELECT incident_county FROM dim_geography UNION SELECT incident_county FROM incident_facts
+    ) n
     LEFT JOIN resolve_county_renames ON old_county = upper(regexp_replace(
         n.incident_county, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'))
 ),

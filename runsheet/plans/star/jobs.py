@@ -1,7 +1,7 @@
 """Jobs that change the star schema.
 
-Each takes over the stored tables that it needs into a warehouse, a temporary one unless it is given
-one, and makes its change there. The folder that it reads is never written to.
+Each makes its change in a warehouse, a temporary one unless it is given one. Tables that are still
+empty there are first taken over from the input folder, which is never written to.
 """
 
 from __future__ import annotations
@@ -43,27 +43,63 @@ def _merged(
     staged = read_staged(spark, tables_dir)
     warehouse.merge_members(staged, earliest_load_dates(staged), [dimension])
     stored_key = F.when(F.isnull(ADDED_BY), F.col(dimension.key)).alias("stored_key")
-    return warehouse.dimensions[dimension].read().select(*dimension.schema.names, stored_key, ADDED_BY)
+    members = warehouse.dimensions[dimension].read()
+    return members.select(*dimension.schema.names, stored_key, ADDED_BY)
+
+
+def _growth(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """Per batch and dimension, the members ``inserted`` by it and the ``members_after`` it."""
+    first_batch = batches.agg(F.min(BATCH)).scalar()
+    stored = {"calendar": warehouse.calendar.read().withColumn(ADDED_BY, first_batch)}
+    stored |= {dimension.name: members for dimension, members in warehouse.members().items()}
+    members = union_all(
+        rows.select(ADDED_BY, F.lit(name), F.lit(1)).toDF(BATCH, "dimension", "members")
+        for name, rows in stored.items()
+    )
+    every_batch = batches.select(BATCH, F.explode(F.lit(list(stored))), F.lit(0))
+    # Members that were there before have no batch, and so come first in the running total.
+    so_far = F.sum("inserted").over(Window.partitionBy("dimension").orderBy(BATCH))
+    return (
+        members.union(every_batch)
+        .groupBy(BATCH, "dimension")
+        .agg(F.sum("members").alias("inserted"))
+        .withColumn("members_after", so_far)
+        .dropna(subset=[BATCH])
+    )
 
 
 def merge_dim_geography(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Add the staged rows' unseen counties to the geography dimension, and return it."""
+    """Add the staged rows' unseen counties to the geography dimension.
+
+    Names match whatever their case. A new county is spelled as in the first batch that brings it,
+    and stored members never change. Returns the dimension: stored members with their
+    ``stored_key``, new ones with the batch that added them.
+    """
     return _merged(spark, tables_dir, warehouse, GEOGRAPHY)
 
 
 def merge_dim_complaint(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Add unseen dispatch complaints, each with one body location, and return the dimension."""
+    """Add unseen dispatch complaints to their dimension, each with one body location.
+
+    The first batch that brings a complaint fixes its location for good: the alphabetically first
+    that it names, or none. Returns the dimension as ``merge_dim_geography`` does.
+    """
     return _merged(spark, tables_dir, warehouse, COMPLAINTS)
 
 
 def merge_dim_provider(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Add provider types that have no current member, and return the dimension."""
+    """Add the provider types that have no current member to their dimension.
+
+    A type is a structure, a service and a level, of which the first two may be null. A new member
+    is current from the day on which its batch was loaded; no member is ever closed here. Returns
+    the dimension as ``merge_dim_geography`` does.
+    """
     return _merged(spark, tables_dir, warehouse, PROVIDERS)
 
 
@@ -73,35 +109,26 @@ def load_dimensions(
     warehouse: Warehouse | None = None,
     from_date: date = FROM_DATE,
 ) -> DataFrame:
-    """Load all four dimensions from staged incidents since a date; show their growth per batch."""
+    """Fill the calendar and merge all three dimensions from the staged incidents since a date.
+
+    Nothing is merged until all additions have been found unique. Returns one row per staged batch
+    and dimension, with the members that the batch inserted and the dimension's size after it.
+    """
     warehouse = (warehouse or Warehouse.temporary(spark)).adopt(read_dimensions(spark, tables_dir))
     staged = read_staged(spark, tables_dir)
     batches = materialize(earliest_load_dates(staged))
     warehouse.write_dimensions(staged.where(F.col(INCIDENT_DATE) >= from_date), batches)
-
-    first_batch = batches.agg(F.min(BATCH)).scalar()
-    stored = {"calendar": warehouse.calendar.read().withColumn(ADDED_BY, first_batch)}
-    stored |= {dimension.name: members for dimension, members in warehouse.members().items()}
-    members = union_all(
-        rows.select(F.col(ADDED_BY).alias(BATCH), F.lit(name).alias("dimension"), F.lit(1).alias("n"))
-        for name, rows in stored.items()
-    )
-    every_batch = batches.select(BATCH, F.explode(F.lit(list(stored))), F.lit(0))
-    # Members that were there before have no batch, and so come first in the running total.
-    so_far = F.sum("inserted").over(Window.partitionBy("dimension").orderBy(BATCH))
-    return (
-        members.union(every_batch)
-        .groupBy(BATCH, "dimension")
-        .agg(F.sum("n").alias("inserted"))
-        .withColumn("members_after", so_far)
-        .dropna(subset=[BATCH])
-    )
+    return _growth(warehouse, batches)
 
 
 def load_fact(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Append the staged rows to the fact table with the dimensions as they are; return them."""
+    """Append the staged rows to the fact table, with the dimensions as they are.
+
+    A row whose county, complaint or provider has no member keeps a null key. A batch with negative
+    minutes breaks the table's constraint and loads nothing. Returns the added facts.
+    """
     warehouse = (warehouse or Warehouse.temporary(spark)).adopt(
         read_dimensions(spark, tables_dir), read_facts(spark, tables_dir)
     )
@@ -112,7 +139,11 @@ def load_fact(
 def backfill_fact_keys(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Fill null fact keys whose member has arrived since; return the facts that gained one."""
+    """Fill the fact keys that were left null because their member arrived later.
+
+    Keys that are set never change, and only loads that gain a key are rewritten. Returns the facts
+    that gained one, with their three keys and how many were filled.
+    """
     stored = read_dimensions(spark, tables_dir), read_facts(spark, tables_dir)
     return restatement.backfill_keys((warehouse or Warehouse.temporary(spark)).adopt(*stored))
 
@@ -120,7 +151,12 @@ def backfill_fact_keys(
 def drop_reloaded_facts(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Delete facts that a later batch loaded again, and list them."""
+    """Delete the facts that were doubled by a resent file or an overlapping load.
+
+    Of a run that occurs in several batches, equal in all 22 fields, only the newest batch's facts
+    stay. Equal facts within a batch are separate runs. Returns the deleted facts, each with the
+    batch that keeps the run and its number of copies there.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     return restatement.drop_superseded(warehouse.adopt(facts=read_facts(spark, tables_dir)))
 
@@ -128,7 +164,12 @@ def drop_reloaded_facts(
 def refresh_monthly_summary(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Summarize the loaded facts by county and month, then fold in the staged batches."""
+    """Keep the county-by-month dashboard table current as batches arrive.
+
+    The loaded facts are summarized once. The staged batches are then folded in without reading them
+    again, late incidents into the months they belong to. Negative minutes do not count as timed.
+    Returns the stored summary.
+    """
     summary = MonthlySummary((warehouse or Warehouse.temporary(spark)).operations)
     summary.fold_in(read_facts(spark, tables_dir))
     summary.fold_in(read_staged(spark, tables_dir))
@@ -138,7 +179,12 @@ def refresh_monthly_summary(
 def overwrite_complaints(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Apply code-list revisions to the complaint dimension in place, and return its members."""
+    """Apply code-list revisions to the complaint dimension in place (type 1).
+
+    A complaint's newest revision sets its body location, even to null, or adds the complaint if it
+    is unknown. Keys stay and no history is kept. Returns every member with its ``change_kind``:
+    'inserted', 'updated' or 'unchanged'.
+    """
     stored = {COMPLAINTS: read_table(spark, tables_dir, COMPLAINTS.table)}
     warehouse = (warehouse or Warehouse.temporary(spark)).adopt(stored)
     revisions = read_table(spark, tables_dir, "complaint_revisions")
@@ -149,15 +195,26 @@ def overwrite_complaints(
 
 
 def resolve_county_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each corrected county's final name, and the corrections that loop."""
+    """Follow chains of county corrections to each name's final form.
+
+    Only a name's newest correction counts, and one onto itself withdraws it. Returns one row per
+    corrected name with its ``final_county`` and the ``hops`` to it, or with ``loops`` set if the
+    chain never ends.
+    """
     return final_county_names(read_table(spark, tables_dir, "county_corrections"))
 
 
 def apply_county_corrections(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rename corrected counties in the dimension and the facts; list the facts that changed."""
+    """Rename corrected counties in the geography dimension and the facts (type 1).
+
+    Members that end up with one name fold into one, and their facts move to its key. Corrections
+    that loop are reported and left unapplied. Returns the changed facts with county and key before
+    and after.
+    """
     stored = {GEOGRAPHY: read_table(spark, tables_dir, GEOGRAPHY.table)}
-    warehouse = (warehouse or Warehouse.temporary(spark)).adopt(stored, read_facts(spark, tables_dir))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse.adopt(stored, read_facts(spark, tables_dir))
     corrections = read_table(spark, tables_dir, "county_corrections")
     return restatement.correct_counties(warehouse, corrections)

@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from runsheet.session import BULK_WRITE, session_defaults
 from runsheet.sources.filesystem import Folder, NewFolder
 
 Result = TypeVar("Result")
@@ -60,7 +61,8 @@ class Scratch(NewFolder):
         size, so Spark broadcasts it only if it really is small.
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        with session_defaults(rows.sparkSession, BULK_WRITE):
+            rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

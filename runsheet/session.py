@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# For the jobs that write whole batches.
+BULK_WRITE = {
+    # Otherwise every task sorts all its rows by partition before it writes the first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Runs compress so well that the default of 4 MiB is seconds of work, and tasks come out uneven.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+}
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -15,8 +24,12 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles about 300 classes, which the default of 100 would evict before their reuse.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **BULK_WRITE,
 }
 
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_open_blocks_lock = Lock()
+
 
 def open_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one; without ``master``, spark-submit's choice stands."""
@@ -28,12 +41,23 @@ def open_session(master: str | None = None, conf: Mapping[str, str] | None = Non
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the ``settings`` that the session leaves unset."""
-    applied = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    """Within the block, apply those of the ``settings`` that the session leaves unset.
+
+    Blocks may overlap, also across threads. A setting is unset again when the last of them ends.
+    """
+    held = []
+    with _open_blocks_lock:
+        for key, value in settings.items():
+            if (spark, key) in _open_blocks or spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                _open_blocks[spark, key] += 1
+                held.append(key)
     try:
-        for key, value in applied.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _open_blocks_lock:
+            for key in held:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from runsheet.runtime import Scratch
 from runsheet.schema import LOAD, STRING, columns
+from runsheet.session import BULK_WRITE, session_defaults
 from runsheet.sources.filesystem import Folder, NewFolder
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
@@ -90,10 +91,10 @@ class _Versions:
         versions = (self.folder / f"v{number}" for number in self._numbers())
         return [version for version in versions if (version / DONE).exists()]
 
-    @contextmanager
-    def new(self) -> Iterator[NewFolder]:
-        version = NewFolder(self.folder, f"v{max(self._numbers(), default=-1) + 1}")
-        yield version
+    def begin(self) -> NewFolder:
+        return NewFolder(self.folder, f"v{max(self._numbers(), default=-1) + 1}")
+
+    def finish(self, version: NewFolder) -> None:
         (version / DONE).create()
 
 
@@ -107,7 +108,8 @@ class Table:
         self._written: deque[NewFolder] = deque()
         if self.spark.catalog.tableExists(self.name):
             return
-        *_, location = self._versions.folder / "v0", *self._versions.finished()
+        finished = self._versions.finished()
+        location = finished[-1] if finished else self._versions.folder / "v0"
         location.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(schema)}) "
@@ -117,20 +119,41 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def is_empty(self) -> bool:
+        rows = self.read()
+        return not rows.inputFiles() or rows.isEmpty()
+
     def append(self, rows: DataFrame) -> None:
         rows.select(*self.schema.names).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the table's content for ``rows``, which may be computed from it."""
-        with self._versions.new() as version:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(version.path, "append")
+        version = self._versions.begin()
+        rows.select(*self.schema.names).to(self.schema).write.parquet(version.path, "append")
+        self._versions.finish(version)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(version.path)}")
         self._written.append(version)
         if len(self._written) > VERSIONS_KEPT:
             self._written.popleft().remove()
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows written beside a Parquet table, where they can be audited before a reader sees them."""
+
+    folder: NewFolder
+    schema: StructType
+
+    def read(self, loads: Collection[str] | None = None) -> DataFrame:
+        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        return rows if loads is None else rows.where(is_in_loads(loads))
+
+    def discard(self, loads: Collection[str]) -> None:
+        for load in loads:
+            self.folder.remove(f"{LOAD}={load}")
+
+
 class LoadTable:
     """A table with one partition per load, which is written, replaced and removed as a unit.
 
@@ -153,7 +176,7 @@ class LoadTable:
         self._partitioning = [LOAD, subpartition] if subpartition else [LOAD]
         self._stored_schema = columns(schema, **dict.fromkeys(self._partitioning, STRING))
         self._versions = _Versions(namespace.folder / name)
-        self._written: dict[str, NewFolder] = {}
+        self._written: dict[str, Draft] = {}
         if not self.spark.catalog.tableExists(self.name):
             self._create()
 
@@ -197,21 +220,6 @@ class LoadTable:
         for change in changes:
             self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
-    def _commit(self, rows: DataFrame | None, emptied: Collection[str]) -> None:
-        """Store ``rows`` as a new version, in which an empty folder stands for a removed load."""
-        with self._versions.new() as version:
-            if rows is not None:
-                writer = rows.write.options(**self._options).partitionBy(self._partitioning)
-                writer.save(version.path, self._format, "append")
-            for load in emptied:
-                (version / f"{LOAD}={load}").create()
-        changed = _load_folders(version)
-        self._point_to(changed)
-        for load in changed:
-            if load in self._written:
-                self._written[load].remove(f"{LOAD}={load}")
-            self._written[load] = version
-
     def loads(self) -> set[str]:
         """The loads that have rows here, taken from the catalog without reading data."""
         return set(self._partitions().values())
@@ -220,15 +228,34 @@ class LoadTable:
         rows = self.spark.table(self.name)
         return rows if loads is None else rows.where(is_in_loads(loads))
 
-    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Store the loads that occur in ``rows``, which may be computed from this table.
+    def draft(self, rows: DataFrame, notes: Sequence[str] = ()) -> Draft:
+        """Write ``rows`` without changing the table. ``notes`` are columns for the audit only."""
+        schema = columns(self._stored_schema, StructType([rows.schema[name] for name in notes]))
+        stored = rows.select(*schema.names).to(schema)
+        writer = stored.write.options(**self._options).partitionBy(self._partitioning)
+        version = self._versions.begin()
+        with session_defaults(rows.sparkSession, BULK_WRITE):
+            writer.save(version.path, self._format, "append")
+        return Draft(version, schema)
+
+    def publish(self, draft: Draft, replacing: Collection[str] = ()) -> None:
+        """Swap in the draft's loads, and remove those in ``replacing`` for which it has no rows."""
+        # An empty folder records the removal for a catalog that has to find the table again.
+        for load in self.loads().intersection(replacing):
+            (draft.folder / f"{LOAD}={load}").create()
+        self._versions.finish(draft.folder)
+        changed = _load_folders(draft.folder)
+        self._point_to(changed)
+        for load in changed:
+            if load in self._written:
+                self._written[load].discard([load])
+            self._written[load] = draft
 
-        Of the loads in ``replacing``, those for which there are no rows are removed.
-        """
-        stored = rows.select(*self._stored_schema.names).to(self._stored_schema)
-        self._commit(stored, replacing and self.loads().intersection(replacing))
+    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Draft and publish ``rows``, which may be computed from this table."""
+        self.publish(self.draft(rows), replacing)
 
     def remove(self, loads: Collection[str]) -> None:
         """Take the rows of ``loads`` out of the table; loads that have none are skipped."""
         if present := self.loads().intersection(loads):
-            self._commit(None, present)
+            self.publish(Draft(self._versions.begin(), self._stored_schema), present)

@@ -1,8 +1,7 @@
 """Many small CSV files, each with a header of its own, audited and read in one Spark job.
 
 Spark's CSV source applies one header to all files and repairs broken quoting silently. Here each
-file is one row with its content in ``csv_text``, and the format is stated as regular expressions.
-Their quantifiers are possessive, so matching takes linear time and no stack.
+file is one row with its content in ``csv_text``, which is matched against the format's patterns.
 """
 
 from __future__ import annotations
@@ -14,37 +13,32 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.text import WHITE_SPACE
 from runsheet.schema import BIGINT, RUN_FIELDS, Field
-from runsheet.sources.csv_files import BYTE_ORDER_MARK
+from runsheet.sources.csv_format import ANY_FIELD, INSIDE_QUOTES, OPTIONAL_MARK, SOUND_FIELD
 
 TEXT = "csv_text"
+HEADER = "header"
 OK = "ok"
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!"){_PLAIN})'
 _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD_END = r"(?:(?:\r?\n)++|\z)"
-# A damaged field, with text after its closing quote or no closing quote, is still one field.
-_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
-_ANY_RECORD = rf"{_EMPTY_LINES}(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
-_MARK = f"{BYTE_ORDER_MARK}?+"
-_NEXT_RECORD = rf"\G(?:\A{_MARK})?+{_ANY_RECORD}"
+_ANY_RECORD = rf"{_EMPTY_LINES}(?!\z)({ANY_FIELD}(?:,{ANY_FIELD})*+)"
+_NEXT_RECORD = rf"\G(?:\A{OPTIONAL_MARK})?+{_ANY_RECORD}"
 
 
 def _fields(record: Column) -> Column:
     """A record's values with the quoting undone."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_ANY_FIELD})"))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({ANY_FIELD})"))
     return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    inner = F.regexp_replace(field, rf'\A"({INSIDE_QUOTES})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _header_names() -> Column:
     """The first record's values, stripped and lower-cased; null if there is no record."""
-    header = F.regexp_extract(TEXT, rf"\A{_MARK}{_ANY_RECORD}", 1)
+    header = F.regexp_extract(TEXT, rf"\A{OPTIONAL_MARK}{_ANY_RECORD}", 1)
     names = F.transform(_fields(header), lambda name: F.lower(F.btrim(name, F.lit(WHITE_SPACE))))
     return F.when(header != "", names)
 
@@ -52,15 +46,16 @@ def _header_names() -> Column:
 def _is_rectangular(width: Column) -> Column:
     """Whether the whole text consists of soundly quoted records of exactly ``width`` fields."""
     pattern = F.concat(
-        F.lit(rf"\A{_MARK}{_EMPTY_LINES}(?:(?!\z){_FIELD}(?:,{_FIELD}){{"),
+        F.lit(rf"\A{OPTIONAL_MARK}{_EMPTY_LINES}(?:(?!\z){SOUND_FIELD}(?:,{SOUND_FIELD}){{"),
         (width - 1).cast("string"),
         F.lit(rf"}}+{_RECORD_END})*+\z"),
     )
     return F.rlike(TEXT, pattern)
 
 
-def _with_verdict(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    names = F.col("_names")
+def with_verdict(files: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
+    """Add each file's ``header`` and ``verdict``: 'no_header', 'bad_header', 'ragged' or 'ok'."""
+    names = F.col(HEADER)
     known = F.lit([field.name for field in fields])
     required = F.lit([field.name for field in fields if field.required])
     each_known_once = F.size(F.array_intersect(names, known)) == F.size(names)
@@ -72,17 +67,17 @@ def _with_verdict(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .otherwise(OK)
     )
     # As a generator, the header is parsed once however often later steps refer to it.
-    named = files.withColumn("_names", F.explode(F.array(_header_names())))
+    named = files.withColumn(HEADER, F.explode(F.array(_header_names())))
     return named.withColumn("verdict", verdict)
 
 
 def audit_files(files: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
-    """Replace each file's text by its verdict: 'no_header', 'bad_header', 'ragged' or 'ok'.
+    """Replace each file's text by its ``verdict``.
 
     Also counts the data records of a sound file, the fields that its header lacks, and the names
     in it that are no field.
     """
-    names = F.col("_names")
+    names = F.col(HEADER)
     known = F.lit([field.name for field in fields])
     unknown = F.filter(names, lambda name: ~F.array_contains(known, name))
     records = F.regexp_count(TEXT, F.lit(_NEXT_RECORD)).cast(BIGINT) - 1
@@ -91,22 +86,21 @@ def audit_files(files: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataF
         "missing_columns": F.array_size(F.array_except(known, names)),
         "unknown_columns": F.array_size(unknown),
     }
-    return _with_verdict(files, fields).withColumns(findings).drop(TEXT, "_names")
+    return with_verdict(files, fields).withColumns(findings).drop(TEXT, HEADER)
 
 
 def file_records(files: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
-    """One row per data record of each sound file, beside the file's other columns.
+    """One row per data record of the files ``with_verdict`` 'ok', beside their other columns.
 
     Values are bound by header name and left as written. An empty field or an absent optional
     column gives empty text.
     """
-    carried = [name for name in files.columns if name != TEXT]
+    carried = [name for name in files.columns if name not in (TEXT, HEADER, "verdict")]
     known = F.lit([field.name for field in fields])
-    positions = F.transform(known, lambda name: F.array_position("_names", name).cast("int") - 1)
+    positions = F.transform(known, lambda name: F.array_position(HEADER, name).cast("int") - 1)
     lines = F.regexp_extract_all(TEXT, F.lit(_NEXT_RECORD))
     records = (
-        _with_verdict(files, fields)
-        .where(F.col("verdict") == OK)
+        files.where(F.col("verdict") == OK)
         .withColumn("_positions", positions)
         .select(*carried, "_positions", F.posexplode(lines).alias("_line", "_record"))
         .where(F.col("_line") > 0)

@@ -29,7 +29,7 @@ class Folder:
         self._files.mkdirs(self._path)
 
     def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that begin with ``prefix``; none if there is no folder."""
+        """The sorted names of the entries that begin with ``prefix``, if the folder exists."""
         entries = self._files.listStatus(self._path) if self.exists() else ()
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))

@@ -30,5 +30,6 @@ def _used_by(text: str) -> dict[str, str]:
 def statement(name: str) -> str:
     """The statement ``name`` as one self-contained query."""
     text = _files()[name].read_text(encoding="utf-8")
-    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{body})" for table, body in _used_by(text).items())
+    used = _used_by(text)
+    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{body})" for table, body in used.items())
     return f"WITH {tables}\nSELECT * FROM (\n{text})" if tables else text

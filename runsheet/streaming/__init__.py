@@ -1 +1 @@
-"""Structured Streaming: continuous staging, loading and monitoring, exactly once across restarts."""
+"""Continuous staging, loading and monitoring, exactly once across restarts."""

@@ -1,4 +1,8 @@
-"""Jobs that backfill a stored table through each stream and return what the stream stored."""
+"""Jobs that backfill a stored table through each stream and return what the stream stored.
+
+The table arrives in three waves in no particular order, and the stream is restarted from its
+checkpoint before the last. To follow a live source, pass its stream to ``monitors`` and ``sinks``.
+"""
 
 from __future__ import annotations
 
@@ -38,7 +42,9 @@ from runsheet.streaming.backfill import Backfill
 from runsheet.warehouse.store import Warehouse
 
 
-def _kept_current(backfill: Backfill, aggregates: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+def _kept_current(
+    backfill: Backfill, aggregates: DataFrame, name: str, keys: Sequence[str]
+) -> DataFrame:
     table = Table(Namespace.temporary(backfill.spark), name, aggregates.schema)
     backfill.run(sinks.upserting(aggregates, table, keys))
     return table.read()
@@ -47,7 +53,11 @@ def _kept_current(backfill: Backfill, aggregates: DataFrame, name: str, keys: Se
 def stream_file_ingest(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stage station files as they arrive in a folder; return each one's verdict and row counts."""
+    """Stage each station file exactly once as it arrives in a folder.
+
+    Sound files go to Bronze and on to Silver or the rejects, without width check or gate.
+    Returns one row per file with its verdict and its stored rows per layer.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     backfill = Backfill(read_table(spark, tables_dir, "feed_files"))
     backfill.run(sinks.staging_files(backfill.as_files(), warehouse, "station-files"))
@@ -64,7 +74,11 @@ def stream_file_ingest(
 def stream_stage_feed(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stage feed rows continuously into Bronze, Silver and the rejects; return Silver."""
+    """Clean the feed continuously into Bronze, Silver and the rejects.
+
+    A micro-batch that is repeated after a failure replaces itself, so no row is lost or doubled.
+    Returns Silver.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     backfill = Backfill(read_feed(spark, tables_dir))
     backfill.run(sinks.staging_rows(backfill.as_rows(), warehouse, "feed"))
@@ -74,7 +88,12 @@ def stream_stage_feed(
 def stream_gold_load(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load staged rows into the star schema as they arrive; return the facts and their members."""
+    """Load staged rows into the star schema as they arrive, members before facts.
+
+    There is no whole batch to gate, so single rows without date or county or with negative minutes
+    are quarantined. Returns the facts, each with the lower-cased county, complaint and level of the
+    members that its keys name.
+    """
     warehouse = (warehouse or Warehouse.temporary(spark)).adopt(read_dimensions(spark, tables_dir))
     backfill = Backfill(read_staged(spark, tables_dir))
     backfill.run(sinks.publishing(backfill.as_rows(), warehouse, "staged"))
@@ -91,28 +110,43 @@ def stream_gold_load(
 
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the gate's counts current for each batch while its rows are still arriving."""
+    """Keep the gate's counts current for each batch while its rows are still arriving.
+
+    Returns one row per batch with the eight counts and the status that they add up to.
+    """
     backfill = Backfill(read_staged(spark, tables_dir))
     status = monitors.gate_status(backfill.as_rows(), read_batches(spark, tables_dir))
     return _kept_current(backfill, status, "gate_status", [BATCH])
 
 
 def stream_county_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep four-week surveillance windows per county current, however late incidents arrive."""
+    """Keep four-week surveillance windows per county current, however late incidents arrive.
+
+    A window begins every Monday, so each incident lies in four. Returns one row per county and
+    window with its incidents, naloxone runs and mean minutes to the scene.
+    """
     backfill = Backfill(read_facts(spark, tables_dir))
     windows = monitors.county_windows(backfill.as_rows())
     return _kept_current(backfill, windows, "county_windows", [COUNTY, "window_start"])
 
 
 def stream_current_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep each agency's level current from notices that come late, twice or out of order."""
+    """Keep each agency's level current from notices that come late, twice or out of order.
+
+    The notice with the latest date decides. Returns one row per agency with its number of distinct
+    notices; the level is null and ``in_conflict`` is set while those of the latest date disagree.
+    """
     backfill = Backfill(read_table(spark, tables_dir, "agency_changes"))
     levels = monitors.current_levels(backfill.as_rows())
     return _kept_current(backfill, levels, "current_levels", [AGENCY])
 
 
 def stream_drop_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store each delivered record once, even when files are sent again or overlap."""
+    """Pass each delivered record on once, even when files are sent again or overlap.
+
+    Records are the same if all 22 fields are equal as delivered, and a copy is dropped however much
+    later it comes. Returns the stored records.
+    """
     table = LoadTable(Namespace.temporary(spark), "distinct_runs", RAW_RUN)
     backfill = Backfill(read_feed(spark, tables_dir))
     backfill.run(sinks.appending(monitors.first_copies(backfill.as_rows()), table, "feed"))

@@ -48,7 +48,7 @@ def county_windows(facts: DataFrame, weeks: int = 4) -> DataFrame:
 
 
 def first_copies(feed: DataFrame) -> DataFrame:
-    """Each distinct record, the first time it arrives. State: 32-byte digests, no text."""
+    """Each distinct record, the first time it arrives. State: fingerprints, no text."""
     records = feed.select(*RUN_COLUMNS, fingerprint(RUN_COLUMNS).alias("record"))
     return _once_each(records, "record").drop("record")
 

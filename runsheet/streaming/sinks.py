@@ -8,6 +8,7 @@ A ``name`` belongs to one checkpoint: a stream started afresh needs a new one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from runsheet.runtime import Scratch, concurrently
 from runsheet.schema import LOADED_AT
 from runsheet.session import session_defaults
 from runsheet.sources.catalog import LoadTable, Table
-from runsheet.warehouse.deliveries import land_small_files
+from runsheet.warehouse.deliveries import land_small_files, load_small_files
 from runsheet.warehouse.layout import in_shared_load
 from runsheet.warehouse.store import BRONZE, Warehouse
 
@@ -55,7 +56,8 @@ def upserting(aggregates: DataFrame, table: Table, keys: Sequence[str]) -> DataS
     def write(batch: DataFrame, _number: int) -> None:
         with Scratch(table.spark) as scratch:
             changed = scratch.keep(batch)
-            table.replace(join_groups(table.read(), changed, keys, "left_anti").unionByName(changed))
+            unchanged = join_groups(table.read(), changed, keys, "left_anti")
+            table.replace(unchanged.unionByName(changed))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(write)
 
@@ -81,6 +83,17 @@ def staging_files(files: DataFrame, warehouse: Warehouse, name: str) -> DataStre
     return files.writeStream.foreachBatch(write)
 
 
+def loading_files(
+    files: DataFrame, warehouse: Warehouse, name: str, from_date: date | None = None
+) -> DataStreamWriter:
+    """Take whole files all the way to Gold, each screened, gated and logged as a batch."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        load_small_files(warehouse, batch, f"{name}-{number}", from_date)
+
+    return files.writeStream.foreachBatch(write)
+
+
 def publishing(staged: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     """Load typed rows into the star schema, members before facts.
 

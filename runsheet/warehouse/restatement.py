@@ -47,15 +47,18 @@ def _restate_facts(
     return changes.drop(LOAD)
 
 
-def backfill_keys(warehouse: Warehouse) -> DataFrame:
-    """Look up again the keys that are null because their member arrived after the fact."""
+def backfill_keys(warehouse: Warehouse, null_safe: bool = False) -> DataFrame:
+    """Look up again the keys that are null because their member arrived after the fact.
+
+    With ``null_safe``, facts that lack a provider's structure or service find their member too.
+    """
     stored = {key: f"_stored_{key}" for key in DIMENSION_KEYS}
     keys = {key: F.coalesce(before, key) for key, before in stored.items()}
-    gained = sum((F.isnull(before) & F.isnotnull(key)).cast("int") for key, before in stored.items())
+    gains = [(F.isnull(before) & F.isnotnull(key)).cast("int") for key, before in stored.items()]
 
     def restated(facts: DataFrame) -> DataFrame:
-        found = with_member_keys(facts.withColumnsRenamed(stored), warehouse.members())
-        return found.withColumn("keys_filled", gained).withColumns(keys)
+        found = with_member_keys(facts.withColumnsRenamed(stored), warehouse.members(), null_safe)
+        return found.withColumn("keys_filled", sum(gains)).withColumns(keys)
 
     reported = [INCIDENT_KEY, *DIMENSION_KEYS, "keys_filled"]
     return _restate_facts(warehouse, restated, F.col("keys_filled") > 0, reported)

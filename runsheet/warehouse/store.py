@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from runsheet.functions.provenance import timestamp_literal, utc_now
 from runsheet.operators.calendar import CALENDAR, build_calendar
 from runsheet.operators.checks import FACT_CONSTRAINTS
-from runsheet.operators.cleaning import split
+from runsheet.operators.cleaning import AS_DELIVERED, REASON, rejected_rows, validate
 from runsheet.operators.constraints import enforced, require_unique
 from runsheet.operators.dimensions import ADDED_BY, match_key, new_members, with_member_keys
 from runsheet.operators.keys import last_key, with_new_keys
@@ -39,11 +39,13 @@ from runsheet.schema import (
     columns,
 )
 from runsheet.sources.catalog import LoadTable, Namespace, Table
-from runsheet.sources.csv_files import VERBATIM
+from runsheet.sources.csv_format import VERBATIM
 from runsheet.sources.filesystem import Folder
 from runsheet.warehouse.layout import REJECT_FILE, in_own_loads, reject_file_name
 
 ENVIRONMENTS = ("dev", "test", "prod")
+# The partition of a Silver draft that collects the rejects. No load can have this name.
+SET_ASIDE = "~rejected"
 
 BRONZE = columns(BATCH_ID, RAW_RUN, PROVENANCE)
 SILVER = columns(BATCH_ID, TYPED_RUN, PROVENANCE)
@@ -111,7 +113,7 @@ class Warehouse:
 
     @cached_property
     def intake(self) -> LoadTable:
-        """Every delivery that was offered: its record count and, if it was refused, why."""
+        """Every delivery that was screened: its record count and, if it was refused, why."""
         return LoadTable(self.operations, "intake", INTAKE)
 
     @cached_property
@@ -136,6 +138,15 @@ class Warehouse:
     def _key_mark(self) -> Table:
         return Table(self.operations, "incident_key_mark", columns(incident_key=BIGINT))
 
+    def layers(self) -> list[list[LoadTable]]:
+        """The tables that hold a load's rows and verdicts, grouped in the order of writing."""
+        return [
+            [self.bronze],
+            [self.intake, self.silver, self.rejects, self.quarantine],
+            [self.check_results],
+            [self.facts],
+        ]
+
     def members(self) -> dict[Dimension, DataFrame]:
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
@@ -146,15 +157,19 @@ class Warehouse:
         silver: DataFrame | None = None,
         bronze: DataFrame | None = None,
     ) -> Warehouse:
-        """Take over tables from another system with their keys; columns they lack become null."""
+        """Take over tables from another system with their keys; columns they lack become null.
+
+        Only empty tables are filled, so what the warehouse already holds is never lost.
+        """
         writes = []
         for table, rows in ((self.facts, facts), (self.silver, silver), (self.bronze, bronze)):
-            if rows is not None:
+            if rows is not None and not table.loads():
                 writes.append(partial(table.write, in_own_loads(rows.to(table.schema))))
         for dimension, members in (dimensions or {}).items():
             stored = self.dimensions[dimension]
-            writes.append(partial(stored.replace, members.to(stored.schema)))
-        if facts is not None:
+            if stored.is_empty():
+                writes.append(partial(stored.replace, members.to(stored.schema)))
+        if facts is not None and not self.facts.loads():
             self._take_key_mark()
         concurrently(self.spark, writes)
         return self
@@ -164,16 +179,23 @@ class Warehouse:
         self.rejects.write(rejects.hint("rebalance", LOAD).select("*", reject_file_name()), loads)
 
     def write_silver(self, bronze_rows: DataFrame, loads: Collection[str] = ()) -> None:
-        """Clean Bronze rows into Silver and the rejects, replacing what ``loads`` had there."""
-        valid, rejects = split(bronze_rows)
-        writes = [
-            partial(self.silver.write, valid, loads),
-            partial(self.write_rejects, rejects, loads),
-        ]
-        concurrently(self.spark, writes)
+        """Clean Bronze rows into Silver and the rejects, replacing what ``loads`` had there.
+
+        The rows are read and cleaned once. The few rejects are set aside in a partition of the
+        Silver draft, and move from there to their CSV files before the draft is published.
+        """
+        rejected, load = F.isnotnull(REASON), F.col(LOAD)
+        routed = validate(bronze_rows).withColumns(
+            {"origin": F.when(rejected, load), LOAD: F.when(rejected, SET_ASIDE).otherwise(load)}
+        )
+        draft = self.silver.draft(routed, notes=[REASON, AS_DELIVERED, "origin"])
+        set_aside = draft.read([SET_ASIDE]).withColumn(LOAD, F.col("origin"))
+        self.write_rejects(rejected_rows(set_aside), loads)
+        draft.discard([SET_ASIDE])
+        self.silver.publish(draft, loads)
 
     def fill_calendar(self) -> None:
-        if self.calendar.read().isEmpty():
+        if self.calendar.is_empty():
             self.calendar.replace(build_calendar(self.spark))
 
     def merge_members(
@@ -189,7 +211,8 @@ class Warehouse:
             def additions(dimension: Dimension) -> DataFrame | None:
                 stored = self.dimensions[dimension].read()
                 added = scratch.keep(new_members(rows, stored, dimension, load_dates))
-                count = require_unique(added, dimension.table, [dimension.key], match_key(dimension))
+                keys = [dimension.key], match_key(dimension)
+                count = require_unique(added, dimension.table, *keys)
                 return added if count else None
 
             prepared = concurrently(self.spark, (partial(additions, each) for each in dimensions))
@@ -202,7 +225,8 @@ class Warehouse:
 
     def write_dimensions(self, rows: DataFrame, load_dates: DataFrame) -> None:
         """Bring all four dimensions up to date for typed ``rows``."""
-        concurrently(self.spark, [partial(self.merge_members, rows, load_dates), self.fill_calendar])
+        merge = partial(self.merge_members, rows, load_dates)
+        concurrently(self.spark, [merge, self.fill_calendar])
 
     def write_facts(self, rows: DataFrame, loads: Collection[str]) -> None:
         """Store one fact per typed row in place of whatever facts the ``loads`` had."""
@@ -217,7 +241,8 @@ class Warehouse:
         self.facts.write(enforced(facts, FACT_CONSTRAINTS, through=INCIDENT_KEY), loads)
 
         written = last_key(self.facts.read(loads), INCIDENT_KEY)
-        self._key_mark.replace(written.withColumn(INCIDENT_KEY, F.greatest(INCIDENT_KEY, F.lit(above))))
+        mark = F.greatest(INCIDENT_KEY, F.lit(above))
+        self._key_mark.replace(written.withColumn(INCIDENT_KEY, mark))
 
     def _take_key_mark(self) -> int | None:
         """The greatest fact key given so far, if it is on record; this spares a scan of all facts.

@@ -61,7 +61,8 @@ def write_runs(path: Path, runs: Sequence[Mapping]) -> str:
 
 def delivery(folder: Path, batch: int, runs: Sequence[Mapping], **settings: object) -> Delivery:
     path = write_runs(folder / f"{batch}.csv", runs)
-    return Delivery(batch, path, **{"source_file": "runs_2024.csv", "started_at": STARTED, **settings})
+    usual = {"source_file": "runs_2024.csv", "started_at": STARTED}
+    return Delivery(batch, path, **(usual | settings))
 
 
 def values(rows: DataFrame, column: str) -> list:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -21,6 +23,12 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain(mode)
+    return output.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -9,14 +9,19 @@ from runsheet.session import open_session
 from runsheet.warehouse.store import Warehouse
 from tests.odd_tables import odd_tables, write_tables
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = open_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests run thousands of short plans once each; optimizing their code never pays.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with an odd offset and daylight saving shows any dependence on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",

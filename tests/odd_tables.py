@@ -11,10 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from runsheet.schema import DATE_COLUMNS, MINUTES_COLUMNS, RUN_COLUMNS
+from runsheet.schema import DATE_COLUMNS, DIMENSION_KEYS, MINUTES_COLUMNS, RUN_COLUMNS
 from runsheet.sources.extracts import SCHEMAS
 
-COUNTIES = ["ALDER", "ALDER", "Alder", "ALDERS", "BIRCH", "CAÑON", "cañon", "ELM VALE", "O", "ALDER "]
+COUNTIES = ["ALDER", "ALDER", "Alder", "ALDERS", "BIRCH"]
+COUNTIES += ["CAÑON", "cañon", "ELM VALE", "O", "ALDER "]
 COMPLAINTS = ["FALL", "FALL", "fall", "chest pain", "Chest Pain", 'said "ouch", twice', "NA", "a\\"]
 LOCATIONS = ["NECK", "neck", "lower leg", "Lower Leg", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
 FINDINGS = ["cough", "couch", "coughs", "rough", "ough", "two\nlines", "cr\r\nlf", "1:x", "めまい"]
@@ -36,10 +37,18 @@ TEXTS = {
     "provider_type_service_level": LEVELS,
 }
 PADDING = [""] * 8 + [" ", "\t", "\xa0", "\x1f", "\N{IDEOGRAPHIC SPACE}"]
-RARE_DAYS = [date(1, 1, 1), date(1582, 10, 10), date(1900, 1, 1), date(2019, 12, 31), date(2020, 1, 1)]
-DATE_FORMS = ["{0:04}-{1:02}-{2:02}", "{1}/{2}/{0:04} 7:05", "{0:04}{1:02}{2:02}", "{0:04}-{1}-{2}T23:59Z"]
-BAD_DATES = ["2023-02-29", "0000-01-01", "2024-01-15 junk", "1/2/24", "2024-01-15 24:00", "NA", "", None]
-ODD_MINUTES = ["-1", "-0", "8.5", "1e2", "12.", "32767", "32768", "Inf", "-inf", "NaN", "5d", "", None]
+RARE_DAYS = [date(1, 1, 1), date(1582, 10, 10), date(1900, 1, 1)]
+RARE_DAYS += [date(2019, 12, 31), date(2020, 1, 1)]
+DATE_FORMS = [
+    "{0:04}-{1:02}-{2:02}",
+    "{1}/{2}/{0:04} 7:05",
+    "{0:04}{1:02}{2:02}",
+    "{0:04}-{1}-{2}T23:59Z",
+]
+BAD_DATES = ["2023-02-29", "0000-01-01", "2024-01-15 junk", "1/2/24", "2024-01-15 24:00"]
+BAD_DATES += ["NA", "", None]
+ODD_MINUTES = ["-1", "-0", "8.5", "1e2", "12.", "32767", "32768", "Inf", "-inf"]
+ODD_MINUTES += ["NaN", "5d", "", None]
 # This hour does not exist in the time zone that the tests' session uses.
 STARTED = datetime(2026, 3, 8, 2, 30, 0, 123456)
 
@@ -72,7 +81,8 @@ class _Odd(Random):
         day = self.mostly(self.day(), *RARE_DAYS[1:])
         run = {name: self.mostly(self.choice(values), None, "") for name, values in TEXTS.items()}
         run |= {name: self.mostly(day + timedelta(self.randint(-1, 2))) for name in DATE_COLUMNS}
-        run |= {name: self.mostly(self.randint(0, 12), None, 600, 32767) for name in MINUTES_COLUMNS}
+        for name in MINUTES_COLUMNS:
+            run[name] = self.mostly(self.randint(0, 12), None, 600, 32767)
         sound = {"incident_county": self.choice(COUNTIES), "injury_flg": run["injury_flg"] or None}
         return run | sound | {"incident_dt": day}
 
@@ -96,7 +106,8 @@ class _Odd(Random):
             run[name] = self.mostly(text, *BAD_DATES, odds=0.04)
         for name in MINUTES_COLUMNS:
             run[name] = self.mostly(str(run[name]), *ODD_MINUTES, odds=0.2)
-        run["incident_county"] = self.mostly(run["incident_county"], None, " ", "CANON", "BRICH", "OAK")
+        odd_counties = None, " ", "CANON", "BRICH", "OAK"
+        run["incident_county"] = self.mostly(run["incident_county"], *odd_counties)
         return {name: self.padded(value) for name, value in run.items()}
 
     def batch(self, number: int, phase: str) -> dict:
@@ -113,7 +124,8 @@ class _Odd(Random):
 
     def run_feed(self) -> list[dict]:
         """Batch 21 has no rows, batches 22 to 24 each have one fatal row, and 99 is not listed."""
-        rows = [self.raw_run() | {"etl_batch_id": self.choice([*RECEIVED[1:], 99])} for _ in range(300)]
+        batches = [*RECEIVED[1:], 99]
+        rows = [self.raw_run() | {"etl_batch_id": self.choice(batches)} for _ in range(300)]
         sound = {"incident_dt": "2020-05-05", "incident_county": "ALDER"}
         rows += [
             sound | {"etl_batch_id": 22, "injury_flg": "é" * 21},
@@ -127,7 +139,8 @@ class _Odd(Random):
 
     def staged_runs(self) -> list[dict]:
         """Batch 11 has no rows, batches 12 and 13 fail the gate, and 98 is not listed."""
-        rows = [self.typed_run() | {"etl_batch_id": self.choice([*STAGED[2:], 98])} for _ in range(120)]
+        batches = [*STAGED[2:], 98]
+        rows = [self.typed_run() | {"etl_batch_id": self.choice(batches)} for _ in range(120)]
         rows += [self.faulty_run() | {"etl_batch_id": self.choice([12, 13, 98])} for _ in range(20)]
         stamps = ({"etl_loaded_at": STARTED + timedelta(hours=self.randint(0, 900))} for _ in rows)
         return self.with_repeats([row | stamp for row, stamp in zip(rows, stamps)])
@@ -136,7 +149,7 @@ class _Odd(Random):
         runs = [self.mostly(self.typed_run(), self.faulty_run()) for _ in range(500)]
         return [
             run
-            | {f"{name}_key": self.mostly(self.randint(0, 7)) for name in ("geography", "complaint", "provider")}
+            | {key: self.mostly(self.randint(0, 7)) for key in DIMENSION_KEYS}
             | {
                 "incident_key": 3 * number - 5,
                 "agency_id": self.mostly(self.choice([1, self.randint(1, 9)])),

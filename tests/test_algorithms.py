@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations, pairwise, product
 from random import Random
 
@@ -68,7 +69,9 @@ def test_disjoint_spans_pick_the_greatest_covering_value(spark):
         for day in range(start, end):
             expected[key, day] = max(value, expected.get((key, day), value))
     found = disjoint_spans(frame(spark, "key int, start int, end int, value int", spans), "key")
-    days = [(key, day, value) for key, start, end, value in found.collect() for day in range(start, end)]
+    days = [
+        (key, day, value) for key, start, end, value in found.collect() for day in range(start, end)
+    ]
     assert_same_rows(days, [(*where, value) for where, value in expected.items()])
 
 
@@ -80,7 +83,9 @@ def test_close_matches_miss_no_pair(spark):
     )
     pairs = ((text, word, edit_distance(text, word)) for text in texts for word in words)
     found = close_matches(
-        frame(spark, "text string", list(zip(texts))), frame(spark, "word string", list(zip(words))), 2
+        frame(spark, "text string", list(zip(texts))),
+        frame(spark, "word string", list(zip(words))),
+        max_distance=2,
     )
     assert_same_rows(found.distinct(), [pair for pair in pairs if pair[2] <= 2])
 
@@ -100,13 +105,13 @@ def test_one_edit_links_connect_exactly_the_neighbours_at_block_borders(spark):
 
 
 def test_symptom_spelling_groups(spark, tables_dir):
-    query = "SELECT lower(primary_symptom) AS s, count(*) FROM incident_facts WHERE s NOTNULL GROUP BY s"
-    counts = dict(connect(tables_dir).execute(query).fetchall())
+    symptoms = connect(tables_dir).execute("SELECT lower(primary_symptom) FROM incident_facts")
+    counts = Counter(text for (text,) in symptoms.fetchall() if text is not None)
     groups = components(counts, (pair for pair in combinations(counts, 2) if one_edit_apart(*pair)))
-    expected = [
-        (text, counts[text], min(group, key=lambda s: (-counts[s], s)), len(group), sum(map(counts.get, group)))
-        for text, group in groups.items()
-    ]
+    expected = []
+    for text, group in groups.items():
+        usual = min(group, key=lambda spelling: (-counts[spelling], spelling))
+        expected.append((text, counts[text], usual, len(group), sum(map(counts.get, group))))
     assert_same_rows(symptom_spelling_groups(spark, tables_dir), expected)
 
 
@@ -122,7 +127,8 @@ def least_squares(cells):
     for node, connected in components(nodes, edges).items():
         if node[0] == "group":
             own = weights * [group == node for group, _ in edges]
-            shift = np.average(effects, weights=weights * [group in connected for group, _ in edges])
+            linked = weights * [group in connected for group, _ in edges]
+            shift = np.average(effects, weights=linked)
             yield node[1], int(own.sum()), np.average(means, weights=own), fitted[node] + shift
 
 

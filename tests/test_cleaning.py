@@ -79,15 +79,19 @@ def test_near_dates_are_not_read(spark):
 
 def test_date_formats_can_be_replaced(spark):
     expected = {"5.1.2024": date(2024, 1, 5), "1/5/2024": None}
-    assert evaluated(spark, lambda text: parsed_date(text, (r"{D}\.{M}\.{Y}",)), expected) == expected
+    formats = (r"{D}\.{M}\.{Y}",)
+    assert evaluated(spark, lambda text: parsed_date(text, formats), expected) == expected
 
 
 def test_minutes_that_are_no_number_are_missing_but_valid(spark):
     expected = {"8.0": 8, " 12.\t": 12, "1E2": 100, "+7": 7, "-0": 0, "32767": 32767, "1e-999": 0}
     expected |= dict.fromkeys(["NaN", "5d", "0x1F", "1,200", "1e", ".", "٣", "infinit", ""])
-    runs = [raw_run(provider_to_scene_mins=text, etl_batch_id=at) for at, text in enumerate(expected)]
+    runs = [
+        raw_run(provider_to_scene_mins=text, etl_batch_id=at) for at, text in enumerate(expected)
+    ]
     valid = cleaning.split(table(spark, "run_feed", runs)).valid
-    assert_same_rows(valid.select("etl_batch_id", "provider_to_scene_mins"), enumerate(expected.values()))
+    minutes = valid.select("etl_batch_id", "provider_to_scene_mins")
+    assert_same_rows(minutes, enumerate(expected.values()))
 
 
 def test_a_row_is_rejected_once_by_its_first_broken_rule(spark):
@@ -111,7 +115,8 @@ def test_a_row_is_rejected_once_by_its_first_broken_rule(spark):
 
     valid, rejects = cleaning.split(table(spark, "run_feed", runs))
     assert valid.isEmpty()
-    for row, (name, value, reason) in zip(rejects.orderBy("etl_batch_id").collect(), faults, strict=True):
+    in_order = rejects.orderBy("etl_batch_id").collect()
+    for row, (name, value, reason) in zip(in_order, faults, strict=True):
         assert row.reject_reason == reason.format(name)
         assert row[name] == (None if name == "incident_county" else value)
 

@@ -7,15 +7,18 @@ from random import Random
 
 import pytest
 
+from runsheet.plans.audits.feed import resent_files
+from runsheet.plans.audits.jobs import resent_station_files
 from runsheet.plans.loads.jobs import multi_year_file_load
 from runsheet.plans.staging.jobs import csv_file_audit, csv_to_bronze
 from runsheet.schema import RUN_COLUMNS
-from runsheet.sources.csv_files import BYTE_ORDER_MARK, BadHeader, read_delivery, write_csv
-from runsheet.sources.csv_texts import audit_files, file_records
+from runsheet.sources.csv_files import BadHeader, read_delivery, write_csv
+from runsheet.sources.csv_format import BYTE_ORDER_MARK
+from runsheet.sources.csv_texts import audit_files, file_records, with_verdict
 from runsheet.statements import statement
 from runsheet.streaming.jobs import stream_file_ingest
 from tests.brute_force import audit_csv
-from tests.builders import frame, raw_run, table, values, write_runs
+from tests.builders import STARTED, frame, raw_run, table, values, write_runs
 from tests.comparison import assert_same_rows, connect
 from tests.odd_tables import write_tables
 
@@ -42,7 +45,7 @@ def files_as_feed(tables_dir, audited_files, tmp_path_factory):
     feed = [run | {"etl_batch_id": key} for key, file in audited_files.items() for run in file.runs]
     tables = {"run_feed": feed, "load_batches": batches}
     database = connect(write_tables(tmp_path_factory.mktemp("parsed"), tables))
-    for name in ("received_batches", "batch_provenance", "stage_bronze", "passing_rows"):
+    for name in ("received_batches", "stage_bronze", "file_load_outcomes"):
         database.execute(f"CREATE TABLE {name} AS {statement(name)}")
     return database
 
@@ -53,21 +56,22 @@ def test_all_short_texts_are_read_as_by_a_plain_parser(spark):
     pieces = ["a", ",", '"', '""', '"a,\n"', "\n", "\r\n", "a,b\n", "\\", BYTE_ORDER_MARK, " "]
     tails += ["".join(random.choices(pieces, k=7)) for _ in range(3000)]
     texts = [head + tail for tail in tails for head in ("incident_dt,incident_county\n", "")]
-    texts += [f'{BYTE_ORDER_MARK}{tail}" Incident_County",incident_dt\r\nx,y' for tail in tails[:200]]
+    quoted_header = '" Incident_County",incident_dt\r\nx,y'
+    texts += [BYTE_ORDER_MARK + tail + quoted_header for tail in tails[:200]]
     texts += [BYTE_ORDER_MARK + tail for tail in tails[:200]]
 
     files = frame(spark, "file_id int, csv_text string", list(enumerate(texts))).repartition(4)
     expected = list(enumerate(map(audit_csv, texts)))
     assert_same_rows(audit_files(files), [audit_row(*each) for each in expected])
     runs = [(file_id, *run.values()) for file_id, file in expected for run in file.runs]
-    assert_same_rows(file_records(files), runs)
+    assert_same_rows(file_records(with_verdict(files)), runs)
 
 
 def test_long_fields_and_many_records_need_no_stack(spark):
     note = 'a "quoted", line\n' * 20_000
     quoted = note.replace('"', '""')
     text = f'incident_dt,incident_county\n1,"{quoted}"\n' + "2,x\r\n" * 50_000
-    records = file_records(frame(spark, "csv_text string", [(text,)]))
+    records = file_records(with_verdict(frame(spark, "csv_text string", [(text,)])))
     assert_same_rows(records.groupBy("incident_county").count(), [(note, 1), ("x", 50_000)])
 
 
@@ -91,24 +95,41 @@ def test_stream_file_ingest(spark, tables_dir, audited_files, files_as_feed):
 
 
 def test_multi_year_file_load(spark, tables_dir, audited_files, files_as_feed):
-    expected = files_as_feed.execute(
-        """
-        SELECT etl_batch_id, b.source_file, source_year,
-            CASE WHEN staged AND list_contains(?, etl_batch_id) THEN status ELSE 'REFUSED' END,
-            staged_raw, staged_clean, rejected, CASE WHEN passed THEN staged_clean ELSE 0 END,
-            (
-                SELECT count(*) FROM passing_rows r
-                WHERE r.etl_batch_id = b.etl_batch_id AND year(incident_dt) <> source_year
-            )
-        FROM received_batches b JOIN batch_provenance USING (etl_batch_id)
-        """,
-        [[file_id for file_id, file in audited_files.items() if file.verdict == "ok"]],
-    )
-    assert_same_rows(multi_year_file_load(spark, tables_dir), expected.fetchall())
+    expected = [
+        (file_id, name, year, status if audited_files[file_id].verdict == "ok" else "REFUSED", *n)
+        for file_id, name, year, status, *n in files_as_feed.table("file_load_outcomes").fetchall()
+    ]
+    assert_same_rows(multi_year_file_load(spark, tables_dir), expected)
+
+
+def test_resent_station_files(spark, tables_dir, audited_files):
+    by_arrival = "SELECT file_id, source_file FROM feed_files ORDER BY received_at, file_id"
+    firsts, expected = {}, []
+    for file_id, name in connect(tables_dir).execute(by_arrival).fetchall():
+        content = tuple(sorted(tuple(run.values()) for run in audited_files[file_id].runs))
+        first_id, first_name = firsts.setdefault(content, (file_id, name))
+        if content and first_id != file_id:
+            expected.append((file_id, name, len(content), first_id, name == first_name))
+    assert_same_rows(resent_station_files(spark, tables_dir), expected)
+
+
+def test_a_file_is_resent_whatever_its_layout_but_not_with_other_repeats(spark):
+    texts = [
+        "incident_dt,incident_county\n1,a\n1,a\n2,b\n",
+        'INCIDENT_COUNTY,incident_dt,injury_flg\r\n"b",2,\r\na,1,\r\n\r\na,1,',
+        "incident_dt,incident_county\n2,b\n2,b\n2,b\n",
+        "incident_dt,incident_county\n1,a\n2,b\n",
+        *["incident_dt,incident_county\n", None] * 2,
+    ]
+    files = [
+        {"file_id": key, "source_file": f"{key}.csv", "received_at": STARTED, "csv_text": text}
+        for key, text in enumerate(texts)
+    ]
+    assert_same_rows(resent_files(table(spark, "feed_files", files)), [(1, "1.csv", 3, 0, False)])
 
 
 def test_text_survives_writing_and_reading(spark, tmp_path):
-    texts = ["".join(marks) for marks in product(['"', ",", "\\", "\r", "\n", " ", "\x00", "é"], repeat=3)]
+    texts = ["".join(marks) for marks in product('",\\\r\n \x00é', repeat=3)]
     runs = [dict.fromkeys(RUN_COLUMNS, text) for text in [*texts, "", "NULL", "#"]]
     write_csv(table(spark, "run_feed", runs).select(*RUN_COLUMNS), str(tmp_path / "parts"))
     expected = [(*run.values(), False) for run in runs]
@@ -131,7 +152,12 @@ def test_quoted_line_breaks_survive_in_a_file_with_crlf_endings(spark, tmp_path)
 
 @pytest.mark.parametrize(
     "header",
-    ["", "incident_dt", "incident_dt,incident_county,extra", "incident_dt,incident_county, incident_dt"],
+    [
+        "",
+        "incident_dt",
+        "incident_dt,incident_county,extra",
+        "incident_dt,incident_county, incident_dt",
+    ],
 )
 def test_unusable_header_is_refused(spark, tmp_path, header):
     (tmp_path / "runs.csv").write_text(f"{header}\n")

@@ -40,7 +40,8 @@ def test_approx_response_percentiles(spark, tables_dir):
         """
     )
     sorted_minutes = {tuple(group): minutes for *group, minutes in groups.fetchall()}
-    for *group, timed, median, tail in jobs.approx_response_percentiles(spark, tables_dir).collect():
+    estimates = jobs.approx_response_percentiles(spark, tables_dir)
+    for *group, timed, median, tail in estimates.collect():
         minutes = sorted_minutes.pop(tuple(group))
         assert timed == len(minutes) and median <= tail
         for share, value in ((0.5, median), (0.9, tail)):
@@ -50,13 +51,7 @@ def test_approx_response_percentiles(spark, tables_dir):
 
 
 def test_approx_frequent_findings(spark, tables_dir):
-    pairs = connect(tables_dir).execute(
-        """
-        SELECT primary_symptom, provider_impression_primary, count(*) FROM incident_facts
-        WHERE primary_symptom NOTNULL AND provider_impression_primary NOTNULL
-        GROUP BY ALL
-        """
-    )
+    pairs = connect(tables_dir).execute(statement("finding_counts"))
     exact = {tuple(pair): count for *pair, count in pairs.fetchall()}
     total = sum(exact.values())
     for *pair, estimate, total_facts in jobs.approx_frequent_findings(spark, tables_dir).collect():

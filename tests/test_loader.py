@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from runsheet.operators.checks import GATE, Check
@@ -14,12 +16,15 @@ from runsheet.schema import COMPLAINTS, GEOGRAPHY, PROVIDERS
 from runsheet.sources.drop_folder import read_files
 from runsheet.warehouse.deliveries import (
     Delivery,
+    DeliveryLoad,
     load_deliveries,
     load_small_files,
+    read_deliveries,
     reload_deliveries,
 )
+from runsheet.warehouse.reconciliation import reconcile
 from runsheet.warehouse.recovery import replay, roll_back
-from runsheet.warehouse.runs import LoadFailed, Settings, load_file
+from runsheet.warehouse.runs import LoadFailed, Settings, load_file, preview_file
 from runsheet.warehouse.store import RUN_COUNTS, Warehouse
 from tests.builders import STARTED, delivery, frame, raw_run, values, write_runs
 from tests.comparison import assert_same_rows
@@ -51,8 +56,9 @@ def test_each_delivery_succeeds_or_fails_on_its_own(warehouse, tmp_path):
     # Two deliberately malformed files, made up for this test.
     (tmp_path / "ragged.csv").write_text("incident_dt,incident_county\n2024-01-01,A\n2024-01-01\n")
     (tmp_path / "headless.csv").write_text("2024-01-01,A\n")
+    no_complaint = raw_run(chief_complaint_dispatch="")
     deliveries = [
-        delivery(tmp_path, 1, [raw_run(), raw_run(), REJECTED, raw_run(chief_complaint_dispatch="")]),
+        delivery(tmp_path, 1, [raw_run(), raw_run(), REJECTED, no_complaint]),
         delivery(tmp_path, 2, []),
         delivery(tmp_path, 3, [raw_run(injury_flg="maybe", incident_county="Yew"), REJECTED]),
         delivery(tmp_path, 4, [raw_run(incident_dt="2026-03-09")]),
@@ -138,7 +144,9 @@ def test_an_error_is_logged_and_the_load_resumes_without_its_file(warehouse, tmp
         patch.setattr(warehouse.facts, "write", fail)
         load_deliveries(warehouse, [sent])
     logged = ("status", "failure", "rejected", "loaded")
-    assert_same_rows(warehouse.run_log.read().select(*logged), [("FAILED", "OSError: disk full", 1, 0)])
+    assert_same_rows(
+        warehouse.run_log.read().select(*logged), [("FAILED", "OSError: disk full", 1, 0)]
+    )
 
     load_deliveries(warehouse, [replace(sent, path=str(tmp_path / "gone.csv"))], resume=True)
     assert_same_rows(warehouse.run_log.read().select(*logged), [("SUCCESS", None, 1, 1)])
@@ -157,7 +165,8 @@ def test_tables_are_found_again_by_a_catalog_that_never_knew_them(spark, warehou
 def test_own_checks_join_the_gate(warehouse, tmp_path):
     checks = (*GATE, Check("instant_response", "provider_to_scene_mins = 0"))
     sent = delivery(tmp_path, 1, [raw_run(provider_to_scene_mins="0")])
-    assert values(load_deliveries(warehouse, [sent], checks=checks), "failure") == ["instant_response"]
+    summaries = load_deliveries(warehouse, [sent], checks=checks)
+    assert values(summaries, "failure") == ["instant_response"]
 
 
 def test_one_batch_can_be_rolled_back_out_of_a_shared_load(spark, warehouse, tmp_path):
@@ -178,3 +187,65 @@ def test_load_file_lets_arguments_win_and_signals_failure(spark, tmp_path):
         load_file(spark, settings, environment="test", file=write_runs(tmp_path / "empty.csv", []))
     log = settings.overridden(environment="test").open_warehouse(spark).run_log.read()
     assert log.where(F.col("elapsed_seconds") > 0).select("etl_batch_id").distinct().count() == 2
+
+
+def test_rows_find_their_batch_whatever_the_files_names_and_layouts(spark, tmp_path):
+    awkward = write_runs(tmp_path / "100% a+b é #1.csv", [raw_run(incident_county="A")])
+    (tmp_path / "short.csv").write_text("incident_county,incident_dt\nB,\n")
+    (tmp_path / "parts").mkdir()
+    for county in "CD":
+        write_runs(tmp_path / "parts" / f"{county}.csv", [raw_run(incident_county=county)])
+    paths = [awkward, tmp_path / "short.csv", awkward, tmp_path / "parts", tmp_path / "parts/D.csv"]
+    deliveries = [Delivery(batch, str(path), "x.csv", STARTED) for batch, path in enumerate(paths)]
+    raw, refusals = read_deliveries(spark, deliveries)
+    expected = [(0, "A"), (1, "B"), (2, "A"), (3, "C"), (3, "D"), (4, "D")]
+    assert_same_rows(raw.select("etl_batch_id", "incident_county"), expected)
+    assert refusals.isEmpty()
+
+
+def test_drafts_leave_no_refused_or_rejected_row_behind(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), prefix="drafts_")
+    too_wide = delivery(tmp_path, 2, [raw_run(), raw_run(injury_flg=" " * 21)])
+    load_deliveries(warehouse, [delivery(tmp_path, 1, [raw_run(), REJECTED]), too_wide])
+    assert_holds_only(warehouse, 1)
+    staged_files = tmp_path.glob("warehouse/dev_ems/*_runs/**/*.parquet")
+    assert {path.parent.name for path in staged_files} == {"etl_load=batch-1"}
+
+
+def test_a_task_lost_halfway_through_its_file_doubles_no_row(spark, warehouse, tmp_path):
+    @F.udf("string")
+    def lost_at_the_last_row(symptom):
+        if symptom == "499" and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return symptom
+
+    sent = [delivery(tmp_path, 1, [raw_run(primary_symptom=number) for number in range(500)])]
+    raw, refusals = read_deliveries(spark, sent)
+    raw = raw.withColumn("primary_symptom", lost_at_the_last_row("primary_symptom"))
+    load = DeliveryLoad(warehouse, sent)
+    summaries = load.run(partial(load.land, raw, refusals))
+    assert_same_rows(summaries.select(*RUN_COUNTS), [(500, 500, 500, 0, 500)])
+
+
+def test_a_dry_run_foretells_the_load_and_stores_nothing(spark, tmp_path):
+    file = write_runs(tmp_path / "a.csv", [raw_run(), raw_run(incident_county="Yew"), REJECTED])
+    settings = Settings(str(tmp_path), file, namespace_prefix="dry_")
+    assert preview_file(spark, settings)[1:] == ("SUCCESS", None, None, 3, 1, 2, 2, 1, 1)
+    assert not settings.open_warehouse(spark).bronze.loads()
+
+    unknown_flag = write_runs(tmp_path / "b.csv", [raw_run(injury_flg="maybe")])
+    assert preview_file(spark, settings, file=unknown_flag).failure == "invalid_injury_flg"
+    assert preview_file(spark, settings, file=str(tmp_path / "absent.csv")).failed_at == "intake"
+
+
+def test_reconciliation_notices_lost_doubled_and_altered_rows(warehouse, tmp_path):
+    runs = [raw_run(), raw_run(), REJECTED]
+    load_deliveries(warehouse, [delivery(tmp_path, batch, runs) for batch in range(1, 5)])
+    warehouse.rejects.remove(["batch-2"])
+    doubled = warehouse.facts.read(["batch-3"])
+    altered = warehouse.facts.read(["batch-4"]).withColumn("primary_symptom", F.lit(""))
+    warehouse.facts.write(doubled.union(doubled).union(altered))
+    assert_same_rows(
+        reconcile(warehouse).select("etl_batch_id", "staging_balances", "facts_match"),
+        [(1, True, True), (2, False, True), (3, True, False), (4, True, False)],
+    )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from runsheet.plans.history.notices import store_notices
-from runsheet.schema import COMPLAINTS, GEOGRAPHY, LEVEL_VERSION, STRING, columns
+from runsheet.schema import COMPLAINTS, GEOGRAPHY, LEVEL_VERSION, PROVIDERS, STRING, columns
 from runsheet.sources.catalog import Namespace, Table
 from runsheet.sources.extracts import read_dimensions, read_facts, read_staged, read_table
 from runsheet.warehouse import restatement
@@ -17,8 +17,8 @@ from tests.comparison import assert_matches_statement, assert_same_rows
 
 
 def geography(spark, *names):
-    members = frame(spark, "geography_key bigint, incident_county string", list(enumerate(names, 1)))
-    return {GEOGRAPHY: members}
+    members = list(enumerate(names, 1))
+    return {GEOGRAPHY: frame(spark, "geography_key bigint, incident_county string", members)}
 
 
 def placed(spark, *rows):
@@ -40,6 +40,21 @@ def test_backfill_rewrites_only_loads_that_gain_a_key(spark, warehouse):
     assert restatement.backfill_keys(warehouse).isEmpty()
 
 
+def test_a_null_safe_backfill_finds_the_provider_without_a_structure(spark, warehouse):
+    provider = {"provider_type_service": "RESCUE", "provider_type_service_level": "BASIC"}
+    members = table(spark, "dim_provider", [provider | {"provider_key": 7, "is_current": True}])
+    warehouse.adopt({PROVIDERS: members}, facts(spark, [provider]))
+    assert restatement.backfill_keys(warehouse).isEmpty()
+    assert values(restatement.backfill_keys(warehouse, null_safe=True), "provider_key") == [7]
+
+
+def test_adopting_never_replaces_what_is_stored(spark, warehouse):
+    for county in ("ALDER", "YEW"):
+        warehouse.adopt(geography(spark, county), placed(spark, (county, 1, 1)))
+    assert_same_rows(warehouse.members()[GEOGRAPHY], [(1, "ALDER", None)])
+    assert_same_rows(stored_places(warehouse), [(1, "ALDER", 1)])
+
+
 def test_a_wholly_reloaded_batch_disappears_and_is_recorded(spark, warehouse):
     warehouse.adopt(facts=placed(spark, (None, 1, 1), (None, 2, 2), (None, 3, 2), ("", 1, 3)))
     assert_same_rows(restatement.drop_superseded(warehouse), [(1, 1, 2, 2)])
@@ -102,7 +117,13 @@ def test_notices_applied_again_change_no_version(spark, odd_dir):
 
 def test_unusable_notices_are_quarantined_with_their_reason(spark):
     days = [date(2025, 1, day) for day in (1, 2, 3)]
-    sent = [(None, days[2], "A"), (1, days[0], "B"), (1, days[1], "B"), (1, days[1], "C"), (1, days[2], "C")]
+    sent = [
+        (None, days[2], "A"),
+        (1, days[0], "B"),
+        (1, days[1], "B"),
+        (1, days[1], "C"),
+        (1, days[2], "C"),
+    ]
     names = ("agency_id", "change_date", "provider_type_service_level")
     notices = [dict(zip(names, notice), change_id=number) for number, notice in enumerate(sent)]
     notices = table(spark, "agency_changes", notices)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from runsheet.plans.models import jobs
 from runsheet.plans.models.linkage import linked_runs
+from runsheet.schema import DESTINATION_DATE, LOCATION, RUN_COLUMNS, SCENE_MINS
 from runsheet.sources.extracts import read_facts
 from tests.builders import facts
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import assert_matches_statement, assert_same_rows, connect
 
 TRAINING = "FROM incident_facts WHERE incident_dt < DATE '2025-01-01'"
 
@@ -24,7 +25,8 @@ def scalar(tables_dir, query):
 def test_scene_minutes_beat_the_median(spark, sample_dir):
     rows = jobs.predict_scene_minutes(spark, sample_dir).toPandas()
     median = scalar(sample_dir, f"SELECT median(provider_to_scene_mins) {TRAINING}")
-    error, naive = ((rows.actual_mins - guess).abs().mean() for guess in (rows.predicted_mins, median))
+    error = (rows.actual_mins - rows.predicted_mins).abs().mean()
+    naive = (rows.actual_mins - median).abs().mean()
     assert error <= 0.85 * naive
 
 
@@ -72,31 +74,23 @@ EXPECTED_ROWS = {
 @pytest.mark.parametrize("job", EXPECTED_ROWS)
 def test_every_odd_row_gets_a_prediction_that_ignores_later_outcomes(spark, odd_dir, tmp_path, job):
     later = F.col("incident_dt") >= jobs.CUTOFF
-    outcomes = ("provider_to_scene_mins", "patient_arrived_destination_dt", "chief_complaint_anatomic_loc")
-    hidden = read_facts(spark, odd_dir).withColumns({name: F.when(~later, F.col(name)) for name in outcomes})
+    hidden = read_facts(spark, odd_dir).withColumns(
+        {name: F.when(~later, F.col(name)) for name in (SCENE_MINS, DESTINATION_DATE, LOCATION)}
+    )
     if job is jobs.forecast_county_volume:
         hidden = hidden.where(~later)
     hidden.write.parquet(str(tmp_path / "incident_facts.parquet"))
 
     seen, blind = (job(spark, folder) for folder in (odd_dir, str(tmp_path)))
     actual, predicted = seen.columns[-2:]
-    assert seen.count() == seen.dropna(subset=[predicted]).count() == scalar(odd_dir, EXPECTED_ROWS[job])
+    expected_rows = scalar(odd_dir, EXPECTED_ROWS[job])
+    assert seen.count() == seen.dropna(subset=[predicted]).count() == expected_rows
     assert_same_rows(seen.drop(actual), blind.drop(actual).collect())
 
 
 def test_agency_features(spark, tables_dir):
-    expected = connect(tables_dir).execute(
-        """
-        SELECT agency_id, count(*), quantile_disc(provider_to_scene_mins, 0.5),
-            count(patient_arrived_destination_dt) / count(*),
-            count(*) FILTER (upper(medication_given_other_flg) IN ('YES', 'Y')) / count(*)
-        FROM incident_facts
-        WHERE agency_id NOTNULL AND provider_to_scene_mins NOTNULL
-        GROUP BY agency_id
-        HAVING count(*) >= 20
-        """
-    )
-    assert_same_rows(jobs.cluster_agencies(spark, tables_dir).drop("peer_group"), expected.fetchall())
+    agencies = jobs.cluster_agencies(spark, tables_dir)
+    assert_matches_statement(agencies, "agency_features", tables_dir, open_columns=["peer_group"])
 
 
 def test_peer_groups_are_compact(spark, sample_dir):
@@ -133,7 +127,8 @@ def test_units_amendments_and_copies_are_linked_but_coincidences_are_not(spark):
         ((day, 7, "FALL", "pain", "bruise", 7), 10),
     ]
     everyday = [(day - timedelta(back), 8, "FALL", "pain", "bruise", 5) for back in range(1, 300)]
-    runs = [dict(zip(names, run), incident_county="ALDER") for run in [run for run, _ in cases] + everyday]
+    runs = [run for run, _ in cases] + everyday
+    runs = [dict(zip(names, run), incident_county="ALDER") for run in runs]
     linked = linked_runs(facts(spark, runs)).orderBy("incident_key").collect()
     assert [row.emergency_key for row in linked[: len(cases)]] == [key for _, key in cases]
     assert [row.linked_runs for row in linked[:4]] == [3, 3, 3, 1]
@@ -142,7 +137,7 @@ def test_units_amendments_and_copies_are_linked_but_coincidences_are_not(spark):
 
 def test_linkage_keeps_every_fact_and_adds_little_to_the_exact_copies(spark, sample_dir):
     linked = jobs.link_runs_of_one_incident(spark, sample_dir)
-    records = "SELECT DISTINCT COLUMNS(lambda c: c NOT SIMILAR TO '.*_key|etl_.*') FROM incident_facts"
+    records = f"SELECT DISTINCT {', '.join(RUN_COLUMNS)}, agency_id FROM incident_facts"
     distinct = scalar(sample_dir, f"SELECT count(*) FROM ({records})")
     assert linked.count() == scalar(sample_dir, "SELECT count(*) FROM incident_facts")
     assert 0.99 * distinct <= linked.where("is_first_run").count() <= distinct

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from runsheet.operators.constraints import ConstraintViolation, require_unique
 from runsheet.plans.staging.jobs import database_append
 from runsheet.runtime import Scratch, concurrently
 from runsheet.schema import BIGINT, columns
+from runsheet.session import session_defaults
 from runsheet.sources.catalog import LoadTable, Namespace, Table
 from runsheet.sources.database import Database
 from runsheet.sources.filesystem import Folder, NewFolder
@@ -53,6 +55,20 @@ def test_loads_are_replaced_and_removed_one_by_one(spark):
     assert stored.loads() == {"a"}
 
 
+def test_a_draft_is_seen_by_no_reader_until_it_is_published(spark):
+    namespace = Namespace.temporary(spark)
+    stored = LoadTable(namespace, "numbers", IDS)
+    rows = frame(spark, "id bigint, etl_load string, note string", [(1, "a", "x"), (2, "b", "y")])
+    draft = stored.draft(rows, notes=["note"])
+    assert values(draft.read(["b"]), "note") == ["y"]
+    unaware = LoadTable(Namespace(f"{namespace.name}_again", namespace.folder), "numbers", IDS)
+    assert stored.read().isEmpty() and unaware.read().isEmpty()
+
+    draft.discard(["b"])
+    stored.publish(draft)
+    assert_same_rows(stored.read(), [(1, "a")])
+
+
 def test_removal_deletes_own_files_and_only_retires_those_of_earlier_runs(spark, tmp_path):
     def opened(run):
         return LoadTable(Namespace(f"removal_{run}", Folder(spark, str(tmp_path))), "numbers", IDS)
@@ -105,6 +121,15 @@ def test_concurrent_actions_keep_their_order_and_raise(spark):
         concurrently(spark, [spark.range(3).count, failing_rows(spark).collect])
 
 
+def test_overlapping_session_defaults_last_until_the_last_block_ends(spark):
+    settings = {"spark.some.option": "on", "spark.sql.shuffle.partitions": "1"}
+    with ExitStack() as second:
+        with session_defaults(spark, settings):
+            second.enter_context(session_defaults(spark, settings))
+        assert [spark.conf.get(key) for key in settings] == ["on", "8"]
+    assert [spark.conf.get(key, None) for key in settings] == [None, "8"]
+
+
 def test_nulls_repeat_a_unique_key(spark):
     rows = frame(spark, "id int, name string", [(1, None), (2, None)])
     assert require_unique(rows, "names", ["id"]) == 2
@@ -137,6 +162,28 @@ def test_odd_values_survive_the_database_and_appends_add_up(spark):
     assert_same_rows(database.read(spark, "runs", split_by="incident_dt"), rows.collect() * 2)
 
 
+def test_a_task_that_inserts_twice_doubles_no_row(spark, monkeypatch):
+    database, write, repeated = Database.embedded(spark), Database._write, []
+
+    def repeat_once(self, rows, table, **options):
+        write(self, rows, table, **options)
+        if not repeated and not rows.isEmpty():
+            repeated.append(table)
+            write(self, rows.where("id = 1"), table)
+
+    monkeypatch.setattr(Database, "_write", repeat_once)
+    assert database.append(spark.range(3), "numbers") == 3
+    assert repeated and database.count(spark, "numbers") == 3
+
+
+def test_a_failed_append_leaves_the_database_unchanged(spark):
+    database = Database.embedded(spark)
+    with pytest.raises(Exception, match="lost"):
+        database.append(failing_rows(spark), "numbers")
+    assert database.count(spark, "numbers") == 0
+    assert database.count(spark, "sys.systables WHERE tabletype = 'T'") == 1
+
+
 def test_dates_that_jdbc_would_shift_are_refused(spark):
     rows = table(spark, "staged_runs", [staged_run(1, incident_dt=date(1582, 10, 10))])
     with pytest.raises(ValueError, match="1582"):
