@@ -138,7 +138,7 @@ class Table:
             self._written.popleft().remove()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Draft:
     """Rows written beside a Parquet table, where they can be audited before a reader sees them."""
 
@@ -150,8 +150,7 @@ class Draft:
         return rows if loads is None else rows.where(is_in_loads(loads))
 
     def discard(self, loads: Collection[str]) -> None:
-        for load in loads:
-            self.folder.remove(f"{LOAD}={load}")
+        self.folder.remove_entries([f"{LOAD}={load}" for load in loads])
 
 
 class LoadTable:
@@ -246,10 +245,9 @@ class LoadTable:
         self._versions.finish(draft.folder)
         changed = _load_folders(draft.folder)
         self._point_to(changed)
-        for load in changed:
-            if load in self._written:
-                self._written[load].discard([load])
-            self._written[load] = draft
+        for superseded in {self._written[load] for load in changed if load in self._written}:
+            superseded.discard(changed)
+        self._written |= dict.fromkeys(changed, draft)
 
     def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Draft and publish ``rows``, which may be computed from this table."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -44,9 +46,14 @@ class NewFolder(Folder):
             raise FileExistsError(self.path)
         self.create()
 
-    def remove(self, entry: str | None = None) -> None:
-        """Delete the folder with all that was written into it, or just one of its entries."""
-        self._files.delete((self / entry if entry else self)._path, True)
+    def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
+        self._files.delete(self._path, True)
+
+    def remove_entries(self, names: Collection[str]) -> None:
+        """Delete some of what was written into it. A name that it does not list is ignored."""
+        for name in set(self.names()).intersection(names):
+            self._files.delete((self / name)._path, True)
 
     def move(self, entry: str, to: str) -> None:
         """Rename an entry within this folder, so that its content appears all at once."""

@@ -18,7 +18,7 @@ from runsheet.functions.provenance import timestamp_literal, utc_now
 from runsheet.operators.checks import FACT_CONSTRAINTS, REQUIRED_VALUES, separate_offenders
 from runsheet.operators.dimensions import earliest_load_dates
 from runsheet.operators.frames import join_groups
-from runsheet.runtime import Scratch, concurrently
+from runsheet.runtime import Scratch, concurrently, is_single_process
 from runsheet.schema import LOADED_AT
 from runsheet.session import session_defaults
 from runsheet.sources.catalog import LoadTable, Table
@@ -37,7 +37,11 @@ STATE_STORE = {
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a writer, or resume it from its checkpoint. The session's own state settings win."""
-    with session_defaults(spark, STATE_STORE):
+    settings = dict(STATE_STORE)
+    if is_single_process(spark):
+        # Each shuffle partition opens a store of its own, and streams never merge partitions.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_defaults(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -15,6 +15,8 @@ from runsheet.schema import BATCH, LOAD, LOADED_AT
 from runsheet.sources.catalog import plain_name
 
 OWN_LOAD_PREFIX = "batch-"
+# Facts taken over from elsewhere lie apart, so that no load of the same batch id replaces them.
+ADOPTED = ".adopted"
 REJECT_FILE = "reject_file"
 
 
@@ -26,9 +28,10 @@ def is_shared(load: str) -> bool:
     return not load.startswith(OWN_LOAD_PREFIX)
 
 
-def in_own_loads(rows: DataFrame) -> DataFrame:
+def in_own_loads(rows: DataFrame, suffix: str = "") -> DataFrame:
     """Assign every row to the load of its own batch."""
-    return rows.withColumn(LOAD, F.concat(F.lit(OWN_LOAD_PREFIX), F.col(BATCH).cast("string")))
+    name = F.concat(F.lit(OWN_LOAD_PREFIX), F.col(BATCH).cast("string"), F.lit(suffix))
+    return rows.withColumn(LOAD, name)
 
 
 def in_shared_load(rows: DataFrame, load: str) -> DataFrame:

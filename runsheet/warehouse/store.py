@@ -41,7 +41,7 @@ from runsheet.schema import (
 from runsheet.sources.catalog import LoadTable, Namespace, Table
 from runsheet.sources.csv_format import VERBATIM
 from runsheet.sources.filesystem import Folder
-from runsheet.warehouse.layout import REJECT_FILE, in_own_loads, reject_file_name
+from runsheet.warehouse.layout import ADOPTED, REJECT_FILE, in_own_loads, reject_file_name
 
 ENVIRONMENTS = ("dev", "test", "prod")
 # The partition of a Silver draft that collects the rejects. No load can have this name.
@@ -162,15 +162,16 @@ class Warehouse:
         Only empty tables are filled, so what the warehouse already holds is never lost.
         """
         writes = []
-        for table, rows in ((self.facts, facts), (self.silver, silver), (self.bronze, bronze)):
+        if facts is not None and not self.facts.loads():
+            self._take_key_mark()
+            writes.append(partial(self.facts.write, in_own_loads(facts.to(FACT), ADOPTED)))
+        for table, rows in ((self.silver, silver), (self.bronze, bronze)):
             if rows is not None and not table.loads():
                 writes.append(partial(table.write, in_own_loads(rows.to(table.schema))))
         for dimension, members in (dimensions or {}).items():
             stored = self.dimensions[dimension]
             if stored.is_empty():
                 writes.append(partial(stored.replace, members.to(stored.schema)))
-        if facts is not None and not self.facts.loads():
-            self._take_key_mark()
         concurrently(self.spark, writes)
         return self
 

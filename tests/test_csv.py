@@ -6,12 +6,15 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from runsheet.plans.audits.feed import resent_files
 from runsheet.plans.audits.jobs import resent_station_files
 from runsheet.plans.loads.jobs import multi_year_file_load
 from runsheet.plans.staging.jobs import csv_file_audit, csv_to_bronze
 from runsheet.schema import RUN_COLUMNS
+from runsheet.session import session_defaults
+from runsheet.sources import csv_files
 from runsheet.sources.csv_files import BadHeader, read_delivery, write_csv
 from runsheet.sources.csv_format import BYTE_ORDER_MARK
 from runsheet.sources.csv_texts import audit_files, file_records, with_verdict
@@ -163,3 +166,54 @@ def test_unusable_header_is_refused(spark, tmp_path, header):
     (tmp_path / "runs.csv").write_text(f"{header}\n")
     with pytest.raises(BadHeader):
         read_delivery(spark, str(tmp_path / "runs.csv"))
+
+
+@pytest.fixture(params=[23, 700])
+def tiny_splits(request, spark, monkeypatch):
+    """Every file counts as large, and is cut every few bytes."""
+    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 0)
+    cuts = {"maxPartitionBytes": str(request.param), "maxPartitionNum": "6"}
+    with session_defaults(spark, {f"spark.sql.files.{key}": value for key, value in cuts.items()}):
+        yield
+
+
+def test_a_large_file_is_read_in_splits_that_begin_inside_quotes(spark, tmp_path, tiny_splits):
+    random = Random(8)
+
+    def field():
+        if random.random() < 0.3:
+            return random.choice(["", "a", 'a"', 'a"b"', "é"])
+        pieces = ["a", ",", '""', "\n", "\n", "\r\n", "\na,b\n", "a long line without quotes\n" * 3]
+        return '"' + "".join(random.choices(pieces, k=random.randrange(5))) + '"'
+
+    ends = random.choices(["\n", "\r\n", "\n\n"], k=300)
+    text = BYTE_ORDER_MARK + 'incident_dt,"incident_county"\n'
+    text += "".join(f"{field()},{field()}{end}" for end in [*ends, ""])
+    (tmp_path / "runs.csv").write_bytes(text.encode())
+    expected = [(*run.values(), False) for run in audit_csv(text).runs]
+    assert len(expected) == 301
+    assert_same_rows(read_delivery(spark, str(tmp_path / "runs.csv")), expected)
+
+
+def test_a_large_file_without_quoted_line_breaks_needs_no_rejoining(spark, tmp_path, tiny_splits):
+    path = write_runs(tmp_path / "runs.csv", [raw_run(primary_symptom='a, "b"')] * 30)
+    records = read_delivery(spark, path)
+    assert [file.endswith("runs.csv") for file in records.inputFiles()] == [True]
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    assert values(records, "primary_symptom") == ['a, "b"'] * 30
+
+
+@pytest.mark.parametrize(
+    "damaged",
+    [
+        'incident_dt,incident_county\n1,"never\nclosed\n2,b\n',
+        'incident_dt,incident_county\n1,"a\nb",surplus\n',
+        "incident_county,incident_dt\na,1\n",
+    ],
+)
+def test_damage_in_one_part_of_a_large_delivery_is_noticed(spark, tmp_path, monkeypatch, damaged):
+    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 0)
+    (tmp_path / "sound.csv").write_text("incident_dt,incident_county\n" + '1,"a\nb"\n' * 9)
+    (tmp_path / "damaged.csv").write_text(damaged)
+    ragged = values(read_delivery(spark, str(tmp_path)), "ragged_record")
+    assert any(ragged) and ragged.count(False) >= 9

@@ -33,10 +33,10 @@ def stored_places(warehouse):
 def test_backfill_rewrites_only_loads_that_gain_a_key(spark, warehouse):
     stored = placed(spark, ("alder", None, 1), ("alder", 9, 1), ("yew", None, 2))
     warehouse.adopt(geography(spark, "ALDER", "Alder"), stored)
-    untouched = warehouse.facts.read(["batch-2"]).inputFiles()
+    [untouched] = warehouse.facts.read(["batch-2.adopted"]).inputFiles()
     assert_same_rows(restatement.backfill_keys(warehouse), [(1, 1, None, None, 1)])
     assert_same_rows(stored_places(warehouse), [(1, "alder", 1), (2, "alder", 9), (3, "yew", None)])
-    assert warehouse.facts.read(["batch-2"]).inputFiles() == untouched
+    assert warehouse.facts.read(["batch-2.adopted"]).inputFiles() == [untouched]
     assert restatement.backfill_keys(warehouse).isEmpty()
 
 
