@@ -102,18 +102,19 @@ def validate(raw: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
     minutes in ``as_delivered``. Both are null for a valid row. Other columns pass through.
     """
     values, rules = _parsed_values(tuple(fields)), row_rules(tuple(fields))
-    parsed = {f"_{field.name}": value for field, value in values.items()}
+    found = {f"_{field.name}": value for field, value in values.items()}
+    found["_rule"] = first_broken(rules)
 
     # Values and verdict share one projection, so Spark parses each value once. The one-element
     # generator keeps later filters out of that projection, where they would parse everything
     # again, and cuts the generated code into methods small enough for the JIT compiler.
-    rows = raw.withColumns({**parsed, "_rule": first_broken(rules)})
-    rows = rows.withColumn("_rule", F.explode(F.array("_rule")))
+    rows = raw.withColumns(found).select(*raw.columns, F.inline(F.array(F.struct(*found))))
 
     typed = {field.name: F.col(f"_{field.name}").try_cast(field.data_type) for field in values}
+    delivered = (F.when(F.col(name) != "", F.col(name)).alias(name) for name in typed)
     marks = {
         REASON: F.get(F.lit([rule.reason for rule in rules]), "_rule"),
-        AS_DELIVERED: F.when(F.col("_rule") < len(rules), F.struct(*typed)),
+        AS_DELIVERED: F.when(F.col("_rule") < len(rules), F.struct(*delivered)),
     }
     return standardize(rows, fields).withColumns(typed | marks).select(*raw.columns, *marks)
 
@@ -126,7 +127,7 @@ def valid_rows(validated: DataFrame) -> DataFrame:
 def rejected_rows(validated: DataFrame) -> DataFrame:
     """The others, with dates and minutes as delivered, so that the offending value can be seen."""
     names = validated.schema[AS_DELIVERED].dataType.names
-    delivered = {name: F.nullif(f"{AS_DELIVERED}.{name}", F.lit("")) for name in names}
+    delivered = {name: F.col(AS_DELIVERED)[name] for name in names}
     return validated.where(F.isnotnull(REASON)).withColumns(delivered).drop(AS_DELIVERED)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.records import fingerprint
+from runsheet.operators.frames import join_summary
 from runsheet.runtime import Scratch, materialize
 from runsheet.schema import BATCH, RUN_COLUMNS
 
@@ -18,21 +19,18 @@ def superseded_facts(facts: DataFrame, fields: Sequence[str] = RUN_COLUMNS) -> D
     The ``fields`` that define a run are replaced by ``kept_batch_id`` and ``kept_copies``. Equal
     facts within one batch are separate runs and never supersede each other.
     """
+    batch, newest = F.col(BATCH), F.col("kept_batch_id")
     with Scratch(facts.sparkSession) as scratch:
         prints = scratch.keep(facts.withColumn("_run", fingerprint(fields)).drop(*fields))
         reloaded = scratch.keep(
-            prints.groupBy("_run", BATCH)
-            .count()
-            .groupBy("_run")
-            .agg(
-                F.count("*").alias("_batches"),
-                F.max(BATCH).alias("kept_batch_id"),
-                F.max_by("count", BATCH).alias("kept_copies"),
-            )
-            .where(F.col("_batches") > 1)
+            prints.groupBy("_run")
+            .agg(F.min(batch).alias("_oldest"), F.max(batch).alias("kept_batch_id"))
+            .where(F.col("_oldest") < newest)
         )
-        older = prints.join(reloaded, "_run").where(F.col(BATCH) < F.col("kept_batch_id"))
-        return materialize(older.drop("_run", "_batches"))
+        copies = scratch.keep(prints.join(reloaded, "_run"))
+        kept = copies.where(batch == newest).groupBy("_run").agg(F.count("*").alias("kept_copies"))
+        older = join_summary(copies.where(batch < newest), kept, "_run")
+        return materialize(older.drop("_run", "_oldest"))
 
 
 def overlapping_batches(rows: DataFrame, fields: Sequence[str] = RUN_COLUMNS) -> DataFrame:

@@ -16,7 +16,7 @@ from runsheet.functions.minutes import minutes_outcome
 from runsheet.functions.records import checksum, distinct_sketch, fingerprint, labelled_rows
 from runsheet.functions.text import shape, standardized, stripped
 from runsheet.operators.cleaning import REASON, first_broken, row_rules
-from runsheet.operators.frames import aggregate_rows, join_summary, local_frame, value_counts
+from runsheet.operators.frames import join_summary, local_frame, value_counts
 from runsheet.operators.ranks import top_ranked
 from runsheet.operators.spelling import close_matches
 from runsheet.runtime import materialize
@@ -92,22 +92,19 @@ def profile(rows: DataFrame, names: Sequence[str] = RUN_COLUMNS) -> DataFrame:
 def sketched_profile(feed: DataFrame, names: Sequence[str] = RUN_COLUMNS) -> DataFrame:
     """Per batch and column, the filled values and an estimate of how many different ones.
 
-    Only fixed-size sketches are shuffled, however many distinct values there are.
+    Counting a value as delivered costs a third of cleaning and sketching it, so that comes first.
+    The cleaned values are then never shuffled, only sketches of them.
     """
-    texts = {name: stripped(name) for name in names}
-    values = feed.select(
-        BATCH,
-        *(F.lower(text).alias(name) for name, text in texts.items()),
-        *(text.isNotNull().alias(f"has_{name}") for name, text in texts.items()),
+    value = F.col("value")
+    return (
+        value_counts(feed, names, per=[BATCH])
+        .withColumn("value", F.lower(stripped("raw_value")))
+        .groupBy(BATCH, "column_name")
+        .agg(
+            F.sum(F.when(value.isNotNull(), F.col("row_count")).otherwise(0)).alias("filled_count"),
+            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
+        )
     )
-    figures = {
-        name: {
-            "filled_count": F.count_if(f"has_{name}"),
-            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(name)),
-        }
-        for name in names
-    }
-    return aggregate_rows(values, [BATCH], "column_name", figures)
 
 
 def common_values(feed: DataFrame, top: int = 20) -> DataFrame:

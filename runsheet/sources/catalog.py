@@ -190,30 +190,31 @@ class LoadTable:
         newest: dict[str, Folder] = {}
         for version in self._versions.finished():
             newest |= _load_folders(version)
-        self._point_to(newest)
+        self._point_to(newest, registered={})
 
     def _partitions(self) -> dict[str, str]:
         """Each partition in the catalog, as ``column=value/...``, with the load it belongs to."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {name: name.split("/")[0].removeprefix(f"{LOAD}=") for (name,) in listed}
 
-    def _point_to(self, loads: Mapping[str, Folder]) -> None:
+    def _partitions_in(self, load: str, folder: Folder) -> dict[str, str]:
+        """The partitions that a load's folder holds, each with its path."""
+        if self._subpartition:
+            parts = folder.names(f"{self._subpartition}=")
+            return {f"{LOAD}={load}/{part}": f"{folder.path}/{part}" for part in parts}
+        return {} if folder.is_empty() else {f"{LOAD}={load}": folder.path}
+
+    def _point_to(self, loads: Mapping[str, Folder], registered: Mapping[str, str]) -> None:
         """Have the catalog read each load from its folder, and drop those whose folder is empty."""
-        if not loads:
-            return
-        wanted = {}
-        for load, folder in loads.items():
-            if self._subpartition:
-                parts = folder.names(f"{self._subpartition}=")
-                wanted |= {f"{LOAD}={load}/{part}": f"{folder.path}/{part}" for part in parts}
-            elif not folder.is_empty():
-                wanted[f"{LOAD}={load}"] = folder.path
-        locations = {name: f"LOCATION {sql_string(path)}" for name, path in wanted.items()}
-        present = {name for name, load in self._partitions().items() if load in loads}
-
-        changes = [f"{_spec(name)} SET {locations[name]}" for name in present & wanted.keys()]
+        wanted = {
+            name: f"LOCATION {sql_string(path)}"
+            for load, folder in loads.items()
+            for name, path in self._partitions_in(load, folder).items()
+        }
+        present = {name for name, load in registered.items() if load in loads}
+        changes = [f"{_spec(name)} SET {wanted[name]}" for name in present & wanted.keys()]
         if added := wanted.keys() - present:
-            changes.append("ADD " + " ".join(f"{_spec(name)} {locations[name]}" for name in added))
+            changes.append("ADD " + " ".join(f"{_spec(name)} {wanted[name]}" for name in added))
         if dropped := present - wanted.keys():
             changes.append("DROP " + ", ".join(map(_spec, dropped)))
         for change in changes:
@@ -239,12 +240,13 @@ class LoadTable:
 
     def publish(self, draft: Draft, replacing: Collection[str] = ()) -> None:
         """Swap in the draft's loads, and remove those in ``replacing`` for which it has no rows."""
+        registered = self._partitions()
         # An empty folder records the removal for a catalog that has to find the table again.
-        for load in self.loads().intersection(replacing):
+        for load in set(replacing).intersection(registered.values()):
             (draft.folder / f"{LOAD}={load}").create()
         self._versions.finish(draft.folder)
         changed = _load_folders(draft.folder)
-        self._point_to(changed)
+        self._point_to(changed, registered)
         for superseded in {self._written[load] for load in changed if load in self._written}:
             superseded.discard(changed)
         self._written |= dict.fromkeys(changed, draft)

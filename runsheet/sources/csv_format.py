@@ -8,7 +8,6 @@ patterns' quantifiers are possessive, so matching takes linear time and no stack
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -25,33 +24,17 @@ VERBATIM = {
 }
 
 OPTIONAL_MARK = f"{BYTE_ORDER_MARK}?+"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-SOUND_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!"){_PLAIN})'
+SOUND_FIELD = rf'(?>"{INSIDE_QUOTES}"|(?!"){_PLAIN})'
 # A damaged field, with text after its closing quote or no closing quote, is still one field.
-ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
+ANY_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+{_PLAIN}'
 
 
 def is_blank(line: Column) -> Column:
-    return line.rlike(rf"\A{OPTIONAL_MARK}\r?\z")
+    return line.isin("", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r")
 
 
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line that begins a record ends within a quoted field."""
-    return line.contains('"') & line.rlike(rf'\A(?:{ANY_FIELD},)*+"{_INSIDE_QUOTES}\z')
-
-
-def is_sound(record: Column, width: int) -> Column:
-    """Whether a record consists of exactly ``width`` fields, all soundly quoted."""
-    return record.rlike(rf"\A{SOUND_FIELD}(?:,{SOUND_FIELD}){{{width - 1}}}+\z")
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_values(record: Column) -> Column:
-    """A record's values with the quoting undone."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({ANY_FIELD})"))
-    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
+    return line.contains('"') & line.rlike(rf'\A(?:{ANY_FIELD},)*+"{INSIDE_QUOTES}\z')

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.text import WHITE_SPACE
 from runsheet.schema import BIGINT, RUN_FIELDS, Field
-from runsheet.sources.csv_format import ANY_FIELD, OPTIONAL_MARK, SOUND_FIELD, field_values
+from runsheet.sources.csv_format import ANY_FIELD, INSIDE_QUOTES, OPTIONAL_MARK, SOUND_FIELD
 
 TEXT = "csv_text"
 HEADER = "header"
@@ -25,11 +25,22 @@ _ANY_RECORD = rf"{_EMPTY_LINES}(?!\z)({ANY_FIELD}(?:,{ANY_FIELD})*+)"
 _NEXT_RECORD = rf"\G(?:\A{OPTIONAL_MARK})?+{_ANY_RECORD}"
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field, rf'\A"({INSIDE_QUOTES})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _field_values(record: Column) -> Column:
+    """A record's values with the quoting undone."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({ANY_FIELD})"))
+    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
+
+
 def _header_names() -> Column:
     """The first record's values, stripped and lower-cased; null if there is no record."""
     header = F.regexp_extract(TEXT, rf"\A{OPTIONAL_MARK}{_ANY_RECORD}", 1)
     padding = F.lit(WHITE_SPACE)
-    names = F.transform(field_values(header), lambda name: F.lower(F.btrim(name, padding)))
+    names = F.transform(_field_values(header), lambda name: F.lower(F.btrim(name, padding)))
     return F.when(header != "", names)
 
 
@@ -94,7 +105,7 @@ def file_records(files: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> Data
         .withColumn("_positions", positions)
         .select(*carried, "_positions", F.posexplode(lines).alias("_line", "_record"))
         .where(F.col("_line") > 0)
-        .withColumn("_values", field_values(F.col("_record")))
+        .withColumn("_values", _field_values(F.col("_record")))
     )
     values = (
         F.coalesce(F.get("_values", F.col("_positions")[at]), F.lit("")).alias(field.name)

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from runsheet.runtime import Scratch
-from runsheet.schema import BIGINT
+from runsheet.runtime import Scratch, materialize
+from runsheet.schema import INT
 from runsheet.sources.csv_texts import TEXT
 
-# Spark lists more than 32 subfolders in parallel, with one task each.
-MIN_SHARDS = 40
 WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+ONE_FILE_PER_ROW = {
+    "maxRecordsPerFile": "1",
+    # Spark ends every file with a line break. A bare LF would swallow a CR that ends the text.
+    "lineSep": "\r\n",
+    # On a mounted disk, Hadoop would otherwise put a checksum file beside every file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+# A restored file is known by its shard's folder and by the number that Spark gives it there.
+RESTORED_PATH = r"/shard=([^/]+)/[^/]*\.c(\d+)\.txt$"
 
 
 def read_files(
@@ -23,8 +31,8 @@ def read_files(
     """One row per non-empty file: ``file_id``, ``source_file``, ``received_at`` and ``csv_text``.
 
     Pass ``spark.read`` for the files that are there now, or ``spark.readStream`` to watch for new
-    ones. A file is identified by its path and modification time, unless a ``manifest`` gives the
-    name and arrival time for the files lying in ``file_id=<n>`` subfolders.
+    ones. A file is identified by its path and modification time, unless it comes from
+    ``restore_files``, whose ``manifest`` has its original id, name and time of arrival.
     """
     files = reader.load(folder, "binaryFile", WHOLE_FILE, recursiveFileLookup=True)
     path, modified = F.col("path"), F.col("modificationTime")
@@ -36,26 +44,34 @@ def read_files(
             F.convert_timezone(None, F.lit("UTC"), modified).alias("received_at"),
             content,
         )
-    file_id = F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]+$", 1).cast(BIGINT)
-    listed = manifest.select("file_id", "source_file", "received_at")
-    return files.select(file_id.alias("file_id"), content).join(listed, "file_id")
+    shard, number = (F.regexp_extract(path, RESTORED_PATH, group) for group in (1, 2))
+    located = files.select(shard.alias("shard"), number.cast(INT).alias("number"), content)
+    return located.join(manifest, ["shard", "number"]).drop("shard", "number")
 
 
-def write_files(files: DataFrame, folder: str, folder_per: Sequence[str] = ()) -> None:
-    """Write each row's ``csv_text`` as a file of its own, in a subfolder ``file_id=<n>``."""
-    shards = max(MIN_SHARDS, files.sparkSession.sparkContext.defaultParallelism)
+def restore_files(archive: DataFrame, folder: str, folder_per: Sequence[str] = ()) -> DataFrame:
+    """Write each row's ``csv_text`` as a file of its own, and return the manifest of the files.
+
+    They are spread over one subfolder per task, which is far cheaper to list than one per file.
+    """
+    shards = archive.sparkSession.sparkContext.defaultParallelism
+    shard = F.concat_ws("-", *folder_per, F.pmod(F.hash("file_id"), shards))
+    files = archive.withColumn("shard", shard)
     (
-        files.select(*folder_per, "file_id", TEXT)
-        .repartition(shards, "file_id")
-        .withColumn("shard", F.spark_partition_id())
-        .write.partitionBy(*folder_per, "shard", "file_id")
-        # Spark ends every file with a line break. A bare LF would swallow a CR that ends the text.
-        .text(folder, lineSep="\r\n")
+        files.repartition(shards, "file_id")
+        .sortWithinPartitions(*folder_per, "shard", "file_id")
+        .select(*folder_per, "shard", TEXT)
+        .write.options(**ONE_FILE_PER_ROW)
+        .partitionBy(*folder_per, "shard")
+        .text(folder)
+    )
+    number = F.row_number().over(Window.partitionBy("shard").orderBy("file_id")) - 1
+    return materialize(
+        files.select("shard", number.alias("number"), "file_id", "source_file", "received_at")
     )
 
 
 def unpacked(archive: DataFrame) -> DataFrame:
     """The files of an archive table, restored to a scratch drop folder and read from there."""
     folder = Scratch(archive.sparkSession) / "drop"
-    write_files(archive, folder.path)
-    return read_files(archive.sparkSession.read, folder.path, manifest=archive)
+    return read_files(archive.sparkSession.read, folder.path, restore_files(archive, folder.path))

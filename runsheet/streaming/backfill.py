@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runsheet.runtime import Scratch
-from runsheet.session import session_defaults
-from runsheet.sources.drop_folder import read_files, write_files
+from runsheet.session import BULK_WRITE, session_defaults
+from runsheet.sources.drop_folder import read_files, restore_files
 from runsheet.streaming.sinks import start
 
 WAVE = "wave"
@@ -35,14 +35,15 @@ class Backfill:
 
     def as_rows(self) -> DataFrame:
         """The table's rows as a stream."""
-        self._in_waves.write.partitionBy(WAVE).parquet(self._waiting.path)
+        with session_defaults(self.spark, BULK_WRITE):
+            self._in_waves.write.partitionBy(WAVE).parquet(self._waiting.path)
         reader = self.spark.readStream.schema(self._rows.schema)
         return reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
 
     def as_files(self) -> DataFrame:
         """A table of whole CSV texts as a stream of files that arrive in a drop folder."""
-        write_files(self._in_waves, self._waiting.path, folder_per=[WAVE])
-        return read_files(self.spark.readStream, self._inbox.path, manifest=self._rows)
+        manifest = restore_files(self._in_waves, self._waiting.path, folder_per=[WAVE])
+        return read_files(self.spark.readStream, self._inbox.path, manifest)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Release all waves, and return when ``writer`` has stored the last."""

@@ -20,7 +20,7 @@ from runsheet.operators.dimensions import earliest_load_dates
 from runsheet.operators.frames import join_groups
 from runsheet.runtime import Scratch, concurrently, is_single_process
 from runsheet.schema import LOADED_AT
-from runsheet.session import session_defaults
+from runsheet.session import BULK_WRITE, session_defaults
 from runsheet.sources.catalog import LoadTable, Table
 from runsheet.warehouse.deliveries import land_small_files, load_small_files
 from runsheet.warehouse.layout import in_shared_load
@@ -32,12 +32,14 @@ STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in a store costs one more lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a writer, or resume it from its checkpoint. The session's own state settings win."""
-    settings = dict(STATE_STORE)
+    settings = STATE_STORE | BULK_WRITE
     if is_single_process(spark):
         # Each shuffle partition opens a store of its own, and streams never merge partitions.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

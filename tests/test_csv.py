@@ -168,10 +168,16 @@ def test_unusable_header_is_refused(spark, tmp_path, header):
         read_delivery(spark, str(tmp_path / "runs.csv"))
 
 
+@pytest.fixture
+def huge_files(monkeypatch):
+    """Every file is treated as a huge one."""
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "HUGE_FILE_BYTES", 0)
+
+
 @pytest.fixture(params=[23, 700])
-def tiny_splits(request, spark, monkeypatch):
-    """Every file counts as large, and is cut every few bytes."""
-    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 0)
+def tiny_splits(request, spark, huge_files):
+    """Every file is also cut every few bytes."""
     cuts = {"maxPartitionBytes": str(request.param), "maxPartitionNum": "6"}
     with session_defaults(spark, {f"spark.sql.files.{key}": value for key, value in cuts.items()}):
         yield
@@ -211,8 +217,7 @@ def test_a_large_file_without_quoted_line_breaks_needs_no_rejoining(spark, tmp_p
         "incident_county,incident_dt\na,1\n",
     ],
 )
-def test_damage_in_one_part_of_a_large_delivery_is_noticed(spark, tmp_path, monkeypatch, damaged):
-    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 0)
+def test_damage_in_one_part_of_a_large_delivery_is_noticed(spark, tmp_path, huge_files, damaged):
     (tmp_path / "sound.csv").write_text("incident_dt,incident_county\n" + '1,"a\nb"\n' * 9)
     (tmp_path / "damaged.csv").write_text(damaged)
     ragged = values(read_delivery(spark, str(tmp_path)), "ragged_record")

@@ -27,7 +27,17 @@ def test_cleaning_is_one_scan_without_a_shuffle(spark, sample_dir):
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("step", [validate, lambda feed: split(feed).valid, rule_counts])
+@pytest.mark.parametrize(
+    "step",
+    [
+        validate,
+        lambda feed: split(feed).valid,
+        lambda feed: split(feed).rejects,
+        lambda feed: split(feed).valid.groupBy(COUNTY).count(),
+        rule_counts,
+    ],
+    ids=["marked", "valid", "rejects", "report", "rule counts"],
+)
 def test_generated_cleaning_code_can_be_compiled(spark, sample_dir, step):
     with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = physical_plan(step(read_feed(spark, sample_dir)), "codegen")
