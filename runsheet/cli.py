@@ -24,7 +24,7 @@ from runsheet.session import open_session
 from runsheet.sources.drop_folder import read_files
 from runsheet.streaming import sinks
 from runsheet.streaming.compaction import compact
-from runsheet.warehouse import recovery
+from runsheet.warehouse import recovery, restatement
 from runsheet.warehouse.deliveries import load_small_files
 from runsheet.warehouse.load import RUN, SUCCESS
 from runsheet.warehouse.reconciliation import reconcile
@@ -118,6 +118,30 @@ def _roll_back(settings: Settings, arguments: Namespace) -> bool:
     return True
 
 
+def _restate(settings: Settings, arguments: Namespace) -> bool:
+    """correct the stored dimensions and facts"""
+    warehouse = _warehouse(settings)
+    read = warehouse.spark.read.parquet
+    if arguments.complaints:
+        members = restatement.revise_complaints(warehouse, read(arguments.complaints))
+        log.info("complaints changed: %d", members.where("change_kind <> 'unchanged'").count())
+    if arguments.counties:
+        changes = restatement.correct_counties(warehouse, read(arguments.counties))
+        log.info("facts with a corrected county: %d", changes.count())
+    if arguments.drop_reloaded:
+        log.info("reloaded facts dropped: %d", restatement.drop_superseded(warehouse).count())
+    if arguments.backfill_keys:
+        log.info("facts that gained a key: %d", restatement.backfill_keys(warehouse).count())
+    return True
+
+
+def _list_retired(settings: Settings, _arguments: Namespace) -> bool:
+    """list the folders that no table uses any more; run it while nothing is loading"""
+    for path in _warehouse(settings).retired_folders():
+        print(path)
+    return True
+
+
 def _verify(settings: Settings, arguments: Namespace) -> bool:
     """check that the layers of stored loads agree with each other"""
     report = reconcile(_warehouse(settings), arguments.loads or None)
@@ -134,8 +158,7 @@ def _describe_jobs(_settings: Settings, arguments: Namespace) -> bool:
     if arguments.job:
         print(inspect.getdoc(all_jobs()[arguments.job]))
     else:
-        for name, job in all_jobs().items():
-            print(f"{name:30}{purpose(job)}")
+        print("\n".join(f"{name:30}{purpose(job)}" for name, job in all_jobs().items()))
     return True
 
 
@@ -190,6 +213,13 @@ def _parser() -> ArgumentParser:
     add("rescue", _rescue).add_argument("loads", nargs="+", help="such as batch-1775021412")
     add("rollback", _roll_back).add_argument("batches", nargs="+", type=int, help="batch ids")
     add("verify", _verify).add_argument("loads", nargs="*", help="all loads if none is named")
+    add("retired", _list_retired)
+
+    restate = add("restate", _restate)
+    restate.add_argument("--complaints", help="Parquet table of complaint revisions to apply")
+    restate.add_argument("--counties", help="Parquet table of county corrections to apply")
+    restate.add_argument("--drop-reloaded", action="store_true", help="delete doubled facts")
+    restate.add_argument("--backfill-keys", action="store_true", help="look up null keys again")
 
     job_name = {"choices": all_jobs(), "metavar": "JOB"}
     add("jobs", _describe_jobs, on_warehouse=False).add_argument("job", nargs="?", **job_name)

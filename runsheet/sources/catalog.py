@@ -53,6 +53,13 @@ def _load_folders(version: Folder) -> dict[str, Folder]:
     return {name.removeprefix(f"{LOAD}="): version / name for name in version.names(f"{LOAD}=")}
 
 
+def _registered_version(spark: SparkSession, table_or_partition: str) -> str:
+    """The version that the catalog reads, which lags if a writer stopped just before the swap."""
+    description = spark.sql(f"DESCRIBE EXTENDED {table_or_partition}").collect()
+    location = next(value for name, value, _ in description if name == "Location")
+    return re.findall(r"/(v\d+)(?=/|$)", location)[-1]
+
+
 def is_in_loads(loads: Collection[str]) -> Column:
     return F.col(LOAD).isin(sorted(loads))
 
@@ -86,10 +93,12 @@ class _Versions:
     def _numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.folder.names("v") if name[1:].isdigit())
 
+    def all(self) -> list[Folder]:
+        return [self.folder / f"v{number}" for number in self._numbers()]
+
     def finished(self) -> list[Folder]:
         """The versions whose write succeeded, oldest first."""
-        versions = (self.folder / f"v{number}" for number in self._numbers())
-        return [version for version in versions if (version / DONE).exists()]
+        return [version for version in self.all() if (version / DONE).exists()]
 
     def begin(self) -> NewFolder:
         return NewFolder(self.folder, f"v{max(self._numbers(), default=-1) + 1}")
@@ -108,14 +117,22 @@ class Table:
         self._written: deque[NewFolder] = deque()
         if self.spark.catalog.tableExists(self.name):
             return
-        finished = self._versions.finished()
-        location = finished[-1] if finished else self._versions.folder / "v0"
+        location = self._current_folder()
         location.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(schema)}) "
             f"USING parquet LOCATION {sql_string(location.path)}"
         )
 
+    def _current_folder(self) -> Folder:
+        finished = self._versions.finished()
+        return finished[-1] if finished else self._versions.folder / "v0"
+
+    def retired(self) -> list[Folder]:
+        """The folders whose files are no longer part of the table."""
+        in_use = self._current_folder().name, _registered_version(self.spark, self.name)
+        return [version for version in self._versions.all() if version.name not in in_use]
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -187,10 +204,23 @@ class LoadTable:
             f"PARTITIONED BY ({', '.join(self._partitioning)}) "
             f"LOCATION {sql_string(self._versions.folder.path)}"
         )
-        newest: dict[str, Folder] = {}
+        self._point_to(self._current_folders(), registered={})
+
+    def _current_folders(self) -> dict[str, Folder]:
+        """Each load's newest finished folder, which is empty if the load was removed."""
+        current: dict[str, Folder] = {}
         for version in self._versions.finished():
-            newest |= _load_folders(version)
-        self._point_to(newest, registered={})
+            current |= _load_folders(version)
+        return current
+
+    def retired(self) -> list[Folder]:
+        """The folders whose files are no longer part of the table."""
+        in_use = {folder.path for folder in self._current_folders().values()}
+        for partition, load in self._partitions().items():
+            version = _registered_version(self.spark, f"{self.name} {_spec(partition)}")
+            in_use.add(f"{self._versions.folder.path}/{version}/{LOAD}={load}")
+        written = (_load_folders(version).values() for version in self._versions.all())
+        return [folder for folders in written for folder in folders if folder.path not in in_use]
 
     def _partitions(self) -> dict[str, str]:
         """Each partition in the catalog, as ``column=value/...``, with the load it belongs to."""

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """The pattern that matches only ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on the local disk, HDFS or an object store. Row data never passes through here."""
 
@@ -17,6 +23,7 @@ class Folder:
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.path: str = self._path.toString()
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -24,6 +31,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def is_empty(self) -> bool:
         return not self._files.listStatusIterator(self._path).hasNext()
 

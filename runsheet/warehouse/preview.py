@@ -15,8 +15,8 @@ from runsheet.runtime import Scratch, materialize
 from runsheet.schema import BATCH, COMPLAINTS, GEOGRAPHY, PROVIDERS, Dimension
 from runsheet.warehouse.load import (
     SUCCESS,
-    failing_batches,
     screened,
+    tripped_checks,
     with_fault,
     with_status,
     within_bounds,
@@ -41,8 +41,8 @@ def preview(
         records = with_fault(raw.join(runs, BATCH, "left_semi"))
         validated = scratch.keep(validate(records).drop(AS_DELIVERED))
         valid = valid_rows(validated)
-        failing = failing_batches(check_report(valid, runs, checks))
-        verdicts = screened(runs, validated, refusals).join(failing, BATCH, "left")
+        tripped = tripped_checks(check_report(valid, runs, checks))
+        verdicts = screened(runs, validated, refusals).join(tripped, BATCH, "left")
         verdicts = scratch.keep(with_status(verdicts))
 
         gold_rows = within_bounds(valid, verdicts.where(F.col("status") == SUCCESS))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,7 @@ RUN_LOG = columns(
     status=STRING,
     failed_at=STRING,
     failure=STRING,
+    warnings=STRING,
     **dict.fromkeys(RUN_COUNTS, BIGINT),
     elapsed_seconds=DOUBLE,
 )
@@ -147,6 +149,12 @@ class Warehouse:
             [self.facts],
         ]
 
+    def retired_folders(self) -> list[str]:
+        """The folders of superseded or failed writes, which can be deleted to free their space."""
+        tables = [*chain.from_iterable(self.layers()), self.run_log]
+        tables += [self.calendar, *self.dimensions.values(), self._key_mark]
+        return [folder.path for table in tables for folder in table.retired()]
+
     def members(self) -> dict[Dimension, DataFrame]:
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 

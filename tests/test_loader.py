@@ -84,6 +84,7 @@ def test_each_delivery_succeeds_or_fails_on_its_own(warehouse, tmp_path):
     )
     assert values(warehouse.dimensions[GEOGRAPHY].read(), "incident_county") == ["ALDER"]
     assert values(warehouse.facts.read(), "complaint_key") == [None, 1, 1]
+    assert values(summaries, "warnings") == [None] * 7 + ["null_complaint_dispatch"]
     assert warehouse.calendar.read().count() == 4018
 
 
@@ -190,7 +191,7 @@ def test_load_file_lets_arguments_win_and_signals_failure(spark, tmp_path):
 
 
 def test_rows_find_their_batch_whatever_the_files_names_and_layouts(spark, tmp_path):
-    awkward = write_runs(tmp_path / "100% a+b é #1.csv", [raw_run(incident_county="A")])
+    awkward = write_runs(tmp_path / "100% a+b é #1 [*].csv", [raw_run(incident_county="A")])
     (tmp_path / "short.csv").write_text("incident_county,incident_dt\nB,\n")
     (tmp_path / "parts").mkdir()
     for county in "CD":

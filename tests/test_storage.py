@@ -83,6 +83,8 @@ def test_removal_deletes_own_files_and_only_retires_those_of_earlier_runs(spark,
     assert on_disk == {"etl_load=old", "etl_load=kept"}
     assert_same_rows(stored.read(), [(2, "kept")])
     assert_same_rows(opened(3).read(), [(2, "kept")])
+    [retired] = stored.retired()
+    assert retired.path.endswith("numbers/v0/etl_load=old")
 
 
 def test_an_existing_folder_is_never_taken_for_a_new_one(spark, tmp_path):
