@@ -27,8 +27,7 @@ def minutes_faults(number: Column) -> dict[str, Column]:
     }
 
 
-def minutes_outcome(text: Column) -> Column:
-    """How a delivered duration is read: 'ok', 'missing' if it is no number, or its fault."""
-    number = parsed_number(text)
+def minutes_outcome(number: Column) -> Column:
+    """What a ``parsed_number`` is as minutes: 'ok', 'missing' if it is null, or its fault."""
     faults = (F.when(holds, fault) for fault, holds in minutes_faults(number).items())
     return F.coalesce(*faults, F.when(number.isNull(), "missing").otherwise("ok"))

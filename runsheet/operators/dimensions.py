@@ -131,8 +131,16 @@ def with_member_keys(
 
 
 def with_member_values(
-    facts: DataFrame, members: DataFrame, dimension: Dimension, **values: Column
+    facts: DataFrame,
+    dimensions: Mapping[Dimension, DataFrame],
+    values: Mapping[Dimension, Column],
 ) -> DataFrame:
-    """Add ``values`` of the member that each fact's key names; null for a null or unknown key."""
-    chosen = members.select(dimension.key, *(value.alias(name) for name, value in values.items()))
-    return facts.join(chosen, dimension.key, "left").select(*facts.columns, *values)
+    """Add one of the ``values`` for each member that a fact's keys name.
+
+    Each value is an expression over its dimension's columns, and null for a null or unknown key.
+    """
+    for dimension, value in values.items():
+        members = dimensions[dimension].select(dimension.key, value)
+        in_order = [*facts.columns, members.columns[1]]
+        facts = facts.join(members, dimension.key, "left").select(*in_order)
+    return facts

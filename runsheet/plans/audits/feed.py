@@ -6,13 +6,14 @@ per distinct value instead of once per row.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.dates import date_outcome
-from runsheet.functions.minutes import minutes_outcome
+from runsheet.functions.minutes import minutes_outcome, parsed_number
 from runsheet.functions.records import checksum, distinct_sketch, fingerprint, labelled_rows
 from runsheet.functions.text import shape, standardized, stripped
 from runsheet.operators.cleaning import REASON, first_broken, row_rules
@@ -109,9 +110,12 @@ def sketched_profile(feed: DataFrame, names: Sequence[str] = RUN_COLUMNS) -> Dat
 
 def common_values(feed: DataFrame, top: int = 20) -> DataFrame:
     """Each text field's ``top`` standardized values, and how many spellings fold into each."""
+    cleaned_alike = defaultdict(list)
+    for name in TEXT_COLUMNS:
+        cleaned_alike[FIELDS[name].role, FIELDS[name].default].append(name)
     by_role = (
-        F.when(F.col("column_name") == name, standardized(FIELDS[name], "raw_value"))
-        for name in TEXT_COLUMNS
+        F.when(F.col("column_name").isin(names), standardized(FIELDS[names[0]], "raw_value"))
+        for names in cleaned_alike.values()
     )
     values = materialize(
         value_counts(feed, TEXT_COLUMNS)
@@ -156,15 +160,16 @@ def unusable_shapes(feed: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     is_date = F.col("column_name").isin(*DATE_COLUMNS)
-    outcome = F.when(is_date, date_outcome(text)).otherwise(minutes_outcome(text))
+    outcome = F.when(is_date, date_outcome(text)).otherwise(minutes_outcome(F.col("number")))
     values = materialize(
         value_counts(feed, DATE_COLUMNS + MINUTES_COLUMNS)
         .groupBy("column_name", stripped("raw_value").alias("text"))
         .agg(F.sum("row_count").alias("rows"))
+        .withColumn("number", parsed_number(text))
+        .withColumn("problem", outcome)
     )
     return (
-        values.withColumn("problem", outcome)
-        .where(text.isNotNull() & (F.col("problem") != "ok"))
+        values.where(text.isNotNull() & (F.col("problem") != "ok"))
         .replace("missing", "not_a_number", subset=["problem"])
         .groupBy("column_name", "problem", shape(text).alias("shape"))
         .agg(

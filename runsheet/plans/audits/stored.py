@@ -42,10 +42,10 @@ def unique_keys(
 
 def key_health(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Per batch and dimension, the facts whose key is null, dangling, wrong or good."""
-    classes = {}
-    for dimension, members in dimensions.items():
+    members_named, classes = {}, {}
+    for dimension in dimensions:
         natural_key, named = F.array(*match_key(dimension)), f"{dimension.name}_member"
-        facts = with_member_values(facts, members, dimension, **{named: natural_key})
+        members_named[dimension] = natural_key.alias(named)
         classes[dimension.name] = {
             "facts": F.count("*"),
             "null_keys": F.count_if(F.isnull(dimension.key)),
@@ -53,7 +53,8 @@ def key_health(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> D
             "wrong_keys": F.count_if(F.col(named) != natural_key),
             "good_keys": F.count_if(F.col(named) == natural_key),
         }
-    return aggregate_rows(facts, [BATCH], "dimension", classes)
+    looked_up = with_member_values(facts, dimensions, members_named)
+    return aggregate_rows(looked_up, [BATCH], "dimension", classes)
 
 
 def member_usage(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -146,11 +146,11 @@ def cube(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFra
     """
     attributes = {GEOGRAPHY: COUNTY, COMPLAINTS: LOCATION, PROVIDERS: LEVEL}
     rows = facts.select(calendar_year(), SCENE_MINS, *(each.key for each in attributes))
-    for dimension, name in attributes.items():
-        rows = with_member_values(rows, dimensions[dimension], dimension, **{name: F.col(name)})
+    shown = {dimension: F.col(name) for dimension, name in attributes.items()}
     groups = ["year", *attributes.values()]
     return (
-        rows.groupBy(*groups)
+        with_member_values(rows, dimensions, shown)
+        .groupBy(*groups)
         .agg(measures.incidents(), measures.timed(), measures.scene_mins())
         .cube(*groups)
         .agg(

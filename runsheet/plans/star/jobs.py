@@ -171,8 +171,8 @@ def refresh_monthly_summary(
     Returns the stored summary.
     """
     summary = MonthlySummary((warehouse or Warehouse.temporary(spark)).operations)
-    summary.fold_in(read_facts(spark, tables_dir))
-    summary.fold_in(read_staged(spark, tables_dir))
+    summary.fold_in(read_facts(spark, tables_dir), origin="loaded")
+    summary.fold_in(read_staged(spark, tables_dir), origin="staged")
     return summary.read()
 
 

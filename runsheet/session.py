@@ -15,6 +15,8 @@ BULK_WRITE = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Runs compress so well that the default of 4 MiB is seconds of work, and tasks come out uneven.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # The JVM never compiles a longer method, so such a stage runs faster without being fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

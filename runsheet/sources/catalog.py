@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from runsheet.runtime import Scratch
 from runsheet.schema import LOAD, STRING, columns
 from runsheet.session import BULK_WRITE, session_defaults
-from runsheet.sources.filesystem import Folder, NewFolder
+from runsheet.sources.filesystem import Folder, NewFolder, without_wildcards
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 DONE = "_done"
@@ -163,7 +163,8 @@ class Draft:
     schema: StructType
 
     def read(self, loads: Collection[str] | None = None) -> DataFrame:
-        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        reader = self.folder.spark.read.schema(self.schema)
+        rows = reader.parquet(without_wildcards(self.folder.path))
         return rows if loads is None else rows.where(is_in_loads(loads))
 
     def discard(self, loads: Collection[str]) -> None:

@@ -100,13 +100,11 @@ def stream_gold_load(
 
     facts = warehouse.facts.read().select(INCIDENT_KEY, BATCH, *RUN_COLUMNS, *DIMENSION_KEYS)
     shown = {
-        GEOGRAPHY: {"member_county": F.lower(COUNTY)},
-        COMPLAINTS: {"member_complaint": F.lower(COMPLAINT)},
-        PROVIDERS: {"member_level": F.lower(LEVEL)},
+        GEOGRAPHY: F.lower(COUNTY).alias("member_county"),
+        COMPLAINTS: F.lower(COMPLAINT).alias("member_complaint"),
+        PROVIDERS: F.lower(LEVEL).alias("member_level"),
     }
-    for dimension, members in warehouse.members().items():
-        facts = with_member_values(facts, members, dimension, **shown[dimension])
-    return facts
+    return with_member_values(facts, warehouse.members(), shown)
 
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from runsheet.schema import (
 from runsheet.sources.catalog import Namespace, Table
 
 _GROUP = columns(incident_county=STRING, month_start=DATE, incidents=BIGINT, timed=BIGINT)
-PARTS = columns(BATCH_ID, _GROUP, scene_mins=BIGINT, max_scene_mins=SMALLINT)
+PARTS = columns(BATCH_ID, _GROUP, origin=STRING, scene_mins=BIGINT, max_scene_mins=SMALLINT)
 SUMMARY = columns(_GROUP, mean_scene_mins=DOUBLE, max_scene_mins=SMALLINT, last_batch_id=BIGINT)
 
 
@@ -39,13 +39,18 @@ class MonthlySummary:
     def read(self) -> DataFrame:
         return self._summary.read()
 
-    def fold_in(self, rows: DataFrame) -> None:
-        """Account for whole batches of typed rows. Those without date or county are left out."""
+    def fold_in(self, rows: DataFrame, origin: str) -> None:
+        """Account for whole batches of typed rows. Those without date or county are left out.
+
+        ``origin`` names the table that they come from. Batches of different origins add up, even
+        if they have the same id.
+        """
+        rows = rows.withColumn("origin", F.lit(origin))
         minutes = F.when(F.col(SCENE_MINS) >= 0, F.col(SCENE_MINS))
         month = F.trunc(INCIDENT_DATE, "month").alias("month_start")
         parts = (
             rows.dropna(subset=[INCIDENT_DATE, COUNTY])
-            .groupBy(BATCH, F.upper(COUNTY).alias(COUNTY), month)
+            .groupBy("origin", BATCH, F.upper(COUNTY).alias(COUNTY), month)
             .agg(
                 F.count("*").alias("incidents"),
                 F.count(minutes).alias("timed"),
@@ -53,14 +58,14 @@ class MonthlySummary:
                 F.max(minutes).alias("max_scene_mins"),
             )
         )
-        self._store(self._other_parts(rows).unionByName(parts))
+        self._store(self._parts_without(rows.select("origin", BATCH)).unionByName(parts))
 
     def take_out(self, batches: DataFrame) -> None:
         """Forget the contribution of ``batches``, for example after their rollback."""
-        self._store(self._other_parts(batches))
+        self._store(self._parts_without(batches.select(BATCH)))
 
-    def _other_parts(self, batches: DataFrame) -> DataFrame:
-        return self._parts.read().join(batches.select(BATCH).distinct(), BATCH, "left_anti")
+    def _parts_without(self, keys: DataFrame) -> DataFrame:
+        return self._parts.read().join(keys.distinct(), keys.columns, "left_anti")
 
     def _store(self, parts: DataFrame) -> None:
         self._parts.replace(parts)

@@ -146,6 +146,7 @@ class _Odd(Random):
         return self.with_repeats([row | stamp for row, stamp in zip(rows, stamps)])
 
     def incident_facts(self) -> list[dict]:
+        """Some facts bear the id of a batch that is only staged or received."""
         runs = [self.mostly(self.typed_run(), self.faulty_run()) for _ in range(500)]
         return [
             run
@@ -153,7 +154,7 @@ class _Odd(Random):
             | {
                 "incident_key": 3 * number - 5,
                 "agency_id": self.mostly(self.choice([1, self.randint(1, 9)])),
-                "etl_batch_id": self.choice(LOADED),
+                "etl_batch_id": self.choice([*LOADED, STAGED[-1], RECEIVED[-1]]),
                 "etl_loaded_at": STARTED - timedelta(days=self.randint(0, 600)),
             }
             for number, run in enumerate(self.with_repeats(runs))

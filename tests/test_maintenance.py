@@ -93,8 +93,10 @@ def test_revisions_applied_again_alter_no_member(spark, warehouse, sample_dir):
 def test_summary_ignores_the_order_and_repetition_of_batches(spark, odd_dir):
     summary, staged = MonthlySummary(Namespace.temporary(spark)), read_staged(spark, odd_dir)
     mistaken = staged.withColumn("etl_batch_id", F.lit(777))
-    for rows in (staged, mistaken, read_facts(spark, odd_dir), staged):
-        summary.fold_in(rows)
+    summary.fold_in(staged, "staged")
+    summary.fold_in(mistaken, "staged")
+    summary.fold_in(read_facts(spark, odd_dir), "loaded")
+    summary.fold_in(staged, "staged")
     summary.take_out(mistaken)
     assert_matches_statement(summary.read(), "refresh_monthly_summary", odd_dir)
 

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from runsheet.operators.frames import union_all
 from runsheet.plans.models import jobs
-from runsheet.plans.models.linkage import linked_runs
+from runsheet.plans.models.linkage import SAME_DISPATCH, SAME_PATIENT, linked_runs
 from runsheet.schema import DESTINATION_DATE, LOCATION, RUN_COLUMNS, SCENE_MINS
 from runsheet.sources.extracts import read_facts
 from tests.builders import facts
@@ -141,3 +142,18 @@ def test_linkage_keeps_every_fact_and_adds_little_to_the_exact_copies(spark, sam
     distinct = scalar(sample_dir, f"SELECT count(*) FROM ({records})")
     assert linked.count() == scalar(sample_dir, "SELECT count(*) FROM incident_facts")
     assert 0.99 * distinct <= linked.where("is_first_run").count() <= distinct
+
+
+def test_linkage_finds_second_units_and_amendments_hidden_among_real_runs(spark, sample_dir):
+    stored, key = read_facts(spark, sample_dir), F.col("incident_key")
+    second_unit = {"agency_id": -F.col("agency_id"), SCENE_MINS: F.lit(None).cast("smallint")}
+    amendment = {"provider_impression_primary": F.lit("revised")}
+    complete = stored.dropna(subset=[*SAME_PATIENT.evidence, *SAME_DISPATCH.scope, SCENE_MINS])
+    planted = [
+        complete.where(F.pmod(F.hash(key), 20) == at).withColumns(changes | {"incident_key": -key})
+        for at, changes in enumerate([second_unit, amendment])
+    ]
+    linked = linked_runs(union_all([stored, *planted]))
+    emergency = dict(linked.select("incident_key", "emergency_key").collect())
+    found = [emergency[run] == emergency[-run] for run in emergency if run < 0]
+    assert len(found) > 500 and sum(found) >= 0.95 * len(found)
