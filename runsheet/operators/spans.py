@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsheet.operators.calendar import FIRST_DAY, LAST_DAY
+from runsheet.runtime import materialize
 
 # Spans count days since 1970; these lie beyond any date and stand for open ends.
 SINCE_EVER, FOR_EVER = -(2**31), 2**31
@@ -59,10 +60,11 @@ def disjoint_spans(spans: DataFrame, key: str) -> DataFrame:
         .groupBy(key, "size", "block")
         .agg(greatest)
     )
+    # Spark's estimates overlook the generators on both sides, so neither may be broadcast.
     return (
         pieces.withColumn("size", _powers_of_two(F.col("pieces")))
         .withColumn("block", F.floor(F.col("piece") / size))
-        .join(blocks, [key, "size", "block"])
+        .join(blocks.hint("merge"), [key, "size", "block"])
         .groupBy(key, "start", "end")
         .agg(greatest)
     )
@@ -88,4 +90,4 @@ def with_value_on(rows: DataFrame, day: str, disjoint: DataFrame, key: str) -> D
         number >= F.col("start"),
         number < F.col("end"),
     ]
-    return rows.join(by_bucket, covers, "left").select(*rows.columns, "value")
+    return rows.join(materialize(by_bucket), covers, "left").select(*rows.columns, "value")

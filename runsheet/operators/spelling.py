@@ -1,11 +1,17 @@
-"""Finding texts within a small edit distance through equi-joins, never by comparing all pairs."""
+"""Finding texts within a small edit distance through equi-joins, never by comparing all pairs.
+
+Each text turns into dozens of join keys, which Spark's size estimates overlook. So the texts are
+spread over all cores first, and their keys are written out before Spark decides what to broadcast.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runsheet.functions.records import fingerprint
 from runsheet.operators.frames import join_summary
+from runsheet.runtime import materialize
 
 BLOCK_LENGTH = 64
 
@@ -15,8 +21,8 @@ def _part(text: Column | str, start: Column | int, stop: Column | int | None = N
     return F.substr(text, F.lit(start + 1), None if stop is None else F.lit(stop - start))
 
 
-def _digest(*parts: Column) -> Column:
-    return F.unhex(F.sha2(F.concat(*(part.cast("binary") for part in parts)), 256))
+def _spread(texts: DataFrame) -> DataFrame:
+    return texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
 
 
 def _segments(texts: DataFrame, count: int) -> DataFrame:
@@ -45,7 +51,7 @@ def close_matches(texts: DataFrame, words: DataFrame, max_distance: int) -> Data
         .drop("start", "stop")
     )
 
-    sized = texts.withColumn("growth", F.explode(slack))
+    sized = _spread(texts).withColumn("growth", F.explode(slack))
     sized = sized.withColumn("length", F.length("text") - F.col("growth"))
     # Edits before the segment account for its shift, and those after it for the rest of the growth.
     reachable = F.abs(shift) + F.abs(F.col("growth") - shift) <= max_distance
@@ -54,24 +60,25 @@ def close_matches(texts: DataFrame, words: DataFrame, max_distance: int) -> Data
         .withColumn("shift", F.explode(slack))
         .where(reachable & (start + shift >= 0))
         .withColumn("piece", F.xxhash64(_part("text", start + shift, stop + shift)))
+        .drop("start", "stop", "growth", "shift")
     )
     distance = F.levenshtein("text", "word", max_distance).alias("distance")
-    pairs = probes.join(indexed, ["length", "segment", "piece"])
+    pairs = materialize(probes).join(materialize(indexed), ["length", "segment", "piece"])
     return pairs.select(*texts.columns, *words.columns, distance).where(F.col("distance") >= 0)
 
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    starts = F.sequence(F.lit(0), F.length("text"), F.lit(BLOCK_LENGTH))
-    return texts.withColumn("start", F.explode(starts))
-
-
-def _surroundings(block_length: int) -> Column:
-    """A digest of the text around the block that begins at ``start``."""
+def _blocks(texts: DataFrame, length: int) -> DataFrame:
+    """The ``block`` of ``length`` at every block's start, and a hash of what lies ``around`` it."""
     start = F.col("start")
-    return _digest(
-        F.concat(start.cast("string"), F.lit(":")),
-        _part("text", 0, start),
-        _part("text", start + block_length),
+    starts = F.sequence(F.lit(0), F.length("text"), F.lit(BLOCK_LENGTH))
+    return (
+        texts.withColumn("start", F.explode(starts))
+        .withColumns({"before": _part("text", 0, start), "after": _part("text", start + length)})
+        .select(
+            "node",
+            _part("text", start, start + length).alias("block"),
+            fingerprint(["before", "after"]).alias("around"),
+        )
     )
 
 
@@ -82,30 +89,24 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     place differ by a substitution; they are linked to the least of them instead of pairwise, which
     connects the same texts. A deletion that equals a whole text marks an insertion.
 
-    The text outside a deletion's block is digested once per block, so a long note is not hashed
+    The text outside a deletion's block is hashed once per block, so a long note is not hashed
     again for each of its characters.
     """
-    start, offset = F.col("start"), F.col("offset")
-    windows = _blocks(texts).select(
-        "node",
-        _surroundings(BLOCK_LENGTH + 1).alias("around"),
-        _part("text", start, start + BLOCK_LENGTH + 1).alias("window"),
-    )
-    offsets = F.sequence(F.lit(0), F.least(F.length("window"), F.lit(BLOCK_LENGTH)) - 1)
-    remainder = _digest(F.col("around"), _part("window", 0, offset), _part("window", offset + 1))
-    deletions = (
-        windows.where(F.col("window") != "")
+    offset, content = F.col("offset"), fingerprint(["around", "block"]).alias("content")
+    offsets = F.sequence(F.lit(0), F.least(F.length("block"), F.lit(BLOCK_LENGTH)) - 1)
+    deletions = materialize(
+        _blocks(_spread(texts), BLOCK_LENGTH + 1)
+        .where(F.col("block") != "")
         .withColumn("offset", F.explode(offsets))
-        .select("node", "offset", remainder.alias("content"))
+        .withColumn("block", F.concat(_part("block", 0, offset), _part("block", offset + 1)))
+        .select("node", "offset", content)
     )
-    whole = _digest(_surroundings(BLOCK_LENGTH), _part("text", start, start + BLOCK_LENGTH))
-    wholes = _blocks(texts).select(F.col("node").alias("other"), whole.alias("content"))
-
+    wholes = _blocks(_spread(texts), BLOCK_LENGTH).select(F.col("node").alias("other"), content)
     alike = (
         deletions.groupBy("content", "offset")
         .agg(F.min("node").alias("other"), F.count("*").alias("texts"))
         .where(F.col("texts") > 1)
     )
     substitutions = join_summary(deletions, alike, ["content", "offset"]).select("node", "other")
-    insertions = deletions.join(wholes, "content").select("node", "other")
+    insertions = deletions.join(materialize(wholes), "content").select("node", "other")
     return substitutions.union(insertions).where(F.col("node") != F.col("other"))

@@ -15,7 +15,6 @@ from runsheet.operators.spans import (
     with_value_on,
 )
 from runsheet.plans.history.notices import CHANGE_DATE, VERSION_KEY
-from runsheet.runtime import materialize
 from runsheet.schema import AGENCY, INCIDENT_DATE, INCIDENT_KEY, INT, LEVEL, SCENE_MINS
 
 # An agency's versions of one day are sorted in blocks of at most 2 ** 16 keys.
@@ -42,7 +41,7 @@ def certified_levels(facts: DataFrame, versions: DataFrame) -> DataFrame:
     )
     firsts = spans.groupBy(AGENCY).agg(F.min(F.struct("value", "end")).alias("first"))
     spans = spans.union(firsts.select(AGENCY, F.lit(SINCE_EVER), "first.end", "first.value"))
-    in_force = materialize(disjoint_spans(spans, AGENCY))
+    in_force = disjoint_spans(spans, AGENCY)
     certified = F.col(f"value.{LEVEL}")
     return with_value_on(facts, INCIDENT_DATE, in_force, AGENCY).select(
         INCIDENT_KEY,
