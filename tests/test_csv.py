@@ -18,6 +18,7 @@ from runsheet.sources import csv_files
 from runsheet.sources.csv_files import BadHeader, read_delivery, write_csv
 from runsheet.sources.csv_format import BYTE_ORDER_MARK
 from runsheet.sources.csv_texts import audit_files, file_records, with_verdict
+from runsheet.sources.drop_folder import read_files, restore_files
 from runsheet.statements import statement
 from runsheet.streaming.jobs import stream_file_ingest
 from tests.brute_force import audit_csv
@@ -131,6 +132,26 @@ def test_a_file_is_resent_whatever_its_layout_but_not_with_other_repeats(spark):
     assert_same_rows(resent_files(table(spark, "feed_files", files)), [(1, "1.csv", 3, 0, False)])
 
 
+@pytest.fixture(params=[0, 16])
+def concurrent_writers(request, spark):
+    """Spark sorts by the partition columns itself when it may not keep several files open."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.set(setting, usual)
+
+
+@pytest.mark.parametrize("folder_per", [[], ["source_file"]])
+def test_restored_files_keep_their_identity(spark, tmp_path, concurrent_writers, folder_per):
+    ids = Random(9).sample(range(-500, 500), 150)
+    files = [{"file_id": key, "source_file": f"s{key % 2}", "csv_text": str(key)} for key in ids]
+    folder = str(tmp_path / "drop")
+    manifest = restore_files(table(spark, "feed_files", files), folder, folder_per)
+    restored = read_files(spark.read, folder, manifest).select("file_id", "csv_text")
+    assert_same_rows(restored, [(key, f"{key}\r\n") for key in ids])
+
+
 def test_text_survives_writing_and_reading(spark, tmp_path):
     texts = ["".join(marks) for marks in product('",\\\r\n \x00é', repeat=3)]
     runs = [dict.fromkeys(RUN_COLUMNS, text) for text in [*texts, "", "NULL", "#"]]
