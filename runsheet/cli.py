@@ -115,6 +115,7 @@ def _roll_back(settings: Settings, arguments: Namespace) -> bool:
     warehouse = _warehouse(settings)
     batches = ({BATCH: batch} for batch in arguments.batches)
     recovery.roll_back(warehouse, local_frame(warehouse.spark, batches, BATCH_ID))
+    log.info("finished: no layer holds rows of %s", arguments.batches)
     return True
 
 
