@@ -21,11 +21,11 @@ from runsheet.registry import all_jobs, purpose
 from runsheet.runtime import materialize
 from runsheet.schema import BATCH, BATCH_ID
 from runsheet.session import open_session
-from runsheet.sources.drop_folder import read_files
+from runsheet.sources.drop_folder import DropFolder
 from runsheet.streaming import sinks
 from runsheet.streaming.compaction import compact
 from runsheet.warehouse import recovery, restatement
-from runsheet.warehouse.deliveries import load_small_files
+from runsheet.warehouse.deliveries import load_folder
 from runsheet.warehouse.load import RUN, SUCCESS
 from runsheet.warehouse.reconciliation import reconcile
 from runsheet.warehouse.runs import FULL, INCREMENTAL, LoadFailed, Settings, load_file, preview_file
@@ -67,20 +67,20 @@ def _load(settings: Settings, arguments: Namespace) -> bool:
 
 
 def _load_folder(settings: Settings, arguments: Namespace) -> bool:
-    """load a folder of small CSV files, each as a batch"""
+    """load a folder of CSV files, each as a batch"""
     warehouse = _warehouse(settings)
-    files = read_files(warehouse.spark.read, arguments.folder)
-    return _log_totals(load_small_files(warehouse, files, arguments.name, settings.bound))
+    arrivals = DropFolder(warehouse.spark, arguments.folder).arrivals()
+    return _log_totals(load_folder(warehouse, arrivals, arguments.name, settings.bound))
 
 
 def _watch(settings: Settings, arguments: Namespace) -> bool:
     """stage each file that arrives in a folder, exactly once"""
     warehouse = _warehouse(settings)
-    files = read_files(warehouse.spark.readStream, arguments.folder)
+    folder = DropFolder(warehouse.spark, arguments.folder)
     if arguments.to_gold:
-        writer = sinks.loading_files(files, warehouse, arguments.name, settings.bound)
+        writer = sinks.loading_files(folder, warehouse, arguments.name, settings.bound)
     else:
-        writer = sinks.staging_files(files, warehouse, arguments.name)
+        writer = sinks.staging_files(folder, warehouse, arguments.name)
     if arguments.once:
         writer = writer.trigger(availableNow=True)
     checkpoint = warehouse.operations.folder / "checkpoints" / arguments.name
@@ -199,8 +199,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("--replace-earlier", action="store_true", help="roll back its earlier loads")
     load.add_argument("--dry-run", action="store_true", help="only tell what would happen")
 
-    load_folder, watch = add("load-folder", _load_folder), add("watch", _watch)
-    for subparser in (load_folder, watch):
+    folder, watch = add("load-folder", _load_folder), add("watch", _watch)
+    for subparser in (folder, watch):
         subparser.add_argument("folder")
         subparser.add_argument("--name", required=True, help="use it again to resume")
     watch.add_argument("--once", action="store_true", help="stop when caught up")

@@ -1,4 +1,4 @@
-"""The CSV dialect of the deliveries, as Spark options and as regular expressions.
+"""The CSV dialect of the deliveries: its one grammar, and how a header binds to the run fields.
 
 Commas separate fields, and records end in LF or CRLF. A field that opens with a double quote may
 hold commas, line breaks and doubled quotes; any other quote or backslash is plain text. The
@@ -7,12 +7,19 @@ patterns' quantifiers are possessive, so matching takes linear time and no stack
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runsheet.functions.text import WHITE_SPACE
+from runsheet.schema import RUN_FIELDS, Field
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+OK, NO_HEADER, BAD_HEADER, RAGGED = "ok", "no_header", "bad_header", "ragged"
 
-# Spark's defaults trim values, escape quotes with a backslash, end a record at a quoted line break,
-# turn a quoted CRLF into LF and drop some NULs. With these options all text survives unchanged.
+# For the files that we write ourselves. Spark's defaults trim values, escape quotes with a
+# backslash, end a record at a quoted line break, turn a quoted CRLF into LF and drop some NULs.
 VERBATIM = {
     "header": "true",
     "escape": '"',
@@ -31,10 +38,60 @@ SOUND_FIELD = rf'(?>"{INSIDE_QUOTES}"|(?!"){_PLAIN})'
 ANY_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+{_PLAIN}'
 
 
-def is_blank(line: Column) -> Column:
-    return line.isin("", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r")
-
-
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line that begins a record ends within a quoted field."""
     return line.contains('"') & line.rlike(rf'\A(?:{ANY_FIELD},)*+"{INSIDE_QUOTES}\z')
+
+
+def is_soundly_quoted(record: Column) -> Column:
+    """False if a quote is never closed, or text follows a closing one."""
+    return ~record.contains('"') | record.rlike(rf"\A{SOUND_FIELD}(?:,{SOUND_FIELD})*+\z")
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field, rf'\A"({INSIDE_QUOTES})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def field_values(record: Column) -> Column:
+    """A record's values with the quoting undone."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({ANY_FIELD})"))
+    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
+
+
+def header_names(record: Column) -> Column:
+    """A header's values, stripped and lower-cased."""
+    padding = F.lit(WHITE_SPACE)
+    return F.transform(field_values(record), lambda name: F.lower(F.btrim(name, padding)))
+
+
+def header_problem(names: Column, fields: Sequence[Field] = RUN_FIELDS) -> Column:
+    """In words, the unknown, repeated or missing columns that make a header bad; else null."""
+    required = F.lit([field.name for field in fields if field.required])
+    culprits = {
+        "unknown": F.array_except(names, F.lit([field.name for field in fields])),
+        "repeated": F.filter(names, lambda name, at: F.array_position(names, name) <= at),
+        "missing": F.array_except(required, names),
+    }
+    messages = (
+        F.when(
+            F.size(found) > 0,
+            F.format_string(f"{kind} columns in header: %s", F.array_join(found, ", ")),
+        )
+        for kind, found in culprits.items()
+    )
+    return F.coalesce(*messages)
+
+
+def field_positions(names: Column, fields: Sequence[Field] = RUN_FIELDS) -> Column:
+    """Where each of the ``fields`` stands in a header, from 0; -1 if it is absent."""
+    known = F.lit([field.name for field in fields])
+    return F.transform(known, lambda name: F.array_position(names, name).cast("int") - 1)
+
+
+def bound_fields(values: str, positions: str, fields: Sequence[Field] = RUN_FIELDS) -> list[Column]:
+    """The fields, from columns of ``field_values`` and ``field_positions``; empty if absent."""
+    return [
+        F.expr(f"coalesce(get({values}, {positions}[{at}]), '') AS {field.name}")
+        for at, field in enumerate(fields)
+    ]

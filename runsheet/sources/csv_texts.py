@@ -1,8 +1,4 @@
-"""Many small CSV files, each with a header of its own, audited and read in one Spark job.
-
-Spark's CSV source applies one header to all files and repairs broken quoting silently. Here each
-file is one row with its content in ``csv_text``, which is matched against the format's patterns.
-"""
+"""CSV files that are archived in a table, one per row with the content in ``csv_text``."""
 
 from __future__ import annotations
 
@@ -11,13 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.text import WHITE_SPACE
 from runsheet.schema import BIGINT, RUN_FIELDS, Field
-from runsheet.sources.csv_format import ANY_FIELD, INSIDE_QUOTES, OPTIONAL_MARK, SOUND_FIELD
+from runsheet.sources.csv_format import (
+    ANY_FIELD,
+    BAD_HEADER,
+    NO_HEADER,
+    OK,
+    OPTIONAL_MARK,
+    RAGGED,
+    SOUND_FIELD,
+    bound_fields,
+    field_positions,
+    field_values,
+    header_names,
+    header_problem,
+)
 
 TEXT = "csv_text"
 HEADER = "header"
-OK = "ok"
 
 _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD_END = r"(?:(?:\r?\n)++|\z)"
@@ -25,23 +32,10 @@ _ANY_RECORD = rf"{_EMPTY_LINES}(?!\z)({ANY_FIELD}(?:,{ANY_FIELD})*+)"
 _NEXT_RECORD = rf"\G(?:\A{OPTIONAL_MARK})?+{_ANY_RECORD}"
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _field_values(record: Column) -> Column:
-    """A record's values with the quoting undone."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({ANY_FIELD})"))
-    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
-
-
 def _header_names() -> Column:
-    """The first record's values, stripped and lower-cased; null if there is no record."""
+    """The names in the first record; null if there is no record."""
     header = F.regexp_extract(TEXT, rf"\A{OPTIONAL_MARK}{_ANY_RECORD}", 1)
-    padding = F.lit(WHITE_SPACE)
-    names = F.transform(_field_values(header), lambda name: F.lower(F.btrim(name, padding)))
-    return F.when(header != "", names)
+    return F.when(header != "", header_names(header))
 
 
 def _is_rectangular(width: Column) -> Column:
@@ -57,14 +51,10 @@ def _is_rectangular(width: Column) -> Column:
 def with_verdict(files: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
     """Add each file's ``header`` and ``verdict``: 'no_header', 'bad_header', 'ragged' or 'ok'."""
     names = F.col(HEADER)
-    known = F.lit([field.name for field in fields])
-    required = F.lit([field.name for field in fields if field.required])
-    each_known_once = F.size(F.array_intersect(names, known)) == F.size(names)
-    has_required = F.size(F.array_except(required, names)) == 0
     verdict = (
-        F.when(names.isNull(), "no_header")
-        .when(~(each_known_once & has_required), "bad_header")
-        .when(~_is_rectangular(F.size(names)), "ragged")
+        F.when(names.isNull(), NO_HEADER)
+        .when(header_problem(names, fields).isNotNull(), BAD_HEADER)
+        .when(~_is_rectangular(F.size(names)), RAGGED)
         .otherwise(OK)
     )
     # As a generator, the header is parsed once however often later steps refer to it.
@@ -97,18 +87,12 @@ def file_records(files: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> Data
     column gives empty text.
     """
     carried = [name for name in files.columns if name not in (TEXT, HEADER, "verdict")]
-    known = F.lit([field.name for field in fields])
-    positions = F.transform(known, lambda name: F.array_position(HEADER, name).cast("int") - 1)
     lines = F.regexp_extract_all(TEXT, F.lit(_NEXT_RECORD))
-    records = (
+    return (
         files.where(F.col("verdict") == OK)
-        .withColumn("_positions", positions)
+        .withColumn("_positions", field_positions(F.col(HEADER), fields))
         .select(*carried, "_positions", F.posexplode(lines).alias("_line", "_record"))
         .where(F.col("_line") > 0)
-        .withColumn("_values", _field_values(F.col("_record")))
-    )
-    values = (
-        F.coalesce(F.get("_values", F.col("_positions")[at]), F.lit("")).alias(field.name)
-        for at, field in enumerate(fields)
+        .withColumn("_values", field_values(F.col("_record")))
+        .select(*carried, *bound_fields("_values", "_positions", fields))
     )
-    return records.select(*carried, *values)

@@ -1,18 +1,24 @@
-"""A folder into which stations drop small CSV files, seen as a table or stream of whole files."""
+"""A folder into which stations drop CSV files, listed once or watched as a stream."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from runsheet.operators.frames import local_frame
 from runsheet.runtime import Scratch, materialize
-from runsheet.schema import INT
+from runsheet.schema import BIGINT, INT, STRING, columns
 from runsheet.sources.csv_texts import TEXT
+from runsheet.sources.filesystem import Folder, without_wildcards
 
-WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING = columns(file=STRING, modified=BIGINT)
 ONE_FILE_PER_ROW = {
     "maxRecordsPerFile": "1",
     # Spark ends every file with a line break. A bare LF would swallow a CR that ends the text.
@@ -25,28 +31,73 @@ ONE_FILE_PER_ROW = {
 RESTORED_PATH = r"/shard=([^/]+)/[^/]*\.c(\d+)\.txt$"
 
 
-def read_files(
-    reader: DataFrameReader | DataStreamReader, folder: str, manifest: DataFrame | None = None
-) -> DataFrame:
-    """One row per non-empty file: ``file_id``, ``source_file``, ``received_at`` and ``csv_text``.
+class Arrivals(NamedTuple):
+    """Files to be loaded, and the ``paths`` in or below which they lie.
 
-    Pass ``spark.read`` for the files that are there now, or ``spark.readStream`` to watch for new
-    ones. A file is identified by its path and modification time, unless it comes from
-    ``restore_files``, whose ``manifest`` has its original id, name and time of arrival.
+    ``files`` has each one's URI as ``file``, its ``file_id``, ``source_file`` and ``received_at``.
     """
-    files = reader.load(folder, "binaryFile", WHOLE_FILE, recursiveFileLookup=True)
-    path, modified = F.col("path"), F.col("modificationTime")
-    content = F.col("content").cast("string").alias(TEXT)
-    if manifest is None:
-        return files.select(
-            F.shiftrightunsigned(F.xxhash64(path, modified), 1).alias("file_id"),
-            path.alias("source_file"),
-            F.convert_timezone(None, F.lit("UTC"), modified).alias("received_at"),
-            content,
+
+    files: DataFrame
+    paths: Sequence[str]
+
+
+@dataclass(frozen=True)
+class DropFolder:
+    """Lists files without opening them, so that they may have any size, zero included.
+
+    A file is identified by its path and modification time, unless it comes from ``restore_files``,
+    whose ``manifest`` has its original id, name and time of arrival.
+    """
+
+    spark: SparkSession
+    path: str
+    manifest: DataFrame | None = None
+
+    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        pattern = without_wildcards(self.path)
+        files = reader.load(pattern, "binaryFile", FILE_STATUS, recursiveFileLookup=True)
+        modified = F.unix_millis("_metadata.file_modification_time")
+        return files.select("_metadata.file_path", modified).toDF(*LISTING.names)
+
+    def _empty_files(self, listing: DataFrame) -> DataFrame:
+        """The files of zero bytes, which Spark lists but gives no row for."""
+        listed = ({"file": uri.replace(":///", ":/", 1)} for uri in listing.inputFiles())
+        skipped = local_frame(self.spark, listed, LISTING).join(listing, "file", "left_anti")
+        times = (
+            {"file": row.file, "modified": Folder(self.spark, unquote(row.file)).modified_at()}
+            for row in skipped.collect()
         )
-    shard, number = (F.regexp_extract(path, RESTORED_PATH, group) for group in (1, 2))
-    located = files.select(shard.alias("shard"), number.cast(INT).alias("number"), content)
-    return located.join(manifest, ["shard", "number"]).drop("shard", "number")
+        return local_frame(self.spark, times, LISTING)
+
+    def _identified(self, files: DataFrame) -> DataFrame:
+        file = F.col("file")
+        if self.manifest is None:
+            path = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+            modified = F.timestamp_millis("modified")
+            return files.select(
+                file,
+                F.shiftrightunsigned(F.xxhash64(path, modified), 1).alias("file_id"),
+                path.alias("source_file"),
+                F.convert_timezone(None, F.lit("UTC"), modified).alias("received_at"),
+            )
+        shard, number = (F.regexp_extract(file, RESTORED_PATH, group) for group in (1, 2))
+        located = files.select(file, shard.alias("shard"), number.cast(INT).alias("number"))
+        return located.join(self.manifest, ["shard", "number"]).drop("shard", "number")
+
+    def watch(self) -> DataFrame:
+        """A stream with a micro-batch whenever files arrive. Pass each to ``arrivals``."""
+        return self._listing(self.spark.readStream)
+
+    def arrivals(self, micro_batch: DataFrame | None = None) -> Arrivals:
+        """The files that are there now, or those of a micro-batch and all of zero bytes."""
+        present = self._listing(self.spark.read)
+        files, paths = present, [self.path]
+        if micro_batch is not None:
+            # Spark has just listed these very names to plan the micro-batch.
+            listed = [row.asDict() for row in micro_batch.collect()]
+            files = local_frame(self.spark, listed, LISTING)
+            paths = [unquote(row["file"]) for row in listed]
+        return Arrivals(self._identified(files.union(self._empty_files(present))), paths)
 
 
 def restore_files(archive: DataFrame, folder: str, folder_per: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +122,7 @@ def restore_files(archive: DataFrame, folder: str, folder_per: Sequence[str] = (
     )
 
 
-def unpacked(archive: DataFrame) -> DataFrame:
-    """The files of an archive table, restored to a scratch drop folder and read from there."""
-    folder = Scratch(archive.sparkSession) / "drop"
-    return read_files(archive.sparkSession.read, folder.path, restore_files(archive, folder.path))
+def unpacked(archive: DataFrame) -> Arrivals:
+    """The files of an archive table, restored to a scratch drop folder."""
+    folder = (Scratch(archive.sparkSession) / "drop").path
+    return DropFolder(archive.sparkSession, folder, restore_files(archive, folder)).arrivals()

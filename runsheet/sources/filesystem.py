@@ -25,14 +25,20 @@ class Folder:
         self.path: str = self._path.toString()
         self.name = self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path as Spark's file scans spell it."""
+        return self._path.toUri().toString().replace(":///", ":/", 1)
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._files.getFileStatus(self._path).isFile()
+    def modified_at(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
 
     def is_empty(self) -> bool:
         return not self._files.listStatusIterator(self._path).hasNext()
@@ -65,7 +71,7 @@ class NewFolder(Folder):
         for name in set(self.names()).intersection(names):
             self._files.delete((self / name)._path, True)
 
-    def move(self, entry: str, to: str) -> None:
-        """Rename an entry within this folder, so that its content appears all at once."""
-        if not self._files.rename((self / entry)._path, (self / to)._path):
-            raise OSError(f"could not move {entry} to {to} in {self.path}")
+    def move(self, entry: str, to: Folder) -> None:
+        """Give an entry a path that is still free, so that its content appears all at once."""
+        if to.exists() or not self._files.rename((self / entry)._path, to._path):
+            raise OSError(f"could not move {entry} of {self.path} to {to.path}")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from runsheet.runtime import Scratch
 from runsheet.session import BULK_WRITE, session_defaults
-from runsheet.sources.drop_folder import read_files, restore_files
+from runsheet.sources.drop_folder import DropFolder, restore_files
 from runsheet.streaming.sinks import start
 
 WAVE = "wave"
@@ -40,10 +40,10 @@ class Backfill:
         reader = self.spark.readStream.schema(self._rows.schema)
         return reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
 
-    def as_files(self) -> DataFrame:
-        """A table of whole CSV texts as a stream of files that arrive in a drop folder."""
+    def as_files(self) -> DropFolder:
+        """A table of whole CSV texts as a folder in which they arrive as files."""
         manifest = restore_files(self._in_waves, self._waiting.path, folder_per=[WAVE])
-        return read_files(self.spark.readStream, self._inbox.path, manifest)
+        return DropFolder(self.spark, self._inbox.path, manifest)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Release all waves, and return when ``writer`` has stored the last."""
@@ -58,7 +58,7 @@ class Backfill:
         query = start(self.spark, writer, self._checkpoint.path)
         try:
             for wave in waves:
-                self._scratch.move(f"waiting/{wave}", to=f"inbox/{wave}")
+                self._scratch.move(f"waiting/{wave}", to=self._inbox / wave)
                 query.processAllAvailable()
         finally:
             query.stop()

@@ -28,7 +28,7 @@ from runsheet.schema import (
     RUN_COLUMNS,
 )
 from runsheet.sources.catalog import LoadTable, Namespace, Table
-from runsheet.sources.csv_texts import OK
+from runsheet.sources.csv_format import OK
 from runsheet.sources.extracts import (
     read_batches,
     read_dimensions,

@@ -12,6 +12,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from runsheet.functions.provenance import timestamp_literal, utc_now
@@ -19,10 +20,12 @@ from runsheet.operators.checks import FACT_CONSTRAINTS, REQUIRED_VALUES, separat
 from runsheet.operators.dimensions import earliest_load_dates
 from runsheet.operators.frames import join_groups
 from runsheet.runtime import Scratch, concurrently, is_single_process
-from runsheet.schema import LOADED_AT
+from runsheet.schema import BATCH, LOAD, LOADED_AT
 from runsheet.session import BULK_WRITE, session_defaults
 from runsheet.sources.catalog import LoadTable, Table
-from runsheet.warehouse.deliveries import land_small_files, load_small_files
+from runsheet.sources.csv_format import NO_HEADER
+from runsheet.sources.drop_folder import Arrivals, DropFolder
+from runsheet.warehouse.deliveries import land_folder, load_folder
 from runsheet.warehouse.layout import in_shared_load
 from runsheet.warehouse.store import BRONZE, Warehouse
 
@@ -80,24 +83,34 @@ def staging_rows(feed: DataFrame, warehouse: Warehouse, name: str) -> DataStream
     return feed.writeStream.foreachBatch(write)
 
 
-def staging_files(files: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """Audit whole files, note each in the intake table, and stage the sound ones."""
+def _unnoted(folder: DropFolder, batch: DataFrame, warehouse: Warehouse, load: str) -> Arrivals:
+    """A micro-batch's files, with those of zero bytes that no other load has noted yet."""
+    files, paths = folder.arrivals(batch)
+    noted = warehouse.intake.read().where((F.col(LOAD) != load) & (F.col("refusal") == NO_HEADER))
+    return Arrivals(files.join(noted, files.file_id == noted[BATCH], "left_anti"), paths)
+
+
+def staging_files(folder: DropFolder, warehouse: Warehouse, name: str) -> DataStreamWriter:
+    """Audit arriving files, note each in the intake table, and stage the sound ones."""
 
     def write(batch: DataFrame, number: int) -> None:
-        warehouse.write_silver(land_small_files(warehouse, batch, f"{name}-{number}"))
+        load = f"{name}-{number}"
+        arrivals = _unnoted(folder, batch, warehouse, load)
+        warehouse.write_silver(land_folder(warehouse, arrivals, load))
 
-    return files.writeStream.foreachBatch(write)
+    return folder.watch().writeStream.foreachBatch(write)
 
 
 def loading_files(
-    files: DataFrame, warehouse: Warehouse, name: str, from_date: date | None = None
+    folder: DropFolder, warehouse: Warehouse, name: str, from_date: date | None = None
 ) -> DataStreamWriter:
-    """Take whole files all the way to Gold, each screened, gated and logged as a batch."""
+    """Take arriving files all the way to Gold, each screened, gated and logged as a batch."""
 
     def write(batch: DataFrame, number: int) -> None:
-        load_small_files(warehouse, batch, f"{name}-{number}", from_date)
+        load = f"{name}-{number}"
+        load_folder(warehouse, _unnoted(folder, batch, warehouse, load), load, from_date)
 
-    return files.writeStream.foreachBatch(write)
+    return folder.watch().writeStream.foreachBatch(write)
 
 
 def publishing(staged: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:

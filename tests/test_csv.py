@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,18 +13,18 @@ from runsheet.plans.audits.feed import resent_files
 from runsheet.plans.audits.jobs import resent_station_files
 from runsheet.plans.loads.jobs import multi_year_file_load
 from runsheet.plans.staging.jobs import csv_file_audit, csv_to_bronze
+from runsheet.runtime import Scratch
 from runsheet.schema import RUN_COLUMNS
 from runsheet.session import session_defaults
-from runsheet.sources import csv_files
-from runsheet.sources.csv_files import BadHeader, read_delivery, write_csv
+from runsheet.sources.csv_files import BadHeader, read_csv, read_delivery, write_csv
 from runsheet.sources.csv_format import BYTE_ORDER_MARK
 from runsheet.sources.csv_texts import audit_files, file_records, with_verdict
-from runsheet.sources.drop_folder import read_files, restore_files
+from runsheet.sources.drop_folder import DropFolder, restore_files
 from runsheet.statements import statement
 from runsheet.streaming.jobs import stream_file_ingest
 from tests.brute_force import audit_csv
 from tests.builders import STARTED, frame, raw_run, table, values, write_runs
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import assert_same_rows, connect, physical_plan
 from tests.odd_tables import write_tables
 
 
@@ -54,7 +55,7 @@ def files_as_feed(tables_dir, audited_files, tmp_path_factory):
     return database
 
 
-def test_all_short_texts_are_read_as_by_a_plain_parser(spark):
+def short_texts():
     random = Random(1)
     tails = ["".join(marks) for size in range(6) for marks in product('a,"\r\n', repeat=size)]
     pieces = ["a", ",", '"', '""', '"a,\n"', "\n", "\r\n", "a,b\n", "\\", BYTE_ORDER_MARK, " "]
@@ -62,8 +63,11 @@ def test_all_short_texts_are_read_as_by_a_plain_parser(spark):
     texts = [head + tail for tail in tails for head in ("incident_dt,incident_county\n", "")]
     quoted_header = '" Incident_County",incident_dt\r\nx,y'
     texts += [BYTE_ORDER_MARK + tail + quoted_header for tail in tails[:200]]
-    texts += [BYTE_ORDER_MARK + tail for tail in tails[:200]]
+    return texts + [BYTE_ORDER_MARK + tail for tail in tails[:200]]
+
 
+def test_all_short_texts_are_read_as_by_a_plain_parser(spark):
+    texts = short_texts()
     files = frame(spark, "file_id int, csv_text string", list(enumerate(texts))).repartition(4)
     expected = list(enumerate(map(audit_csv, texts)))
     assert_same_rows(audit_files(files), [audit_row(*each) for each in expected])
@@ -148,7 +152,9 @@ def test_restored_files_keep_their_identity(spark, tmp_path, concurrent_writers,
     files = [{"file_id": key, "source_file": f"s{key % 2}", "csv_text": str(key)} for key in ids]
     folder = str(tmp_path / "drop")
     manifest = restore_files(table(spark, "feed_files", files), folder, folder_per)
-    restored = read_files(spark.read, folder, manifest).select("file_id", "csv_text")
+    listed = DropFolder(spark, folder, manifest).arrivals().files.collect()
+    paths = {row.file_id: Path(row.file.removeprefix("file:")) for row in listed}
+    restored = [(key, path.read_bytes().decode()) for key, path in paths.items()]
     assert_same_rows(restored, [(key, f"{key}\r\n") for key in ids])
 
 
@@ -160,11 +166,10 @@ def test_text_survives_writing_and_reading(spark, tmp_path):
     assert_same_rows(read_delivery(spark, str(tmp_path / "parts")), expected)
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_delivery_is_bound_by_header_name(spark, tmp_path, quoted_line_breaks):
+def test_delivery_is_bound_by_header_name(spark, tmp_path):
     path = tmp_path / "runs 2024 (1).csv"
     path.write_bytes(f'{BYTE_ORDER_MARK}"Incident_County ", INCIDENT_DT\r\n NA ,\r\n'.encode())
-    [run] = read_delivery(spark, str(path), quoted_line_breaks).collect()
+    [run] = read_delivery(spark, str(path)).collect()
     assert tuple(run) == ("", " NA ", *[""] * 20, False)
 
 
@@ -189,19 +194,53 @@ def test_unusable_header_is_refused(spark, tmp_path, header):
         read_delivery(spark, str(tmp_path / "runs.csv"))
 
 
-@pytest.fixture
-def huge_files(monkeypatch):
-    """Every file is treated as a huge one."""
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_files, "HUGE_FILE_BYTES", 0)
-
-
-@pytest.fixture(params=[23, 700])
-def tiny_splits(request, spark, huge_files):
-    """Every file is also cut every few bytes."""
+@pytest.fixture(params=[7, 23, 700])
+def tiny_splits(request, spark, monkeypatch):
+    """Every text file is cut every few bytes."""
     cuts = {"maxPartitionBytes": str(request.param), "maxPartitionNum": "6"}
-    with session_defaults(spark, {f"spark.sql.files.{key}": value for key, value in cuts.items()}):
-        yield
+    settings, keep = {f"spark.sql.files.{key}": value for key, value in cuts.items()}, Scratch.keep
+
+    def keep_from_tiny_splits(scratch, rows):
+        reads_text = "Scan text" in physical_plan(rows)
+        with session_defaults(spark, settings if reads_text else {}):
+            return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", keep_from_tiny_splits)
+
+
+AWKWARD_FILES = [
+    "incident_dt,incident_county\n1,a\n   \n2,b\n",
+    "incident_dt,incident_county\n1,a\n\r\n2,b\n",
+    "incident_dt,incident_county\r\n1,a\n2,b\n",
+    "incident_dt,incident_county\n1,a\r\n2,b\r\n",
+    'incident_dt,incident_county\n1,"a\n2,b\n3,c\n',
+    'incident_dt,incident_county\n1,"a"b\n',
+    "incident_dt,incident_county\n1,a\uffffb\n",
+    '\n\r\n"incident_dt\n\n",incident_county\n1,"a\r\n\r\nb"\r',
+    '"incident_"dt,incident_county\n',
+    "incident_dt,incident_county\nincident_dt,incident_county\n1,a\r",
+    "\r",
+    "",
+]
+
+
+def test_files_on_disk_get_the_audits_verdict_and_rows_at_any_split(spark, tmp_path, tiny_splits):
+    texts = AWKWARD_FILES + Random(2).sample(short_texts(), 400)
+    for number, text in enumerate(texts):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    headers, records = read_csv([str(tmp_path)], Scratch(spark))
+
+    verdicts, runs = ["no_header"] * len(texts), [[] for _ in texts]
+    for file, problem in headers.collect():
+        verdicts[int(Path(file).name)] = "bad_header" if problem else "ok"
+    for *fields, ragged, file in records.collect():
+        runs[int(Path(file).name)].append(fields)
+        if ragged:
+            verdicts[int(Path(file).name)] = "ragged"
+    for text, verdict, rows in zip(texts, verdicts, runs):
+        assert verdict == audit_csv(text).verdict, repr(text)
+        if verdict == "ok":
+            assert_same_rows(rows, [run.values() for run in audit_csv(text).runs])
 
 
 def test_a_large_file_is_read_in_splits_that_begin_inside_quotes(spark, tmp_path, tiny_splits):
@@ -222,12 +261,12 @@ def test_a_large_file_is_read_in_splits_that_begin_inside_quotes(spark, tmp_path
     assert_same_rows(read_delivery(spark, str(tmp_path / "runs.csv")), expected)
 
 
-def test_a_large_file_without_quoted_line_breaks_needs_no_rejoining(spark, tmp_path, tiny_splits):
-    path = write_runs(tmp_path / "runs.csv", [raw_run(primary_symptom='a, "b"')] * 30)
+def test_one_file_is_parsed_by_several_tasks(spark, tmp_path, tiny_splits):
+    notes = ['a, "b"', "two\nlines"] * 15
+    path = write_runs(tmp_path / "runs.csv", [raw_run(primary_symptom=note) for note in notes])
     records = read_delivery(spark, path)
-    assert [file.endswith("runs.csv") for file in records.inputFiles()] == [True]
     assert records.select(F.spark_partition_id()).distinct().count() > 1
-    assert values(records, "primary_symptom") == ['a, "b"'] * 30
+    assert values(records, "primary_symptom") == sorted(notes)
 
 
 @pytest.mark.parametrize(
@@ -235,11 +274,18 @@ def test_a_large_file_without_quoted_line_breaks_needs_no_rejoining(spark, tmp_p
     [
         'incident_dt,incident_county\n1,"never\nclosed\n2,b\n',
         'incident_dt,incident_county\n1,"a\nb",surplus\n',
-        "incident_county,incident_dt\na,1\n",
     ],
 )
-def test_damage_in_one_part_of_a_large_delivery_is_noticed(spark, tmp_path, huge_files, damaged):
+def test_damage_in_one_part_of_a_delivery_is_noticed(spark, tmp_path, damaged):
     (tmp_path / "sound.csv").write_text("incident_dt,incident_county\n" + '1,"a\nb"\n' * 9)
     (tmp_path / "damaged.csv").write_text(damaged)
     ragged = values(read_delivery(spark, str(tmp_path)), "ragged_record")
     assert any(ragged) and ragged.count(False) >= 9
+
+
+def test_each_part_of_a_delivery_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("incident_dt,incident_county\n1,a\n")
+    (tmp_path / "second.csv").write_text("incident_county,incident_dt\nb,2\n")
+    records = read_delivery(spark, str(tmp_path))
+    shown = records.select("incident_dt", "incident_county", "ragged_record")
+    assert_same_rows(shown, [("1", "a", False), ("2", "b", False)])

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from runsheet.operators.checks import GATE, Check
 from runsheet.schema import COMPLAINTS, GEOGRAPHY, PROVIDERS
-from runsheet.sources.drop_folder import read_files
+from runsheet.session import session_defaults
+from runsheet.sources.drop_folder import DropFolder
 from runsheet.warehouse.deliveries import (
     Delivery,
     DeliveryLoad,
     load_deliveries,
-    load_small_files,
+    load_folder,
     read_deliveries,
     reload_deliveries,
 )
@@ -173,7 +174,7 @@ def test_own_checks_join_the_gate(warehouse, tmp_path):
 def test_one_batch_can_be_rolled_back_out_of_a_shared_load(spark, warehouse, tmp_path):
     for name in ("100% a+b 2023.csv", "b.csv"):
         write_runs(tmp_path / name, [raw_run(), REJECTED])
-    summaries = load_small_files(warehouse, read_files(spark.read, str(tmp_path)), "folder")
+    summaries = load_folder(warehouse, DropFolder(spark, str(tmp_path)).arrivals(), "folder")
     by_year = {row.source_year: row.etl_batch_id for row in summaries.where("loaded = 1").collect()}
     for _ in range(2):
         roll_back(warehouse, batches(spark, by_year[2023]))
@@ -250,3 +251,36 @@ def test_reconciliation_notices_lost_doubled_and_altered_rows(warehouse, tmp_pat
         reconcile(warehouse).select("etl_batch_id", "staging_balances", "facts_match"),
         [(1, True, True), (2, False, True), (3, True, False), (4, True, False)],
     )
+
+
+def test_an_unclosed_quote_refuses_the_file_and_adds_no_member(spark, tmp_path):
+    # Deliberately malformed, made up for this test.
+    text = 'incident_dt,incident_county\n2024-01-01,"A\n2024-01-02,B\n2024-01-03,C\n'
+    (tmp_path / "runs.csv").write_text(text)
+    settings = Settings(str(tmp_path), str(tmp_path / "runs.csv"), namespace_prefix="unclosed_")
+    with pytest.raises(LoadFailed, match="intake: ragged"):
+        load_file(spark, settings)
+    warehouse = settings.open_warehouse(spark)
+    assert warehouse.bronze.read().isEmpty() and warehouse.members()[GEOGRAPHY].isEmpty()
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_one_file_with_quoted_line_breaks_is_landed_by_several_tasks(
+    spark, warehouse, tmp_path, as_folder
+):
+    runs = [raw_run(primary_symptom=f"{n}\n{n}" if n % 50 == 0 else n) for n in range(3000)]
+    sent = delivery(tmp_path, 1, runs)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "40000"}):
+        if as_folder:
+            summaries = load_folder(warehouse, DropFolder(spark, str(tmp_path)).arrivals(), "year")
+        else:
+            summaries = load_deliveries(warehouse, [sent])
+    assert values(summaries, "loaded") == [3000]
+    assert len(warehouse.bronze.read().inputFiles()) > 1
+
+
+def test_a_file_of_zero_bytes_is_refused_for_its_missing_header(spark, warehouse, tmp_path):
+    (tmp_path / "100% a+b é.csv").touch()
+    summaries = load_folder(warehouse, DropFolder(spark, str(tmp_path)).arrivals(), "folder")
+    expected = [(f"file:{tmp_path}/100% a+b é.csv", "no_header")]
+    assert_same_rows(summaries.select("source_file", "failure"), expected)
