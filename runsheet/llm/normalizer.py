@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +10,10 @@ import numpy as np
 SPACE = ord(" ")
 SPACE_SYMBOL = "▁".encode()
 NOT_A_LEAF_AND_LABEL = 0x800000FF
+MOST_CONTINUATION_BYTES = 3
+
+# By the offset at which a rule applies: where it ends, and what it puts there.
+Rewrites = dict[int, tuple[int, bytes]]
 
 
 class CharacterMap:
@@ -31,8 +34,8 @@ class CharacterMap:
         start = self._units[leaf] & 0x7FFFFFFF
         return self._replacements[start : self._replacements.index(0, start)]
 
-    def longest_matches(self, source: bytes) -> dict[int, tuple[int, bytes]]:
-        """For each offset where a rule applies, the end and replacement of the longest one.
+    def longest_matches(self, source: bytes) -> Rewrites:
+        """The longest rule at every offset that has one.
 
         The trie is walked from all offsets at once, one byte deeper in every pass.
         """
@@ -54,6 +57,30 @@ class CharacterMap:
         return found
 
 
+def _rewritten(source: bytes, rewrites: Rewrites) -> tuple[bytes, np.ndarray]:
+    """The source with the ``rewrites`` made, and where each byte's character or rule began."""
+    parts, stretches, consumed = [], [], 0
+    for start, (end, replacement) in rewrites.items():
+        parts += [source[consumed:start], replacement]
+        stretches.append(np.minimum(np.arange(consumed, start + len(replacement)), start))
+        consumed = end
+    text = b"".join([*parts, source[consumed:]])
+    origins = np.concatenate([*stretches, np.arange(consumed, len(source) + 1)], dtype=np.int32)
+    continuing = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
+    for _ in range(MOST_CONTINUATION_BYTES):
+        origins[continuing] = origins[continuing - 1]
+    return text, origins
+
+
+def _squeezed(text: bytes, origins: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Drop leading spaces, and spaces that follow a space from an earlier source character."""
+    data = np.frombuffer(text, np.uint8)
+    is_space = data == SPACE
+    run_starts = np.maximum.accumulate(np.where(is_space, 0, np.arange(1, len(data) + 1)))
+    kept = ~is_space | ((run_starts > 0) & (origins[:-1] == origins[run_starts]))
+    return data[kept].tobytes(), origins[np.append(kept, True)]
+
+
 @dataclass(frozen=True)
 class Normalizer:
     """The normalization that a model asks for. ``verbatim`` matches its user-defined symbols."""
@@ -65,49 +92,41 @@ class Normalizer:
     remove_extra_spaces: bool
     escape_spaces: bool
 
-    def _rewrites(self, source: bytes) -> Iterator[tuple[int, int, bytes]]:
-        """Start, end and replacement of the longest prefix at each step, from left to right."""
+    def _rewrites(self, source: bytes) -> Rewrites:
+        """The longest prefix at each step from left to right, wherever a rule or symbol has one."""
         matches = self.character_map.longest_matches(source)
         for symbol in self.verbatim.finditer(source) if self.verbatim else ():
             matches[symbol.start(1)] = (symbol.end(1), symbol[1])
-        consumed = 0
-        for start, (end, replacement) in sorted(matches.items()):
+        rewrites, consumed = {}, 0
+        for start in sorted(matches):
             if start >= consumed:
-                consumed = end
-                yield start, end, replacement
-
-    def _rewritten(self, source: bytes) -> tuple[bytes, np.ndarray]:
-        parts, origins, consumed = [], [], 0
-        for start, end, replacement in self._rewrites(source):
-            parts += [source[consumed:start], replacement]
-            origins.append(np.minimum(np.arange(consumed, start + len(replacement)), start))
-            consumed = end
-        origins.append(np.arange(consumed, len(source) + 1))
-        return b"".join([*parts, source[consumed:]]), np.concatenate(origins, dtype=np.int32)
-
-    def _squeezed(self, text: bytes, origins: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """Drop leading spaces, and spaces that follow a space from an earlier source character."""
-        data = np.frombuffer(text, np.uint8)
-        is_space = data == SPACE
-        run_starts = np.maximum.accumulate(np.where(is_space, 0, np.arange(1, len(data) + 1)))
-        kept = ~is_space | ((run_starts > 0) & (origins[:-1] == origins[run_starts]))
-        return data[kept].tobytes(), origins[np.append(kept, True)]
+                rewrites[start] = matches[start]
+                consumed, _ = matches[start]
+        return rewrites
+
+    def _first_offset(self, source: bytes, rewrites: Rewrites) -> int:
+        """Where the source begins, after any leading spaces that are to be removed."""
+        start = 0
+        while self.remove_extra_spaces:
+            end, unit = rewrites.get(start, (start + 1, source[start : start + 1]))
+            if unit != b" ":
+                break
+            start = end
+        return start
 
     def normalize(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalized text, and the source offset of each of its bytes and of its end.
 
         All bytes of a character or a replacement have the offset at which their source begins.
         """
-        text, origins = self._rewritten(source)
-        continuing = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
-        for _ in range(3):
-            origins[continuing] = origins[continuing - 1]
-        is_blank = not source
+        rewrites = self._rewrites(source)
+        text, origins = _rewritten(source, rewrites)
         if self.remove_extra_spaces:
-            text, origins = self._squeezed(text, origins)
-            is_blank = not text
-        if self.add_dummy_space and not self.space_is_suffix and not is_blank:
-            text, origins = b" " + text, np.append(origins[0], origins)
+            text, origins = _squeezed(text, origins)
+        first = self._first_offset(source, rewrites)
+        needs_space = self.add_dummy_space and first < len(source)
+        if needs_space and not self.space_is_suffix:
+            text, origins = b" " + text, np.append(np.int32(first), origins)
 
         space = SPACE_SYMBOL if self.escape_spaces else b" "
         is_space = np.frombuffer(text + b"\0", np.uint8) == SPACE
@@ -116,6 +135,6 @@ class Normalizer:
         while self.remove_extra_spaces and text.endswith(space, 0, end):
             end -= len(space)
         text, origins = text[:end], origins[: end + 1]
-        if self.add_dummy_space and self.space_is_suffix and not is_blank:
+        if needs_space and self.space_is_suffix:
             text, origins = text + space, np.append(origins, origins[-1].repeat(len(space)))
         return text, origins
