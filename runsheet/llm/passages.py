@@ -96,7 +96,8 @@ def _with_fringes(docs: DataFrame, edges: DataFrame, reach: int) -> DataFrame:
         "source", F.inline(F.transform("places", with_fringe))
     )
     listed = F.sort_array(F.collect_list(F.struct("offset", "fringe")))
-    fringed = join_summary(edges, fringes, ["source", "source_offset", "opens"])
+    # A source whose row is repeated has given its fringes several times.
+    fringed = join_summary(edges, fringes.distinct(), ["source", "source_offset", "opens"])
     return fringed.groupBy("key").agg(listed.alias("edges"))
 
 
