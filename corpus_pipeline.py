@@ -7,7 +7,6 @@ the last return the columns they were given, whatever those are called. An empty
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runsheet.llm.block_naming import exact_duplicates
 from runsheet.llm.corpus import is_held_out, keep_documents, read_corpus_table, stored
