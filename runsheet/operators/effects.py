@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.runtime import materialize
+from runsheet.runtime import Rounds, materialize
 
 TOLERANCE = 1e-11
+# Exact arithmetic would need at most one step per group. Rounding can cost some more.
+STEPS_PER_GROUP, SPARE_STEPS = 3, 20
+
+
+class NotConverged(ArithmeticError):
+    """The fit did not reach its tolerance, so there is no result to trust."""
 
 
 def _mean(value: Column | str) -> Column:
@@ -44,12 +50,14 @@ def adjusted_means(cells: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         F.col("mixed").alias("residual"),
         F.col("mixed").alias("direction"),
     )
-    state = materialize(state)
+    rounds = Rounds()
+    state = rounds.keep(state)
+    steps = STEPS_PER_GROUP * state.count() + SPARE_STEPS
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    while True:
+    for _ in range(steps):
         spread = cells.join(state.select("group", direction.alias("value")), "group")
         state = state.join(_seen_through_mix(cells, spread), "group")
-        state = materialize(state.withColumn("image", direction - F.col("mixed")).drop("mixed"))
+        state = rounds.keep(state.withColumn("image", direction - F.col("mixed")).drop("mixed"))
         sums = state.agg(
             _mean(residual * residual).alias("size"),
             _mean(direction * image).alias("curvature"),
@@ -64,3 +72,4 @@ def adjusted_means(cells: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         state = state.withColumns(
             {"adjusted": F.col("adjusted") + step * direction, "residual": residual - step * image}
         ).withColumn("direction", residual + carry * direction)
+    raise NotConverged(f"the residuals exceed the tolerance after {steps} steps")

@@ -1,7 +1,7 @@
 """Profiles of the raw feed.
 
-Values are counted as delivered first and cleaned afterwards, so the costly text functions run once
-per distinct value instead of once per row.
+Exact profiles count values as delivered first and clean them afterwards, so the costly text
+functions run once per distinct value instead of once per row.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from runsheet.functions.minutes import minutes_outcome, parsed_number
 from runsheet.functions.records import checksum, distinct_sketch, fingerprint, labelled_rows
 from runsheet.functions.text import shape, standardized, stripped
 from runsheet.operators.cleaning import REASON, first_broken, row_rules
-from runsheet.operators.frames import join_summary, local_frame, value_counts
+from runsheet.operators.frames import aggregate_rows, join_summary, local_frame, value_counts
 from runsheet.operators.ranks import top_ranked
 from runsheet.operators.spelling import close_matches
 from runsheet.runtime import materialize
@@ -93,19 +93,17 @@ def profile(rows: DataFrame, names: Sequence[str] = RUN_COLUMNS) -> DataFrame:
 def sketched_profile(feed: DataFrame, names: Sequence[str] = RUN_COLUMNS) -> DataFrame:
     """Per batch and column, the filled values and an estimate of how many different ones.
 
-    Counting a value as delivered costs a third of cleaning and sketching it, so that comes first.
-    The cleaned values are then never shuffled, only sketches of them.
+    Every task sketches the values that it reads, so only sketches are shuffled.
     """
-    value = F.col("value")
-    return (
-        value_counts(feed, names, per=[BATCH])
-        .withColumn("value", F.lower(stripped("raw_value")))
-        .groupBy(BATCH, "column_name")
-        .agg(
-            F.sum(F.when(value.isNotNull(), F.col("row_count")).otherwise(0)).alias("filled_count"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
-        )
-    )
+    cleaned = feed.withColumns({name: F.lower(stripped(name)) for name in names})
+    figures = {
+        name: {
+            "filled_count": F.count(name),
+            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(name)),
+        }
+        for name in names
+    }
+    return aggregate_rows(cleaned, [BATCH], "column_name", figures)
 
 
 def common_values(feed: DataFrame, top: int = 20) -> DataFrame:

@@ -45,19 +45,26 @@ def fit(
     """Fit ``label`` stage by stage, each of the ``inputs`` explaining what the earlier ones left.
 
     An input may be listed again to refine it. ``ridge`` shrinks the effects of rare levels. With
-    ``logistic``, the label is 0 or 1 and predictions are probabilities.
+    ``logistic``, the label is 0 or 1 and predictions are probabilities. The rows are read once, and
+    all stages work on their count and sum per combination of inputs.
     """
-    count, total = rows.agg(F.count("*"), F.zeroifnull(F.sum(label))).first()
-    prediction, residual = F.col("prediction"), F.sum(F.col(label) - F.col("prediction"))
+    cells = materialize(
+        rows.groupBy(*dict.fromkeys(inputs)).agg(
+            F.count("*").alias("size"), F.sum(label).alias("total")
+        )
+    )
+    count, total = cells.agg(*(F.zeroifnull(F.sum(name)) for name in ("size", "total"))).first()
+    size, prediction = F.col("size"), F.col("prediction")
+    residual = F.sum(F.col("total") - size * prediction)
     if logistic:
         intercept = math.log((total + 1) / (count - total + 1))
-        step = residual / (F.sum(prediction * (1 - prediction)) + ridge)
+        step = residual / (F.sum(size * prediction * (1 - prediction)) + ridge)
         step = F.greatest(F.least(step, F.lit(MAX_STEP)), F.lit(-MAX_STEP))
     else:
-        intercept, step = total / max(count, 1), residual / (F.count("*") + ridge)
+        intercept, step = total / max(count, 1), residual / (F.sum(size) + ridge)
 
     model = AdditiveModel(intercept, logistic)
     for name in inputs:
-        effects = model.predict(rows).groupBy(name).agg(step.alias("effect"))
+        effects = model.predict(cells).groupBy(name).agg(step.alias("effect"))
         model = replace(model, stages=(*model.stages, materialize(effects)))
     return model

@@ -51,6 +51,9 @@ class Scratch(NewFolder):
         return self
 
     def __exit__(self, *_error: object) -> None:
+        self.release()
+
+    def release(self) -> None:
         self._files.cancelDeleteOnExit(self._path)
         self.remove()
 
@@ -71,6 +74,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
+class Rounds:
+    """Keeps the state of a loop on shared storage, and frees each round once the next is stored."""
+
+    def __init__(self) -> None:
+        self._latest: Scratch | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        previous, self._latest = self._latest, Scratch(rows.sparkSession)
+        kept = self._latest.keep(rows)
+        if previous:
+            previous.release()
+        return kept
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once under the caller's job group; results keep their order.
 

@@ -7,9 +7,11 @@ from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
+import pytest
 
 from runsheet.functions.records import fingerprint
-from runsheet.operators.effects import adjusted_means
+from runsheet.operators import effects
+from runsheet.operators.effects import NotConverged, adjusted_means
 from runsheet.operators.graphs import chain_ends, connected_components
 from runsheet.operators.ranks import with_next
 from runsheet.operators.spans import disjoint_spans
@@ -152,3 +154,11 @@ def test_adjusted_means_of_weakly_linked_and_separate_groups(spark):
     cells = [(*link, random.choice([1, 3, 5000]), random.uniform(0, 60)) for link in links]
     given = frame(spark, "group int, stratum int, weight bigint, mean double", cells)
     assert_same_rows(adjusted_means(given), least_squares(cells))
+
+
+def test_a_fit_that_runs_out_of_steps_gives_no_answer(spark, monkeypatch):
+    monkeypatch.setattr(effects, "STEPS_PER_GROUP", 0)
+    monkeypatch.setattr(effects, "SPARE_STEPS", 2)
+    cells = [(group, group + step, 1, float(group * step)) for group in range(6) for step in (0, 1)]
+    with pytest.raises(NotConverged):
+        adjusted_means(frame(spark, "group int, stratum int, weight bigint, mean double", cells))
