@@ -11,9 +11,10 @@ from runsheet.plans.models.dispatch import predicted_scene_minutes, predicted_tr
 from runsheet.plans.models.linkage import linked_runs
 from runsheet.plans.models.location import with_suggested_location
 from runsheet.plans.models.peers import agency_features, with_peer_group
+from runsheet.plans.models.scenes import linked_unit_runs
 from runsheet.plans.models.volume import forecast_year
 from runsheet.schema import INCIDENT_DATE, INCIDENT_KEY, LOCATION
-from runsheet.sources.extracts import read_facts
+from runsheet.sources.extracts import read_facts, read_table
 
 CUTOFF = date(2025, 1, 1)
 
@@ -53,13 +54,13 @@ def impute_anatomic_location(
 
 
 def forecast_county_volume(
-    spark: SparkSession, tables_dir: str, year: int = CUTOFF.year, first_full_year: int = 2021
+    spark: SparkSession, tables_dir: str, year: int = CUTOFF.year
 ) -> DataFrame:
-    """Forecast each county's monthly incidents for a year from the years before it.
+    """Forecast each county's monthly incidents for a year from all facts before it.
 
     Returns twelve rows for every county seen earlier, with the forecast beside the actual count.
     """
-    return forecast_year(read_facts(spark, tables_dir), year, first_full_year)
+    return forecast_year(read_facts(spark, tables_dir), year)
 
 
 def cluster_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,8 +76,18 @@ def link_runs_of_one_incident(spark: SparkSession, tables_dir: str) -> DataFrame
     """Link the runs that describe one emergency, so that it can be counted once.
 
     Runs belong together if they are exact copies, if several units report the same findings on one
-    day in one county, or if one unit's dispatch recurs with amended findings. Agreement that chance
-    would explain is ignored. Returns every fact with its ``emergency_key``; counting the rows with
-    ``is_first_run`` counts emergencies.
+    day in one county, or if one unit's dispatch recurs with amended findings. Returns every fact
+    with its ``emergency_key``; counting the rows with ``is_first_run`` counts emergencies. Runs
+    that agree but are not linked, because chance could explain it, share an ``ambiguous_key`` and
+    have that ``chance`` beside it.
     """
     return linked_runs(read_facts(spark, tables_dir))
+
+
+def link_unit_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link the records that units filed about one emergency, by time, place and report number.
+
+    Returns every record with its ``emergency_key`` and the emergency's number of ``linked_runs``;
+    counting the rows with ``is_first_run`` counts emergencies.
+    """
+    return linked_unit_runs(read_table(spark, tables_dir, "unit_runs"))

@@ -2,7 +2,8 @@
 
 Runs are linked when they agree on values that are too rare to coincide by chance. Every rule is a
 grouping, its runs are linked to their least key rather than pairwise, and links are then followed
-across rules.
+across rules. The more runs share a day and county, the likelier such a coincidence is; groups for
+which it is too likely are reported as ambiguous instead of being linked or forgotten.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ SAME_PATIENT = MatchRule((INCIDENT_DATE, COUNTY), (COMPLAINT, SYMPTOM, IMPRESSIO
 SAME_DISPATCH = MatchRule((INCIDENT_DATE, COUNTY, AGENCY), (COMPLAINT, SCENE_MINS))
 
 
-def _links(records: DataFrame, rule: MatchRule, max_chance: float) -> DataFrame:
-    """Edges from each record that a rule matches to the least record of its group."""
+def _matches(records: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each ``node`` that a rule matches, with its group's least node and ``chance``."""
     values = [*rule.scope, *rule.evidence]
     complete = records.dropna(subset=values)
     groups = (
@@ -63,8 +64,8 @@ def _links(records: DataFrame, rule: MatchRule, max_chance: float) -> DataFrame:
         frequencies = complete.groupBy(name).agg(F.count("*").alias(f"with_{name}"))
         groups = join_summary(groups, frequencies, name)
         chance = chance * (F.col(f"with_{name}") - F.col("matched") + 1) / total
-    convincing = materialize(groups.where(chance <= max_chance).select(*values, "other"))
-    return complete.join(convincing, values).select("node", "other")
+    scored = materialize(groups.select(*values, "other", chance.alias("chance")))
+    return materialize(complete.join(scored, values).select("node", "other", "chance"))
 
 
 def linked_runs(
@@ -76,6 +77,10 @@ def linked_runs(
 
     Exact copies are always linked, and face the rules as one record. ``linked_runs`` counts an
     emergency's facts, and counting the rows with ``is_first_run`` counts every emergency once.
+
+    A group's ``chance`` is the number of unrelated runs expected to agree with it. Above
+    ``max_chance`` it is not linked. If its runs then lie in several emergencies, they get its least
+    key as ``ambiguous_key``; a run in two such groups shows the less doubtful one.
     """
     shown = [INCIDENT_KEY, INCIDENT_DATE, COUNTY, AGENCY]
     compared = sorted({name for rule in rules for name in rule.scope + rule.evidence})
@@ -85,13 +90,21 @@ def linked_runs(
             F.min(INCIDENT_KEY).alias("node"), F.count("*").alias("copies")
         )
     )
-    searches = (partial(_links, records, rule, max_chance) for rule in rules)
-    components = connected_components(union_all(concurrently(facts.sparkSession, searches)))
-
+    searches = (partial(_matches, records, rule) for rule in rules)
+    matches = union_all(concurrently(facts.sparkSession, searches))
+    convincing = F.col("chance") <= max_chance
+    components = connected_components(matches.where(convincing).select("node", "other"))
+
+    linked_to = F.coalesce("component", "node")
+    doubtful = matches.where(~convincing).join(components, "node", "left")
+    divided = (F.min(linked_to) < F.max(linked_to)).alias("divided")
+    unsettled = doubtful.groupBy("other", "chance").agg(divided).where("divided")
+    doubts = join_summary(doubtful, unsettled, ["other", "chance"]).groupBy("node")
     shared = (
         records.join(components, "node", "left")
-        .where(F.isnotnull("component") | (F.col("copies") > 1))
-        .select("record", "copies", F.coalesce("component", "node").alias("emergency_key"))
+        .join(doubts.agg(F.min(F.struct("chance", "other")).alias("doubt")), "node", "left")
+        .where(F.isnotnull("component") | F.isnotnull("doubt") | (F.col("copies") > 1))
+        .select("record", "copies", "doubt", linked_to.alias("emergency_key"))
     )
     sizes = shared.groupBy("emergency_key").agg(F.sum("copies").alias("linked_runs"))
     shared = materialize(join_summary(shared, sizes, "emergency_key"))
@@ -101,4 +114,6 @@ def linked_runs(
         emergency.alias("emergency_key"),
         F.coalesce("linked_runs", F.lit(1)).alias("linked_runs"),
         (emergency == F.col(INCIDENT_KEY)).alias("is_first_run"),
+        F.col("doubt.other").alias("ambiguous_key"),
+        "doubt.chance",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.runtime import materialize
@@ -14,14 +14,34 @@ from runsheet.schema import COUNTY, INCIDENT_DATE
 YEARLY_DECAY = 0.7
 # Incidents added to each month, which flatten a seasonal pattern that rests on few facts.
 SEASON_SMOOTHING = 100
+# Added to the variance of the fitted years, so that a single full year shows no trend.
+TREND_DAMPING = 0.01
 
 
-def forecast_year(facts: DataFrame, year: int, first_full_year: int) -> DataFrame:
+def _projected_total(monthly: DataFrame, year: int) -> Column:
+    """The value in ``year`` of a straight line through the yearly totals.
+
+    A year that holds under half as many facts as the fullest is probably incomplete. Its weight
+    falls with the fourth power of its total, so a few stragglers cannot bend the line.
+    """
+    totals = monthly.groupBy((F.col("year") - year).alias("age")).agg(F.sum("count").alias("total"))
+    age, total = F.col("age"), F.col("total")
+    weight = F.least(2 * total / totals.agg(F.max(total)).scalar(), F.lit(1.0)) ** 4
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value) / F.sum("weight")
+
+    variance = mean(age * age) - mean(age) ** 2 + TREND_DAMPING
+    slope = (mean(age * total) - mean(age) * mean(total)) / variance
+    projection = F.greatest(mean(total) - slope * mean(age), F.lit(0.0))
+    return totals.withColumn("weight", weight).agg(projection).scalar()
+
+
+def forecast_year(facts: DataFrame, year: int) -> DataFrame:
     """Forecast and actual incidents per month of ``year``, for every county seen before it.
 
     Most counties are too small to show a trend or a season of their own. The forecast is the trend
     of the yearly totals, times the month's share of a year, times the county's recent share.
-    Years before ``first_full_year`` hold only stragglers and are not fitted.
     """
     monthly = materialize(
         facts.where(F.isnotnull(COUNTY) & (F.col(INCIDENT_DATE) < date(year + 1, 1, 1)))
@@ -29,25 +49,18 @@ def forecast_year(facts: DataFrame, year: int, first_full_year: int) -> DataFram
         .count()
     )
     earlier = monthly.where(F.col("year") < year)
-    fitted = earlier.where(F.col("year") >= first_full_year)
-
-    totals = fitted.groupBy((F.col("year") - year).alias("age")).agg(F.sum("count").alias("total"))
-    trend = F.coalesce(F.regr_intercept("total", "age"), F.avg("total"))
-    year_total = totals.agg(F.greatest(trend, F.lit(0.0))).scalar()
+    year_total = _projected_total(earlier, year)
 
-    seasons = fitted.groupBy("month").agg(F.sum("count").alias("in_month"))
-    all_months = fitted.agg(F.sum("count")).scalar() + 12 * SEASON_SMOOTHING
+    seasons = earlier.groupBy("month").agg(F.sum("count").alias("in_month"))
+    all_months = earlier.agg(F.sum("count")).scalar() + 12 * SEASON_SMOOTHING
     month_share = (F.zeroifnull("in_month") + SEASON_SMOOTHING) / all_months
 
     recent = F.sum(F.col("count") * F.pow(YEARLY_DECAY, year - F.col("year")))
-    counties = fitted.groupBy(COUNTY).agg(recent.alias("recent"))
-    county_share = F.col("recent") / fitted.agg(recent).scalar()
+    counties = earlier.groupBy(COUNTY).agg(recent.alias("recent"))
+    county_share = F.col("recent") / earlier.agg(recent).scalar()
 
     return (
-        earlier.select(COUNTY)
-        .distinct()
-        .join(counties, COUNTY, "left")
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        counties.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .join(seasons, "month", "left")
         .join(monthly.where(F.col("year") == year), [COUNTY, "month"], "left")
         .select(

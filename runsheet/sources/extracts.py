@@ -12,8 +12,10 @@ from runsheet.schema import (
     DATE,
     DIMENSIONS,
     FACT,
+    INT,
     LEVEL_VERSION,
     RAW_RUN,
+    SMALLINT,
     STRING,
     TIMESTAMP,
     TYPED_RUN,
@@ -28,6 +30,18 @@ SCHEMAS = {
     ),
     "staged_runs": columns(BATCH_ID, TYPED_RUN, etl_loaded_at=TIMESTAMP),
     "incident_facts": FACT,
+    "unit_runs": columns(
+        incident_key=BIGINT,
+        incident_dt=DATE,
+        incident_county=STRING,
+        chief_complaint_dispatch=STRING,
+        provider_to_scene_mins=SMALLINT,
+        agency_id=BIGINT,
+        report_no=STRING,
+        notified_at=TIMESTAMP,
+        scene_east_m=INT,
+        scene_north_m=INT,
+    ),
     "load_batches": columns(
         BATCH_ID,
         phase=STRING,
@@ -59,9 +73,13 @@ SCHEMAS = {
 }
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema so that no files are opened to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def read_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

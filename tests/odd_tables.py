@@ -264,4 +264,16 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 for number in range(12)
             ]
         ),
+        "unit_runs": [
+            {
+                "incident_key": number - 5,
+                "incident_dt": odd.mostly(odd.day()),
+                "agency_id": odd.mostly(odd.randint(1, 3)),
+                "report_no": odd.padded(odd.choice(["r1", "R1", "r2", "", None])),
+                "notified_at": odd.mostly(moment()),
+                "scene_east_m": odd.mostly(odd.choice([-(2**31), -1, 0, 2**31 - 1])),
+                "scene_north_m": odd.mostly(odd.randint(-5000, 5000)),
+            }
+            for number in range(80)
+        ],
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from runsheet.operators.frames import union_all
 from runsheet.plans.models import jobs
 from runsheet.plans.models.linkage import SAME_DISPATCH, SAME_PATIENT, linked_runs
+from runsheet.plans.models.scenes import linked_unit_runs
+from runsheet.plans.models.volume import forecast_year
 from runsheet.schema import DESTINATION_DATE, LOCATION, RUN_COLUMNS, SCENE_MINS
 from runsheet.sources.extracts import read_facts
-from tests.builders import facts
+from tests.builders import facts, table
 from tests.comparison import assert_matches_statement, assert_same_rows, connect
 
 TRAINING = "FROM incident_facts WHERE incident_dt < DATE '2025-01-01'"
@@ -157,3 +159,61 @@ def test_linkage_finds_second_units_and_amendments_hidden_among_real_runs(spark,
     emergency = dict(linked.select("incident_key", "emergency_key").collect())
     found = [emergency[run] == emergency[-run] for run in emergency if run < 0]
     assert len(found) > 500 and sum(found) >= 0.95 * len(found)
+
+
+def test_agreement_on_a_crowded_day_is_reported_as_ambiguous(spark):
+    def run(day, unit, finding):
+        findings = dict.fromkeys(SAME_PATIENT.evidence, f"finding {finding}")
+        return {"incident_dt": day, "incident_county": "ALDER", "agency_id": unit, **findings}
+
+    quiet, crowded = date(2024, 6, 1), date(2024, 6, 2)
+    runs = [run(day, unit, 0) for day in (quiet, crowded) for unit in (1, 2)]
+    runs += [run(crowded, 3, finding) for finding in range(1, 400)]
+    runs += [run(quiet - timedelta(back), 4, 0) for back in range(1, 30)]
+    linked = linked_runs(facts(spark, runs)).orderBy("incident_key").collect()
+    keys = [(row.emergency_key, row.ambiguous_key) for row in linked[:5]]
+    assert keys == [(1, None), (1, None), (3, 3), (4, 3), (5, None)]
+    assert linked[2].chance == linked[3].chance > 0.005
+
+
+def test_stragglers_count_for_their_county_but_do_not_bend_the_trend(spark):
+    def runs(county, year, count):
+        days = (date(year, number % 12 + 1, 1) for number in range(count))
+        return [{"incident_county": county, "incident_dt": day} for day in days]
+
+    history = [*runs("YEW", 1900, 1), *runs("ELM", 2020, 5)]
+    for year in range(2021, 2025):
+        history += runs("ALDER", year, 500 + 100 * (year - 2021))
+    forecast = forecast_year(facts(spark, history), 2025).groupBy("incident_county")
+    totals = dict(forecast.sum("forecast_incidents").collect())
+    assert totals["ELM"] > 0 and sum(totals.values()) == pytest.approx(900, rel=0.01)
+
+
+def test_units_are_linked_by_scene_and_amendments_by_report_number(spark):
+    names = ("agency_id", "report_no", "notified_at", "scene_east_m")
+    alarm, minutes = datetime(2024, 12, 31, 23, 58), timedelta(minutes=1)
+    cases = [
+        ((1, "a-1", alarm, -20), 1),
+        ((2, "a-1", alarm + 9 * minutes, 50), 1),
+        ((3, None, alarm + 20 * minutes, 130), 1),
+        ((1, " A-1", alarm + 600 * minutes, 9000), 1),
+        ((1, "a-1", alarm + timedelta(days=300), -20), 5),
+        ((4, " ", alarm, 1000), 6),
+        ((4, "", alarm + 60 * minutes, 1000), 7),
+        ((5, None, None, None), 8),
+        ((5, None, None, None), 8),
+        ((6, None, None, None), 10),
+    ]
+    runs = [
+        dict(zip(names, run), incident_key=key, scene_north_m=0)
+        for key, (run, _) in enumerate(cases, start=1)
+    ]
+    linked = linked_unit_runs(table(spark, "unit_runs", runs)).orderBy("incident_key").collect()
+    assert [row.emergency_key for row in linked] == [key for _, key in cases]
+    assert [row.linked_runs for row in linked] == [4, 4, 4, 4, 1, 1, 1, 2, 2, 1]
+
+
+def test_every_unit_run_belongs_to_one_emergency(spark, tables_dir):
+    linked = jobs.link_unit_runs(spark, tables_dir).toPandas()
+    assert len(linked) == scalar(tables_dir, "SELECT count(*) FROM unit_runs")
+    assert linked.linked_runs[linked.is_first_run].sum() == len(linked)
