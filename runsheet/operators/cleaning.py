@@ -29,9 +29,14 @@ FRACTIONAL_MINUTES = "Non-integer value in column: {}"
 
 
 class Rule(NamedTuple):
-    reason: str
+    wording: str
+    column: str
     broken: Column
 
+    @property
+    def reason(self) -> str:
+        return self.wording.format(self.column)
+
 
 class Split(NamedTuple):
     """Every input row is in exactly one of the two."""
@@ -68,15 +73,15 @@ def row_rules(fields: tuple[Field, ...] = RUN_FIELDS) -> tuple[Rule, ...]:
         name = field.name
         if field.role is Role.DATE:
             unreadable = values[field].isNull() & is_filled(F.col(name))
-            dates.append(Rule(UNPARSEABLE_DATE.format(name), unreadable))
+            dates.append(Rule(UNPARSEABLE_DATE, name, unreadable))
         if field.role is Role.MINUTES:
             faults = minutes_faults(values[field])
-            ranges.append(Rule(NEGATIVE_MINUTES.format(name), faults["negative"]))
-            ranges.append(Rule(OVERSIZED_MINUTES.format(name), faults["overflow"]))
-            fractions.append(Rule(FRACTIONAL_MINUTES.format(name), faults["fraction"]))
+            ranges.append(Rule(NEGATIVE_MINUTES, name, faults["negative"]))
+            ranges.append(Rule(OVERSIZED_MINUTES, name, faults["overflow"]))
+            fractions.append(Rule(FRACTIONAL_MINUTES, name, faults["fraction"]))
         if field.required:
             blank = F.isnull(name) | ~is_filled(F.col(name))
-            required.append(Rule(MISSING_REQUIRED.format(name), blank))
+            required.append(Rule(MISSING_REQUIRED, name, blank))
     return (*dates, *ranges, *required, *fractions)
 
 

@@ -1,14 +1,2 @@
-WITH runs AS (
-    SELECT agency_id, incident_dt,
-        lead(incident_dt, 1, DATE '2026-01-01') OVER (agency ORDER BY incident_dt) AS next_dt,
-        count(*) OVER agency AS runs,
-        DATE '2026-01-01' - min(incident_dt) OVER agency AS days
-    FROM incident_facts
-    WHERE agency_id IS NOT NULL AND year(incident_dt) BETWEEN 2021 AND 2025
-    WINDOW agency AS (PARTITION BY agency_id)
-)
-SELECT agency_id, incident_dt + 1 AS first_silent_day, next_dt - 1 AS last_silent_day,
-    CAST(next_dt - incident_dt - 1 AS INTEGER) AS silent_days,
-    silent_days * runs / days AS expected_runs, year(next_dt) = 2026 AS still_silent
-FROM runs
-WHERE expected_runs >= 7
+-- uses: days_with_facts as active_days, silences
+SELECT * FROM silences

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.operators.checks import check_report, separate_offenders
 from runsheet.operators.constraints import overwide_values
 from runsheet.operators.repeats import overlapping_batches
 from runsheet.plans.audits import feed, stored
+from runsheet.plans.audits.bad_records import bad_records
+from runsheet.plans.audits.silences import reporting_gaps
 from runsheet.schema import GEOGRAPHY, LOADED_AT
 from runsheet.sources.extracts import (
     read_batches,
@@ -156,6 +156,16 @@ def orphan_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.key_health(read_facts(spark, tables_dir), read_dimensions(spark, tables_dir))
 
 
+def locate_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace every malformed or invalid record of the station files to its line, for the sender.
+
+    Returns one row per such record of a file with a usable header: the line on which it begins, its
+    number among the data records, and its ``problem``. That is broken quoting, a wrong number of
+    fields, or the first row rule it breaks, the last with the column and its value as delivered.
+    """
+    return bad_records(read_table(spark, tables_dir, "feed_files"))
+
+
 def dimension_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how many facts name each dimension member, and when they last did.
 
@@ -165,19 +175,22 @@ def dimension_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.member_usage(read_facts(spark, tables_dir), read_dimensions(spark, tables_dir))
 
 
-def agency_reporting_gaps(
-    spark: SparkSession,
-    tables_dir: str,
-    first_day: date = date(2021, 1, 1),
-    last_day: date = date(2025, 12, 31),
-) -> DataFrame:
-    """Find the stretches in which an agency reported no run although it usually would.
+def agency_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the stretches in which an agency has no fact although the others reported as usual.
+
+    Such a silence points to a delivery that never arrived. Returns one row per stretch that is too
+    long for chance, with the days of activity that were to be expected in it; ``still_silent``
+    marks those that last to the end of the data. Sound data gives no row 19 times out of 20.
+    """
+    return reporting_gaps(read_facts(spark, tables_dir))
+
+
+def unit_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the stretches in which an agency's units filed no record.
 
-    Such a silence points to a delivery that never arrived. Returns one row per stretch in which
-    seven runs or more were to be expected; ``still_silent`` marks those that last to the period's
-    end.
+    The test and the result are those of ``agency_reporting_gaps``.
     """
-    return stored.reporting_gaps(read_facts(spark, tables_dir), first_day, last_day)
+    return reporting_gaps(read_table(spark, tables_dir, "unit_runs"))
 
 
 def milestone_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

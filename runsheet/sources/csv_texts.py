@@ -21,6 +21,7 @@ from runsheet.sources.csv_format import (
     field_values,
     header_names,
     header_problem,
+    is_soundly_quoted,
 )
 
 TEXT = "csv_text"
@@ -96,3 +97,33 @@ def file_records(files: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> Data
         .withColumn("_values", field_values(F.col("_record")))
         .select(*carried, *bound_fields("_values", "_positions", fields))
     )
+
+
+def numbered_records(files: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
+    """All records, damaged ones too, of the files ``with_verdict`` that have a usable header.
+
+    Beside the file's other columns and the fields, each has its ``record_no`` (0 for the header),
+    whether it ``is_sound`` in its quoting and ``fits`` the header, and the line feeds that lie
+    between it and the record before (``breaks_before``) and within it (``breaks_within``).
+    """
+    carried = [name for name in files.columns if name not in (TEXT, HEADER, "verdict")]
+    matches, record = F.regexp_extract_all(TEXT, F.lit(_NEXT_RECORD), 0), F.col("_record")
+    lead = F.when(F.col("record_no") == 0, OPTIONAL_MARK).otherwise("")
+    skipped = F.concat(F.lit(r"\A"), lead, F.lit(_EMPTY_LINES))
+    matched, within = (F.regexp_count(text, F.lit("\n")) for text in ("_match", record))
+    return (
+        files.where(F.isnotnull(HEADER) & header_problem(F.col(HEADER), fields).isNull())
+        .withColumn("_positions", field_positions(F.col(HEADER), fields))
+        .select(*carried, HEADER, "_positions", F.posexplode(matches).alias("record_no", "_match"))
+        .withColumn("_record", F.regexp_replace("_match", skipped, ""))
+        .withColumn("_values", field_values(record))
+        .select(
+            *carried,
+            "record_no",
+            is_soundly_quoted(record).alias("is_sound"),
+            (F.size("_values") == F.size(HEADER)).alias("fits"),
+            (matched - within).alias("breaks_before"),
+            within.alias("breaks_within"),
+            *bound_fields("_values", "_positions", fields),
+        )
+    )

@@ -9,8 +9,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from runsheet.plans.audits.bad_records import bad_records
 from runsheet.plans.audits.feed import resent_files
-from runsheet.plans.audits.jobs import resent_station_files
+from runsheet.plans.audits.jobs import locate_bad_records, resent_station_files
 from runsheet.plans.loads.jobs import multi_year_file_load
 from runsheet.plans.staging.jobs import csv_file_audit, csv_to_bronze
 from runsheet.runtime import Scratch
@@ -289,3 +290,38 @@ def test_each_part_of_a_delivery_is_bound_by_its_own_header(spark, tmp_path):
     records = read_delivery(spark, str(tmp_path))
     shown = records.select("incident_dt", "incident_county", "ragged_record")
     assert_same_rows(shown, [("1", "a", False), ("2", "b", False)])
+
+
+def test_bad_records_are_traced_to_their_lines(spark):
+    header = "incident_county,incident_dt"
+    texts = [
+        f'{BYTE_ORDER_MARK}\n{header}\r\n"a\nb",2024-01-01\n\r\n" ",2024-01-01\na, soon\r\nb\n',
+        f'{header}\n"a"b,2024-01-01\n,\n',
+        f'{header}\n{BYTE_ORDER_MARK}\n\n"open,\n,\n',
+        '"incident_"county,incident_dt\n,\n',
+        "incident_county\n,\n",
+        None,
+    ]
+    files = [{"file_id": key, "csv_text": text} for key, text in enumerate(texts)]
+    assert_same_rows(
+        bad_records(table(spark, "feed_files", files)).drop("source_file"),
+        [
+            (0, 6, 2, "Null in required column: incident_county", "incident_county", " "),
+            (0, 7, 3, "Unparseable date in column: incident_dt", "incident_dt", " soon"),
+            (0, 8, 4, "Wrong field count", None, None),
+            (1, 2, 1, "Broken quoting", None, None),
+            (2, 2, 1, "Wrong field count", None, None),
+            (2, 4, 2, "Broken quoting", None, None),
+        ],
+    )
+
+
+def test_located_records_agree_with_the_audit_and_the_rejects(
+    spark, tables_dir, audited_files, files_as_feed
+):
+    located = locate_bad_records(spark, tables_dir).collect()
+    malformed = {row.file_id for row in located if row.column_name is None}
+    assert malformed == {key for key, file in audited_files.items() if file.verdict == "ragged"}
+    rejects = f"SELECT etl_batch_id, reject_reason FROM ({statement('quarantine_rejects')})"
+    found = [(row.file_id, row.problem) for row in located if row.file_id not in malformed]
+    assert_same_rows(found, files_as_feed.execute(rejects).fetchall())
