@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runsheet.operators.keys import last_key
 from runsheet.plans.history.notices import VERSION_KEY, rebuild_history, store_notices
 from runsheet.plans.history.versions import certified_levels, change_effects, interval_problems
-from runsheet.schema import LEVEL_VERSION, STRING, columns
+from runsheet.schema import BIGINT, LEVEL_VERSION, STRING, columns
 from runsheet.sources.catalog import Namespace, Table
 from runsheet.sources.extracts import read_facts, read_table
 
@@ -31,9 +31,10 @@ def apply_level_changes(
     notices = read_table(spark, tables_dir, "agency_changes")
     history = Table(namespace, "agency_versions", LEVEL_VERSION)
     quarantine = Table(namespace, "quarantined_notices", columns(notices.schema, reason=STRING))
+    judged = Table(namespace, "judged_notices", columns(change_id=BIGINT))
     if history.is_empty():
         history.replace(versions)
-    store_notices(history, quarantine, notices)
+    store_notices(history, quarantine, judged, notices)
     was_stored = F.col(VERSION_KEY) <= last_key(versions, VERSION_KEY).scalar()
     return history.read().withColumn("stored_key", F.when(was_stored, F.col(VERSION_KEY)))
 

@@ -18,6 +18,7 @@ from runsheet.schema import AGENCY, FIELDS, LEVEL, LEVEL_VERSION, STRING
 from runsheet.sources.catalog import Table
 
 CHANGE_DATE = "change_date"
+CHANGE_ID = "change_id"
 VERSION_KEY = "version_key"
 
 
@@ -101,8 +102,14 @@ def apply_notices(history: DataFrame, notices: DataFrame) -> Applied:
     )
 
 
-def store_notices(history: Table, quarantine: Table, notices: DataFrame) -> None:
-    """Apply notices to a stored history; the closed and the new versions appear in one swap."""
-    applied = apply_notices(history.read(), notices)
-    quarantine.append(applied.quarantined.join(quarantine.read(), "change_id", "left_anti"))
+def store_notices(history: Table, quarantine: Table, judged: Table, notices: DataFrame) -> None:
+    """Apply notices to a stored history; the closed and the new versions appear in one swap.
+
+    A notice that was accepted would look late the next time. ``judged`` therefore lists the ids
+    that have had their verdict, and is written before the history so that a rerun completes it.
+    """
+    applied, known = apply_notices(history.read(), notices), judged.read()
+    refused = applied.quarantined.join(known, CHANGE_ID, "left_anti")
+    quarantine.append(refused.join(quarantine.read(), CHANGE_ID, "left_anti"))
+    judged.append(notices.select(CHANGE_ID).subtract(known))
     history.replace(applied.history)
