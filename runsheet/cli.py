@@ -19,7 +19,7 @@ from runsheet.functions.provenance import utc_now
 from runsheet.operators.frames import local_frame
 from runsheet.registry import all_jobs, purpose
 from runsheet.runtime import materialize
-from runsheet.schema import BATCH, BATCH_ID
+from runsheet.schema import BATCH, BATCH_ID, LOAD
 from runsheet.session import open_session
 from runsheet.sources.drop_folder import DropFolder
 from runsheet.streaming import sinks
@@ -28,6 +28,7 @@ from runsheet.warehouse import recovery, restatement
 from runsheet.warehouse.deliveries import load_folder
 from runsheet.warehouse.load import RUN, SUCCESS
 from runsheet.warehouse.reconciliation import reconcile
+from runsheet.warehouse.resubmission import resubmit
 from runsheet.warehouse.runs import FULL, INCREMENTAL, LoadFailed, Settings, load_file, preview_file
 from runsheet.warehouse.store import ENVIRONMENTS, RUN_COUNTS, Warehouse
 
@@ -68,71 +69,92 @@ def _load(settings: Settings, arguments: Namespace) -> bool:
 
 def _load_folder(settings: Settings, arguments: Namespace) -> bool:
     """load a folder of CSV files, each as a batch"""
-    warehouse = _warehouse(settings)
-    arrivals = DropFolder(warehouse.spark, arguments.folder).arrivals()
-    return _log_totals(load_folder(warehouse, arrivals, arguments.name, settings.bound))
+    with settings.changing(open_session()) as warehouse:
+        arrivals = DropFolder(warehouse.spark, arguments.folder).arrivals()
+        return _log_totals(load_folder(warehouse, arrivals, arguments.name, settings.bound))
 
 
 def _watch(settings: Settings, arguments: Namespace) -> bool:
     """stage each file that arrives in a folder, exactly once"""
-    warehouse = _warehouse(settings)
-    folder = DropFolder(warehouse.spark, arguments.folder)
-    if arguments.to_gold:
-        writer = sinks.loading_files(folder, warehouse, arguments.name, settings.bound)
-    else:
-        writer = sinks.staging_files(folder, warehouse, arguments.name)
-    if arguments.once:
-        writer = writer.trigger(availableNow=True)
-    checkpoint = warehouse.operations.folder / "checkpoints" / arguments.name
-    sinks.start(warehouse.spark, writer, checkpoint.path).awaitTermination()
+    with settings.changing(open_session()) as warehouse:
+        folder = DropFolder(warehouse.spark, arguments.folder)
+        if arguments.to_gold:
+            writer = sinks.loading_files(folder, warehouse, arguments.name, settings.bound)
+        else:
+            writer = sinks.staging_files(folder, warehouse, arguments.name)
+        if arguments.once:
+            writer = writer.trigger(availableNow=True)
+        checkpoint = warehouse.operations.folder / "checkpoints" / arguments.name
+        sinks.start(warehouse.spark, writer, checkpoint.path).awaitTermination()
     return True
 
 
 def _compact(settings: Settings, arguments: Namespace) -> bool:
     """merge the small loads that a stream has written"""
-    warehouse = _warehouse(settings)
-    tables = [*chain.from_iterable(warehouse.layers()), warehouse.run_log]
-    log.info("finished: %s", compact(tables, arguments.name, arguments.through))
+    with settings.changing(open_session()) as warehouse:
+        tables = [*chain.from_iterable(warehouse.layers()), warehouse.run_log]
+        log.info("finished: %s", compact(tables, arguments.name, arguments.through))
     return True
 
 
 def _replay(settings: Settings, arguments: Namespace) -> bool:
     """rebuild Silver and the facts from Bronze; also completes a stopped load"""
-    return _log_totals(recovery.replay(_warehouse(settings), arguments.loads, settings.bound))
+    with settings.changing(open_session()) as warehouse:
+        return _log_totals(recovery.replay(warehouse, arguments.loads, settings.bound))
 
 
 def _rescue(settings: Settings, arguments: Namespace) -> bool:
     """quarantine the rows that stopped loads at the gate, and load the rest"""
-    warehouse = _warehouse(settings)
-    if unknown := set(arguments.loads) - warehouse.run_log.loads():
-        raise ValueError(f"the run log knows nothing of: {', '.join(sorted(unknown))}")
-    runs = materialize(warehouse.run_log.read(arguments.loads).select(*RUN.names))
-    return _log_totals(recovery.rescue(warehouse, runs))
+    with settings.changing(open_session()) as warehouse:
+        if unknown := set(arguments.loads) - warehouse.run_log.loads():
+            raise ValueError(f"the run log knows nothing of: {', '.join(sorted(unknown))}")
+        runs = materialize(warehouse.run_log.read(arguments.loads).select(*RUN.names))
+        return _log_totals(recovery.rescue(warehouse, runs))
+
+
+def _resubmit(settings: Settings, arguments: Namespace) -> bool:
+    """repair the reject files that are still waiting, and load them as follow-up batches"""
+    with settings.changing(open_session()) as warehouse:
+        outcomes = resubmit(warehouse, arguments.date_format).groupBy("outcome").count()
+        log.info("finished: all rejects so far by outcome: %s", dict(outcomes.collect()))
+    return True
 
 
 def _roll_back(settings: Settings, arguments: Namespace) -> bool:
     """delete batches from Bronze, Silver, the rejects and the facts"""
-    warehouse = _warehouse(settings)
-    batches = ({BATCH: batch} for batch in arguments.batches)
-    recovery.roll_back(warehouse, local_frame(warehouse.spark, batches, BATCH_ID))
+    with settings.changing(open_session()) as warehouse:
+        batches = ({BATCH: batch} for batch in arguments.batches)
+        loads = recovery.roll_back(warehouse, local_frame(warehouse.spark, batches, BATCH_ID))
+    for path in warehouse.retired_folders():
+        if path.rpartition(f"/{LOAD}=")[2] in loads:
+            log.warning("written by an earlier run, so left for you to delete: %s", path)
     log.info("finished: no layer holds rows of %s", arguments.batches)
     return True
 
 
 def _restate(settings: Settings, arguments: Namespace) -> bool:
     """correct the stored dimensions and facts"""
-    warehouse = _warehouse(settings)
-    read = warehouse.spark.read.parquet
-    if arguments.complaints:
-        members = restatement.revise_complaints(warehouse, read(arguments.complaints))
-        log.info("complaints changed: %d", members.where("change_kind <> 'unchanged'").count())
-    if arguments.counties:
-        changes = restatement.correct_counties(warehouse, read(arguments.counties))
-        log.info("facts with a corrected county: %d", changes.count())
-    if arguments.drop_reloaded:
-        log.info("reloaded facts dropped: %d", restatement.drop_superseded(warehouse).count())
-    if arguments.backfill_keys:
-        log.info("facts that gained a key: %d", restatement.backfill_keys(warehouse).count())
+    with settings.changing(open_session()) as warehouse:
+        read = warehouse.spark.read.parquet
+        if arguments.complaints:
+            members = restatement.revise_complaints(warehouse, read(arguments.complaints))
+            log.info("complaints changed: %d", members.where("change_kind <> 'unchanged'").count())
+        if arguments.counties:
+            changes = restatement.correct_counties(warehouse, read(arguments.counties))
+            log.info("facts with a corrected county: %d", changes.count())
+        if arguments.drop_reloaded:
+            log.info("reloaded facts dropped: %d", restatement.drop_superseded(warehouse).count())
+        if arguments.backfill_keys:
+            log.info("facts that gained a key: %d", restatement.backfill_keys(warehouse).count())
+    return True
+
+
+def _mirror(settings: Settings, _arguments: Namespace) -> bool:
+    """bring the environment's database up to date, for example after it was unreachable"""
+    mirror = settings.mirror(_warehouse(settings))
+    if mirror is None:
+        raise ValueError(f"no database is set for {settings.environment}")
+    mirror.update()
     return True
 
 
@@ -181,6 +203,7 @@ def _warehouse_options() -> ArgumentParser:
     options.add_argument("--load-mode", choices=(FULL, INCREMENTAL))
     options.add_argument("--from-date", type=date.fromisoformat, help="bound in incremental mode")
     options.add_argument("--log-dir", help="local folder for one log file per call")
+    options.add_argument("--reject-dir", help="folder in which each load leaves its reject files")
     return options
 
 
@@ -214,6 +237,8 @@ def _parser() -> ArgumentParser:
     add("rescue", _rescue).add_argument("loads", nargs="+", help="such as batch-1775021412")
     add("rollback", _roll_back).add_argument("batches", nargs="+", type=int, help="batch ids")
     add("verify", _verify).add_argument("loads", nargs="*", help="all loads if none is named")
+    add("resubmit", _resubmit).add_argument("--date-format", default="DD.MM.YYYY")
+    add("mirror", _mirror)
     add("retired", _list_retired)
 
     restate = add("restate", _restate)

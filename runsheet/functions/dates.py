@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,15 @@ OTHER_FORMATS = (
 )
 
 
+def fixed_width_format(picture: str) -> str:
+    """The format for a picture such as 'DD.MM.YYYY', in which every letter is exactly one digit."""
+    if sorted(re.findall("D+|M+|Y+|[{}]", picture)) != ["DD", "MM", "YYYY"]:
+        raise ValueError(f"{picture!r} must hold DD, MM and YYYY once each, and no braces")
+    literal = re.escape(picture)
+    digits, parts = re.sub("[DMY]", r"\\d", literal), re.sub(r"([DMY])\1+", r"{\1}", literal)
+    return f"(?={digits}){parts}"
+
+
 def _rewritten_as_iso(text: Column, formats: tuple[str, ...]) -> Column:
     """Y-M-D from whichever format matches, in one pass; '--' if none does.
 

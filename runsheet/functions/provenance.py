@@ -18,6 +18,11 @@ def source_year(path: Column | str) -> Column:
     return F.regexp_substr(name, F.lit(YEAR_IN_NAME)).cast(SMALLINT)
 
 
+def path_of_uri(uri: Column) -> Column:
+    """A file's URI with its percent escapes undone; a plus sign is just that."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def compact_time(moment: Column) -> Column:
     """A zoneless timestamp as YYYYMMDD_HHMMSS, whatever the session's time zone."""
     return F.translate(F.substring(moment.cast("string"), 1, 19), " -:", "_")

@@ -60,13 +60,13 @@ def any_tripped(checks: Sequence[Check], severity: str) -> Column:
     return reduce(or_, tripped, F.lit(False))
 
 
-def check_counts(rows: DataFrame, checks: Sequence[Check] = GATE) -> DataFrame:
+def check_counts(rows: DataFrame, checks: Sequence[Check] = GATE, **figures: Column) -> DataFrame:
     """One row per batch in ``rows``, with a count column for each check. Works on streams too."""
     counts = (F.count_if(F.expr(check.condition)).alias(check.name) for check in checks)
-    return rows.groupBy(BATCH).agg(*counts)
+    return rows.groupBy(BATCH).agg(*counts, *(each.alias(name) for name, each in figures.items()))
 
 
-def rate_counts(counts: DataFrame, checks: Sequence[Check] = GATE) -> DataFrame:
+def rate_counts(counts: DataFrame, checks: Sequence[Check] = GATE, *carried: str) -> DataFrame:
     """Turn ``check_counts`` into one row per batch and check, with the batch's verdict."""
     outcomes = {
         check.name: {
@@ -78,15 +78,21 @@ def rate_counts(counts: DataFrame, checks: Sequence[Check] = GATE) -> DataFrame:
         }
         for check in checks
     }
-    passed = ~any_tripped(checks, HARD)
-    return counts.select(BATCH, labelled_rows("check_name", outcomes), passed.alias("batch_passed"))
+    passed = (~any_tripped(checks, HARD)).alias("batch_passed")
+    return counts.select(BATCH, labelled_rows("check_name", outcomes), passed, *carried)
 
 
-def check_report(rows: DataFrame, batches: DataFrame, checks: Sequence[Check] = GATE) -> DataFrame:
-    """Run every check on each of the ``batches``, including those without a row."""
+def check_report(
+    rows: DataFrame, batches: DataFrame, checks: Sequence[Check] = GATE, **figures: Column
+) -> DataFrame:
+    """Run every check on each of the ``batches``, including those without a row.
+
+    ``figures`` are further aggregates per batch, which are taken in the same pass.
+    """
     started = batches.select(BATCH, "started_at")
-    counts = check_counts(rows.join(started, BATCH), checks)
-    return rate_counts(batches.select(BATCH).join(counts, BATCH, "left").fillna(0), checks)
+    counts = check_counts(rows.join(started, BATCH), checks, **figures)
+    complete = batches.select(BATCH).join(counts, BATCH, "left").fillna(0)
+    return rate_counts(complete, checks, *figures)
 
 
 def failed_checks(checks: Sequence[Check] = GATE) -> Column:

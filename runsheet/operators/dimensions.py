@@ -6,7 +6,8 @@ broadcasts a dimension while its stored size allows and falls back to a skew-spl
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import chain
 from operator import eq
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,19 @@ def earliest_load_dates(rows: DataFrame) -> DataFrame:
     return rows.groupBy(BATCH).agg(F.min(LOADED_AT).cast(DATE).alias("effective_from"))
 
 
+def first_spellings(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """From one scan, the distinct values of each ``dimension``, each with its first batch.
+
+    A dimension's share of the result stands in for ``rows`` in ``unseen_members``.
+    """
+    sets = [[*each.natural_key, *each.attributes] for each in dimensions]
+    owner = F.coalesce(
+        *(F.when(F.grouping(each.natural_key[0]) == 0, each.name) for each in dimensions)
+    )
+    groups = rows.groupingSets(sets, *chain.from_iterable(sets))
+    return groups.agg(F.min(BATCH).alias(BATCH), owner.alias("dimension"))
+
+
 def _least_of_first_batch(name: str) -> Column:
     """The first batch's least value: by lower case, then by spelling, and null only if all are."""
     ranked = F.struct(BATCH, F.isnull(name), F.lower(name), F.col(name).alias("value"))

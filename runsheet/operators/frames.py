@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from runsheet.functions.records import labelled_rows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:

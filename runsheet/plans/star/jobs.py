@@ -15,6 +15,7 @@ from runsheet.operators.corrections import final_county_names
 from runsheet.operators.dimensions import ADDED_BY, earliest_load_dates
 from runsheet.operators.frames import union_all
 from runsheet.plans.loads.jobs import FROM_DATE
+from runsheet.plans.loads.star_schema import with_star_schema
 from runsheet.runtime import materialize
 from runsheet.schema import (
     BATCH,
@@ -27,7 +28,13 @@ from runsheet.schema import (
     RUN_COLUMNS,
     Dimension,
 )
-from runsheet.sources.extracts import read_dimensions, read_facts, read_staged, read_table
+from runsheet.sources.extracts import (
+    read_dimensions,
+    read_facts,
+    read_staged,
+    read_table,
+    table_path,
+)
 from runsheet.warehouse import restatement
 from runsheet.warehouse.recovery import append_facts
 from runsheet.warehouse.store import Warehouse
@@ -129,9 +136,7 @@ def load_fact(
     A row whose county, complaint or provider has no member keeps a null key. A batch with negative
     minutes breaks the table's constraint and loads nothing. Returns the added facts.
     """
-    warehouse = (warehouse or Warehouse.temporary(spark)).adopt(
-        read_dimensions(spark, tables_dir), read_facts(spark, tables_dir)
-    )
+    warehouse = with_star_schema(warehouse or Warehouse.temporary(spark), tables_dir)
     added = append_facts(warehouse, read_staged(spark, tables_dir))
     return added.select(INCIDENT_KEY, BATCH, *RUN_COLUMNS, *DIMENSION_KEYS)
 
@@ -144,8 +149,8 @@ def backfill_fact_keys(
     Keys that are set never change, and only loads that gain a key are rewritten. Returns the facts
     that gained one, with their three keys and how many were filled.
     """
-    stored = read_dimensions(spark, tables_dir), read_facts(spark, tables_dir)
-    return restatement.backfill_keys((warehouse or Warehouse.temporary(spark)).adopt(*stored))
+    warehouse = with_star_schema(warehouse or Warehouse.temporary(spark), tables_dir)
+    return restatement.backfill_keys(warehouse)
 
 
 def drop_reloaded_facts(
@@ -158,7 +163,8 @@ def drop_reloaded_facts(
     batch that keeps the run and its number of copies there.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    return restatement.drop_superseded(warehouse.adopt(facts=read_facts(spark, tables_dir)))
+    warehouse.adopt(facts=table_path(tables_dir, "incident_facts"))
+    return restatement.drop_superseded(warehouse)
 
 
 def refresh_monthly_summary(
@@ -168,11 +174,11 @@ def refresh_monthly_summary(
 
     The loaded facts are summarized once. The staged batches are then folded in without reading them
     again, late incidents into the months they belong to. Negative minutes do not count as timed.
-    Returns the stored summary.
+    A later call summarizes only what has changed. Returns the stored summary.
     """
     summary = MonthlySummary((warehouse or Warehouse.temporary(spark)).operations)
-    summary.fold_in(read_facts(spark, tables_dir), origin="loaded")
-    summary.fold_in(read_staged(spark, tables_dir), origin="staged")
+    summary.refresh(loaded=read_facts(spark, tables_dir))
+    summary.refresh(staged=read_staged(spark, tables_dir))
     return summary.read()
 
 
@@ -215,6 +221,6 @@ def apply_county_corrections(
     """
     stored = {GEOGRAPHY: read_table(spark, tables_dir, GEOGRAPHY.table)}
     warehouse = warehouse or Warehouse.temporary(spark)
-    warehouse.adopt(stored, read_facts(spark, tables_dir))
+    warehouse.adopt(stored, table_path(tables_dir, "incident_facts"))
     corrections = read_table(spark, tables_dir, "county_corrections")
     return restatement.correct_counties(warehouse, corrections)

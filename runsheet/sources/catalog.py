@@ -1,16 +1,16 @@
 """External catalog tables that are changed by writing new files and pointing the catalog at them.
 
 No write overwrites a file, so a failed one leaves the table whole. Superseded files are deleted
-only by the table object that wrote them; those of earlier runs stay on disk, outside the table.
+only by the application that wrote them; those of earlier runs stay on disk, outside the table.
 A catalog that has forgotten a table finds its data again. One application writes at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,11 +84,18 @@ class Namespace:
         return f"`{self.name}`.`{plain_name(table)}`"
 
 
+@cache
+def _own_versions(application_id: str, table_path: str) -> dict[str, NewFolder]:
+    """What this application wrote to a table and may delete again, however often it opens it."""
+    return {}
+
+
 class _Versions:
     """A table's folders ``v0``, ``v1``, ...: one for each write, valid once it is marked done."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self.own = _own_versions(folder.spark.sparkContext.applicationId, folder.path)
 
     def _numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.folder.names("v") if name[1:].isdigit())
@@ -101,7 +108,11 @@ class _Versions:
         return [version for version in self.all() if (version / DONE).exists()]
 
     def begin(self) -> NewFolder:
-        return NewFolder(self.folder, f"v{max(self._numbers(), default=-1) + 1}")
+        version = NewFolder(self.folder, f"v{max(self._numbers(), default=-1) + 1}")
+        # A number comes up again only if somebody has deleted the folder that had it.
+        for gone in [key for key, folder in self.own.items() if folder.name == version.name]:
+            del self.own[gone]
+        return version
 
     def finish(self, version: NewFolder) -> None:
         (version / DONE).create()
@@ -114,7 +125,6 @@ class Table:
         self.spark, self.schema = namespace.spark, schema.toNullable()
         self.name = namespace.qualified(name)
         self._versions = _Versions(namespace.folder / name)
-        self._written: deque[NewFolder] = deque()
         if self.spark.catalog.tableExists(self.name):
             return
         location = self._current_folder()
@@ -150,9 +160,10 @@ class Table:
         rows.select(*self.schema.names).to(self.schema).write.parquet(version.path, "append")
         self._versions.finish(version)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(version.path)}")
-        self._written.append(version)
-        if len(self._written) > VERSIONS_KEPT:
-            self._written.popleft().remove()
+        own = self._versions.own
+        own[version.name] = version
+        if len(own) > VERSIONS_KEPT:
+            own.pop(next(iter(own))).remove()
 
 
 @dataclass(frozen=True, eq=False)
@@ -186,14 +197,13 @@ class LoadTable:
         options: Mapping[str, str] | None = None,
         subpartition: str | None = None,
     ):
-        self.spark, self.schema = namespace.spark, schema
+        self.spark, self.schema = namespace.spark, schema.toNullable()
         self.name = namespace.qualified(name)
         self._format, self._options = file_format, dict(options or {})
         self._subpartition = subpartition
         self._partitioning = [LOAD, subpartition] if subpartition else [LOAD]
-        self._stored_schema = columns(schema, **dict.fromkeys(self._partitioning, STRING))
+        self._stored_schema = columns(self.schema, **dict.fromkeys(self._partitioning, STRING))
         self._versions = _Versions(namespace.folder / name)
-        self._written: dict[str, Draft] = {}
         if not self.spark.catalog.tableExists(self.name):
             self._create()
 
@@ -255,6 +265,11 @@ class LoadTable:
         """The loads that have rows here, taken from the catalog without reading data."""
         return set(self._partitions().values())
 
+    def locations(self) -> dict[str, str]:
+        """Where each load lies. Files never change, so a load changes only by moving."""
+        folders = self._current_folders()
+        return {load: folders[load].path for load in self._partitions().values()}
+
     def read(self, loads: Collection[str] | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
         return rows if loads is None else rows.where(is_in_loads(loads))
@@ -278,9 +293,10 @@ class LoadTable:
         self._versions.finish(draft.folder)
         changed = _load_folders(draft.folder)
         self._point_to(changed, registered)
-        for superseded in {self._written[load] for load in changed if load in self._written}:
-            superseded.discard(changed)
-        self._written |= dict.fromkeys(changed, draft)
+        own = self._versions.own
+        for superseded in {own[load] for load in changed if load in own}:
+            superseded.remove_entries([folder.name for folder in changed.values()])
+        own |= dict.fromkeys(changed, draft.folder)
 
     def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Draft and publish ``rows``, which may be computed from this table."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from runsheet.functions.provenance import path_of_uri
 from runsheet.operators.frames import local_frame
 from runsheet.runtime import Scratch, materialize
 from runsheet.schema import BIGINT, INT, STRING, columns
@@ -72,8 +73,7 @@ class DropFolder:
     def _identified(self, files: DataFrame) -> DataFrame:
         file = F.col("file")
         if self.manifest is None:
-            path = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
-            modified = F.timestamp_millis("modified")
+            path, modified = path_of_uri(file), F.timestamp_millis("modified")
             return files.select(
                 file,
                 F.shiftrightunsigned(F.xxhash64(path, modified), 1).alias("file_id"),

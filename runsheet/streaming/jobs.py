@@ -23,11 +23,12 @@ from runsheet.schema import (
     GEOGRAPHY,
     INCIDENT_KEY,
     LEVEL,
+    LOAD,
     PROVIDERS,
     RAW_RUN,
     RUN_COLUMNS,
 )
-from runsheet.sources.catalog import LoadTable, Namespace, Table
+from runsheet.sources.catalog import LoadTable, Namespace
 from runsheet.sources.csv_format import OK
 from runsheet.sources.extracts import (
     read_batches,
@@ -45,9 +46,9 @@ from runsheet.warehouse.store import Warehouse
 def _kept_current(
     backfill: Backfill, aggregates: DataFrame, name: str, keys: Sequence[str]
 ) -> DataFrame:
-    table = Table(Namespace.temporary(backfill.spark), name, aggregates.schema)
+    table = LoadTable(Namespace.temporary(backfill.spark), name, aggregates.schema)
     backfill.run(sinks.upserting(aggregates, table, keys))
-    return table.read()
+    return table.read().drop(LOAD)
 
 
 def stream_file_ingest(

@@ -22,11 +22,11 @@ from runsheet.operators.frames import join_groups
 from runsheet.runtime import Scratch, concurrently, is_single_process
 from runsheet.schema import BATCH, LOAD, LOADED_AT
 from runsheet.session import BULK_WRITE, session_defaults
-from runsheet.sources.catalog import LoadTable, Table
+from runsheet.sources.catalog import LoadTable
 from runsheet.sources.csv_format import NO_HEADER
 from runsheet.sources.drop_folder import Arrivals, DropFolder
 from runsheet.warehouse.deliveries import land_folder, load_folder
-from runsheet.warehouse.layout import in_shared_load
+from runsheet.warehouse.layout import in_shared_load, loads_in
 from runsheet.warehouse.store import BRONZE, Warehouse
 
 # State that is kept without a watermark can outgrow the heap, so it goes to RocksDB.
@@ -59,14 +59,21 @@ def appending(rows: DataFrame, table: LoadTable, name: str) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(write)
 
 
-def upserting(aggregates: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregation, by swapping in the groups that changed."""
+def upserting(
+    aggregates: DataFrame, table: LoadTable, keys: Sequence[str], buckets: int = 16
+) -> DataStreamWriter:
+    """Keep a table equal to a streaming aggregation, by swapping in the groups that changed.
+
+    The groups are hashed into ``buckets`` loads, and a micro-batch rewrites only those that it
+    touches. Choose the number by the table's final size; it cannot change afterwards.
+    """
+    bucket = F.format_string("bucket-%d", F.pmod(F.xxhash64(*keys), buckets))
 
     def write(batch: DataFrame, _number: int) -> None:
         with Scratch(table.spark) as scratch:
-            changed = scratch.keep(batch)
-            unchanged = join_groups(table.read(), changed, keys, "left_anti")
-            table.replace(unchanged.unionByName(changed))
+            changed = scratch.keep(batch.withColumn(LOAD, bucket))
+            unchanged = join_groups(table.read(loads_in(changed)), changed, keys, "left_anti")
+            table.write(unchanged.unionByName(changed).hint("rebalance", LOAD))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(write)
 

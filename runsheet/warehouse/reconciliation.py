@@ -11,7 +11,9 @@ from runsheet.functions.records import checksum, fingerprint
 from runsheet.operators.frames import with_row_counts
 from runsheet.schema import BATCH, RUN_COLUMNS
 from runsheet.warehouse.load import SUCCESS, within_bounds
-from runsheet.warehouse.store import Warehouse
+from runsheet.warehouse.store import RUN_COUNTS, Warehouse
+
+ROLLED_BACK = "ROLLED_BACK"
 
 
 def _content(rows: DataFrame, name: str) -> DataFrame:
@@ -26,28 +28,36 @@ def _content(rows: DataFrame, name: str) -> DataFrame:
 def reconcile(warehouse: Warehouse, loads: Collection[str] | None = None) -> DataFrame:
     """One row per logged batch of the ``loads``, or of all, with its stored rows and two verdicts.
 
-    ``staging_balances`` if its Bronze rows are as many as those in Silver plus those set aside in
-    the rejects and the quarantine; a batch that entered at Silver has nothing to balance.
-    ``facts_match`` if its facts hold the same runs as the Silver rows that were due for Gold, which
-    deliberate restatements also undo. Each side is reduced to a checksum where it is read, so no
-    row is shuffled.
+    ``staging_balances`` if Bronze and Silver hold as many rows as the run log says, and Bronze as
+    many as Silver plus the rejects and the quarantine, unless the batch entered at Silver.
+    ``facts_match`` if its facts are as many as logged and hold the same runs as the Silver rows
+    that were due for Gold, which deliberate restatements also undo. A batch that was rolled back
+    has that as its status and must have no row left. Each side is reduced to a checksum where it is
+    read, so no row is shuffled.
     """
-    runs, silver = warehouse.run_log.read(loads), warehouse.silver.read(loads)
+    undone = warehouse.rolled_back().distinct().withColumn("undone", F.lit(True))
+    nothing_left = {
+        name: F.when(F.col("undone"), value).otherwise(F.col(name))
+        for name, value in {"status": ROLLED_BACK, **dict.fromkeys(RUN_COUNTS, 0)}.items()
+    }
+    runs = warehouse.run_log.read(loads).join(undone, BATCH, "left").withColumns(nothing_left)
+    silver = warehouse.silver.read(loads)
     due = within_bounds(silver, runs.where(F.col("status") == SUCCESS))
     rejects, quarantine = warehouse.rejects.read(loads), warehouse.quarantine.read(loads)
     counted = with_row_counts(
-        runs.select(BATCH, "status", "extracted"),
+        runs.select(BATCH, "status", *RUN_COUNTS),
         BATCH,
         bronze_rows=warehouse.bronze.read(loads),
         silver_rows=silver,
         set_aside_rows=rejects.select(BATCH).union(quarantine.select(BATCH)),
     )
-    balances = F.col("bronze_rows") == F.col("silver_rows") + F.col("set_aside_rows")
+    as_logged = F.expr("bronze_rows = staged_raw AND silver_rows = staged_clean")
+    adds_up = F.expr("bronze_rows = silver_rows + set_aside_rows OR extracted IS NULL")
     return (
         counted.join(_content(due, "due"), BATCH, "left")
         .join(_content(warehouse.facts.read(loads), "fact"), BATCH, "left")
         .fillna(0, subset=["due_rows", "fact_rows"])
-        .withColumn("staging_balances", balances | F.isnull("extracted"))
-        .withColumn("facts_match", F.equal_null("due_sum", "fact_sum"))
-        .drop("extracted", "due_sum", "fact_sum")
+        .withColumn("staging_balances", as_logged & adds_up)
+        .withColumn("facts_match", F.expr("fact_rows = loaded AND due_sum <=> fact_sum"))
+        .drop(*RUN_COUNTS, "due_sum", "fact_sum")
     )

@@ -14,11 +14,18 @@ from runsheet.operators.calendar import CALENDAR, build_calendar
 from runsheet.operators.checks import FACT_CONSTRAINTS
 from runsheet.operators.cleaning import AS_DELIVERED, REASON, rejected_rows, validate
 from runsheet.operators.constraints import enforced, require_unique
-from runsheet.operators.dimensions import ADDED_BY, match_key, new_members, with_member_keys
+from runsheet.operators.dimensions import (
+    ADDED_BY,
+    first_spellings,
+    match_key,
+    new_members,
+    with_member_keys,
+)
 from runsheet.operators.keys import last_key, with_new_keys
 from runsheet.runtime import Scratch, concurrently
 from runsheet.schema import (
     AGENCY,
+    BATCH,
     BATCH_ID,
     BIGINT,
     BOOLEAN,
@@ -42,6 +49,7 @@ from runsheet.schema import (
 from runsheet.sources.catalog import LoadTable, Namespace, Table
 from runsheet.sources.csv_format import VERBATIM
 from runsheet.sources.filesystem import Folder
+from runsheet.warehouse.fact_table import ATTACHMENTS, FactTable
 from runsheet.warehouse.layout import ADOPTED, REJECT_FILE, in_own_loads, reject_file_name
 
 ENVIRONMENTS = ("dev", "test", "prod")
@@ -60,6 +68,8 @@ CHECK_RESULTS = columns(
     observed=BIGINT,
     status=STRING,
     batch_passed=BOOLEAN,
+    batch_rows=BIGINT,
+    loaded_on=DATE,
 )
 RUN_COUNTS = ("extracted", "staged_raw", "staged_clean", "rejected", "loaded")
 RUN_LOG = columns(
@@ -73,8 +83,11 @@ RUN_LOG = columns(
     failure=STRING,
     warnings=STRING,
     **dict.fromkeys(RUN_COUNTS, BIGINT),
+    reject_path=STRING,
     elapsed_seconds=DOUBLE,
+    logged_at=TIMESTAMP,
 )
+ROLLBACKS = columns(BATCH_ID, rolled_back_at=TIMESTAMP)
 
 
 class Warehouse:
@@ -83,13 +96,21 @@ class Warehouse:
     ``<environment>_ems`` holds the seven tables that analysts read: Bronze, Silver, the calendar,
     three dimensions and the facts. What operators need, from rejects to the run log, is created in
     ``<environment>_ems_ops`` on first use. ``prefix`` keeps the namespaces of several roots apart
-    in one catalog.
+    in one catalog. With a ``reject_dir``, every load also leaves its reject files there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, environment: str = "dev", prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        environment: str = "dev",
+        prefix: str = "",
+        reject_dir: str | None = None,
+    ):
         if environment not in ENVIRONMENTS:
             raise ValueError(f"unknown environment {environment!r}")
         self.spark, self.root, self.environment, self.prefix = spark, root, environment, prefix
+        self.reject_dir = reject_dir
         self.namespace = self._open_namespace(f"{environment}_ems")
         self.bronze = LoadTable(self.namespace, "bronze_runs", BRONZE)
         self.silver = LoadTable(self.namespace, "silver_runs", SILVER)
@@ -98,7 +119,7 @@ class Warehouse:
             each: Table(self.namespace, each.table, columns(each.schema, **{ADDED_BY: BIGINT}))
             for each in DIMENSIONS
         }
-        self.facts = LoadTable(self.namespace, "incident_facts", FACT)
+        self.facts = FactTable(self.namespace, "incident_facts", lambda: self._attachments)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -106,6 +127,10 @@ class Warehouse:
         scratch = Scratch(spark)
         return cls(spark, scratch.path, prefix=scratch.catalog_prefix)
 
+    def reopened(self) -> Warehouse:
+        """The same warehouse through a new object, which knows only what is stored."""
+        return Warehouse(self.spark, self.root, self.environment, self.prefix, self.reject_dir)
+
     def _open_namespace(self, name: str) -> Namespace:
         return Namespace(self.prefix + name, Folder(self.spark, self.root) / name)
 
@@ -136,6 +161,20 @@ class Warehouse:
     def run_log(self) -> LoadTable:
         return LoadTable(self.operations, "run_log", RUN_LOG)
 
+    @cached_property
+    def rollbacks(self) -> Table:
+        return Table(self.operations, "rollbacks", ROLLBACKS)
+
+    def rolled_back(self) -> DataFrame:
+        """The batches that have been rolled back and not loaded again since."""
+        undone, runs = self.rollbacks.read(), self.run_log.read()
+        again = (undone[BATCH] == runs[BATCH]) & (runs.logged_at > undone.rolled_back_at)
+        return undone.join(runs, again, "left_anti").select(BATCH)
+
+    @cached_property
+    def _attachments(self) -> Table:
+        return Table(self.operations, "attached_facts", ATTACHMENTS)
+
     @cached_property
     def _key_mark(self) -> Table:
         return Table(self.operations, "incident_key_mark", columns(incident_key=BIGINT))
@@ -161,18 +200,22 @@ class Warehouse:
     def adopt(
         self,
         dimensions: Mapping[Dimension, DataFrame] | None = None,
-        facts: DataFrame | None = None,
+        facts: DataFrame | str | None = None,
         silver: DataFrame | None = None,
         bronze: DataFrame | None = None,
     ) -> Warehouse:
         """Take over tables from another system with their keys; columns they lack become null.
 
-        Only empty tables are filled, so what the warehouse already holds is never lost.
+        Only empty tables are filled, so what the warehouse already holds is never lost. Facts that
+        are given as the path of a Parquet table are attached where they lie instead of copied.
         """
         writes = []
         if facts is not None and not self.facts.loads():
             self._take_key_mark()
-            writes.append(partial(self.facts.write, in_own_loads(facts.to(FACT), ADOPTED)))
+            if isinstance(facts, str):
+                writes.append(partial(self.facts.attach, facts))
+            else:
+                writes.append(partial(self.facts.write, in_own_loads(facts.to(FACT), ADOPTED)))
         for table, rows in ((self.silver, silver), (self.bronze, bronze)):
             if rows is not None and not table.loads():
                 writes.append(partial(table.write, in_own_loads(rows.to(table.schema))))
@@ -212,14 +255,16 @@ class Warehouse:
     ) -> None:
         """Insert the members that typed ``rows`` bring. Stored members never change.
 
-        Nothing is written until every dimension's additions have been computed and found unique.
-        Running it again after a failure adds only what is still missing.
+        The rows are read once. Nothing is written until every dimension's additions have been
+        computed and found unique. Running it again after a failure adds only what is still missing.
         """
         with Scratch(self.spark) as scratch:
+            spelled = scratch.keep(first_spellings(rows, dimensions))
 
             def additions(dimension: Dimension) -> DataFrame | None:
                 stored = self.dimensions[dimension].read()
-                added = scratch.keep(new_members(rows, stored, dimension, load_dates))
+                named = spelled.where(F.col("dimension") == dimension.name)
+                added = scratch.keep(new_members(named, stored, dimension, load_dates))
                 keys = [dimension.key], match_key(dimension)
                 count = require_unique(added, dimension.table, *keys)
                 return added if count else None

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runsheet.operators.frames import union_all
+from runsheet.runtime import Scratch
 from runsheet.schema import (
     BATCH,
     BATCH_ID,
@@ -25,11 +27,37 @@ PARTS = columns(BATCH_ID, _GROUP, origin=STRING, scene_mins=BIGINT, max_scene_mi
 SUMMARY = columns(_GROUP, mean_scene_mins=DOUBLE, max_scene_mins=SMALLINT, last_batch_id=BIGINT)
 
 
+def _parts(rows: DataFrame) -> DataFrame:
+    minutes = F.when(F.col(SCENE_MINS) >= 0, F.col(SCENE_MINS))
+    month = F.trunc(INCIDENT_DATE, "month").alias("month_start")
+    return rows.groupBy("origin", BATCH, F.upper(COUNTY).alias(COUNTY), month).agg(
+        F.count("*").alias("incidents"),
+        F.count(minutes).alias("timed"),
+        F.sum(minutes).alias("scene_mins"),
+        F.max(minutes).alias("max_scene_mins"),
+    )
+
+
+def _totals(parts: DataFrame) -> DataFrame:
+    """The summary, which leaves out rows without date or county."""
+    return (
+        parts.dropna(subset=[COUNTY, "month_start"])
+        .groupBy(COUNTY, "month_start")
+        .agg(
+            F.sum("incidents").alias("incidents"),
+            F.sum("timed").alias("timed"),
+            F.try_divide(F.sum("scene_mins"), F.sum("timed")).alias("mean_scene_mins"),
+            F.max("max_scene_mins").alias("max_scene_mins"),
+            F.max(BATCH).alias("last_batch_id"),
+        )
+    )
+
+
 class MonthlySummary:
     """The summary, and beside it what each batch contributes to it.
 
-    A batch that is folded in again replaces its own contribution, so neither repetition nor the
-    order of batches matters, and late incidents update the months they belong to.
+    A batch is summarized once for as long as it stays as it is, so neither repetition nor the order
+    of batches matters, and late incidents update the months they belong to.
     """
 
     def __init__(self, namespace: Namespace):
@@ -39,44 +67,29 @@ class MonthlySummary:
     def read(self) -> DataFrame:
         return self._summary.read()
 
-    def fold_in(self, rows: DataFrame, origin: str) -> None:
-        """Account for whole batches of typed rows. Those without date or county are left out.
+    def refresh(self, **origins: DataFrame) -> None:
+        """Bring the summary in line with whole tables of typed rows, each named by its keyword.
 
-        ``origin`` names the table that they come from. Batches of different origins add up, even
-        if they have the same id.
+        Of a batch that is already accounted for, only the id is read. One that is new or has
+        another number of rows is summarized, and one that has left its table is taken out. A batch
+        that is promoted from one table to the next therefore counts once, whereas rows that are in
+        both add up. Tables that are not named keep their contribution.
         """
-        rows = rows.withColumn("origin", F.lit(origin))
-        minutes = F.when(F.col(SCENE_MINS) >= 0, F.col(SCENE_MINS))
-        month = F.trunc(INCIDENT_DATE, "month").alias("month_start")
-        parts = (
-            rows.dropna(subset=[INCIDENT_DATE, COUNTY])
-            .groupBy("origin", BATCH, F.upper(COUNTY).alias(COUNTY), month)
-            .agg(
-                F.count("*").alias("incidents"),
-                F.count(minutes).alias("timed"),
-                F.sum(minutes).alias("scene_mins"),
-                F.max(minutes).alias("max_scene_mins"),
-            )
-        )
-        self._store(self._parts_without(rows.select("origin", BATCH)).unionByName(parts))
-
-    def take_out(self, batches: DataFrame) -> None:
-        """Forget the contribution of ``batches``, for example after their rollback."""
-        self._store(self._parts_without(batches.select(BATCH)))
-
-    def _parts_without(self, keys: DataFrame) -> DataFrame:
-        return self._parts.read().join(keys.distinct(), keys.columns, "left_anti")
-
-    def _store(self, parts: DataFrame) -> None:
-        self._parts.replace(parts)
-        self._summary.replace(
-            self._parts.read()
-            .groupBy(COUNTY, "month_start")
-            .agg(
-                F.sum("incidents").alias("incidents"),
-                F.sum("timed").alias("timed"),
-                F.try_divide(F.sum("scene_mins"), F.sum("timed")).alias("mean_scene_mins"),
-                F.max("max_scene_mins").alias("max_scene_mins"),
-                F.max(BATCH).alias("last_batch_id"),
-            )
+        rows = union_all(
+            table.select(BATCH, COUNTY, INCIDENT_DATE, SCENE_MINS, F.lit(name).alias("origin"))
+            for name, table in origins.items()
         )
+        parts, batch = self._parts.read(), ["origin", BATCH]
+        counted = parts.where(F.col("origin").isin(*origins)).select(*batch, -F.col("incidents"))
+        balances = rows.select(*batch, F.lit(1).alias("rows")).union(counted).groupBy(*batch)
+        with Scratch(rows.sparkSession) as scratch:
+            changed = scratch.keep(balances.agg(F.sum("rows").alias("excess")).where("excess != 0"))
+            first, last = changed.agg(F.min(BATCH), F.max(BATCH)).first()
+            if first is None:
+                return
+            # The range reaches the scan, which then skips the files of older batches.
+            fresh = rows.where(F.col(BATCH).between(first, last)).join(changed, batch, "left_semi")
+            parts = scratch.keep(parts.join(changed, batch, "left_anti").unionByName(_parts(fresh)))
+            # The parts record what is done, so they go last.
+            self._summary.replace(_totals(parts))
+            self._parts.replace(parts)

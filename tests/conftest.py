@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import SparkSession
 
 from runsheet.session import open_session
+from runsheet.sources import catalog
 from runsheet.warehouse.store import Warehouse
 from tests.odd_tables import odd_tables, write_tables
 
@@ -49,3 +51,9 @@ def tables_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.temporary(spark)
+
+
+@pytest.fixture
+def start_new_run() -> Callable[[], None]:
+    """Forget which files this application has written, as the next one would."""
+    return catalog._own_versions.cache_clear

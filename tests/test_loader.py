@@ -24,7 +24,7 @@ from runsheet.warehouse.deliveries import (
     reload_deliveries,
 )
 from runsheet.warehouse.reconciliation import reconcile
-from runsheet.warehouse.recovery import replay, roll_back
+from runsheet.warehouse.recovery import remove_loads, replay, roll_back
 from runsheet.warehouse.runs import LoadFailed, Settings, load_file, preview_file
 from runsheet.warehouse.store import RUN_COUNTS, Warehouse
 from tests.builders import STARTED, delivery, frame, raw_run, values, write_runs
@@ -95,6 +95,7 @@ def test_rejects_are_plain_csv_named_by_year_and_start_time(spark, tmp_path):
     load_deliveries(warehouse, [delivery(tmp_path, 1, [reject]), delivery(tmp_path, 2, [])])
     [path] = tmp_path.glob("*/dev_ems_ops/rejects/**/*.csv")
     assert path.parent.name == "reject_file=rejects_2024_20260308_023007"
+    assert values(warehouse.run_log.read(), "reject_path") == [None, f"file:{path.parent}"]
     with path.open(newline="") as file:
         [row] = csv.DictReader(file)
     assert (row["incident_dt"], row["primary_symptom"]) == (reject["incident_dt"], "A\\B")
@@ -284,3 +285,31 @@ def test_a_file_of_zero_bytes_is_refused_for_its_missing_header(spark, warehouse
     summaries = load_folder(warehouse, DropFolder(spark, str(tmp_path)).arrivals(), "folder")
     expected = [(f"file:{tmp_path}/100% a+b é.csv", "no_header")]
     assert_same_rows(summaries.select("source_file", "failure"), expected)
+
+
+def test_reconciliation_tells_a_rollback_from_a_batch_that_vanished(spark, warehouse, tmp_path):
+    sent = [delivery(tmp_path, batch, [raw_run(), REJECTED]) for batch in (1, 2, 3)]
+    load_deliveries(warehouse, sent)
+    remove_loads(warehouse, ["batch-1"])
+    roll_back(warehouse, batches(spark, 2, 3))
+    load_deliveries(warehouse, sent[2:])
+    assert values(warehouse.rollbacks.read(), "etl_batch_id") == [2, 3]
+    assert_same_rows(
+        reconcile(warehouse).select("etl_batch_id", "status", "staging_balances", "facts_match"),
+        [(1, "SUCCESS", False, False), (2, "ROLLED_BACK", True, True), (3, "SUCCESS", True, True)],
+    )
+
+
+def test_the_summary_names_a_reject_file_that_overwrites_no_other(spark, tmp_path):
+    outbox = tmp_path / "100% out"
+    warehouse = Warehouse(spark, str(tmp_path / "tables"), prefix="out_", reject_dir=str(outbox))
+    contents = [[raw_run(), REJECTED], [REJECTED, REJECTED], [raw_run()]]
+    sent = [delivery(tmp_path, batch, runs) for batch, runs in enumerate(contents)]
+    summaries = load_deliveries(warehouse, sent).select("status", "reject_path").collect()
+    paths = [f"{outbox}/dev/batch-{load}/rejects_2024_20260308_023007.csv" for load in (0, 1, 0.2)]
+    expected = [("SUCCESS", f"file:{paths[0]}"), ("FAILED", f"file:{paths[1]}"), ("SUCCESS", None)]
+    assert_same_rows(summaries, expected)
+
+    assert values(replay(warehouse, ["batch-0"]), "reject_path") == [f"file:{paths[2]}"]
+    assert [spark.read.csv(path, header=True).count() for path in paths] == [1, 2, 1]
+    assert len(list((outbox / "dev").iterdir())) == 3

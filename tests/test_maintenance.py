@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from runsheet.plans.history.jobs import apply_level_changes
 from runsheet.plans.history.notices import store_notices
+from runsheet.plans.loads.jobs import batch_rollback, incremental_load, promote_staged_batches
+from runsheet.plans.star import jobs as star
+from runsheet.runtime import materialize
 from runsheet.schema import COMPLAINTS, GEOGRAPHY, LEVEL_VERSION, PROVIDERS, STRING, columns
 from runsheet.sources.catalog import Namespace, Table
 from runsheet.sources.extracts import read_dimensions, read_facts, read_staged, read_table
 from runsheet.warehouse import restatement
+from runsheet.warehouse.recovery import roll_back
 from runsheet.warehouse.summaries import MonthlySummary
-from tests.builders import STARTED, facts, frame, table, values
+from tests.builders import STARTED, facts, frame, staged_run, table, values
 from tests.comparison import assert_matches_statement, assert_same_rows
 
 
@@ -90,31 +97,85 @@ def test_revisions_applied_again_alter_no_member(spark, warehouse, sample_dir):
     assert_same_rows(warehouse.members()[COMPLAINTS], revised)
 
 
+def stored_state(spark, *namespaces):
+    """Every row of every table in the namespaces."""
+    tables = [each for space in namespaces for each in spark.catalog.listTables(space.name)]
+    names = [f"{each.database}.{each.name}" for each in tables]
+    return {name: sorted(map(repr, spark.table(name).collect())) for name in names}
+
+
 def test_summary_ignores_the_order_and_repetition_of_batches(spark, odd_dir):
     summary, staged = MonthlySummary(Namespace.temporary(spark)), read_staged(spark, odd_dir)
     mistaken = staged.withColumn("etl_batch_id", F.lit(777))
-    summary.fold_in(staged, "staged")
-    summary.fold_in(mistaken, "staged")
-    summary.fold_in(read_facts(spark, odd_dir), "loaded")
-    summary.fold_in(staged, "staged")
-    summary.take_out(mistaken)
+    summary.refresh(staged=staged.where(F.hash("incident_dt") > 0).union(mistaken))
+    summary.refresh(loaded=read_facts(spark, odd_dir))
+    for _ in range(2):
+        summary.refresh(staged=staged)
     assert_matches_statement(summary.read(), "refresh_monthly_summary", odd_dir)
 
 
-def level_tables(spark, notices):
+def test_a_batch_that_moves_from_staged_to_loaded_counts_once(spark):
+    summary = MonthlySummary(Namespace.temporary(spark))
+    runs = materialize(table(spark, "staged_runs", [staged_run(1), staged_run(2), staged_run(2)]))
+    summary.refresh(loaded=runs.where("etl_batch_id = 1"), staged=runs.where("etl_batch_id = 2"))
+    before = summary.read().collect()
+
+    old_is_unreadable = F.when(F.col("etl_batch_id") == 1, F.raise_error("read again"))
+    loaded = runs.withColumn("incident_county", old_is_unreadable.otherwise("Alder"))
+    summary.refresh(loaded=loaded, staged=runs.where(F.lit(False)))
+    assert summary.read().collect() == before and before[0].incidents == 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        star.refresh_monthly_summary,
+        star.load_dimensions,
+        star.backfill_fact_keys,
+        star.drop_reloaded_facts,
+        star.overwrite_complaints,
+        star.apply_county_corrections,
+        batch_rollback,
+    ],
+)
+def test_a_second_run_on_the_reopened_warehouse_changes_no_table(spark, warehouse, odd_dir, job):
+    job(spark, odd_dir, warehouse)
+    first = stored_state(spark, warehouse.namespace, warehouse.operations)
+    job(spark, odd_dir, warehouse.reopened())
+    assert stored_state(spark, warehouse.namespace, warehouse.operations) == first
+
+
+def test_notices_applied_again_change_neither_history_nor_quarantine(spark, odd_dir):
     namespace = Namespace.temporary(spark)
-    quarantine = Table(namespace, "quarantine", columns(notices.schema, reason=STRING))
-    return Table(namespace, "history", LEVEL_VERSION), quarantine
+    apply_level_changes(spark, odd_dir, namespace)
+    first = stored_state(spark, namespace)
+    apply_level_changes(spark, odd_dir, Namespace(namespace.name, namespace.folder))
+    assert stored_state(spark, namespace) == first
+
+
+@pytest.mark.parametrize("job", [star.load_fact, incremental_load, promote_staged_batches])
+def test_appending_facts_neither_copies_nor_touches_the_history(spark, warehouse, odd_dir, job):
+    def input_files():
+        return {path: path.stat().st_mtime_ns for path in Path(odd_dir).rglob("*")}
 
+    before, history = input_files(), read_facts(spark, odd_dir).count()
+    added = job(spark, odd_dir, warehouse).count()
+    assert spark.table(warehouse.facts.name).count() == added > 0
+    assert warehouse.reopened().facts.read().count() == history + added
+    assert input_files() == before
 
-def test_notices_applied_again_change_no_version(spark, odd_dir):
-    notices = read_table(spark, odd_dir, "agency_changes")
-    history, quarantine = level_tables(spark, notices)
-    history.replace(read_table(spark, odd_dir, "agency_versions"))
-    store_notices(history, quarantine, notices)
-    applied = history.read().collect()
-    store_notices(history, quarantine, notices)
-    assert_same_rows(history.read(), applied)
+
+def test_attached_facts_are_copied_or_forgotten_load_by_load(spark, warehouse, tmp_path):
+    history = str(tmp_path / "history")
+    placed(spark, ("alder", None, 1), ("yew", None, 2), ("yew", None, 3)).write.parquet(history)
+    warehouse.adopt(geography(spark, "ALDER"), history)
+    restatement.backfill_keys(warehouse)
+    assert values(spark.table(warehouse.facts.name), "incident_key") == [1]
+    assert values(stored_places(warehouse), "geography_key") == [None, None, 1]
+
+    roll_back(warehouse, frame(spark, "etl_batch_id bigint", [(1,), (2,)]))
+    assert_same_rows(stored_places(warehouse.reopened()), [(3, "yew", None)])
+    assert spark.read.parquet(history).count() == 3
 
 
 def test_unusable_notices_are_quarantined_with_their_reason(spark):
@@ -129,11 +190,14 @@ def test_unusable_notices_are_quarantined_with_their_reason(spark):
     names = ("agency_id", "change_date", "provider_type_service_level")
     notices = [dict(zip(names, notice), change_id=number) for number, notice in enumerate(sent)]
     notices = table(spark, "agency_changes", notices)
-    history, quarantine = level_tables(spark, notices)
+    namespace = Namespace.temporary(spark)
+    history = Table(namespace, "history", LEVEL_VERSION)
+    quarantine = Table(namespace, "quarantine", columns(notices.schema, reason=STRING))
+    judged = Table(namespace, "judged", notices.select("change_id").schema)
     head = dict(zip(LEVEL_VERSION.names, (5, 1, "A", days[0], None, True)))
     history.replace(table(spark, "agency_versions", [head]))
 
-    store_notices(history, quarantine, notices)
+    store_notices(history, quarantine, judged, notices)
     reasons = ["incomplete", "late", "conflicting", "conflicting"]
     assert_same_rows(quarantine.read().select("change_id", "reason"), enumerate(reasons))
     expected = [(1, "A", days[0], days[2], False), (1, "C", days[2], None, True)]

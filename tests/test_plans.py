@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from runsheet.operators.cleaning import split, validate
 from runsheet.operators.dimensions import with_member_key, with_member_keys
-from runsheet.plans.audits.feed import rule_counts
+from runsheet.plans.audits.feed import rule_counts, sketched_profile
 from runsheet.plans.reports.jobs import response_time_series
 from runsheet.schema import COUNTY, GEOGRAPHY
 from runsheet.session import session_defaults
 from runsheet.sources.extracts import read_dimensions, read_feed, read_staged
-from runsheet.warehouse.deliveries import read_deliveries
+from runsheet.warehouse.deliveries import load_deliveries, read_deliveries
 from tests.builders import delivery, raw_run
 from tests.comparison import physical_plan
 
@@ -44,9 +45,36 @@ def test_generated_cleaning_code_can_be_compiled(spark, sample_dir, step):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= LONGEST_COMPILED_METHOD
 
 
-def test_deliveries_of_one_layout_share_a_scan(spark, tmp_path):
-    raw, _ = read_deliveries(spark, [delivery(tmp_path, batch, [raw_run()]) for batch in range(3)])
-    assert physical_plan(raw, "simple").count("FileScan") == 1
+def test_the_plan_for_reading_deliveries_does_not_grow_with_their_number(spark, tmp_path):
+    sent = [delivery(tmp_path, batch, [raw_run()]) for batch in range(3)]
+    one, three = (physical_plan(read_deliveries(spark, sent[:n])[0], "simple") for n in (1, 3))
+    assert one.count("FileScan") == three.count("FileScan")
+
+
+def test_a_load_scans_silver_three_times_and_pushes_its_bound_down(
+    warehouse, tmp_path, monkeypatch
+):
+    plans, frame_type = [], type(warehouse.silver.read())
+
+    def noting_plan(action):
+        def noted(rows):
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return noted
+
+    monkeypatch.setattr(frame_type, "write", property(noting_plan(frame_type.write.fget)))
+    monkeypatch.setattr(frame_type, "collect", noting_plan(frame_type.collect))
+    load_deliveries(warehouse, [delivery(tmp_path, 1, [raw_run()], from_date=date(2024, 6, 1))])
+    scans = re.findall(r"\(\d+\) Scan parquet \S*silver_runs\n(?:.+\n)+", "\n".join(plans))
+    bounded = ["GreaterThanOrEqual(incident_dt,2024-06-01)" in scan for scan in scans]
+    assert bounded == [False, True, True]
+
+
+def test_the_sketched_profile_shuffles_only_sketches(spark, sample_dir):
+    plan = physical_plan(sketched_profile(read_feed(spark, sample_dir)), "simple")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["etl_batch_id"]
+    assert plan.count("Exchange") == 1
 
 
 def test_a_load_reads_only_its_own_partitions(spark, warehouse, sample_dir):

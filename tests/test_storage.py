@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from runsheet import runtime
 from runsheet.operators.constraints import ConstraintViolation, require_unique
 from runsheet.plans.staging.jobs import database_append
-from runsheet.runtime import Scratch, concurrently
+from runsheet.runtime import Rounds, Scratch, concurrently
 from runsheet.schema import BIGINT, columns
 from runsheet.session import session_defaults
 from runsheet.sources.catalog import LoadTable, Namespace, Table
@@ -69,14 +69,17 @@ def test_a_draft_is_seen_by_no_reader_until_it_is_published(spark):
     assert_same_rows(stored.read(), [(1, "a")])
 
 
-def test_removal_deletes_own_files_and_only_retires_those_of_earlier_runs(spark, tmp_path):
+def test_removal_deletes_own_files_and_only_retires_those_of_earlier_runs(
+    spark, tmp_path, start_new_run
+):
     def opened(run):
         return LoadTable(Namespace(f"removal_{run}", Folder(spark, str(tmp_path))), "numbers", IDS)
 
     rows = frame(spark, "id bigint, etl_load string", [(1, "old"), (2, "kept")])
     opened(1).write(rows)
+    start_new_run()
+    opened(2).write(in_shared_load(spark.range(1), "new"))
     stored = opened(2)
-    stored.write(in_shared_load(spark.range(1), "new"))
     stored.remove(["old", "new"])
 
     on_disk = {path.parent.name for path in tmp_path.rglob("*.parquet")}
@@ -87,6 +90,23 @@ def test_removal_deletes_own_files_and_only_retires_those_of_earlier_runs(spark,
     assert retired.path.endswith("numbers/v0/etl_load=old")
 
 
+def test_a_table_that_starts_afresh_in_the_same_place_keeps_its_new_files(spark, tmp_path):
+    for run in range(2):
+        folder = Folder(spark, str(tmp_path / "tables"))
+        stored = LoadTable(Namespace(f"afresh_{run}", folder), "numbers", IDS)
+        stored.write(in_shared_load(spark.range(run, run + 1), "a"))
+        assert values(stored.read(), "id") == [run]
+        (tmp_path / "tables").rename(tmp_path / f"archived_{run}")
+
+
+def test_a_loop_keeps_only_its_latest_round(spark):
+    rounds = Rounds()
+    first = rounds.keep(spark.range(3))
+    first_files = first.inputFiles()
+    assert values(rounds.keep(first.where("id > 0")), "id") == [1, 2]
+    assert not any(Folder(spark, path).exists() for path in first_files)
+
+
 def test_an_existing_folder_is_never_taken_for_a_new_one(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     with pytest.raises(FileExistsError):
@@ -155,13 +175,22 @@ def test_database_append(spark, sample_dir):
     assert_matches_statement(database_append(spark, sample_dir), "database_append", sample_dir)
 
 
-def test_odd_values_survive_the_database_and_appends_add_up(spark):
+def in_batches(rows, size):
+    return rows.withColumn("etl_batch_id", F.floor(F.col("id") / size))
+
+
+def test_odd_values_survive_the_database_and_new_batches_add_up(spark):
     texts = [None, "", " padded ", "めまい\n\N{GRINNING FACE}", "long" * 20_000]
     days = [None, date(1, 1, 1), date(1582, 10, 15), date(1900, 1, 1), date(9999, 12, 31)]
-    runs = [staged_run(1, primary_symptom=text, incident_dt=day) for text, day in zip(texts, days)]
+    runs = [
+        staged_run(batch, primary_symptom=text, incident_dt=day)
+        for text, day in zip(texts, days)
+        for batch in (1, 2)
+    ]
     rows, database = table(spark, "staged_runs", runs), Database.embedded(spark)
-    assert [database.append(rows, "runs") for _ in range(2)] == [5, 5]
-    assert_same_rows(database.read(spark, "runs", split_by="incident_dt"), rows.collect() * 2)
+    sent = [rows.where("etl_batch_id = 1"), rows, rows]
+    assert [database.append_batches(each, "runs") for each in sent] == [5, 5, 0]
+    assert_same_rows(database.read(spark, "runs", split_by="incident_dt"), rows.collect())
 
 
 def test_a_task_that_inserts_twice_doubles_no_row(spark, monkeypatch):
@@ -174,19 +203,32 @@ def test_a_task_that_inserts_twice_doubles_no_row(spark, monkeypatch):
             write(self, rows.where("id = 1"), table)
 
     monkeypatch.setattr(Database, "_write", repeat_once)
-    assert database.append(spark.range(3), "numbers") == 3
+    assert database.append_batches(in_batches(spark.range(3), 2), "numbers") == 3
     assert repeated and database.count(spark, "numbers") == 3
 
 
 def test_a_failed_append_leaves_the_database_unchanged(spark):
     database = Database.embedded(spark)
     with pytest.raises(Exception, match="lost"):
-        database.append(failing_rows(spark), "numbers")
-    assert database.count(spark, "numbers") == 0
-    assert database.count(spark, "sys.systables WHERE tabletype = 'T'") == 1
+        database.append_batches(failing_rows(spark).withColumn("etl_batch_id", F.lit(1)), "numbers")
+    assert database.count(spark, "numbers") == database.count(spark, "numbers_batches") == 0
+    assert database.count(spark, "sys.systables WHERE tabletype = 'T'") == 2
+
+
+def test_an_append_that_stopped_between_batches_is_completed_by_a_retry(spark):
+    database, rows = Database.embedded(spark), in_batches(spark.range(6), 2)
+    database.create(rows, "numbers")
+    database.commit(spark, 'ALTER TABLE numbers ADD CONSTRAINT small CHECK ("id" < 3)')
+    with pytest.raises(Exception, match="SMALL"):
+        database.append_batches(rows, "numbers")
+    assert values(database.read(spark, "numbers"), "id") == [0, 1]
+
+    database.commit(spark, "ALTER TABLE numbers DROP CONSTRAINT small")
+    assert database.append_batches(rows, "numbers") == 4
+    assert values(database.read(spark, "numbers"), "id") == list(range(6))
 
 
 def test_dates_that_jdbc_would_shift_are_refused(spark):
     rows = table(spark, "staged_runs", [staged_run(1, incident_dt=date(1582, 10, 10))])
     with pytest.raises(ValueError, match="1582"):
-        Database.embedded(spark).append(rows, "runs")
+        Database.embedded(spark).append_batches(rows, "runs")
