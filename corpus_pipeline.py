@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.llm.block_naming import exact_duplicates
-from runsheet.llm.corpus import is_held_out, keep_documents, read_corpus_table, stored
+from runsheet.llm.corpus import is_held_out, keep_documents, read_corpus_table, workspace
 from runsheet.llm.jobs import MAX_BIT_DISTANCE, SEQUENCE_TOKENS, SHINGLE_WORDS, checksummed_pieces
 from runsheet.llm.language import language_of_text, train_language_model
 from runsheet.llm.packing import pack_pieces
 from runsheet.llm.passages import drop_repeated_passages
 from runsheet.llm.simhash import near_duplicates
+from runsheet.runtime import Rounds
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -69,8 +70,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` in ``sf_dir`` through all stages, storing each result as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Take the ``documents`` in ``sf_dir`` through all stages.
+
+    Each result is written as Parquet in the checkpoint folder, and deleted once the next is there.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Rounds()
     for _name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with workspace(spark):
+            docs = results.keep(stage(spark, docs, sf_dir))
     return docs

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsheet.runtime import materialize
+from runsheet.runtime import Scratch
 from runsheet.session import session_defaults
 
 SCHEMAS = {
@@ -19,15 +22,31 @@ FOLDS = 4
 HELD_OUT_FOLD = 2
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_workspace: ContextVar[Scratch | None] = ContextVar("workspace", default=None)
+
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared checkpoint folder; the shuffles that made them are freed."""
+    """``rows`` written to the shared checkpoint folder; the shuffles that made them are freed.
+
+    They last as long as the enclosing ``workspace``, or else as the application.
+    """
     with session_defaults(rows.sparkSession, FREE_SHUFFLE_FILES):
-        return materialize(rows)
+        return (_workspace.get() or Scratch(rows.sparkSession)).keep(rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of the block whatever is ``stored`` within it."""
+    with Scratch(spark) as scratch, session_defaults(spark, FREE_SHUFFLE_FILES):
+        token = _workspace.set(scratch)
+        try:
+            yield
+        finally:
+            _workspace.reset(token)
 
 
 def text_bytes() -> Column:

@@ -25,8 +25,9 @@ from pyspark.sql.types import DataType
 
 from runsheet.llm.batches import map_texts
 from runsheet.llm.chunking import digested_chunks, fringe_bytes
-from runsheet.llm.corpus import document_key, keyed_rows, stored, text_bytes
+from runsheet.llm.corpus import document_key, keyed_rows, stored, text_bytes, workspace
 from runsheet.operators.frames import join_summary
+from runsheet.runtime import materialize
 
 MIN_WORDS = 50
 CHUNK_RADIUS = 24
@@ -143,8 +144,9 @@ def _with_cuts(docs: DataFrame, min_words: int, radius: int) -> DataFrame:
     """Every ``row`` of ``docs``, and its ``cut`` or null."""
     if min_words < 1 or radius < 1:
         raise ValueError("min_words and radius must be at least 1")
-    edges = stored(_run_edges(_repeated_chunks(docs, radius)))
-    runs = stored(_with_fringes(docs, edges, fringe_bytes(radius)))
+    with workspace(docs.sparkSession):
+        edges = stored(_run_edges(_repeated_chunks(docs, radius)))
+        runs = materialize(_with_fringes(docs, edges, fringe_bytes(radius)))
     cut_type = DataType.fromDDL(f"remainder binary, spans {SPANS}, words bigint")
     arrow_type = to_arrow_type(cut_type)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from runsheet.llm.batches import map_texts
-from runsheet.llm.corpus import agreed_labels, stored, text_bytes
+from runsheet.llm.corpus import agreed_labels, stored, text_bytes, workspace
 from runsheet.llm.svm import SparseRow, fit_hinge, fit_sigmoid, sigmoid
 from runsheet.llm.word_features import MULTIPLIER
 
@@ -100,7 +100,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         labels = F.broadcast(labels)
     features = map_texts(text_bytes(), ngram_features, "array<int>").alias("features")
     labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return stored(labelled.select("good", features, F.xxhash64("doc_id", "text").alias("draw")))
+    return stored(labelled.select("good", features, F.xxhash64("good", "text").alias("draw")))
 
 
 def _feature_counts(examples: DataFrame) -> np.ndarray:
@@ -163,9 +163,10 @@ def train_quality_model(
     a random sample of at most ``max_rows`` distinct documents with at most ``max_features``
     n-grams in all. Without labels, the model scores every text 0.5.
     """
-    examples = _examples(docs, labels)
-    counts = _feature_counts(examples)
-    rows, good = _sample(examples, max_rows, max_features)
+    with workspace(docs.sparkSession):
+        examples = _examples(docs, labels)
+        counts = _feature_counts(examples)
+        rows, good = _sample(examples, max_rows, max_features)
     model = _fit(counts, rows, good, cost)
     calibration = fit_sigmoid(_held_out_margins(counts, rows, good, cost), good)
     return QualityModel(model.ratios, model.weights, *calibration)
