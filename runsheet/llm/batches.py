@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 2 << 20
 
 
-def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     """Consecutive parts of at most ``slice_bytes`` plus one text. No text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy()
     starts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)[1].tolist()
@@ -33,7 +33,7 @@ def map_slices(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, _slices(batch, slice_bytes))
+            yield from map(compute, slices(batch, slice_bytes))
 
     return F.arrow_udf(apply, result_type)(texts)
 

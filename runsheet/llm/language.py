@@ -16,16 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsheet.llm.batches import map_slices
-from runsheet.llm.corpus import valid_text
+from runsheet.llm.corpus import valid_text, workspace
 from runsheet.llm.crf import forward_backward
-from runsheet.llm.word_features import (
-    FEATURE_BITS,
-    Lexicon,
-    Words,
-    build_lexicon,
-    split_words,
-    word_features,
-)
+from runsheet.llm.lexicon import build_lexicon
+from runsheet.llm.word_features import FEATURE_BITS, Lexicon, Words, split_words, word_features
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -61,26 +55,24 @@ class LanguageModel:
         return np.stack(sums, axis=1, dtype=np.float32)
 
 
-def _excerpts(docs: DataFrame, per_language: int, excerpt_chars: int) -> pa.Table:
-    """``lang, excerpt`` from a random place of at most ``per_language`` documents per language."""
-    labelled = docs.where(F.isnotnull("lang"))
+def _sample(labelled: DataFrame, per_language: int, max_chars: int) -> pa.Table:
+    """``lang, text`` of randomly drawn distinct texts, within both bounds."""
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    # Thinning to about twice the bound first leaves little to shuffle and rank.
+    # Thinning to about the bound first leaves little to shuffle and rank.
     strides = F.map_from_arrays(
         F.lit([lang for lang, _ in sizes]).cast("array<string>"),
-        F.lit([max(1, size // (2 * per_language)) for _, size in sizes]).cast("array<bigint>"),
+        F.lit([max(1, size // per_language) for _, size in sizes]).cast("array<bigint>"),
     )
-    draw = F.xxhash64("doc_id", "text")
-    room = F.greatest(F.length(valid_text()) - excerpt_chars, F.lit(0)) + 1
-    start = F.pmod(F.shiftright(draw, 32), room).cast("int") + 1
-    drawn = labelled.where(F.pmod(draw, strides[F.col("lang")]) == 0).select(
-        "lang", draw.alias("draw"), F.substring(valid_text(), start, excerpt_chars).alias("excerpt")
+    draw, chars, allowance = F.xxhash64("text"), F.length("text"), max_chars // max(1, len(sizes))
+    drawn = labelled.where((F.pmod(draw, strides[F.col("lang")]) == 0) & (chars <= allowance))
+    so_far = Window.partitionBy("lang").orderBy(draw)
+    ranked = drawn.distinct().withColumns(
+        {"place": F.row_number().over(so_far), "chars": F.sum(chars).over(so_far)}
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.distinct().withColumn("place", place).where(F.col("place") <= per_language)
-    return ranked.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    sample = ranked.where((F.col("place") <= per_language) & (F.col("chars") <= allowance))
+    return sample.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
 def _spliced_chains(
@@ -119,27 +111,25 @@ def _maximize_likelihood(model: LanguageModel, words: Words, labels: np.ndarray)
 
 
 def train_language_model(
-    docs: DataFrame, per_language: int = 1000, excerpt_chars: int = 1000
+    docs: DataFrame, per_language: int = 1000, max_chars: int = 8_000_000
 ) -> LanguageModel:
-    """Learn from the ``text`` and non-null ``lang`` of a bounded sample of ``docs``.
+    """Learn from the ``text`` and non-null ``lang`` of ``docs``.
 
-    The sample is ``excerpt_chars`` characters from a random place in each of at most
-    ``per_language`` documents per language. It depends on the rows' values alone, and repeated
-    rows enter once. Without a labelled word, the model knows only ``und``.
+    The lexicon is counted over all of them. The weights are fitted to a random sample of at most
+    ``per_language`` whole texts per language and ``max_chars`` characters in all. It depends on
+    the texts alone, and copies enter it once. With no labelled word, the model knows only ``und``.
     """
-    sample = _excerpts(docs, per_language, excerpt_chars)
-    words = split_words(sample["excerpt"].combine_chunks())
+    labelled = docs.select("lang", valid_text().alias("text")).dropna()
+    sample = _sample(labelled, per_language, max_chars)
+    words = split_words(sample["text"].combine_chunks())
     names = np.array(sample["lang"].to_pylist(), object)
     languages = sorted(set(names[words.counts > 0])) or [UNDETERMINED]
     labels = np.searchsorted(np.array(languages, object), names)
-    word_labels = np.repeat(labels, words.counts)
-    vocabularies = [
-        words.distinct.take(words.indices[word_labels == label]).to_pylist()
-        for label in range(len(languages))
-    ]
+    with workspace(docs.sparkSession):
+        lexicon = build_lexicon(labelled)
     model = LanguageModel(
         tuple(languages),
-        build_lexicon(vocabularies),
+        lexicon,
         np.zeros((len(languages), 1 << FEATURE_BITS), np.float32),
         np.zeros((len(languages), len(languages)), np.float32),
     )

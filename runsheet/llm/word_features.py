@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,8 +13,6 @@ FEATURE_BITS = 18
 GRAM_LENGTHS = (1, 2, 3)
 # Shorter affixes are the n-grams that include a word's border.
 AFFIX_LENGTHS = (3, 4)
-LEXICON_WORDS = 1000
-LEXICON_MIN_COUNT = 3
 # 2**64 divided by the golden ratio, the usual multiplier for hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,18 +43,6 @@ def split_words(texts: pa.Array) -> Words:
     return Words(distinct, indices[is_word], np.bincount(owners[is_word], minlength=len(texts)))
 
 
-def build_lexicon(words_by_language: Sequence[Sequence[str]]) -> Lexicon:
-    """Each language lists its ``LEXICON_WORDS`` most frequent words."""
-    listed_by = defaultdict(tuple)
-    for language, words in enumerate(words_by_language):
-        for word, count in Counter(words).most_common(LEXICON_WORDS):
-            if count >= LEXICON_MIN_COUNT:
-                listed_by[word] += (language,)
-    numbers = {languages: at for at, languages in enumerate(sorted(set(listed_by.values())), 1)}
-    classes = np.array([numbers[languages] for languages in listed_by.values()], np.uint64)
-    return Lexicon(pa.array(list(listed_by), pa.string()), classes)
-
-
 def _hashed(kind: int, parts: Sequence[np.ndarray]) -> np.ndarray:
     mixed = np.full(len(parts[0]), kind << 32, np.uint64)
     for part in parts:
