@@ -78,7 +78,9 @@ def document_key() -> Column:
     Rows that share an id, or lack one, are told apart by a hash of their text. Rows that repeat
     both id and text share a key and count as one document.
     """
-    return F.struct("doc_id", F.xxhash64(text_bytes()).alias("variant")).alias("key")
+    # Stored keys come back nullable, and a join would shuffle anew to cast any other kind.
+    variant = F.when(F.isnotnull("text"), F.xxhash64(text_bytes()))
+    return F.struct("doc_id", variant.alias("variant")).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
