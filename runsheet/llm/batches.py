@@ -21,6 +21,8 @@ def slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     starts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)[1].tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts[start:end]
+        # Arrow's pool would otherwise hold on to its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(

@@ -29,7 +29,7 @@ RESULT = (
 )
 # The chains of a slice advance together, so larger slices need fewer steps. Each word holds a few
 # numbers per language, so this is divided by the number of languages.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 16 << 20
 WORDS_AT_ONCE = 10_000
 
 TRAINING_STEPS = 150
