@@ -6,6 +6,7 @@ normalized text, and the borders between its pieces are projected back through t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from runsheet.llm.batches import map_texts
+from runsheet.llm.batches import map_slices
 from runsheet.llm.corpus import valid_text
 from runsheet.llm.piece_model import read_normalizer, read_segmenter
 
@@ -36,7 +37,7 @@ class AlignedEncoder:
 
     def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
         text, origins = self._normalizer.normalize(source)
-        ids = np.array(self._segmenter.encode(text), np.int32)
+        ids = self._segmenter.encode_as_numpy(text)
         sizes = self._piece_bytes.take(ids)
         if self._segmenter.unk_id() in ids:
             # The unknown id stands for any text, so only the pieces themselves tell its size.
@@ -44,6 +45,11 @@ class AlignedEncoder:
         return ids, origins.take(np.append(0, np.cumsum(sizes)))
 
 
+def _as_lists(arrays: Sequence[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(arrays, dtype=np.int32))
+
+
 def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFrame:
     """Encode every whole text as the library does, without begin and end ids and without sampling.
 
@@ -56,17 +62,17 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) ->
     ids. Null and repeated ids are carried along as they are. No rows give no rows.
     """
     model = Path(model_path).read_bytes()
-    encoder, source = AlignedEncoder(model), valid_text().cast("binary")
-    if round_trip:
-        decoder = SentencePieceProcessor(model_proto=model)
+    encoder, decoder = AlignedEncoder(model), SentencePieceProcessor(model_proto=model)
 
-        def there_and_back(text: bytes) -> tuple[np.ndarray, np.ndarray, str]:
-            ids, bounds = encoder.encode(text)
-            return ids, bounds, decoder.decode(ids.tolist())
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, bounds = zip(*map(encoder.encode, texts.to_pylist()))
+        fields = {"ids": _as_lists(ids), "bounds": _as_lists(bounds)}
+        if round_trip:
+            fields["decoded"] = pa.array(map(decoder.decode, ids), pa.string())
+        return pa.StructArray.from_arrays(fields.values(), fields.keys())
 
-        encoding = map_texts(source, there_and_back, f"{ENCODING}, decoded string")
-    else:
-        encoding = map_texts(source, encoder.encode, ENCODING)
+    result_type = f"{ENCODING}, decoded string" if round_trip else ENCODING
+    encoding = map_slices(valid_text().cast("binary"), encode, result_type)
     return docs.select("doc_id", encoding.alias("encoding")).select("doc_id", "encoding.*")
 
 
