@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.runtime import Rounds, materialize
+from runsheet.runtime import LoopState, materialize
 
 TOLERANCE = 1e-11
 # Exact arithmetic would need at most one step per group. Rounding can cost some more.
@@ -50,14 +50,14 @@ def adjusted_means(cells: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         F.col("mixed").alias("residual"),
         F.col("mixed").alias("direction"),
     )
-    rounds = Rounds()
-    state = rounds.keep(state)
+    loop = LoopState()
+    state = loop.keep(state)
     steps = STEPS_PER_GROUP * state.count() + SPARE_STEPS
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     for _ in range(steps):
         spread = cells.join(state.select("group", direction.alias("value")), "group")
         state = state.join(_seen_through_mix(cells, spread), "group")
-        state = rounds.keep(state.withColumn("image", direction - F.col("mixed")).drop("mixed"))
+        state = loop.keep(state.withColumn("image", direction - F.col("mixed")).drop("mixed"))
         sums = state.agg(
             _mean(residual * residual).alias("size"),
             _mean(direction * image).alias("curvature"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.operators.frames import join_summary
-from runsheet.runtime import Rounds
+from runsheet.runtime import LoopState
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def chain_ends(links: DataFrame) -> DataFrame:
     """
     continuing = links.select(F.col("source").alias("target"), F.lit(True).alias("open"))
     chains = links.join(continuing, "target", "left").withColumn("hops", F.lit(1))
-    rounds, open_before = Rounds(), None
+    loop, open_before = LoopState(), None
     while True:
-        chains = rounds.keep(chains)
+        chains = loop.keep(chains)
         still_open = chains.where("open").count()
         # Any chain that can end passes a source whose distance this step would have covered.
         if still_open in (0, open_before):
@@ -77,10 +77,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond" (2014): it never adds edges, and it meets a
     hub only in an aggregation or a join, which Spark can split.
     """
-    rounds = Rounds()
-    edges = rounds.keep(edges)
+    loop = LoopState()
+    edges = loop.keep(edges)
     while True:
-        edges = rounds.keep(_small_star(_large_star(edges)))
+        edges = loop.keep(_small_star(_large_star(edges)))
         if _are_stars(edges):
             break
     members = edges.select("node", F.col("other").alias("component"))

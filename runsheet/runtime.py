@@ -74,8 +74,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
-class Rounds:
-    """Keeps the state of a loop on shared storage, and frees each round once the next is stored."""
+class LoopState:
+    """Keeps the state of a loop on shared storage, and frees each step once the next is stored."""
 
     def __init__(self) -> None:
         self._latest: Scratch | None = None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from runsheet import runtime
 from runsheet.operators.constraints import ConstraintViolation, require_unique
 from runsheet.plans.staging.jobs import database_append
-from runsheet.runtime import Rounds, Scratch, concurrently
+from runsheet.runtime import LoopState, Scratch, concurrently
 from runsheet.schema import BIGINT, columns
 from runsheet.session import session_defaults
 from runsheet.sources.catalog import LoadTable, Namespace, Table
@@ -99,11 +99,11 @@ def test_a_table_that_starts_afresh_in_the_same_place_keeps_its_new_files(spark,
         (tmp_path / "tables").rename(tmp_path / f"archived_{run}")
 
 
-def test_a_loop_keeps_only_its_latest_round(spark):
-    rounds = Rounds()
-    first = rounds.keep(spark.range(3))
+def test_a_loop_keeps_only_its_latest_step(spark):
+    loop = LoopState()
+    first = loop.keep(spark.range(3))
     first_files = first.inputFiles()
-    assert values(rounds.keep(first.where("id > 0")), "id") == [1, 2]
+    assert values(loop.keep(first.where("id > 0")), "id") == [1, 2]
     assert not any(Folder(spark, path).exists() for path in first_files)
 
 
