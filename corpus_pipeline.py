@@ -15,7 +15,7 @@ from runsheet.llm.language import language_of_text, train_language_model
 from runsheet.llm.packing import pack_pieces
 from runsheet.llm.passages import drop_repeated_passages
 from runsheet.llm.simhash import near_duplicates
-from runsheet.runtime import Rounds
+from runsheet.runtime import LoopState
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written as Parquet in the checkpoint folder, and deleted once the next is there.
     """
-    docs, results = read_corpus_table(spark, sf_dir, "documents"), Rounds()
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), LoopState()
     for _name, stage in STAGES:
         with workspace(spark):
             docs = results.keep(stage(spark, docs, sf_dir))
