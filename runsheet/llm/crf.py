@@ -14,7 +14,7 @@ class Expectations(NamedTuple):
     transitions: np.ndarray
 
 
-def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
+def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, memoryview]:
     """Reorder chains that lie end to end by step: all first positions, then all second ones.
 
     Longer chains come first within a step, so those that go on are a prefix of the step before.
@@ -24,7 +24,7 @@ def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
     rank[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
     step = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     begins = np.concatenate([[0], np.cumsum(np.bincount(step))])
-    return begins[step] + np.repeat(rank, lengths), begins.tolist()
+    return begins[step] + np.repeat(rank, lengths), memoryview(begins)
 
 
 def forward_backward(
@@ -42,20 +42,22 @@ def forward_backward(
     moves = np.exp(transitions).astype(scores.dtype)
     # Multiplying by this gives every entry the sum of its row.
     row_sum = np.ones_like(moves)
-    steps = [
-        (slice(before, before + end - begin), slice(begin, end))
-        for before, begin, end in zip(begins, begins[1:], begins[2:])
-    ]
+    steps = range(1, len(begins) - 1)
+
+    def places(step: int) -> tuple[slice, slice]:
+        """Where the chains that reach a step stood one step earlier, and where they stand now."""
+        before, begin, end = begins[step - 1 : step + 2]
+        return slice(before, before + end - begin), slice(begin, end)
 
     beliefs = potentials / (potentials @ row_sum)
     predicted = np.empty_like(beliefs)
-    for previous, current in steps:
+    for previous, current in map(places, steps):
         predicted[current] = beliefs[previous] @ moves
         forward = predicted[current] * potentials[current]
         beliefs[current] = forward / (forward @ row_sum)
 
     pairs = np.zeros_like(moves)
-    for previous, current in reversed(steps):
+    for previous, current in map(places, reversed(steps)):
         backward = beliefs[current] / predicted[current]
         pairs += beliefs[previous].T @ backward
         beliefs[previous] *= backward @ moves.T

@@ -57,7 +57,7 @@ class LanguageModel:
 
 def _sample(labelled: DataFrame, per_language: int, max_chars: int) -> pa.Table:
     """``lang, text`` of randomly drawn distinct texts, within both bounds."""
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     # Thinning to about the bound first leaves little to shuffle and rank.

@@ -63,6 +63,12 @@ def test_the_model_ignores_the_order_and_partitioning_of_rows(spark, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_language_is_learned_although_its_rows_are_all_copies(spark):
+    copies = [(n, prose("copied", 200, "cc"), "cc") for n in range(3000)]
+    docs = documents(spark, [*copies, *(row for row in TRAINING if row[2] == "aa")])
+    assert train_language_model(docs, per_language=10).languages == ("aa", "cc")
+
+
 def test_held_out_texts_are_recognized_without_their_labels(spark, sample_dir, corpus, tmp_path):
     docs = read_corpus_table(spark, sample_dir, "documents")
     hidden = docs.withColumn("lang", F.when(is_held_out(), "xx").otherwise(F.col("lang")))
