@@ -96,7 +96,7 @@ def one_row_per_key(docs: DataFrame) -> DataFrame:
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One unchanged row of ``docs`` for each ``key`` that ``verdicts`` marks as ``kept``."""
-    dropped = verdicts.where(~F.col("kept")).select("key")
+    dropped = stored(verdicts.where(~F.col("kept")).select("key"))
     return one_row_per_key(docs).join(dropped, "key", "left_anti").select("row.*")
 
 
