@@ -63,6 +63,17 @@ def _waiting(warehouse: Warehouse, handled: DataFrame) -> DataFrame:
     )
 
 
+def _read_rejects(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The rows of the ``files``. Those in the table of rejects move whenever it is rewritten."""
+    in_table = F.col("reject_path").contains(f"/{REJECT_FILE}=")
+    handed_over = files.where(~in_table)
+    paths = handed_over.select("reject_path").distinct().collect()
+    reader = warehouse.spark.read.options(**VERBATIM).schema(REJECTS)
+    outside = reader.csv([without_wildcards(path) for (path,) in paths]).join(handed_over, BATCH)
+    inside = warehouse.rejects.read().select(*REJECTS.names).join(files.where(in_table), BATCH)
+    return outside.unionByName(inside)
+
+
 def resubmit(warehouse: Warehouse, date_format: str = "DD.MM.YYYY") -> DataFrame:
     """Load what can be saved of the reject files that the run log names; each file only once.
 
@@ -76,11 +87,9 @@ def resubmit(warehouse: Warehouse, date_format: str = "DD.MM.YYYY") -> DataFrame
     load = f"resubmitted.{len(handled.loads()) + 1}"
     with Scratch(warehouse.spark) as scratch:
         files = scratch.keep(_waiting(warehouse, handled.read()))
-        paths = [path for (path,) in files.select("reject_path").distinct().collect()]
-        if not paths:
+        if files.isEmpty():
             return handled.read().drop(LOAD)
-        reader = warehouse.spark.read.options(**VERBATIM).schema(REJECTS)
-        rejects = reader.csv([without_wildcards(path) for path in paths]).join(files, BATCH)
+        rejects = _read_rejects(warehouse, files)
         rows = scratch.keep(in_shared_load(repaired(rejects, date_format), load))
 
         saved = F.isnotnull(INCIDENT_DATE) & F.isnotnull(COUNTY)

@@ -25,6 +25,7 @@ from runsheet.warehouse.deliveries import (
 )
 from runsheet.warehouse.reconciliation import reconcile
 from runsheet.warehouse.recovery import remove_loads, replay, roll_back
+from runsheet.warehouse.resubmission import resubmit
 from runsheet.warehouse.runs import LoadFailed, Settings, load_file, preview_file
 from runsheet.warehouse.store import RUN_COUNTS, Warehouse
 from tests.builders import STARTED, delivery, frame, raw_run, values, write_runs
@@ -313,3 +314,15 @@ def test_the_summary_names_a_reject_file_that_overwrites_no_other(spark, tmp_pat
     assert values(replay(warehouse, ["batch-0"]), "reject_path") == [f"file:{paths[2]}"]
     assert [spark.read.csv(path, header=True).count() for path in paths] == [1, 2, 1]
     assert len(list((outbox / "dev").iterdir())) == 3
+
+
+def test_rejects_are_resubmitted_after_a_neighbour_was_rolled_back(spark, warehouse, tmp_path):
+    for year, flag in ((2022, "no"), (2023, "no"), (2024, "maybe")):
+        dotted = raw_run(incident_dt=f"01.02.{year}", injury_flg=flag)
+        write_runs(tmp_path / f"{year}.csv", [dotted, raw_run(incident_dt=f"1.2.{year}")])
+    summaries = load_folder(warehouse, DropFolder(spark, str(tmp_path)).arrivals(), "folder")
+    roll_back(warehouse, summaries.where("source_year = 2022"))
+
+    outcomes = resubmit(warehouse).select(F.year("incident_dt"), "outcome")
+    assert_same_rows(outcomes, [(2023, "loaded"), (2024, "held"), *[(None, "rejected")] * 2])
+    assert values(warehouse.facts.read(), "incident_dt") == [date(2023, 2, 1)]
