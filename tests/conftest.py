@@ -24,6 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             # The tests run thousands of short plans once each; optimizing their code never pays.
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            # Without its native library Hadoop starts a process per file, checksum files included.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with an odd offset and daylight saving shows any dependence on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
