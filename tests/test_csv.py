@@ -23,7 +23,7 @@ from runsheet.sources.csv_texts import audit_files, file_records, with_verdict
 from runsheet.sources.drop_folder import DropFolder, restore_files
 from runsheet.statements import statement
 from runsheet.streaming.jobs import stream_file_ingest
-from tests.brute_force import audit_csv
+from tests.brute_force import audit_csv, parse_csv
 from tests.builders import STARTED, frame, raw_run, table, values, write_runs
 from tests.comparison import assert_same_rows, connect, physical_plan
 from tests.odd_tables import write_tables
