@@ -324,8 +324,8 @@ def test_located_records_agree_with_the_audit_and_the_rejects(
     texts = dict(connect(tables_dir).execute("SELECT file_id, csv_text FROM feed_files").fetchall())
     ragged = [key for key, file in audited_files.items() if file.verdict == "ragged"]
     # Nothing is reported for a file whose header itself has broken quoting.
-    headers = {key: texts[key].lstrip(f"{BYTE_ORDER_MARK}\r\n").split("\n")[0] for key in ragged}
-    assert malformed == {key for key, header in headers.items() if parse_csv(f"{header}\n")[1]}
+    starts = {key: texts[key].lstrip(f"{BYTE_ORDER_MARK}\r\n").partition("\n") for key in ragged}
+    assert malformed == {key for key, (line, end, _) in starts.items() if parse_csv(line + end)[1]}
     rejects = f"SELECT etl_batch_id, reject_reason FROM ({statement('quarantine_rejects')})"
     found = [(row.file_id, row.problem) for row in located if row.file_id not in malformed]
     assert_same_rows(found, files_as_feed.execute(rejects).fetchall())
