@@ -1,22 +1,40 @@
 """Content-defined chunking with a gear rolling hash.
 
-A chunk ends where the hash peaks within a fixed radius (Bjørner, Blass and Gurevich, 2010). Unlike
-a bit mask with a minimum size, that rule looks only at nearby bytes and never at the previous cut.
-A passage is therefore cut at the same places wherever it stands, and an insertion moves only the
-cuts next to it.
+Of any ``longest`` consecutive words, a chunk ends after the one at whose end the hash is highest
+(the rule of Schleimer, Wilkerson and Aiken, 2003). Unlike a bit mask with size limits, that rule
+looks only at nearby text and never at the previous cut, and it cuts monotonous text too. A passage
+is therefore cut at the same places wherever it stands, but for the ``margins`` at its two ends.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-# The hash is 16 bits wide and shifts once per byte, so it forgets a byte after 16 steps.
-GEAR_WINDOW = 16
 GEAR = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
-LONGEST_CHUNK_RADII = 8
+# The hash is 16 bits wide and shifts once per byte. A word and its space are at least two bytes.
+WORDS_IN_HASH = 8
+
+
+class SpacedWords(NamedTuple):
+    """A text's words, each followed by one space, and the byte offsets that delimit them."""
+
+    text: bytes
+    offsets: np.ndarray
+
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The signed 64-bit digest of each range of words, end exclusive."""
+        spans = zip(self.offsets[starts].tolist(), self.offsets[ends].tolist())
+        digests = (xxh3_64_intdigest(self.text[start:end]) for start, end in spans)
+        return np.fromiter(digests, np.uint64, len(starts)).view(np.int64)
+
+
+def spaced_words(text: bytes) -> SpacedWords:
+    spaced = b" ".join([*text.split(), b""])
+    return SpacedWords(spaced, np.flatnonzero(np.frombuffer(b" " + spaced, np.uint8) == ord(" ")))
 
 
 def gear_hashes(text: bytes) -> np.ndarray:
@@ -27,41 +45,27 @@ def gear_hashes(text: bytes) -> np.ndarray:
     return hashes
 
 
-def _peaks(hashes: np.ndarray, radius: int) -> np.ndarray:
-    """Where a hash exceeds the ``radius`` before it and is not below the ``radius`` after it."""
-    if len(hashes) <= 2 * radius:
-        return np.empty(0, np.int64)
-    highest, width = hashes, 1
-    while width < radius:
-        step = min(width, radius - width)
-        highest, width = np.maximum(highest[:-step], highest[step:]), width + step
-    inner = hashes[radius:-radius]
-    is_peak = (inner > highest[: -radius - 1]) & (inner >= highest[radius + 1 :])
-    return np.flatnonzero(is_peak) + radius
-
-
-def chunk_bounds(text: bytes, radius: int) -> list[int]:
-    """The offsets that delimit the chunks, from 0 to the text's length.
+def chunk_bounds(words: SpacedWords, longest: int) -> np.ndarray:
+    """The numbers of the words that delimit the chunks, from 0 to the number of words.
 
-    Chunks average ``2 * radius + 1`` bytes. One that would pass ``LONGEST_CHUNK_RADII * radius``,
-    in text too monotonous to have peaks, ends at the highest hash in the second half of that.
+    Chunks have at most ``longest`` words, and about half as many on average.
     """
-    hashes, longest, bounds = gear_hashes(text), LONGEST_CHUNK_RADII * radius, [0]
-    for end in [*(_peaks(hashes, radius) + 1).tolist(), len(text)] if text else []:
-        while end - bounds[-1] > longest:
-            earliest = bounds[-1] + longest // 2
-            bounds.append(earliest + int(hashes[earliest : bounds[-1] + longest].argmax()) + 1)
-        bounds.append(end)
-    return bounds
+    hashes = gear_hashes(words.text)[words.offsets[1:] - 1]
+    is_bound = np.zeros(len(words.offsets), bool)
+    is_bound[0] = is_bound[-1] = True
+    if len(hashes) >= longest:
+        highest = sliding_window_view(hashes, longest).argmax(axis=1)
+        is_bound[highest + np.arange(1, len(highest) + 1)] = True
+    return np.flatnonzero(is_bound).astype(np.int32)
 
 
-def digested_chunks(text: bytes, radius: int) -> tuple[list[int], np.ndarray]:
-    """The chunks' bounds, and each chunk's 64-bit digest as a signed number."""
-    bounds = chunk_bounds(text, radius)
-    digests = [xxh3_64_intdigest(text[start:end]) for start, end in pairwise(bounds)]
-    return bounds, np.array(digests, np.uint64).view(np.int64)
+def digested_chunks(text: bytes, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``chunk_bounds`` of a text, and each chunk's digest."""
+    words = spaced_words(text)
+    bounds = chunk_bounds(words, longest)
+    return bounds, words.digests(bounds[:-1], bounds[1:])
 
 
-def fringe_bytes(radius: int) -> int:
-    """How far a shared passage can reach beyond the outermost chunk that its copies share."""
-    return (LONGEST_CHUNK_RADII + 1) * radius + GEAR_WINDOW
+def margins(longest: int) -> tuple[int, int]:
+    """At most how many words a passage has before, and after, the chunks that its copies share."""
+    return WORDS_IN_HASH - 1 + longest, longest - 1

@@ -1,22 +1,22 @@
 """Substring deduplication: cutting out passages whose chunks have occurred earlier.
 
-1. Every text is split into content-defined chunks, which are deduplicated by digest: of equal
-   chunks, the one in the document with the least id, at the least offset, is the original.
-2. Adjacent repeated chunks form a run. A passage rarely begins and ends on chunk borders, so the
-   bytes around the originals of a run's first and last chunk are fetched, and the run is extended
-   as far as they agree.
-3. The whole words of each extended run are cut out, if there are enough of them.
-
-A frequent chunk is met only in aggregations and in joins that Spark can split. Every list belongs
-to one document and is bounded by its length.
+1. Every text is split into content-defined chunks, which are deduplicated by digest. They are small
+   enough that all copies of a passage must share a run of them.
+2. A passage rarely begins and ends on chunk borders, and a run may be pieced together from shorter
+   repeats. So the windows of ``min_words`` words around each long run are checked: of equal ones,
+   that in the document with the least id, at the least offset, is the original.
+3. The words of all other checked windows are cut out.
+
+A frequent chunk is met only in an aggregation and in a join that Spark can split, and a frequent
+window only in an aggregation. Every list belongs to one document and is bounded by its length.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 from functools import partial
-from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,23 +24,28 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from runsheet.llm.batches import map_texts
-from runsheet.llm.chunking import digested_chunks, fringe_bytes
+from runsheet.llm.chunking import WORDS_IN_HASH, digested_chunks, margins, spaced_words
 from runsheet.llm.corpus import document_key, keyed_rows, stored, text_bytes, workspace
-from runsheet.operators.frames import join_summary
 from runsheet.runtime import materialize
 
 MIN_WORDS = 50
-CHUNK_RADIUS = 24
 SPANS = "array<struct<start: int, end: int>>"
-WORD_START = re.compile(rb"(?<!\S)\S")
-UP_TO_LAST_SPACE = re.compile(rb".*\s", re.DOTALL)
+IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
-def _repeated_chunks(docs: DataFrame, radius: int) -> DataFrame:
-    """``key, start, end`` of each chunk that has an earlier ``original`` (its key and start)."""
+def _longest_chunk(min_words: int) -> int:
+    """The size at which about a third of a passage lies between its margins."""
+    longest = (min_words - WORDS_IN_HASH) // 3
+    if longest < 1:
+        raise ValueError(f"min_words must be at least {WORDS_IN_HASH + 3}")
+    return longest
+
+
+def _shared_chunks(docs: DataFrame, longest: int) -> DataFrame:
+    """``key, start, end`` of each chunk whose digest occurs more than once."""
     chunked = map_texts(
         text_bytes(),
-        partial(digested_chunks, radius=radius),
+        partial(digested_chunks, longest=longest),
         "bounds array<int>, digests array<bigint>",
     )
     texts = stored(docs.select(document_key(), chunked.alias("text")).select("key", "text.*"))
@@ -50,133 +55,128 @@ def _repeated_chunks(docs: DataFrame, radius: int) -> DataFrame:
         F.get("bounds", "at").alias("start"),
         F.get("bounds", F.col("at") + 1).alias("end"),
     )
-    # Counting bare digests is cheap, and rules out most chunks before any places are compared.
-    recurring = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    shared = stored(join_summary(chunks, recurring, "digest", "left_semi"))
-    place = F.struct("key", "start")
-    originals = shared.groupBy("digest").agg(F.min(place).alias("original"))
-    return join_summary(shared, originals, "digest").where(place != F.col("original"))
-
-
-def _run_edges(repeated: DataFrame) -> DataFrame:
-    """Where runs of repeated chunks open and close, and the same places in their originals."""
-    listed = F.sort_array(F.collect_set(F.struct("start", "end", "original")))
-    chunks = F.col("chunks")
-
-    def edge(chunk: Column, side: str) -> Column:
-        return F.struct(
-            chunk[side].alias("offset"),
-            F.lit(side == "start").alias("opens"),
-            chunk.original.key.alias("source"),
-            (chunk.original.start + chunk[side] - chunk.start).alias("source_offset"),
-        )
-
-    firsts = F.filter(chunks, lambda chunk, at: ~chunk.start.eqNullSafe(F.get(chunks, at - 1).end))
-    lasts = F.filter(chunks, lambda chunk, at: ~chunk.end.eqNullSafe(F.get(chunks, at + 1).start))
-    edges = F.concat(
-        F.transform(firsts, lambda chunk: edge(chunk, "start")),
-        F.transform(lasts, lambda chunk: edge(chunk, "end")),
-    )
-    return repeated.groupBy("key").agg(listed.alias("chunks")).select("key", F.inline(edges))
+    recurring = stored(chunks.groupBy("digest").count().where("count > 1").select("digest"))
+    return chunks.join(recurring, "digest", "left_semi").drop("digest")
 
 
-def _with_fringes(docs: DataFrame, edges: DataFrame, reach: int) -> DataFrame:
-    """Per ``key``, its ``edges`` in order: the offset, and the original's bytes just outside."""
-    wanted = edges.groupBy("source").agg(
-        F.collect_set(F.struct("source_offset", "opens")).alias("places")
-    )
+def _runs(ranges: DataFrame) -> DataFrame:
+    """Per ``key``, its disjoint ranges from ``start`` to ``end``, joined where they touch."""
+    parts = F.col("parts")
+    opens = F.filter(parts, lambda part, at: ~part.start.eqNullSafe(F.get(parts, at - 1).end))
+    closes = F.filter(parts, lambda part, at: ~part.end.eqNullSafe(F.get(parts, at + 1).start))
+    runs = F.zip_with(opens, closes, lambda first, last: first.withField("end", last.end))
+    listed = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("parts")
+    return ranges.groupBy("key").agg(listed).select("key", runs.alias("runs"))
+
+
+def _suspects(shared: DataFrame, min_words: int, longest: int) -> DataFrame:
+    """Per ``key``, the ``suspects``: the ranges of words at which a repeated window may begin."""
+    before, after = margins(longest)
+
+    def reach(run: Column) -> Column:
+        start = F.greatest(run.start - before, F.lit(0))
+        return F.struct(start.alias("start"), (run.end + after - min_words + 1).alias("end"))
+
+    ranges = F.filter(F.transform("runs", reach), lambda starts: starts.start < starts.end)
+    return _runs(shared).select("key", ranges.alias("suspects")).where(F.size("suspects") > 0)
+
+
+def _map_suspected(compute: Callable, result_type: str, text: Column, *details: str) -> Column:
+    """Apply a function of a text and its ``details`` row by row; null where the text is null."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        results = [
+            compute(*(value.as_py() for value in row)) if row[0].is_valid else None
+            for row in zip(*columns)
+        ]
+        return pa.array(results, arrow_type)
+
+    return F.arrow_udf(apply, result_type)(text, *details)
 
-    def with_fringe(place: Column) -> Column:
-        at = place.source_offset
-        before = F.least(at, F.lit(reach))
-        fringe = F.when(place.opens, F.substring("content", at - before + 1, before))
-        return place.withField("fringe", fringe.otherwise(F.substring("content", at + 1, reach)))
 
-    sources = docs.select(document_key().alias("source"), text_bytes().alias("content"))
-    fringes = sources.join(wanted, "source").select(
-        "source", F.inline(F.transform("places", with_fringe))
+def _flags(ranges: list[dict] | None, length: int) -> np.ndarray:
+    """Which of the numbers below ``length`` lie in one of the ``ranges``."""
+    flags = np.zeros(max(length, 0), bool)
+    for each in ranges or []:
+        flags[each["start"] : each["end"]] = True
+    return flags
+
+
+def _windows(text: bytes, suspects: list[dict], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct suspected window of a text begins first, and its digest."""
+    words = spaced_words(text)
+    starts = np.flatnonzero(_flags(suspects, len(words.offsets) - min_words)).astype(np.int32)
+    digests, firsts = np.unique(words.digests(starts, starts + min_words), return_index=True)
+    return starts[firsts], digests
+
+
+def _originals(docs: DataFrame, suspects: DataFrame, min_words: int) -> DataFrame:
+    """Per ``key``, where its ``originals`` begin: the suspected windows that nothing precedes."""
+    digested = _map_suspected(
+        partial(_windows, min_words=min_words),
+        "starts array<int>, digests array<bigint>",
+        text_bytes(),
+        "suspects",
+    )
+    texts = docs.select(document_key(), "text").join(suspects, "key")
+    windows = stored(texts.select("key", digested.alias("text")).select("key", "text.*"))
+    places = windows.select("key", "starts", F.posexplode("digests").alias("at", "digest")).select(
+        "digest", F.struct("key", F.get("starts", "at").alias("start")).alias("place")
     )
-    listed = F.sort_array(F.collect_list(F.struct("offset", "fringe")))
-    # A source whose row is repeated has given its fringes several times.
-    fringed = join_summary(edges, fringes.distinct(), ["source", "source_offset", "opens"])
-    return fringed.groupBy("key").agg(listed.alias("edges"))
-
-
-def _extended_runs(text: bytes, edges: list[dict]) -> list[tuple[int, int]]:
-    """The runs, each grown over the bytes it shares with its fringes, merged where they meet."""
-    runs: list[tuple[int, int]] = []
-    for opening, closing in zip(edges[::2], edges[1::2]):
-        start, end = opening["offset"], closing["offset"]
-        before = text[max(0, start - len(opening["fringe"])) : start]
-        start -= len(commonprefix([before[::-1], opening["fringe"][::-1]]))
-        end += len(commonprefix([text[end : end + len(closing["fringe"])], closing["fringe"]]))
-        while runs and start <= runs[-1][1]:
-            earlier_start, earlier_end = runs.pop()
-            start, end = min(start, earlier_start), max(end, earlier_end)
-        runs.append((start, end))
-    return runs
-
-
-def _whole_words(text: bytes, start: int, end: int) -> tuple[int, int]:
-    """Shrink a span to begin with its first whole word and to end in no partial one."""
-    first = WORD_START.search(text, start, end)
-    start = first.start() if first else end
-    if text[end : end + 1].strip():
-        complete = UP_TO_LAST_SPACE.match(text, start, end)
-        end = complete.end() if complete else start
-    return start, end
-
-
-def _cut(text: bytes, edges: list[dict], min_words: int) -> tuple | None:
+    firsts = places.groupBy("digest").agg(F.min("place").alias("place")).select("place.*")
+    return _runs(firsts.withColumn("end", F.col("start") + 1)).toDF("key", "originals")
+
+
+def _stretches(flags: np.ndarray) -> np.ndarray:
+    """A row of start and end for each stretch of true ``flags``."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _cut(
+    text: bytes, suspects: list[dict], originals: list[dict] | None, min_words: int
+) -> tuple | None:
     """The remaining text, the removed spans and their number of words; None if nothing goes."""
-    remains, spans, removed_words, resume = [], [], 0, 0
-    for run in _extended_runs(text, edges):
-        start, end = _whole_words(text, *run)
-        words = len(text[start:end].split())
-        if words >= min_words:
-            remains.append(text[resume:start])
-            spans.append((start, end))
-            removed_words, resume = removed_words + words, end
-    return (b"".join([*remains, text[resume:]]), spans, removed_words) if spans else None
-
-
-def _with_cuts(docs: DataFrame, min_words: int, radius: int) -> DataFrame:
+    offsets = _stretches(IS_IN_WORD.take(np.frombuffer(text, np.uint8)))[:, 0]
+    windows = len(offsets) - min_words + 1
+    begins_copy = _flags(suspects, windows) & ~_flags(originals, windows)
+    if not begins_copy.any():
+        return None
+    is_removed = np.convolve(begins_copy, np.ones(min_words)) > 0
+    starts, ends = np.append(offsets, len(text))[_stretches(is_removed)].T.tolist()
+    remains = (text[resume:stop] for resume, stop in zip([0, *ends], [*starts, len(text)]))
+    return b"".join(remains), list(zip(starts, ends)), np.count_nonzero(is_removed)
+
+
+def _with_cuts(docs: DataFrame, min_words: int) -> DataFrame:
     """Every ``row`` of ``docs``, and its ``cut`` or null."""
-    if min_words < 1 or radius < 1:
-        raise ValueError("min_words and radius must be at least 1")
+    longest = _longest_chunk(min_words)
     with workspace(docs.sparkSession):
-        edges = stored(_run_edges(_repeated_chunks(docs, radius)))
-        runs = materialize(_with_fringes(docs, edges, fringe_bytes(radius)))
-    cut_type = DataType.fromDDL(f"remainder binary, spans {SPANS}, words bigint")
-    arrow_type = to_arrow_type(cut_type)
-
-    def cut_all(texts: pa.Array, edge_lists: pa.Array) -> pa.Array:
-        cuts = [
-            _cut(text.as_py(), listed.as_py(), min_words) if listed.is_valid else None
-            for text, listed in zip(texts, edge_lists)
-        ]
-        return pa.array(cuts, arrow_type)
-
-    affected_text = F.when(F.isnotnull("edges"), F.col("row.text").cast("binary"))
-    rows = keyed_rows(docs).join(runs, "key", "left")
-    return rows.select("row", F.arrow_udf(cut_all, cut_type)(affected_text, "edges").alias("cut"))
+        suspects = stored(_suspects(stored(_shared_chunks(docs, longest)), min_words, longest))
+        findings = materialize(suspects.join(_originals(docs, suspects, min_words), "key", "left"))
+    cut = _map_suspected(
+        partial(_cut, min_words=min_words),
+        f"remainder binary, spans {SPANS}, words bigint",
+        F.when(F.isnotnull("suspects"), F.col("row.text").cast("binary")),
+        "suspects",
+        "originals",
+    )
+    return keyed_rows(docs).join(findings, "key", "left").select("row", cut.alias("cut"))
 
 
-def cut_repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, radius: int = CHUNK_RADIUS
-) -> DataFrame:
-    """Remove every stretch of at least ``min_words`` words that repeats earlier text.
+def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Remove every word that lies in ``min_words`` consecutive words which have occurred earlier.
 
     Earlier means in a document with a lesser id, or further up in the same one, so the first copy
-    stays. A passage is found if its copies share a chunk, which is all but certain from about ten
-    times ``radius`` bytes on.
+    stays. Words must match exactly, while the white space between them may differ. A word is
+    removed together with the white space after it.
 
     Returns per row ``doc_id``, the remaining ``text``, ``removed_words`` and ``removed_spans``
     (byte offsets in the old text, end exclusive). Null, empty and unaffected texts come back as
     they are. A null id counts as the least, and ``document_key`` breaks ties. Rows that repeat both
     id and text are one document and get the same answer. No rows give no rows.
     """
-    return _with_cuts(docs.select("doc_id", "text"), min_words, radius).select(
+    return _with_cuts(docs.select("doc_id", "text"), min_words).select(
         "row.doc_id",
         F.coalesce(F.col("cut.remainder").cast("string"), "row.text").alias("text"),
         F.coalesce("cut.words", F.lit(0)).alias("removed_words"),
@@ -184,9 +184,7 @@ def cut_repeated_passages(
     )
 
 
-def drop_repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, radius: int = CHUNK_RADIUS
-) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with the cuts of ``cut_repeated_passages`` made, and all other columns kept.
 
     A row that loses all its words is dropped. A shortened text updates ``n_chars``, if it is there.
@@ -197,4 +195,4 @@ def drop_repeated_passages(
         length = F.length(remainder).cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", length)
     rows = F.when(F.isnull("cut"), F.array("row")).when(remainder.rlike(r"\S"), F.array(shortened))
-    return _with_cuts(docs, min_words, radius).select(F.inline(rows))
+    return _with_cuts(docs, min_words).select(F.inline(rows))
