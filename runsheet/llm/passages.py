@@ -119,7 +119,9 @@ def _originals(docs: DataFrame, suspects: DataFrame, min_words: int) -> DataFram
         text_bytes(),
         "suspects",
     )
-    texts = docs.select(document_key(), "text").join(suspects, "key")
+    # Of equal texts only the first can hold an original, so the others' windows need no digests.
+    earliest = suspects.groupBy("key.variant", "suspects").agg(F.min("key").alias("key"))
+    texts = docs.select(document_key(), "text").join(stored(earliest.drop("variant")), "key")
     windows = stored(texts.select("key", digested.alias("text")).select("key", "text.*"))
     places = windows.select("key", "starts", F.posexplode("digests").alias("at", "digest")).select(
         "digest", F.struct("key", F.get("starts", "at").alias("start")).alias("place")
@@ -152,7 +154,9 @@ def _with_cuts(docs: DataFrame, min_words: int) -> DataFrame:
     """Every ``row`` of ``docs``, and its ``cut`` or null."""
     longest = _longest_chunk(min_words)
     with workspace(docs.sparkSession):
-        suspects = stored(_suspects(stored(_shared_chunks(docs, longest)), min_words, longest))
+        shared = stored(_shared_chunks(docs, longest))
+        suspects = materialize(_suspects(shared, min_words, longest))
+    with workspace(docs.sparkSession):
         findings = materialize(suspects.join(_originals(docs, suspects, min_words), "key", "left"))
     cut = _map_suspected(
         partial(_cut, min_words=min_words),
