@@ -89,6 +89,9 @@ def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     The residents of an anchor are dealt into cells of about ``CELL_RESIDENTS``, which a visitor
     meets in different tasks. It links once to each connected part of a cell that it is near to.
+
+    No side of a join may be broadcast: Spark sizes the visits by the stored fingerprints, without
+    counting their copies, and would take many millions of rows for a small table.
     """
     fingerprint, half = F.col("fingerprint"), F.col("half")
     halves = _halves(fingerprints)
@@ -98,7 +101,7 @@ def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         residents.groupBy("anchor").agg(
             F.ceil(F.count("*") / CELL_RESIDENTS).alias("cells"), F.min(fingerprint).alias("least")
         )
-    )
+    ).hint("merge")
     cells = (
         residents.join(anchors, "anchor")
         .groupBy("anchor", F.pmod(F.xxhash64(fingerprint), "cells").alias("cell"))
@@ -121,7 +124,7 @@ def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         return F.bit_count(F.get("residents", at).bitwiseXOR(fingerprint)) <= max_distance
 
     reached = F.explode(F.array_distinct(F.filter("leaders", is_near)))
-    met = visitors.join(cells, ["anchor", "cell"])
+    met = visitors.join(cells.hint("merge"), ["anchor", "cell"])
     return met.select(fingerprint.alias("node"), reached.alias("other")).where("node != other")
 
 

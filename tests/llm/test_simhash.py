@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 
 from runsheet.llm import anchors
 from runsheet.llm.anchors import flips_by_syndrome, hamming_components
+from runsheet.llm.corpus import stored
 from runsheet.llm.jobs import near_duplicate_groups
 from runsheet.llm.simhash import fingerprint, near_duplicates
 from tests.builders import frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.brute_force import hamming_groups, simhash
 from tests.llm.builders import ODD_ROWS, documents, odd_documents
 
@@ -78,3 +79,8 @@ def test_a_row_without_an_id_yields_to_one_with_an_id(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_visits_are_not_broadcast_however_small_the_stored_fingerprints_are(spark):
+    prints = stored(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"))
+    assert "Broadcast" not in physical_plan(anchors._links(prints, 3), "simple")
