@@ -1,15 +1,15 @@
 """Linking the records of one emergency where they carry a time, a position and a report number.
 
-Each kind of evidence puts a record into a few groups, and a group's records are linked to its least
-key. No pairs are formed, so a disaster with thousands of units costs as much as thousands of calls.
+Each kind of evidence puts a record into one group. A group's records are linked to its least key,
+and that key to those of neighbouring groups. No pairs are formed, so a disaster with thousands of
+units costs as much as thousands of calls.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsheet.functions.records import fingerprint
@@ -18,18 +18,8 @@ from runsheet.operators.frames import join_summary, union_all
 from runsheet.operators.graphs import connected_components
 from runsheet.schema import AGENCY, COUNTY, INCIDENT_DATE, INCIDENT_KEY
 
-
-def _overlapping_cells(axes: Sequence[tuple[Column, int]]) -> Column:
-    """One row per cell that holds a point, in grids that are shifted by half a cell on each axis.
-
-    Each axis is a coordinate and a reach. Points within the reach on all axes share a cell, and
-    points twice as far apart on any axis share none.
-    """
-    per_axis = [
-        [F.floor((value / reach + shift) / 2) * 2 - shift for shift in (0, 1)]
-        for value, reach in axes
-    ]
-    return F.explode(F.array(*(F.array(*cell) for cell in product(*per_axis)))).alias("cell")
+# Tiles are shuffled in blocks of 2 ** BLOCK_BITS on each axis.
+BLOCK_BITS = 5
 
 
 def _links(runs: DataFrame, *shared: Column) -> DataFrame:
@@ -40,6 +30,40 @@ def _links(runs: DataFrame, *shared: Column) -> DataFrame:
     return linked.select("node", "other").where("node != other")
 
 
+def _touching(tiles: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Connect the ``node`` of tiles that are at most one apart on all ``axes`` and else equal.
+
+    Only a tile on the edge of a block is shuffled more than once, and no block can be crowded.
+    """
+    group = tiles.drop("node", *axes).columns
+    for axis in axes:
+        blocks = F.sequence(*(F.shiftright(F.col(axis) - back, BLOCK_BITS) for back in (1, 0)))
+        tiles = tiles.withColumn(f"{axis}_block", F.explode(blocks))
+        group.append(f"{axis}_block")
+    tiles = tiles.repartition(*group)
+
+    # A lane runs along the last axis and is two tiles wide on the others.
+    *across, along = axes
+    for axis in across:
+        tiles = tiles.withColumn(axis, F.explode(F.array(F.col(axis) - 1, axis)))
+    lane = Window.partitionBy(*group, *across).orderBy(along)
+    earliest = F.min(F.struct(along, "node")).over(lane.rangeBetween(-1, 0))
+    return tiles.select("node", earliest["node"].alias("other")).where("node != other")
+
+
+def _nearby(runs: DataFrame, axes: Sequence[tuple[Column, int]], *shared: Column) -> DataFrame:
+    """Link records that agree on ``shared`` and lie in one tile of a grid, or in two that touch.
+
+    Each axis is a coordinate and a reach, the size of a tile. Points within the reach on all axes
+    are connected, and points twice as far apart on any axis only through others.
+    """
+    grid = {f"tile{at}": F.floor(value / reach) for at, (value, reach) in enumerate(axes)}
+    place = [*shared, *(tile.alias(name) for name, tile in grid.items())]
+    keyed = runs.dropna(subset=[INCIDENT_KEY])
+    tiles = keyed.groupBy(*place).agg(F.min(INCIDENT_KEY).alias("node"))
+    return _links(keyed, *place).union(_touching(tiles, list(grid)))
+
+
 def linked_unit_runs(
     runs: DataFrame, metres: int = 100, minutes: int = 12, amendment_days: int = 7
 ) -> DataFrame:
@@ -60,8 +84,8 @@ def linked_unit_runs(
     same_report = F.col(AGENCY), report.alias("report")
     links = [
         _links(runs, fingerprint(runs.drop(INCIDENT_KEY).columns).alias("record")),
-        _links(numbered, *same_report, _overlapping_cells([(day, amendment_days)])),
-        _links(located, _overlapping_cells([*scene, (second, 60 * minutes)])),
+        _nearby(numbered, [(day, amendment_days)], *same_report),
+        _nearby(located, [*scene, (second, 60 * minutes)]),
     ]
 
     components = connected_components(union_all(links).distinct())
