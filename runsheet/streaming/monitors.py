@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +16,23 @@ from runsheet.plans.history.notices import CHANGE_DATE, usable_notices
 from runsheet.plans.reports import measures
 from runsheet.schema import AGENCY, BATCH, COUNTY, INCIDENT_DATE, LEVEL, RUN_COLUMNS
 
-COPY_SPREAD = 64
 
 
 def _once_each(rows: DataFrame, key: str) -> DataFrame:
     """The first row of each ``key``.
 
     A stream drops duplicates only after its shuffle, which would send all copies of a much
-    repeated row to one task. A salted first pass lets at most ``COPY_SPREAD`` of them through.
+    repeated row to one task. A first pass, without shuffle or state, leaves one per Arrow batch.
     """
-    salted = rows.withColumn("salt", F.spark_partition_id() % COPY_SPREAD)
-    return salted.dropDuplicates([key, "salt"]).drop("salt").dropDuplicates([key])
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table({"key": batch[key]}).flatten()
+            placed = keys.append_column("place", pa.array(np.arange(len(keys))))
+            groups = placed.group_by(keys.column_names, use_threads=False)
+            yield batch.take(groups.aggregate([("place", "min")])["place_min"].to_numpy())
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
 
 
 def gate_status(staged: DataFrame, batches: DataFrame) -> DataFrame:
