@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_near_copies, run
 from runsheet.llm.corpus import stored
 from runsheet.llm.jobs import BYTE_PAIR_VOCABULARY
 from runsheet.llm.tokens import tokenizer_file
+from runsheet.runtime import Scratch
 from tests.builders import values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.brute_force import lowered
 from tests.llm.builders import documents, odd_documents, prose
 
@@ -78,3 +79,17 @@ def test_odd_rows_pass_each_stage_on_its_own(spark):
 
 def test_no_documents(spark):
     assert all(result.isEmpty() for result in outputs(spark, documents(spark, [])))
+
+
+def test_the_search_for_near_copies_broadcasts_nothing(spark, monkeypatch):
+    plans, keep = [], Scratch.keep
+
+    def noting_plan(scratch, rows):
+        plans.append(physical_plan(rows, "simple"))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", noting_plan)
+    docs = documents(spark, [(1, "a b c"), (2, "A  b c"), (3, "d e f")])
+    assert values(drop_near_copies(spark, docs, ""), "doc_id") == [1, 3]
+    searches = [plan for plan in plans if "anchor#" in plan]
+    assert searches and not any("Broadcast" in plan for plan in searches)
