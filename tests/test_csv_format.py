@@ -37,3 +37,17 @@ def test_a_usual_record_is_split_without_matching_each_field(spark, monkeypatch)
     monkeypatch.setattr(csv_format, "ANY_FIELD", MATCHES_NOTHING)
     values = spark.range(1).select(csv_format.field_values(F.lit(USUAL))).first()[0]
     assert values == ["2024-06-01", "", "Crew, on site", "5", ""]
+
+
+def test_open_quotes_equal_those_of_a_plain_parser(short_lines):
+    def ends_open(line):
+        return parse_csv(f"{line}\nnext")[0][-1] != ["next"]
+
+    found = (csv_format.leaves_quote_open(F.col(TEXT), inside) for inside in (False, True))
+    for line, opens, stays_open in short_lines.select(TEXT, *found).collect():
+        assert (opens, stays_open) == (ends_open(line), ends_open(f'"{line}'))
+
+
+def test_a_usual_line_is_not_parsed_to_find_its_end(spark, monkeypatch):
+    monkeypatch.setattr(csv_format, "INSIDE_QUOTES", "|.*")
+    assert spark.range(1).select(csv_format.leaves_quote_open(F.lit(USUAL))).first()[0] is False
