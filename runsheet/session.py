@@ -9,17 +9,22 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# For the jobs that write whole batches.
-BULK_WRITE = {
+_WIDE_ROWS = {
     # Otherwise every task sorts all its rows by partition before it writes the first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Runs compress so well that the default of 4 MiB is seconds of work, and tasks come out uneven.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.files.openCostInBytes": str(64 * 1024),
     # The JVM never compiles a longer method, so such a stage runs faster without being fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# For the jobs that write whole batches.
+BULK_WRITE = {
+    **_WIDE_ROWS,
+    # Rewriting 128 MiB of runs takes minutes, and most cores would wait for the last such task.
+    "spark.sql.files.maxPartitionBytes": str(16 * 1024 * 1024),
+}
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,7 +33,7 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles about 300 classes, which the default of 100 would evict before their reuse.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    **BULK_WRITE,
+    **_WIDE_ROWS,
 }
 
 _open_blocks: Counter[tuple[SparkSession, str]] = Counter()
@@ -47,13 +52,15 @@ def open_session(master: str | None = None, conf: Mapping[str, str] | None = Non
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the ``settings`` that the session leaves unset.
 
-    Blocks may overlap, also across threads. A setting is unset again when the last of them ends.
+    Blocks may overlap, also across threads. A setting keeps the value of the first of them, and is
+    unset again when the last of them ends.
     """
     held = []
     with _open_blocks_lock:
         for key, value in settings.items():
             if (spark, key) in _open_blocks or spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
+                if (spark, key) not in _open_blocks:
+                    spark.conf.set(key, value)
                 _open_blocks[spark, key] += 1
                 held.append(key)
     try:
