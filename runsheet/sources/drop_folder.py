@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -20,14 +22,10 @@ from runsheet.sources.filesystem import Folder, without_wildcards
 
 FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING = columns(file=STRING, modified=BIGINT)
-ONE_FILE_PER_ROW = {
-    "maxRecordsPerFile": "1",
-    # Spark ends every file with a line break. A bare LF would swallow a CR that ends the text.
-    "lineSep": "\r\n",
-    # On a mounted disk, Hadoop would otherwise put a checksum file beside every file.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Spark ends every file with a line break. A bare LF would swallow a CR that ends the text.
+FINAL_BREAK = "\r\n"
+ONE_FILE_PER_ROW = {"maxRecordsPerFile": "1", "lineSep": FINAL_BREAK}
+MOUNTED = "file:"
 # A restored file is known by its shard's folder and by the number that Spark gives it there.
 RESTORED_PATH = r"/shard=([^/]+)/[^/]*\.c(\d+)\.txt$"
 
@@ -100,6 +98,29 @@ class DropFolder:
         return Arrivals(self._identified(files.union(self._empty_files(present))), paths)
 
 
+def _write_to_mounted_disk(files: DataFrame, root: Path, folder_per: Sequence[str]) -> None:
+    """Have the tasks write each ``number`` to the place that Spark's text writer would give it.
+
+    Without its native library, Hadoop starts a process for every file that it creates on a mounted
+    disk, which takes longer than loading a small file. A repeated task writes the same files again.
+    """
+
+    def write(rows: Iterator[Row]) -> None:
+        hidden = f".{uuid.uuid4().hex}"
+        for place, content in rows:
+            target = root / place
+            target.parent.mkdir(parents=True, exist_ok=True)
+            draft = target.with_name(hidden)
+            draft.write_bytes(content)
+            draft.replace(target)
+
+    folders = (F.format_string("%s=%s", F.lit(name), F.url_encode(name)) for name in folder_per)
+    place = F.concat_ws("/", *folders, F.format_string("part.c%03d.txt", "number"))
+    content = F.concat_ws("", TEXT, F.lit(FINAL_BREAK)).cast("binary")
+    root.mkdir(parents=True)
+    files.select(place, content).foreachPartition(write)
+
+
 def restore_files(archive: DataFrame, folder: str, folder_per: Sequence[str] = ()) -> DataFrame:
     """Write each row's ``csv_text`` as a file of its own, and return the manifest of the files.
 
@@ -108,18 +129,21 @@ def restore_files(archive: DataFrame, folder: str, folder_per: Sequence[str] = (
     shards = archive.sparkSession.sparkContext.defaultParallelism
     shard = F.concat_ws("-", *folder_per, F.pmod(F.hash("file_id"), shards))
     files = archive.withColumn("shard", shard)
-    (
-        files.repartition(shards, "file_id")
-        .sortWithinPartitions(*folder_per, "shard", "file_id")
-        .select(*folder_per, "shard", TEXT)
-        .write.options(**ONE_FILE_PER_ROW)
-        .partitionBy(*folder_per, "shard")
-        .text(folder)
-    )
     number = F.row_number().over(Window.partitionBy("shard").orderBy("file_id")) - 1
-    return materialize(
-        files.select("shard", number.alias("number"), "file_id", "source_file", "received_at")
-    )
+    numbered, folders = files.withColumn("number", number), [*folder_per, "shard"]
+    path = Folder(archive.sparkSession, folder).path
+    if path.startswith(MOUNTED):
+        _write_to_mounted_disk(numbered, Path(path.removeprefix(MOUNTED)), folders)
+    else:
+        (
+            files.repartition(shards, "file_id")
+            .sortWithinPartitions(*folders, "file_id")
+            .select(*folders, TEXT)
+            .write.options(**ONE_FILE_PER_ROW)
+            .partitionBy(*folders)
+            .text(folder)
+        )
+    return materialize(numbered.select("shard", "number", "file_id", "source_file", "received_at"))
 
 
 def unpacked(archive: DataFrame) -> Arrivals:
