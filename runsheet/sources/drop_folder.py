@@ -18,7 +18,7 @@ from runsheet.operators.frames import local_frame
 from runsheet.runtime import Scratch, materialize
 from runsheet.schema import BIGINT, INT, STRING, columns
 from runsheet.sources.csv_texts import TEXT
-from runsheet.sources.filesystem import Folder, without_wildcards
+from runsheet.sources.filesystem import Folder, input_files, without_wildcards
 
 FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING = columns(file=STRING, modified=BIGINT)
@@ -60,7 +60,7 @@ class DropFolder:
 
     def _empty_files(self, listing: DataFrame) -> DataFrame:
         """The files of zero bytes, which Spark lists but gives no row for."""
-        listed = ({"file": uri.replace(":///", ":/", 1)} for uri in listing.inputFiles())
+        listed = ({"file": uri} for uri in input_files(listing))
         skipped = local_frame(self.spark, listed, LISTING).join(listing, "file", "left_anti")
         times = (
             {"file": row.file, "modified": Folder(self.spark, unquote(row.file)).modified_at()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def without_wildcards(path: str) -> str:
@@ -13,6 +13,16 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of the files behind ``rows``, as Spark's file scans spell them.
+
+    They are fetched at once; ``DataFrame.inputFiles`` makes two calls to the JVM for each file.
+    """
+    jvm = rows.sparkSession.sparkContext._jvm
+    uris = jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n").split("\n")
+    return [uri.replace(":///", ":/", 1) for uri in uris if uri]
+
+
 class Folder:
     """A folder on the local disk, HDFS or an object store. Row data never passes through here."""
 

@@ -29,3 +29,12 @@ def test_restored_files_are_the_same_on_any_file_system(spark, tmp_path, monkeyp
     files = DropFolder(spark, folder, manifest).arrivals().files.collect()
     found = {row.file_id: Path(unquote(urlparse(row.file).path)).read_bytes() for row in files}
     assert found == {key: f"{text or ''}\r\n".encode() for key, text in texts.items()}
+
+
+def test_file_names_are_not_fetched_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    contents = {"a, b.csv": "x", "empty 100%.csv": ""}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    files = DropFolder(spark, str(tmp_path)).arrivals().files.collect()
+    assert sorted(Path(row.source_file).name for row in files) == list(contents)
