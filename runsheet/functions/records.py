@@ -28,6 +28,11 @@ def checksum(fingerprints: str) -> Column:
     return F.array(*map(F.sum, halves))
 
 
+def joint_checksum(checksums: str) -> Column:
+    """An aggregate: from the ``checksum`` of each group, that of all their records together."""
+    return F.array(*(F.sum(F.col(checksums)[at]) for at in range(len(_HALVES))))
+
+
 def distinct_sketch(value: Column | str) -> Column:
     """An aggregate: a mergeable HyperLogLog sketch of the non-null values."""
     return F.hll_sketch_agg(value, SKETCH_BITS)

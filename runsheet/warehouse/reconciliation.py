@@ -7,21 +7,28 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.records import checksum, fingerprint
+from runsheet.functions.records import checksum, fingerprint, joint_checksum
 from runsheet.operators.frames import with_row_counts
-from runsheet.schema import BATCH, RUN_COLUMNS
+from runsheet.schema import BATCH, INCIDENT_DATE, RUN_COLUMNS
 from runsheet.warehouse.load import SUCCESS, within_bounds
 from runsheet.warehouse.store import RUN_COUNTS, Warehouse
 
 ROLLED_BACK = "ROLLED_BACK"
 
 
-def _content(rows: DataFrame, name: str) -> DataFrame:
-    """Each batch's number of rows and their checksum, as ``<name>_rows`` and ``<name>_sum``."""
+def _daily_content(rows: DataFrame) -> DataFrame:
+    """The number of ``records`` and their ``checksum`` per batch and incident date."""
     return (
-        rows.select(BATCH, fingerprint(RUN_COLUMNS).alias("record"))
-        .groupBy(BATCH)
-        .agg(F.count("*").alias(f"{name}_rows"), checksum("record").alias(f"{name}_sum"))
+        rows.select(BATCH, INCIDENT_DATE, fingerprint(RUN_COLUMNS).alias("record"))
+        .groupBy(BATCH, INCIDENT_DATE)
+        .agg(F.count("*").alias("records"), checksum("record").alias("checksum"))
+    )
+
+
+def _content(days: DataFrame, name: str) -> DataFrame:
+    """Each batch's number of rows and their checksum, as ``<name>_rows`` and ``<name>_sum``."""
+    return days.groupBy(BATCH).agg(
+        F.sum("records").alias(f"{name}_rows"), joint_checksum("checksum").alias(f"{name}_sum")
     )
 
 
@@ -32,8 +39,8 @@ def reconcile(warehouse: Warehouse, loads: Collection[str] | None = None) -> Dat
     many as Silver plus the rejects and the quarantine, unless the batch entered at Silver.
     ``facts_match`` if its facts are as many as logged and hold the same runs as the Silver rows
     that were due for Gold, which deliberate restatements also undo. A batch that was rolled back
-    has that as its status and must have no row left. Each side is reduced to a checksum where it is
-    read, so no row is shuffled.
+    has that as its status and must have no row left. Each side is reduced to a checksum per batch
+    and day where it is read, and only those meet the date bounds, so no row is shuffled.
     """
     undone = warehouse.rolled_back().distinct().withColumn("undone", F.lit(True))
     nothing_left = {
@@ -42,7 +49,8 @@ def reconcile(warehouse: Warehouse, loads: Collection[str] | None = None) -> Dat
     }
     runs = warehouse.run_log.read(loads).join(undone, BATCH, "left").withColumns(nothing_left)
     silver = warehouse.silver.read(loads)
-    due = within_bounds(silver, runs.where(F.col("status") == SUCCESS))
+    due = within_bounds(_daily_content(silver), runs.where(F.col("status") == SUCCESS))
+    facts = _daily_content(warehouse.facts.read(loads))
     rejects, quarantine = warehouse.rejects.read(loads), warehouse.quarantine.read(loads)
     counted = with_row_counts(
         runs.select(BATCH, "status", *RUN_COUNTS),
@@ -55,7 +63,7 @@ def reconcile(warehouse: Warehouse, loads: Collection[str] | None = None) -> Dat
     adds_up = F.expr("bronze_rows = silver_rows + set_aside_rows OR extracted IS NULL")
     return (
         counted.join(_content(due, "due"), BATCH, "left")
-        .join(_content(warehouse.facts.read(loads), "fact"), BATCH, "left")
+        .join(_content(facts, "fact"), BATCH, "left")
         .fillna(0, subset=["due_rows", "fact_rows"])
         .withColumn("staging_balances", as_logged & adds_up)
         .withColumn("facts_match", F.expr("fact_rows = loaded AND due_sum <=> fact_sum"))

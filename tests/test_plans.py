@@ -16,6 +16,7 @@ from runsheet.schema import COUNTY, GEOGRAPHY
 from runsheet.session import session_defaults
 from runsheet.sources.extracts import read_dimensions, read_feed, read_staged
 from runsheet.warehouse.deliveries import load_deliveries, read_deliveries
+from runsheet.warehouse.reconciliation import reconcile
 from tests.builders import delivery, raw_run
 from tests.comparison import physical_plan
 
@@ -107,3 +108,10 @@ def test_a_hot_county_is_split_when_the_dimension_is_too_large_to_broadcast(spar
         keyed = with_member_key(rows, members, GEOGRAPHY).agg(F.count(GEOGRAPHY.key), F.max("id"))
         assert keyed.collect() == [(90_000, 89_999)]
     assert "skew=true" in physical_plan(keyed)
+
+
+def test_reconciliation_shuffles_checksums_but_no_runs(spark, warehouse):
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(reconcile(warehouse))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any(COUNTY in columns for columns in shuffled)
