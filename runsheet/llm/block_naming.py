@@ -104,7 +104,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     groups = documents.groupBy("identity").agg(
         F.max("key").alias("keeper"), F.count("*").alias("group_size")
     )
-    return join_summary(documents, groups, "identity").select(
+    # There are nearly as many groups as documents, which is too many to broadcast.
+    return join_summary(documents.hint("merge"), groups, "identity").select(
         "key.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",

@@ -51,7 +51,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         raise ValueError("shingle_words must be at least 1")
     bits = map_texts(text_bytes(), partial(fingerprint, shingle_words=shingle_words), "bigint")
     prints = stored(docs.select(document_key(), bits.alias("fingerprint")))
-    linked = stored(hamming_components(prints, max_distance))
+    # Both joins have up to a row per document on either side, so neither may be a broadcast.
+    linked = stored(hamming_components(prints, max_distance)).hint("merge")
     members = stored(
         prints.join(linked, "fingerprint", "left").withColumn(
             "component", F.coalesce("component", "fingerprint")
@@ -59,7 +60,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
     preference = F.struct(F.isnull("key.doc_id"), "key")
     keepers = members.groupBy("component").agg(F.min_by("key", preference).alias("keeper"))
-    return join_summary(members, keepers, "component").select(
+    return join_summary(members.hint("merge"), keepers, "component").select(
         "key.doc_id",
         "fingerprint",
         F.col("keeper.doc_id").alias("component_id"),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, drop_near_copies, run
-from runsheet.llm.corpus import stored
+from corpus_pipeline import STAGES, drop_exact_copies, drop_near_copies, run
+from runsheet.llm.corpus import stored, workspace
 from runsheet.llm.jobs import BYTE_PAIR_VOCABULARY
 from runsheet.llm.tokens import tokenizer_file
 from runsheet.runtime import Scratch
@@ -93,3 +94,25 @@ def test_the_search_for_near_copies_broadcasts_nothing(spark, monkeypatch):
     assert values(drop_near_copies(spark, docs, ""), "doc_id") == [1, 3]
     searches = [plan for plan in plans if "anchor#" in plan]
     assert searches and not any("Broadcast" in plan for plan in searches)
+
+
+@pytest.mark.parametrize("stage", [drop_exact_copies, drop_near_copies])
+def test_no_table_of_documents_is_broadcast(spark, monkeypatch, stage):
+    plans, keep = [], Scratch.keep
+
+    def noting_plan(scratch, rows):
+        plans.append(physical_plan(rows, "simple"))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", noting_plan)
+    docs = documents(spark, [(1, "a b c"), (2, "A b c"), (3, "d e f")])
+    assert stored(stage(spark, docs, "")).count() == 2
+    keyed = [plan for plan in plans if "key#" in plan]
+    assert keyed and not any("Broadcast" in plan for plan in keyed)
+
+
+def test_a_stage_does_not_broadcast_many_rows_that_compress_well(spark):
+    with workspace(spark):
+        many, few = stored(spark.range(500_000)), stored(spark.range(5))
+        assert "Broadcast" not in physical_plan(many.join(many, "id"), "simple")
+        assert "Broadcast" in physical_plan(many.join(few, "id"), "simple")
