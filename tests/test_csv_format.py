@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runsheet.runtime import materialize
-from runsheet.sources import csv_format
+from runsheet.sources import csv_files, csv_format
 from tests.brute_force import parse_csv
 from tests.builders import frame
 
@@ -51,3 +51,24 @@ def test_open_quotes_equal_those_of_a_plain_parser(short_lines):
 def test_a_usual_line_is_not_parsed_to_find_its_end(spark, monkeypatch):
     monkeypatch.setattr(csv_format, "INSIDE_QUOTES", "|.*")
     assert spark.range(1).select(csv_format.leaves_quote_open(F.lit(USUAL))).first()[0] is False
+
+
+def test_values_split_in_bulk_equal_those_of_a_plain_parser(short_lines):
+    for line, values in short_lines.select(TEXT, csv_format.values_in_bulk(F.col(TEXT))).collect():
+        (expected,), is_sound = parse_csv(line)
+        assert values == (expected if is_sound and '"' not in "".join(expected) else None)
+
+
+def test_null_and_invalid_text_are_not_split_in_bulk(spark):
+    texts = [None, b"a,\xe0\x80\x80", b"", b'"a\r\nb",\x00']
+    records = frame(spark, "text binary", list(zip(texts))).coalesce(1)
+    found = records.select(csv_format.values_in_bulk(F.col(TEXT).cast("string"))).collect()
+    assert [values for (values,) in found] == [None, None, [""], ["a\r\nb", "\x00"]]
+
+
+def test_the_usual_records_of_a_file_are_not_parsed_one_by_one(spark, tmp_path, monkeypatch):
+    path = tmp_path / "runs.csv"
+    path.write_text('incident_county,incident_dt\n"Lake, North",""\n')
+    monkeypatch.setattr(csv_files, "field_values", F.array)
+    (row,) = csv_files.read_delivery(spark, str(path)).collect()
+    assert (row.incident_county, row.incident_dt, row.ragged_record) == ("Lake, North", "", False)
