@@ -20,11 +20,8 @@ class ConstraintViolation(Exception):
 @cache
 def first_overwide_field(fields: tuple[Field, ...] = RUN_FIELDS) -> Column:
     """The name of a row's first field that is wider than its column; null if all fit."""
-    # The byte length is free and never below the number of code points, which takes a scan.
-    overwide = (
-        F.when((F.octet_length(name) > width) & (F.length(name) > width), name)
-        for name, width in ((field.name, field.width) for field in fields)
-    )
+    # A second test per field would make the code that writes Bronze too long to be fused.
+    overwide = (F.when(F.length(field.name) > field.width, field.name) for field in fields)
     return F.coalesce(*overwide)
 
 

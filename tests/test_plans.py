@@ -15,7 +15,7 @@ from runsheet.plans.reports.jobs import response_time_series
 from runsheet.schema import COUNTY, GEOGRAPHY
 from runsheet.session import session_defaults
 from runsheet.sources.extracts import read_dimensions, read_feed, read_staged
-from runsheet.warehouse.deliveries import load_deliveries, read_deliveries
+from runsheet.warehouse.deliveries import DeliveryLoad, load_deliveries, read_deliveries
 from runsheet.warehouse.reconciliation import reconcile
 from tests.builders import delivery, raw_run
 from tests.comparison import physical_plan
@@ -46,6 +46,24 @@ def test_generated_cleaning_code_can_be_compiled(spark, sample_dir, step):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= LONGEST_COMPILED_METHOD
 
 
+def test_generated_staging_code_can_be_compiled(spark, warehouse, tmp_path, monkeypatch):
+    sizes, table_type = {}, type(warehouse.bronze)
+    draft = table_type.draft
+
+    def noting_size(table, rows, notes=()):
+        written = draft(table, rows, notes)
+        code = physical_plan(rows.select(*written.schema.names), "codegen")
+        sizes[table] = max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+        return written
+
+    monkeypatch.setattr(table_type, "draft", noting_size)
+    load = DeliveryLoad(warehouse, [delivery(tmp_path, 1, [raw_run()])])
+    with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        load.land_files()
+        load.clean()
+    assert max(sizes[warehouse.bronze], sizes[warehouse.silver]) <= LONGEST_COMPILED_METHOD
+
+
 def test_the_plan_for_reading_deliveries_does_not_grow_with_their_number(spark, tmp_path):
     sent = [delivery(tmp_path, batch, [raw_run()]) for batch in range(3)]
     one, three = (physical_plan(read_deliveries(spark, sent[:n])[0], "simple") for n in (1, 3))
